@@ -1,0 +1,37 @@
+"""Measures over the last few days.
+
+All window lengths are aggregated side by side in one pass, as columns ``<measure>_<n>d``. They are
+turned into one row per window only afterwards, so no row is multiplied before a shuffle.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.days import Days
+
+# Window lengths, in days, of the reports and of the trailing summaries.
+REPORT_WINDOWS = (1, 7, 30)
+SUMMARY_WINDOWS = (7, 30)
+
+
+def sum_in_window(measure: Column | str, day: date, length: int) -> Column:
+    """Aggregate: the sum over the ``length`` days up to ``day``; rows of other days add 0."""
+    term = F.col(measure) if isinstance(measure, str) else measure
+    return F.sum(F.when(Days.trailing(day, length).holds("ds"), term).otherwise(0))
+
+
+def for_each_window(windows: Sequence[int], measures: Callable[[int], Mapping[str, Column]]) -> list[Column]:
+    """The columns that ``measures`` gives for each window length ``n``, named ``<measure>_<n>d``."""
+    return [column.alias(f"{name}_{n}d") for n in windows for name, column in measures(n).items()]
+
+
+def window_rows(windows: Sequence[int], *measures: str) -> Column:
+    """Generator: one row of ``recent_days`` and the measures for each window's set of columns."""
+    rows = (
+        F.struct(F.lit(n).alias("recent_days"), *(F.col(f"{name}_{n}d").alias(name) for name in measures))
+        for n in windows
+    )
+    return F.inline(F.array(*rows))
