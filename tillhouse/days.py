@@ -50,6 +50,11 @@ class Days:
     def only(cls, day: date) -> Days:
         return cls(day, day)
 
+    @classmethod
+    def one_or_all(cls, day: DateLike | None) -> Days:
+        """The given day alone, or all days if none is given."""
+        return cls() if day is None else cls.only(parse_date(day))
+
     @classmethod
     def up_to(cls, day: date) -> Days:
         return cls(None, day)

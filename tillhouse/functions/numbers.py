@@ -21,6 +21,11 @@ def sum_amount(amount: Column | str) -> Column:
     return F.sum(amount).cast(AMOUNT)
 
 
+def share(part: Column | str, whole: Column | str) -> Column:
+    """The ratio of two numbers as a double; null if ``whole`` is 0."""
+    return F.try_divide(F.call_function("double", part), whole)
+
+
 def rate(part: Column, whole: Column) -> Column:
     """The ratio of two counts, rounded half up to two places; null if ``whole`` is 0.
 

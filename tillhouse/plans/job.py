@@ -109,6 +109,8 @@ class Run:
         days = days or self.days_of(job)
         if self.from_sources:
             return job.build(replace(self, days=days))
+        if job.grain is Grain.SNAPSHOT:
+            return self.warehouse.snapshot(job.table, self.date)
         return self.warehouse.read(job.table, days)
 
     def days_of(self, job: Job) -> Days:
@@ -117,17 +119,14 @@ class Run:
 
     def rows(self, job: Job) -> DataFrame:
         """The rows that a job would write, computed lazily."""
-        rows = job.build(self)
-        if job.grain is Grain.SNAPSHOT:
-            rows = rows.withColumn("ds", F.lit(self.date.isoformat()))
-        return self.labelled(job, rows)
+        return self.labelled(job, job.build(self))
 
     def labelled(self, job: Job, rows: DataFrame) -> DataFrame:
         """Add the columns that the job takes from a dimension as of the business date."""
         if job.labels is None:
             return rows
         id_column = job.labels.id_column
-        missing = [name for name in job.table.types if name not in rows.columns]
+        missing = [name for name in job.table.types if name not in (*rows.columns, "ds")]
         labels = self.read(job.labels.dimension).select(F.col("id").alias(id_column), *missing)
         return rows.join(labels, id_column, "left")
 
@@ -135,7 +134,7 @@ class Run:
         """Compute a job's rows, replace their partitions of its table and verify them."""
         days = self.days_of(job)
         if days.is_single:
-            return self.warehouse.write(job.table, self.rows(job), covering=[days.last.isoformat()], regroup=False)
+            return self.warehouse.write_snapshot(job.table, days.last, self.rows(job))
         covering = [OPEN_END] if job.grain is Grain.OPEN_ENDED else []
         return self.warehouse.write(job.table, self.rows(job), covering=covering, regroup=not job.follows_load_days)
 
@@ -168,7 +167,7 @@ def run_alone(
     """
     if day is not None and job.grain is not Grain.DAILY:
         raise ValueError(f"{job.name} is not computed day by day; give it a business_date instead")
-    days = ALL_DAYS if day is None else Days.only(parse_date(day))
+    days = Days.one_or_all(day)
     run_date = parse_date(business_date)
     run = Run(Sources(spark, source_dir), warehouse or Warehouse.scratch(spark), run_date, days, from_sources=True)
     run.execute(job)

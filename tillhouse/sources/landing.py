@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import stack
-from tillhouse.days import ALL_DAYS, DateLike, Days, parse_date
+from tillhouse.days import ALL_DAYS, DateLike, Days
 from tillhouse.registry import query
 from tillhouse.session import concurrently
 from tillhouse.sources.reader import Sources
@@ -49,7 +49,7 @@ def source_partitioned_landing(
     spark: SparkSession, source_dir: str, *, day: DateLike | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land all load days of the raw sources, or one ``day``, and count the stored rows per table and day."""
-    days = ALL_DAYS if day is None else Days.only(parse_date(day))
+    days = Days.one_or_all(day)
     warehouse = warehouse or Warehouse.scratch(spark)
     land(Sources(spark, source_dir), warehouse, days)
     stored = (

@@ -16,6 +16,9 @@ from tillhouse.functions.times import iso_day
 from tillhouse.sources import applog, schemas
 from tillhouse.storage.table import Table
 
+# The most file bytes in one streaming batch, so that a long backlog is worked off in steps.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def of_kind(stacked: DataFrame, kind: str) -> DataFrame:
     """One of the sources that share a table."""
@@ -46,6 +49,15 @@ class Sources:
         wanted = loaded.holds(compact=True) & self._visible.holds(compact=True)
         return rows.where(wanted).withColumn("ds", iso_day("ds"))
 
+    def stream(self, table: Table) -> DataFrame:
+        """The table as a stream of the files that appear in its folder."""
+        reader = self.spark.readStream.schema(table.columns).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.parquet(self._path(table)).withColumn("ds", iso_day("ds"))
+
+    def deliver(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, as :meth:`read` gives them, to the table's folder in the form that a collector would."""
+        rows.withColumn("ds", F.translate("ds", "-", "")).write.mode("append").parquet(self._path(table))
+
     def snapshot(self, table: Table, day: date) -> DataFrame:
         """One day's full copy of a snapshot table."""
         return self.read(table, Days.only(day)).drop("ds")

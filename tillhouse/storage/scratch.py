@@ -5,6 +5,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,3 +41,9 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed), observation.get
+
+
+def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, set[str | None]]:
+    """Like :func:`materialize`, and tell which values of ``ds`` occur."""
+    rows, seen = materialize_measuring(rows, days=F.collect_set(F.struct("ds")))
+    return rows, {day for (day,) in seen["days"]}

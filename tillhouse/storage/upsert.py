@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import look_up
-from tillhouse.storage.scratch import materialize_measuring
+from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse, is_one_of
 
@@ -17,10 +17,10 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, *, may_move_back
     may also be in any later partition, such as the open one, and is taken out of that.
     """
     key = list(table.key)
-    rows, seen = materialize_measuring(table.conform(rows), days=F.collect_set("ds"))
-    if not seen["days"]:
+    rows, days = materialize_with_days(table.conform(rows))
+    if not days:
         return set()
-    searched = F.col("ds") >= min(seen["days"]) if may_move_back else is_one_of("ds", seen["days"])
+    searched = F.col("ds") >= min(days) if may_move_back else is_one_of("ds", days)
     stored = warehouse.read(table).where(searched)
 
     whole_row = F.struct(*table.types)

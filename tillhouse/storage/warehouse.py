@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -23,6 +24,10 @@ class VerificationError(RuntimeError):
     """What was read back from a table is not what the write should have left there."""
 
 
+class MissingSnapshot(LookupError):
+    """A job needs a day's snapshot that has not been written yet."""
+
+
 @dataclass(frozen=True)
 class Receipt:
     """What a write left in a table: the number of rows read back, and their days."""
@@ -83,10 +88,16 @@ class Warehouse:
         """Like :meth:`read`, without the table's internal columns."""
         return self.read(table, days).drop(*table.internal)
 
-    def stored_days(self, table: Table) -> set[str]:
-        """The days for which the catalog lists a partition."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
-        return {found[1] for row in partitions if (found := re.match(r"ds=([0-9-]+)", row.partition))}
+    def snapshot(self, table: Table, day: date) -> DataFrame:
+        """One day's rows. A day that was never written is an error and does not pass for an empty one."""
+        if not self.spark.sql(f"SHOW PARTITIONS {self.create(table)} PARTITION (ds = '{day}')").collect():
+            raise MissingSnapshot(f"{table.name} has not been written for {day}")
+        return self.read(table, Days.only(day))
+
+    def write_snapshot(self, table: Table, day: date, rows: DataFrame) -> Receipt:
+        """Make ``rows``, stamped with the day, all that the table holds for that day."""
+        stamp = day.isoformat()
+        return self.write(table, rows.withColumn("ds", F.lit(stamp)), covering=[stamp], regroup=False)
 
     def write(
         self, table: Table, rows: DataFrame, *, covering: Collection[str] = (), regroup: bool = True
@@ -115,9 +126,8 @@ class Warehouse:
             self.spark.catalog.refreshTable(name)
 
         receipt = self._verify(table, observation.get)
-        if without_rows := set(covering) - receipt.days:
-            for day in without_rows & self.stored_days(table):
-                self._empty(table, day)
+        for day in set(covering) - receipt.days:
+            self._empty(table, day)
         logger.info("%s: %d rows in %d days", table.name, receipt.row_count, len(receipt.days))
         return receipt
 
