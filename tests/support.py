@@ -4,14 +4,22 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pyarrow
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.registry import sql_of
-from tillhouse.session import build_session
+from tillhouse.session import build_session, small_frame
 from tillhouse.sources.schemas import ALL_SOURCES
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Warehouse
 
 
 def sample_dir(scale: str) -> str:
@@ -35,6 +43,39 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
+def write_sources(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
+    """Write all raw tables to a folder. Tables that are not given are empty, and such columns null."""
+    for table in ALL_SOURCES:
+        schema = to_arrow_schema(StructType.fromDDL(table.columns))
+        rows = pyarrow.Table.from_pylist(list(tables.get(table, ())), schema)
+        pyarrow.parquet.write_table(rows, folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame from DDL and rows."""
+    return small_frame(spark, list(rows), columns)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all of them, as sorted tuples with nulls last."""
+    rows = map(tuple, result.select(*(columns or result.columns)).collect())
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def epoch_millis(shop_time: datetime | str) -> int:
+    """A time on the shop's clock as the log gives it."""
+    moment = datetime.fromisoformat(shop_time) if isinstance(shop_time, str) else shop_time
+    return (moment - datetime(1970, 1, 1, 8)) // timedelta(milliseconds=1)
+
+
+def files_by_day(warehouse: Warehouse, table: Table) -> dict[str | None, set[str]]:
+    """The names of a table's files in each day. A day that is rewritten gets new ones."""
+    folders = Path(urlparse(warehouse.path(table)).path).glob("ds=*")
+    files = {day.name.removeprefix("ds="): {file.name for file in day.rglob("part-*")} for day in folders}
+    return {day if day[0].isdigit() else None: names for day, names in files.items()}
+
+
 def run_sql(statement: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement that DuckDB runs over the raw tables in a folder."""
     with duckdb.connect() as database:
@@ -51,6 +92,11 @@ def assert_matches_sql(result: DataFrame, name: str, source_dir: str) -> None:
     assert_same_rows(result.collect(), expected)
 
 
+def sql_rows(name: str, source_dir: str, selection: str = "*", rest: str = "") -> list[tuple]:
+    """Rows selected from one of the library's SQL statements, such as ``page_views``."""
+    return run_sql(f"SELECT {selection} FROM ({sql_of(name)}) {rest}", source_dir)[1]
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often. Floating-point numbers may differ in their last digits."""
     found, wanted = Counter(map(_plain, actual)), Counter(map(_plain, expected))

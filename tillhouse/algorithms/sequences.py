@@ -17,6 +17,7 @@ from tillhouse.functions.ordering import first_row
 from tillhouse.functions.times import whole_seconds
 
 SLICE_SECONDS = 600
+IDS_PER_SLICE = 1_000_000
 
 # The most copies that are made from one row in one task.
 COPIES_PER_PIECE = 10_000
@@ -60,6 +61,20 @@ def in_sequence(events: DataFrame, key: str, millis: str, value: str) -> DataFra
     return ordered.where(F.col("_place") == 0).drop("_place", "_slice")
 
 
+def number_by_score(rows: DataFrame, key: str, score: str, row_id: str) -> DataFrame:
+    """Add ``place``: 1, 2, ... within each key, by descending score and then by ascending whole-number id.
+
+    Here a slice is a range of ids with one score.
+    """
+    rows = rows.withColumn("_slice", floor_to(F.col(row_id), IDS_PER_SLICE))
+    slice_key = [key, score, "_slice"]
+    across = Window.partitionBy(key).orderBy(F.desc(score), "_slice").rowsBetween(*_EARLIER_ROWS)
+    offsets = rows.groupBy(*slice_key).agg(or_zero(F.sum(F.count("*")).over(across)).alias("_offset"))
+    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(*slice_key).orderBy(row_id)))
+    placed = numbered.join(offsets, slice_key).withColumn("place", F.col("_offset") + F.col("place"))
+    return placed.drop("_slice", "_offset")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as many ``times`` as that column says (at least once), with ``copy_no`` counting from 1.
 

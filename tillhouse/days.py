@@ -7,18 +7,24 @@ compared with the plain column, so that Spark can prune partitions and row group
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DateLike = date | str
 
+# Values of ds, such as the partitions that a load has changed. None stands for rows without a day.
+DaySet = frozenset[str | None]
+
 # The business date of a query that is called without one. The command line always asks for a date.
 DEFAULT_BUSINESS_DATE = date(2025, 6, 25)
 
+# The last day that a model learns from if none is given: a week earlier, so that it can be judged.
+DEFAULT_CUT_OFF = DEFAULT_BUSINESS_DATE - timedelta(days=7)
+
 # The end date, and the partition, of rows that are still open: current users and unfinished orders.
 OPEN_END = "9999-12-31"
 
@@ -68,6 +74,13 @@ class Days:
         """The ``length`` days that end with ``day``."""
         return cls(add_days(day, 1 - length), day)
 
+    def __and__(self, other: Days) -> Days:
+        """The days that are in both ranges."""
+        return Days(
+            max(filter(None, (self.first, other.first)), default=None),
+            min(filter(None, (self.last, other.last)), default=None),
+        )
+
     def __iter__(self) -> Iterator[date]:
         if self.first is None or self.last is None:
             raise ValueError("an unbounded range of days cannot be listed")
@@ -100,5 +113,16 @@ class Days:
 ALL_DAYS = Days()
 
 
+def days_in(rows: DataFrame) -> DaySet:
+    """The values of ``ds`` that occur in some rows. The calendar bounds how many there are."""
+    return frozenset(row.ds for row in rows.select("ds").distinct().collect())
+
+
+def is_one_of(column: str, values: Collection) -> Column:
+    """Like ``Column.isin``, but ``None`` among the values matches null."""
+    listed = F.col(column).isin(sorted(value for value in values if value is not None))
+    return listed | F.isnull(column) if None in values else listed
+
+
 def _midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from tillhouse.days import DEFAULT_BUSINESS_DATE, Days, add_days
+from tillhouse.days import DEFAULT_BUSINESS_DATE, Days, DaySet, add_days
 from tillhouse.sources.reader import Sources
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -11,7 +11,8 @@ from tillhouse.storage.warehouse import Warehouse
 # The last load day that a first load covers if none is given.
 DEFAULT_FIRST_LOAD = add_days(DEFAULT_BUSINESS_DATE, -2)
 
-DailyLoad = Callable[[Sources, Warehouse, date], object]
+# A daily load brings one table up to date with one load day, and returns the days of the table concerned.
+DailyLoad = Callable[[Sources, Warehouse, date], DaySet]
 
 
 def catch_up(load: DailyLoad, sources: Sources, tables: Sequence[Table], warehouse: Warehouse, after: date) -> None:

@@ -10,41 +10,63 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.algorithms.joins import IdSet, stack
-from tillhouse.days import DateLike, Days, add_days, parse_date
+from tillhouse.days import DateLike, Days, DaySet, add_days, parse_date
 from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
 from tillhouse.operators import trade_facts
 from tillhouse.plans import dwd
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ORDER_DETAIL, ORDER_DETAIL_PROMO, ORDER_INFO, ORDER_STATUS_LOG, PAYMENT_INFO
+from tillhouse.sources.schemas import (
+    BASE_INFO,
+    ORDER_DETAIL,
+    ORDER_DETAIL_PROMO,
+    ORDER_INFO,
+    ORDER_STATUS_LOG,
+    PAYMENT_INFO,
+)
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.upsert import upsert
+from tillhouse.storage.upsert import Moves, upsert
 from tillhouse.storage.warehouse import Warehouse
 
 
-def load_order_lines(sources: Sources, warehouse: Warehouse, day: date) -> set[str]:
-    """Store the lines loaded on ``day``, and complete earlier ones whose order or link came on it.
-
-    Returns the days of the table that changed.
-    """
+def lines_touched_on(sources: Sources, day: date) -> DataFrame:
+    """The order lines loaded on ``day``, and the earlier ones whose order or promotion link came on it."""
     today = Days.only(day)
     earlier_lines = sources.read(ORDER_DETAIL, Days.up_to(add_days(day, -1)))
     completed = stack(
         IdSet(sources.read(ORDER_INFO, today).select("id")).among(earlier_lines, "order_id"),
         IdSet(sources.read(ORDER_DETAIL_PROMO, today).select("order_detail_id")).among(earlier_lines, "id"),
     )
-    lines = materialize(stack(sources.read(ORDER_DETAIL, today), completed.distinct()))
+    return stack(sources.read(ORDER_DETAIL, today), completed.distinct())
+
+
+def load_order_lines(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
+    """Bring the order-line facts up to date with the loads of ``day``."""
+    lines = materialize(lines_touched_on(sources, day))
     orders = IdSet(lines.select("order_id")).near(sources.read(ORDER_INFO), "id")
     links = IdSet(lines.select("id")).near(sources.read(ORDER_DETAIL_PROMO), "order_detail_id")
     return upsert(warehouse, dwd.ORDER_DETAIL.table, trade_facts.order_lines(lines, orders, links))
 
 
-def merge_order_flow(sources: Sources, warehouse: Warehouse, day: date) -> set[str]:
+def load_paid_lines(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
+    """After :func:`load_order_lines`, redo the paid lines of each order that was paid or changed on ``day``."""
+    payments_today = trade_facts.successful(sources.read(PAYMENT_INFO, Days.only(day)))
+    order_ids = stack(payments_today.select("order_id"), lines_touched_on(sources, day).select("order_id"))
+    touched = IdSet(materialize(order_ids))
+    rows = trade_facts.paid_lines(
+        touched.near(warehouse.read(dwd.ORDER_DETAIL.table), "order_id"),
+        touched.among(sources.read(PAYMENT_INFO), "order_id"),
+        sources.snapshot(BASE_INFO, day),
+    )
+    return upsert(warehouse, dwd.PAY_DETAIL.table, rows, by=["order_id"])
+
+
+def merge_order_flow(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     """Update the orders whose header, payment or finish was loaded on ``day``.
 
     More rows can only bring an order's finish forward, so an order moves from the open partition
-    to a dated one or to an earlier date, never the other way. Returns the days that changed.
+    to a dated one or to an earlier date, never the other way.
     """
     today = Days.only(day)
     touched = IdSet(
@@ -59,7 +81,7 @@ def merge_order_flow(sources: Sources, warehouse: Warehouse, day: date) -> set[s
         touched.near(sources.read(PAYMENT_INFO), "order_id"),
         touched.near(sources.read(ORDER_STATUS_LOG), "order_id"),
     )
-    return upsert(warehouse, dwd.TRADE_FLOW.table, rows, may_move_back=True)
+    return upsert(warehouse, dwd.TRADE_FLOW.table, rows, moves=Moves.TO_EARLIER_DAYS)
 
 
 @query

@@ -4,19 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.days import DateLike, Days, add_days, parse_date
+from tillhouse.days import DateLike, Days, DaySet, add_days, parse_date
 from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
 from tillhouse.operators.user_history import versions, with_end_dates
 from tillhouse.plans import dim
 from tillhouse.registry import query
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import USER_INFO
-from tillhouse.storage.warehouse import Receipt, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 HISTORY = dim.USER_ZIP.table
 
 
-def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> Receipt:
+def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     """Open a version for each user loaded on ``day``, and close the one that it follows.
 
     The table is partitioned by end date, so versions that ended earlier are neither read nor written.
@@ -24,7 +24,7 @@ def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> Receipt:
     arrivals = versions(sources.read(USER_INFO, Days.only(day)))
     in_reach = warehouse.read(HISTORY, Days.since(add_days(day, -1))).select(*arrivals.columns)
     others = in_reach.join(arrivals, ["id", "start_date"], "left_anti")
-    return warehouse.write(HISTORY, with_end_dates(others.unionByName(arrivals)))
+    return warehouse.write(HISTORY, with_end_dates(others.unionByName(arrivals))).days
 
 
 @query

@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 from tillhouse.days import Days
 from tillhouse.plans import ads, dim, dwd, dws
-from tillhouse.plans.job import Job
-from tillhouse.session import CONCURRENT_JOBS, small_frame
+from tillhouse.plans.job import Job, Run
+from tillhouse.session import CONCURRENT_JOBS, concurrently, small_frame
+from tillhouse.sources.schemas import ALL_SOURCES
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Receipt, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -63,20 +64,25 @@ def in_dependency_order[R](
     return results
 
 
+def finished_jobs(warehouse: Warehouse, day: date) -> set[str]:
+    """The names of the jobs that are recorded as finished for a business date."""
+    return {row.job for row in warehouse.read(FINISHED_JOBS, Days.only(day)).collect()}
+
+
 class Progress:
     """The lasting record, in the table ``finished_jobs``, of how far the run for one date has come."""
 
     def __init__(self, warehouse: Warehouse, day: date, *, resume: bool) -> None:
-        """Take up the stored record if ``resume`` is set, and otherwise start with a blank one."""
+        """With ``resume``, jobs that are recorded as finished are skipped; without it, they are done anew."""
         self._warehouse = warehouse
-        self._day = day.isoformat()
+        self._day = day
+        self._resume = resume
         self._lock = threading.Lock()
-        self._finished = {row.job for row in warehouse.read(FINISHED_JOBS, Days.only(day)).collect()}
-        if self._finished and not resume:
-            self._store(())
+        self._stored = finished_jobs(warehouse, day)
+        self._finished = set(self._stored)
 
-    def run[R](self, jobs: Sequence[Job], action: Callable[[Job], R], workers: int = CONCURRENT_JOBS) -> dict[Job, R]:
-        """Apply ``action`` to the jobs that have not finished, and record each when it returns.
+    def run[R](self, jobs: Sequence[Job], action: Callable[[Job], R]) -> dict[Job, R]:
+        """Apply ``action`` to the jobs that are still to do, and record each when it returns.
 
         A job that stopped between writing and being recorded is simply done again: its write
         replaces the same partitions.
@@ -84,15 +90,28 @@ class Progress:
 
         def run_and_record(job: Job) -> R:
             result = action(job)
-            with self._lock:
-                self._store(self._finished | {job.name})
+            self._finished.add(job.name)
+            self._store()
             return result
 
+        if not self._resume:
+            self._finished -= {job.name for job in jobs}
+            self._store()
         pending = [job for job in jobs if job.name not in self._finished]
         logger.info("%s: %d jobs to run, %d finished before", self._day, len(pending), len(jobs) - len(pending))
-        return in_dependency_order(self._warehouse.spark, pending, run_and_record, workers)
-
-    def _store(self, finished: Collection[str]) -> None:
-        rows = small_frame(self._warehouse.spark, [(name, self._day) for name in finished], FINISHED_JOBS.columns)
-        self._warehouse.write(FINISHED_JOBS, rows.coalesce(1), covering=[self._day], regroup=False)
-        self._finished = set(finished)
+        return in_dependency_order(self._warehouse.spark, pending, run_and_record)
+
+    def _store(self) -> None:
+        """Bring the table up to date. Jobs that finish while it is being written share the next write."""
+        with self._lock:
+            names = self._finished.copy()
+            if names != self._stored:
+                rows = small_frame(self._warehouse.spark, [(name,) for name in names], "job string")
+                self._warehouse.write_snapshot(FINISHED_JOBS, self._day, rows.coalesce(1))
+                self._stored = names
+
+
+def build(run: Run, jobs: Sequence[Job] = ALL_JOBS, *, resume: bool = False) -> dict[Job, Receipt]:
+    """Check the sources against their declared schemas, then run the jobs and record each as it finishes."""
+    concurrently(run.warehouse.spark, run.sources.check, ALL_SOURCES)
+    return Progress(run.warehouse, run.date, resume=resume).run(jobs, run.execute)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, add_days, parse_date
 from tillhouse.plans import ads, dim, dwd, dws
 from tillhouse.plans.job import Job, Run
-from tillhouse.plans.runner import ALL_JOBS, Progress, in_dependency_order, jobs_named, with_upstream
+from tillhouse.plans.runner import ALL_JOBS, Progress, build, in_dependency_order, jobs_named, with_upstream
 from tillhouse.registry import query
-from tillhouse.session import concurrently, small_frame
+from tillhouse.session import small_frame
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ALL_SOURCES
 from tillhouse.storage.warehouse import Receipt, Warehouse
 
 TRADE_JOBS = (dim.SKU, dwd.ORDER_DETAIL, dws.USER_SKU_ORDER_1D, dws.USER_SKU_ORDER_ND, ads.ORDER_STATS_BY_BRAND)
@@ -45,10 +44,8 @@ def warehouse_full_run(
     """
     run_date = parse_date(business_date)
     selected = with_upstream(jobs_named(jobs)) if jobs else ALL_JOBS
-    sources = Sources(spark, source_dir)
-    concurrently(spark, sources.check, ALL_SOURCES)
-    run = Run(sources, warehouse or Warehouse.scratch(spark), run_date)
-    return run_summary(spark, in_dependency_order(spark, selected, run.execute))
+    run = Run(Sources(spark, source_dir), warehouse or Warehouse.scratch(spark), run_date)
+    return run_summary(spark, build(run, selected))
 
 
 @query

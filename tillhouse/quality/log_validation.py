@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import stack
-from tillhouse.days import DateLike, Days
+from tillhouse.days import DateLike, Days, days_in
 from tillhouse.functions.numbers import whole_number
 from tillhouse.registry import query
 from tillhouse.sources.applog import parse_lines
@@ -36,7 +36,7 @@ def validate(log: DataFrame, warehouse: Warehouse) -> None:
     # Both tables are fed from one parse. A block that is lost with its executor is simply parsed again.
     checked = with_status(log).persist(StorageLevel.DISK_ONLY)
     try:
-        days = [row.ds for row in checked.select("ds").distinct().collect()]
+        days = days_in(checked)
         warehouse.write(ACCEPTED, checked.where(F.col("status") == OK), covering=days, regroup=False)
         warehouse.write(QUARANTINE, checked.where(F.col("status") != OK), covering=days)
     finally:

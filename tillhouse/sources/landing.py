@@ -38,7 +38,7 @@ class LandedSources(Sources):
         self._warehouse = warehouse
 
     def read(self, table: Table, loaded: Days = ALL_DAYS) -> DataFrame:
-        return self._warehouse.read(landed(table), loaded).where(self._visible.holds())
+        return self._warehouse.read(landed(table), loaded & self._visible)
 
     def check(self, table: Table) -> None:
         self._warehouse.create(landed(table))

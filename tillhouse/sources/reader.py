@@ -5,13 +5,13 @@ from __future__ import annotations
 import copy
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, Days, parse_date
+from tillhouse.algorithms.joins import stack
+from tillhouse.days import ALL_DAYS, Days, days_in, parse_date
 from tillhouse.functions.times import iso_day
 from tillhouse.sources import applog, schemas
 from tillhouse.storage.table import Table
@@ -39,15 +39,18 @@ class Sources:
 
     def loaded_by(self, day: date) -> Self:
         """The same tables as they stood at the end of ``day``, without any later load."""
-        earlier = copy.copy(self)
-        earlier._visible = Days.up_to(min(day, self._visible.last or day))
-        return earlier
+        return self.loaded_on(Days.up_to(day))
+
+    def loaded_on(self, days: Days) -> Self:
+        """The same tables with only the rows that were loaded on the given days."""
+        narrowed = copy.copy(self)
+        narrowed._visible = self._visible & days
+        return narrowed
 
     def read(self, table: Table, loaded: Days = ALL_DAYS) -> DataFrame:
         """The rows that were loaded on the given days."""
         rows = self.spark.read.schema(table.columns).parquet(self._path(table))
-        wanted = loaded.holds(compact=True) & self._visible.holds(compact=True)
-        return rows.where(wanted).withColumn("ds", iso_day("ds"))
+        return rows.where((loaded & self._visible).holds(compact=True)).withColumn("ds", iso_day("ds"))
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream of the files that appear in its folder."""
@@ -79,8 +82,8 @@ class Sources:
 
     def load_days(self, tables: Sequence[Table], among: Days = ALL_DAYS) -> list[date]:
         """The days on which any of the tables received rows, in order."""
-        days = reduce(DataFrame.union, (self.read(table, among).select("ds") for table in tables))
-        return sorted(parse_date(row.ds) for row in days.distinct().collect())
+        loads = stack(*(self.read(table, among).select("ds") for table in tables))
+        return sorted(map(parse_date, days_in(loads)))
 
     def check(self, table: Table) -> None:
         """Raise ``SchemaMismatch`` unless the files have exactly the declared columns and types."""

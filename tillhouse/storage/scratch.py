@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.days import DaySet
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -43,7 +45,7 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
-def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, set[str | None]]:
+def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, DaySet]:
     """Like :func:`materialize`, and tell which values of ``ds`` occur."""
     rows, seen = materialize_measuring(rows, days=F.collect_set(F.struct("ds")))
-    return rows, {day for (day,) in seen["days"]}
+    return rows, frozenset(day for (day,) in seen["days"])

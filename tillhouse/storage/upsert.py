@@ -1,34 +1,52 @@
 """Inserting or replacing rows by key in a day-partitioned table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from enum import Enum, auto
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import look_up
+from tillhouse.algorithms.joins import look_up, stack
+from tillhouse.days import DaySet, days_in, is_one_of
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, is_one_of
+from tillhouse.storage.warehouse import Warehouse
+
+
+class Moves(Enum):
+    """How a key can change partition, which decides where its stored rows are looked for."""
 
+    NEVER = auto()
+    TO_EARLIER_DAYS = auto()
+    ANYWHERE = auto()
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, *, may_move_back: bool = False) -> set[str]:
-    """Store ``rows`` in place of those with the same key, and return the days that changed.
+    def origins(self, days: DaySet) -> Column:
+        """The partitions that may hold the stored rows of keys that now belong in ``days``."""
+        if self is Moves.NEVER:
+            return is_one_of("ds", days)
+        return F.col("ds") >= min(days) if self is Moves.TO_EARLIER_DAYS else F.lit(True)
 
-    Only partitions in which something really differs are rewritten, so repeating an upsert writes
-    nothing. A stored row is looked for in the day of its replacement. With ``may_move_back`` it
-    may also be in any later partition, such as the open one, and is taken out of that.
+
+def upsert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, *, by: Sequence[str] = (), moves: Moves = Moves.NEVER
+) -> DaySet:
+    """Store ``rows`` in place of all stored rows with the same key, and return the days concerned.
+
+    The key is the table's own, or the columns ``by``, which several rows may share. Only partitions
+    in which something really differs are rewritten, so repeating an upsert writes nothing. It still
+    returns the days of its rows, so that a retried run goes on to refresh whatever depends on them.
     """
-    key = list(table.key)
+    key = list(by or table.key)
     rows, days = materialize_with_days(table.conform(rows))
     if not days:
-        return set()
-    searched = F.col("ds") >= min(days) if may_move_back else is_one_of("ds", days)
-    stored = warehouse.read(table).where(searched)
-
-    whole_row = F.struct(*table.types)
-    compared = look_up(rows, stored.select(*key, whole_row.alias("old")), key)
-    moves = compared.where(~whole_row.eqNullSafe(F.col("old"))).select("ds", "old.ds").distinct()
-    changed_days = {day for move in moves.collect() for day in move if day is not None}
+        return frozenset()
+    stored = warehouse.read(table).where(moves.origins(days))
+    keys = rows.select(*key).distinct() if by else rows.select(*key)
+
+    replaced = look_up(stored, keys, key, "left_semi")
+    signed = stack(rows.withColumn("_sign", F.lit(1)), replaced.withColumn("_sign", F.lit(-1)))
+    changed_days = days_in(signed.groupBy(*table.types).agg(F.sum("_sign").alias("_net")).where(F.col("_net") != 0))
     if changed_days:
-        changed = is_one_of("ds", changed_days)
-        kept = look_up(stored.where(changed), rows.select(*key), key, "left_anti")
-        warehouse.write(table, kept.unionByName(rows.where(changed)), covering=changed_days)
-    return changed_days
+        merged = stack(look_up(stored, keys, key, "left_anti"), rows)
+        warehouse.write(table, merged.where(is_one_of("ds", changed_days)), covering=changed_days)
+    return days | changed_days

@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.days import ALL_DAYS, Days
+from tillhouse.days import ALL_DAYS, Days, DaySet, is_one_of
 from tillhouse.storage.scratch import shared_folder, unique_name
 from tillhouse.storage.table import SchemaMismatch, Table
 
@@ -33,13 +33,7 @@ class Receipt:
     """What a write left in a table: the number of rows read back, and their days."""
 
     row_count: int
-    days: frozenset[str | None]
-
-
-def is_one_of(column: str, values: Collection) -> Column:
-    """Like ``Column.isin``, but ``None`` among the values matches null."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
-    return listed | F.isnull(column) if None in values else listed
+    days: DaySet
 
 
 class Warehouse:
@@ -100,7 +94,7 @@ class Warehouse:
         return self.write(table, rows.withColumn("ds", F.lit(stamp)), covering=[stamp], regroup=False)
 
     def write(
-        self, table: Table, rows: DataFrame, *, covering: Collection[str] = (), regroup: bool = True
+        self, table: Table, rows: DataFrame, *, covering: Collection[str | None] = (), regroup: bool = True
     ) -> Receipt:
         """Replace the partitions that ``rows`` fall in, leave all others alone, and verify the result.
 
@@ -126,7 +120,7 @@ class Warehouse:
             self.spark.catalog.refreshTable(name)
 
         receipt = self._verify(table, observation.get)
-        for day in set(covering) - receipt.days:
+        for day in set(covering) - receipt.days - {None}:
             self._empty(table, day)
         logger.info("%s: %d rows in %d days", table.name, receipt.row_count, len(receipt.days))
         return receipt

@@ -65,11 +65,14 @@ def match_payments(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
     )
 
 
-def track_province_orders(sources: Sources, warehouse: Warehouse, *, base: DataFrame) -> DataStreamWriter:
-    """Keep orders and revenue current per day and province, named from the lookup snapshot ``base``.
+def track_province_orders(sources: Sources, warehouse: Warehouse, *, base: DataFrame | None = None) -> DataStreamWriter:
+    """Keep orders and revenue current per day and province.
 
     The state has one row per day and province, so it can be kept for good and no order is too late.
+    Names come from the lookup snapshot ``base``, or else from the latest one when the job starts.
     """
+    if base is None:
+        base = sources.snapshot(BASE_INFO, max(sources.load_days([BASE_INFO])))
     names = dimensions.provinces(base).select(F.col("id").alias("province_id"), "province_name", "region_name")
     totals = (
         sources.stream(ORDER_INFO)

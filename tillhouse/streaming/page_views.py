@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.days import is_one_of
 from tillhouse.plans import dwd
 from tillhouse.registry import query
 from tillhouse.sources import applog
@@ -13,7 +14,7 @@ from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, is_one_of
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sinks import BY_DAY_AND_BATCH, writer_for
 

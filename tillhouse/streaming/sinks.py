@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.days import is_one_of
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, is_one_of
+from tillhouse.storage.warehouse import Warehouse
 
 # The layout of a table that batches add to: a repeated batch replaces its own partitions.
 BY_DAY_AND_BATCH = ("ds", "batch_id")

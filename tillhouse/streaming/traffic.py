@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.algorithms.joins import stack
+from tillhouse.days import days_in, is_one_of
 from tillhouse.functions.numbers import floor_to
 from tillhouse.functions.ordering import first_row, last_row
-from tillhouse.functions.times import day_of, shop_time
+from tillhouse.functions.times import HOUR_MILLIS, day_of, shop_time
 from tillhouse.registry import query
 from tillhouse.sources import applog
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Warehouse, is_one_of
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sinks import BY_DAY_AND_BATCH, summarising_sink, writer_for
 
-HOUR_MILLIS = 60 * 60 * 1000
-
 DEVICE_HOURS = Table(
     "live_device_hour",
     """window_start timestamp_ntz, channel string, mid_id string, view_count bigint, during_time bigint,
@@ -81,8 +80,7 @@ def merge_sessions(warehouse: Warehouse, views: DataFrame, batch_id: int) -> Non
         .withColumn("ds", day_of("start_time"))
     )
     stored = warehouse.read(SESSIONS)
-    continued = stored.join(news, "session_id", "left_semi")
-    days |= {row.ds for row in continued.select("ds").distinct().collect()}
+    days |= days_in(stored.join(news, "session_id", "left_semi"))
 
     # The ends of a session are unmoved by a repeated batch; only the count has to be protected from it.
     is_repeat = F.max("batch_id") == batch_id
