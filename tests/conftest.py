@@ -5,13 +5,14 @@ from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_shop
 from tests.support import local_session, write_sources
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import Warehouse, drop_scratch_warehouses
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = local_session(tmp_path_factory.mktemp("catalog"))
     yield session
+    drop_scratch_warehouses(session)
     session.stop()
 
 

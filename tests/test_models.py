@@ -15,7 +15,7 @@ from tillhouse.days import DEFAULT_BUSINESS_DATE, DEFAULT_CUT_OFF, Days, add_day
 from tillhouse.models import churn, demand, recommendations, robots, segments
 from tillhouse.operators.traffic_reports import traffic_by_channel
 from tillhouse.operators.traffic_summaries import session_page_views
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import ORDER_INFO
 
 
@@ -42,7 +42,7 @@ def test_churn_probabilities_do_not_see_past_the_cut_off(spark, odd_dir):
         activity = churn.daily_activity(sources.page_views(), sources.read(ORDER_INFO))
         return dict(churn.churn_scores(activity, DEFAULT_CUT_OFF).drop("churned").collect())
 
-    sources = Sources(spark, odd_dir)
+    sources = FileSources(spark, odd_dir)
     with_hindsight = probabilities(sources)
     assert len(set(with_hindsight.values())) > 1
     assert probabilities(sources.loaded_by(DEFAULT_CUT_OFF)) == pytest.approx(with_hindsight)
@@ -147,7 +147,8 @@ def test_forecast_keeps_the_weekly_pattern_and_ignores_a_sale_and_the_future(spa
     week = list(Days.trailing(DEFAULT_BUSINESS_DATE, 7))
     history = [(1, day, 500 if day == DEFAULT_CUT_OFF else usual(day)) for day in Days.trailing(DEFAULT_CUT_OFF, 40)]
     future = [(1, week[0], 999), (2, week[0], 5)]
-    result = demand.forecast(frame(spark, "category1_id int, day date, units bigint", history + future), DEFAULT_CUT_OFF)
+    daily = frame(spark, "category1_id int, day date, units bigint", history + future)
+    result = demand.forecast(daily, DEFAULT_CUT_OFF)
     assert rows_of(result) == [(1, day.isoformat(), usual(day), 999 if day == week[0] else 0) for day in week]
 
 
@@ -170,6 +171,6 @@ def test_only_the_crawler_is_a_robot_and_not_a_busy_terminal_or_a_hasty_visitor(
 def test_human_traffic_is_the_channel_report_without_the_crawler(spark):
     source_dir = sample_dir("sf0.01")
     ((crawler,),) = sql_rows("page_views", source_dir, "mode(mid_id)")
-    people = Sources(spark, source_dir).page_views().where(~F.col("mid_id").eqNullSafe(crawler))
+    people = FileSources(spark, source_dir).page_views().where(~F.col("mid_id").eqNullSafe(crawler))
     expected = traffic_by_channel(session_page_views(people), DEFAULT_BUSINESS_DATE)
     assert_same_rows(robots.human_traffic_by_channel(spark, source_dir).collect(), expected.collect())

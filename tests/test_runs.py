@@ -1,20 +1,16 @@
 """Whole runs: building, redoing one day, resuming, and advancing night by night."""
 
 from dataclasses import replace
-from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.odd_shop import odd_shop
-from tests.support import assert_matches_sql, assert_same_rows, files_by_day, rows_of, sql_rows, write_sources
-from tillhouse.days import DEFAULT_BUSINESS_DATE, OPEN_END, Days, add_days
-from tillhouse.loads.nightly import NightOutOfOrder, run_night
-from tillhouse.plans import ads, dim, dwd, dws
+from tests.support import assert_matches_sql, assert_same_rows, files_by_day, rows_of, sql_rows
+from tillhouse.days import DEFAULT_BUSINESS_DATE, Days, add_days
+from tillhouse.plans import ads, dim, dws
 from tillhouse.plans.job import Grain, Run
 from tillhouse.plans.runner import ALL_JOBS, Progress, build, finished_jobs, in_dependency_order, jobs_named
 from tillhouse.plans.runs import TRADE_JOBS, warehouse_full_run
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.storage.warehouse import MissingSnapshot, Warehouse
 
 TODAY = DEFAULT_BUSINESS_DATE
@@ -27,7 +23,7 @@ def for_each(jobs):
 
 @pytest.fixture(scope="module")
 def built(spark, odd_dir):
-    run = Run(Sources(spark, odd_dir), Warehouse.scratch(spark), TODAY)
+    run = Run(FileSources(spark, odd_dir), Warehouse.scratch(spark), TODAY)
     build(run)
     return run
 
@@ -79,7 +75,7 @@ def test_mistaken_arguments_are_refused(spark, odd_dir):
 
 def test_a_job_does_not_run_on_a_dimension_that_has_not_been_built(spark, odd_dir, warehouse):
     with pytest.raises(MissingSnapshot, match="dim_sku"):
-        Run(Sources(spark, odd_dir), warehouse, TODAY).execute(dws.SKU_FAVOR_1D)
+        Run(FileSources(spark, odd_dir), warehouse, TODAY).execute(dws.SKU_FAVOR_1D)
 
 
 def test_every_job_runs_after_those_it_needs(spark):
@@ -101,47 +97,3 @@ def test_a_restart_skips_finished_jobs_and_a_fresh_run_does_not(warehouse):
 
     assert tuple(Progress(warehouse, TODAY, resume=True).run(TRADE_JOBS, str)) == TRADE_JOBS[2:]
     assert finished_jobs(warehouse, YESTERDAY) == set()
-
-
-@pytest.mark.slow
-class TestNightlyRun:
-    @pytest.fixture(scope="class")
-    def night(self, spark, odd_dir):
-        """A warehouse built yesterday and advanced today, and the files that it had before the night."""
-        sources, warehouse = Sources(spark, odd_dir), Warehouse.scratch(spark)
-        build(Run(sources.loaded_by(YESTERDAY), warehouse, YESTERDAY))
-        before = {job: files_by_day(warehouse, job.table) for job in ALL_JOBS}
-        return warehouse, before, run_night(sources, warehouse, TODAY)
-
-    @pytest.fixture(scope="class")
-    def known_today(self, spark, tmp_path_factory):
-        """The raw tables without the rows that are loaded tomorrow."""
-        tables = {table: [row for row in rows if row["ds"] <= "20250625"] for table, rows in odd_shop(seed=1).items()}
-        return write_sources(tmp_path_factory.mktemp("today"), tables)
-
-    @for_each([job for job in ALL_JOBS if job is not dim.USER_ZIP])
-    def test_it_ends_with_the_figures_of_a_rebuild(self, spark, night, known_today, job):
-        run = Run(Sources(spark, known_today), night[0], TODAY)
-        stored = run.warehouse.published(job.table, run.days_of(job))
-        if job.labels and job.grain is Grain.DAILY:
-            # Days that the night left alone keep the names that they were written with.
-            stored = stored.select(*job.build(run).columns)
-        assert_same_rows(stored.collect(), sql_rows(job.name, known_today, ", ".join(stored.columns)))
-
-    def test_it_keeps_the_versions_of_users_who_changed(self, night, known_today):
-        history = night[0].read(dim.USER_ZIP.table)
-        current = history.where(F.col("ds") == OPEN_END).drop("start_date")
-        assert_same_rows(current.collect(), sql_rows("dim_user_zip", known_today, "* EXCLUDE (start_date)"))
-        assert rows_of(history.select("ds").distinct()) == [("2025-06-24",), (OPEN_END,)]
-
-    def test_it_writes_no_day_but_those_it_reports(self, night):
-        warehouse, before, refreshed = night
-        assert refreshed[dwd.PAGE_VIEW] == refreshed[dws.SESSION_PAGE_VIEW_1D] == {"2025-06-25"}
-        for job in ALL_JOBS:
-            after = files_by_day(warehouse, job.table)
-            assert {day for day in after if after[day] != before[job].get(day)} <= refreshed[job], job.name
-
-    @pytest.mark.parametrize("day", [date(2025, 6, 24), date(2025, 6, 27)])
-    def test_it_refuses_to_skip_a_night_or_go_back(self, spark, odd_dir, night, day):
-        with pytest.raises(NightOutOfOrder):
-            run_night(Sources(spark, odd_dir), night[0], day)

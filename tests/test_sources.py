@@ -8,7 +8,7 @@ from tillhouse.days import Days
 from tillhouse.quality.log_validation import ACCEPTED, QUARANTINE, validate, with_status
 from tillhouse.sources import applog, schemas
 from tillhouse.sources.landing import LandedSources, land, landed
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.storage.table import SchemaMismatch
 
 # All log lines here, sound or broken, are made up for the tests.
@@ -57,7 +57,7 @@ def test_validating_a_corrected_day_again_clears_its_quarantine(spark, warehouse
 
 
 def test_sources_as_of_a_day_hide_later_loads(spark, odd_dir):
-    earlier = Sources(spark, odd_dir).loaded_by(date(2025, 6, 24)).loaded_by(date(2025, 6, 26))
+    earlier = FileSources(spark, odd_dir).loaded_by(date(2025, 6, 24)).loaded_by(date(2025, 6, 26))
     assert earlier.load_days([schemas.LOG], Days.since(date(2025, 6, 23))) == [date(2025, 6, 23), date(2025, 6, 24)]
 
 
@@ -65,7 +65,7 @@ def test_a_source_may_be_a_folder_with_one_subfolder_per_load_day(spark, tmp_pat
     log_of(spark, [SOUND]).withColumn("ds", F.lit("20250625")).write.partitionBy("ds").parquet(
         f"{tmp_path}/ods_log.parquet"
     )
-    sources = Sources(spark, str(tmp_path))
+    sources = FileSources(spark, str(tmp_path))
     sources.check(schemas.LOG)
     assert rows_of(sources.read(schemas.LOG, Days.only(date(2025, 6, 25)))) == [(SOUND, "2025-06-25")]
 
@@ -81,11 +81,11 @@ def test_a_source_may_be_a_folder_with_one_subfolder_per_load_day(spark, tmp_pat
 def test_a_source_with_other_columns_is_refused(spark, tmp_path, columns, complaint):
     log_of(spark, [SOUND]).selectExpr(*columns).write.parquet(f"{tmp_path}/ods_log.parquet")
     with pytest.raises(SchemaMismatch, match=complaint):
-        Sources(spark, str(tmp_path)).check(schemas.LOG)
+        FileSources(spark, str(tmp_path)).check(schemas.LOG)
 
 
 def test_landing_keeps_every_value_and_redoes_one_day_alone(spark, odd_dir, warehouse):
-    sources, log = Sources(spark, odd_dir), landed(schemas.LOG)
+    sources, log = FileSources(spark, odd_dir), landed(schemas.LOG)
     land(sources, warehouse)
     before = files_by_day(warehouse, log)
     land(sources, warehouse, Days.only(date(2025, 6, 25)))

@@ -11,7 +11,7 @@ from tillhouse.days import OPEN_END
 from tillhouse.storage.scratch import shared_folder, unique_name
 from tillhouse.storage.table import SchemaMismatch, Table
 from tillhouse.storage.upsert import Moves, upsert
-from tillhouse.storage.warehouse import MissingSnapshot, VerificationError, Warehouse
+from tillhouse.storage.warehouse import MissingSnapshot, VerificationError, Warehouse, drop_scratch_warehouses
 
 NOTES = Table("notes", "ds string, id bigint, text string", key=("id",))
 MONDAY, TUESDAY = "2025-06-23", "2025-06-24"
@@ -74,13 +74,27 @@ def test_files_are_found_again_by_a_catalog_that_does_not_know_them(spark, tmp_p
     assert rows_of(reopened.read(NOTES), "id") == [(1,), (2,), (3,)]
 
 
-def test_an_existing_table_is_used_only_if_it_is_as_declared(spark, warehouse):
+def test_dropping_scratch_warehouses_spares_every_other(spark, tmp_path, notes):
+    lasting, scratch = Warehouse(spark, unique_name(), str(tmp_path)), Warehouse.scratch(spark)
+    for warehouse in (lasting, scratch):
+        warehouse.write(NOTES, notes((MONDAY, 1, "a")))
+    drop_scratch_warehouses(spark)
+    assert not spark.catalog.databaseExists(scratch.namespace)
+    assert files_by_day(scratch, NOTES) == {}
+    assert rows_of(lasting.read(NOTES)) == [(MONDAY, 1, "a")]
+
+
+def test_an_existing_table_is_used_only_if_it_is_as_declared(spark, tmp_path):
+    warehouse = Warehouse(spark, unique_name(), str(tmp_path / "our tables"))
+
     def reopened():
         return Warehouse(spark, warehouse.namespace, warehouse.location)
 
     assert warehouse.create(NOTES) == reopened().create(NOTES)
     with pytest.raises(SchemaMismatch, match="text should be int"):
         reopened().create(replace(NOTES, columns="ds string, id bigint, text int"))
+    with pytest.raises(SchemaMismatch, match="another warehouse"):
+        Warehouse(spark, warehouse.namespace, str(tmp_path / "elsewhere")).create(NOTES)
 
     spark.sql(f"CREATE TABLE {warehouse.namespace}.foreign_notes ({NOTES.columns}) USING parquet PARTITIONED BY (ds)")
     with pytest.raises(SchemaMismatch, match="would wipe it"):

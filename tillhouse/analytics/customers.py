@@ -17,7 +17,7 @@ from tillhouse.operators.user_facts import register_views
 from tillhouse.operators.user_history import latest_users
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.storage.scratch import materialize
 
 FIRST_WEEK = timedelta(days=7)
@@ -134,7 +134,7 @@ def identities(page_views: DataFrame) -> DataFrame:
 @query
 def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per user, from orders, payments, carts, favourites, coupons and page views."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     return profiles(
         sources.read(schemas.USER_INFO),
         sources.read(schemas.ORDER_INFO),
@@ -150,7 +150,7 @@ def register_channel_conversion(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Per sign-up channel, how many of the last 30 days' new users ordered within their first seven days."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     return conversion_by_channel(
         sources.read(schemas.USER_INFO),
         sources.page_views(mentioning=[codes.REGISTER_PAGE]),
@@ -164,7 +164,7 @@ def retention_cohort_matrix(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """The retention of each sign-up day's users over the next 30 days, from the start of the log on."""
-    sources, day = Sources(spark, source_dir), parse_date(business_date)
+    sources, day = FileSources(spark, source_dir), parse_date(business_date)
     log_start = min(sources.load_days([schemas.LOG]), default=day)
     observed = Days(log_start, day)
     return cohort_matrix(sources.read(schemas.USER_INFO), sources.page_views(observed, mentioning=["uid"]), observed)
@@ -173,4 +173,4 @@ def retention_cohort_matrix(
 @query
 def device_user_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of accounts that shared devices link, directly or through other accounts."""
-    return identities(Sources(spark, source_dir).page_views(mentioning=["uid"]))
+    return identities(FileSources(spark, source_dir).page_views(mentioning=["uid"]))

@@ -1,16 +1,18 @@
-"""Orders by customer level, by area and by kind of day."""
+"""Orders by customer level, by area and by kind of day, and what becomes of them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import codes
 from tillhouse.algorithms.sequences import as_of_join
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, parse_date
-from tillhouse.functions.numbers import sum_amount
-from tillhouse.functions.times import day_of
+from tillhouse.functions.numbers import quotient, sum_amount
+from tillhouse.functions.times import day_of, whole_seconds
 from tillhouse.operators.dimensions import names_of
+from tillhouse.operators.trade_facts import order_flow
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import Sources, of_kind
+from tillhouse.sources.reader import FileSources, of_kind
 
 
 def orders_by_level(orders: DataFrame, user_info: DataFrame) -> DataFrame:
@@ -58,6 +60,33 @@ def orders_by_area_and_day_type(orders: DataFrame, base: DataFrame) -> DataFrame
     )
 
 
+def outcomes_by_order_day(orders: DataFrame, payments: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per day of ordering: how many of its orders reached each outcome, and how long that took on average."""
+    setbacks = statuses.where(F.col("order_status").isin(codes.ORDER_CANCELLED, codes.REFUND_ASKED))
+    setbacks = setbacks.groupBy("order_id").agg(
+        F.bool_or(F.col("order_status") == codes.ORDER_CANCELLED).alias("cancelled"),
+        F.bool_or(F.col("order_status") == codes.REFUND_ASKED).alias("refund_asked"),
+    )
+
+    def mean_seconds_to(milestone: str) -> Column:
+        return quotient(F.sum(whole_seconds(milestone) - whole_seconds("order_time")), F.count(milestone))
+
+    return (
+        order_flow(orders, payments, statuses)
+        .join(setbacks, "order_id", "left")
+        .groupBy(F.col("order_date_id").alias("date_id"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count("payment_time").alias("paid_count"),
+            F.count("finish_time").alias("finished_count"),
+            F.count_if("cancelled").alias("cancelled_count"),
+            F.count_if("refund_asked").alias("refund_asked_count"),
+            mean_seconds_to("payment_time").alias("avg_seconds_to_pay"),
+            mean_seconds_to("finish_time").alias("avg_seconds_to_finish"),
+        )
+    )
+
+
 def _per_buyer() -> list[Column]:
     return [F.count("*").alias("orders"), F.sum("total_amount").alias("amount")]
 
@@ -65,7 +94,7 @@ def _per_buyer() -> list[Column]:
 @query
 def orders_by_user_level_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily orders and revenue by the buyer's level at the time; a later promotion changes no earlier day."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     return orders_by_level(sources.read(schemas.ORDER_INFO), sources.read(schemas.USER_INFO))
 
 
@@ -74,6 +103,13 @@ def region_workday_order_rollup(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Orders, buyers and revenue on workdays and on days off: by province, by region and overall."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     base = sources.snapshot(schemas.BASE_INFO, parse_date(business_date))
     return orders_by_area_and_day_type(sources.read(schemas.ORDER_INFO), base)
+
+
+@query
+def order_outcomes_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each day's orders were paid, finished, cancelled or disputed, and how fast."""
+    read = FileSources(spark, source_dir).read
+    return outcomes_by_order_day(read(schemas.ORDER_INFO), read(schemas.PAYMENT_INFO), read(schemas.ORDER_STATUS_LOG))

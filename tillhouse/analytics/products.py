@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import share, whole_number
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 
 
 def product_views(page_views: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def sku_conversion_stats(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Each product's way from page views through favourites and carts to ordered and paid lines."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     return conversion_by_product(
         sources.snapshot(schemas.SKU_INFO, parse_date(business_date)),
         sources.page_views(mentioning=[codes.SKU_ITEM]),
@@ -88,11 +88,11 @@ def sku_conversion_stats(
 @query
 def sku_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products that are ordered together at least three times, with confidence and lift."""
-    return bought_together(Sources(spark, source_dir).read(schemas.ORDER_DETAIL))
+    return bought_together(FileSources(spark, source_dir).read(schemas.ORDER_DETAIL))
 
 
 @query
 def sku_browse_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products ranked by PageRank over shoppers' moves from one product page to the next."""
-    graph = browse_graph(Sources(spark, source_dir).page_views(mentioning=[codes.SKU_ITEM]))
+    graph = browse_graph(FileSources(spark, source_dir).page_views(mentioning=[codes.SKU_ITEM]))
     return pagerank(graph).withColumnRenamed("node", "sku_id")

@@ -15,7 +15,7 @@ from tillhouse.operators import dimensions
 from tillhouse.operators.trade_facts import priced_lines
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import Sources, of_kind
+from tillhouse.sources.reader import FileSources, of_kind
 from tillhouse.storage.scratch import materialize
 
 ATTRIBUTION_WINDOW = timedelta(days=7)
@@ -44,6 +44,28 @@ def subsidies_by_rule(lines: DataFrame, links: DataFrame, base: DataFrame) -> Da
     )
 
 
+def redemptions_by_coupon(coupon_use: DataFrame, lines: DataFrame, links: DataFrame, base: DataFrame) -> DataFrame:
+    """Per coupon: how often it was handed out, applied to an order and paid with, and what it took off."""
+    handed_out = coupon_use.select("coupon_id", F.col("id").alias("issue_id"), "order_id", "used_time")
+    coupon_of_line = of_kind(links, "coupon").select(F.col("order_detail_id").alias("id"), "coupon_id")
+    discounted = lines.join(coupon_of_line, "id").select("coupon_id", "split_coupon_amount", "split_total_amount")
+    totals = {
+        "issued_count": F.count("issue_id"),
+        "applied_count": F.count("order_id"),
+        "used_count": F.count("used_time"),
+        "redemption_rate": share(F.count("used_time"), F.count("issue_id")),
+        "discount_amount": sum_amount(or_zero("split_coupon_amount")),
+        "order_amount": sum_amount(or_zero("split_total_amount")),
+    }
+    return (
+        stack(handed_out, discounted)
+        .groupBy("coupon_id")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .join(dimensions.names_of(base, "coupon_info", "coupon"), "coupon_id", "left")
+        .select("coupon_id", "coupon_name", *totals)
+    )
+
+
 def last_touch_referrers(
     orders: DataFrame, page_views: DataFrame, base: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:
@@ -109,17 +131,31 @@ def activity_subsidy_stats(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """What each promotion rule sold, and what share of the list value it gave away."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     base = sources.snapshot(schemas.BASE_INFO, parse_date(business_date))
     return subsidies_by_rule(sources.read(schemas.ORDER_DETAIL), sources.read(schemas.ORDER_DETAIL_PROMO), base)
 
 
+@query
+def coupon_redemption_stats(
+    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+) -> DataFrame:
+    """Each coupon's way from being handed out to being paid with, its cost, and the sales it was part of."""
+    sources = FileSources(spark, source_dir)
+    return redemptions_by_coupon(
+        sources.read(schemas.COUPON_USE),
+        sources.read(schemas.ORDER_DETAIL),
+        sources.read(schemas.ORDER_DETAIL_PROMO),
+        sources.snapshot(schemas.BASE_INFO, parse_date(business_date)),
+    )
+
+
 @query
 def order_referrer_attribution(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Each order, credited to the last referrer that brought its buyer to the shop within seven days."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     base = sources.snapshot(schemas.BASE_INFO, parse_date(business_date))
     return last_touch_referrers(sources.read(schemas.ORDER_INFO), sources.page_views(mentioning=["refer_id"]), base)
 
@@ -129,6 +165,6 @@ def promotion_source_traffic(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """The views, visitors and ordering sessions that each promotion position and referrer brings."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     views = sources.page_views(mentioning=["from_pos_id", "refer_id", codes.ORDER_PLACED_PAGE])
     return traffic_by_source(views, sources.snapshot(schemas.BASE_INFO, parse_date(business_date)))

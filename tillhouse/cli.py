@@ -14,10 +14,10 @@ from tillhouse.plans.runner import ALL_JOBS, build, jobs_named
 from tillhouse.plans.runs import run_summary
 from tillhouse.registry import all_queries
 from tillhouse.session import build_session
+from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.landing import LandedSources, land
-from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import BASE_INFO
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.storage.warehouse import FILE_FORMATS, Warehouse, drop_scratch_warehouses
 from tillhouse.streaming import orders, page_views, traffic
 from tillhouse.streaming.replay import StreamingJob, process_available
 
@@ -73,18 +73,24 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    dates = dict(setting.split("=", 1) for setting in options.dates)
-    result = all_queries()[options.name](build_session(), options.sources, **dates)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    spark = build_session()
+    try:
+        result = all_queries()[options.name](spark, options.sources, **dict(options.dates))
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            _show(result)
+    finally:
+        drop_scratch_warehouses(spark)
 
 
 def _open(options: argparse.Namespace) -> tuple[Sources, Warehouse]:
-    warehouse = Warehouse(build_session(), options.namespace, options.warehouse)
-    sources = Sources(warehouse.spark, options.sources) if options.sources else LandedSources(warehouse)
-    return sources, warehouse
+    warehouse = Warehouse(build_session(), options.namespace, options.warehouse, options.format)
+    if options.sources:
+        return FileSources(warehouse.spark, options.sources), warehouse
+    if options.source_namespace:
+        return CatalogSources(warehouse.spark, options.source_namespace, dict(options.source_table)), warehouse
+    return LandedSources(warehouse), warehouse
 
 
 def _show(rows: DataFrame) -> None:
@@ -103,11 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list, "name and describe every query")
 
     landing = command("land", _land, "store the raw sources as day-partitioned ORC tables")
-    _add_places(landing, may_use_landed=False)
+    _add_places(landing, any_sources=False)
     landing.add_argument("--day", type=parse_date, help="land only this load day")
 
     building = command("build", _build, "build the warehouse, or some of its tables, for a business date")
-    _add_places(building, may_use_landed=True)
+    _add_places(building, any_sources=True)
     building.add_argument("--date", type=parse_date, required=True, help="business date, yyyy-MM-dd or yyyyMMdd")
     building.add_argument("--loaded-by", type=parse_date, help="last load day to use (default: the business date)")
     building.add_argument("--job", action="append", help="run only this job, on the stored tables; may be repeated")
@@ -115,24 +121,43 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--resume", action="store_true", help="skip the jobs that have finished for this date")
 
     nightly = command("nightly", _nightly, "advance the warehouse by one load day, late rows included")
-    _add_places(nightly, may_use_landed=True)
+    _add_places(nightly, any_sources=True)
     nightly.add_argument("--date", type=parse_date, required=True, help="business date, yyyy-MM-dd or yyyyMMdd")
 
     streaming = command("stream", _stream, "keep a table current from the files that arrive in the source folders")
     streaming.add_argument("name", choices=STREAMING_JOBS)
-    _add_places(streaming, may_use_landed=False)
+    _add_places(streaming, any_sources=False)
     streaming.add_argument("--every", help="keep running at this interval, as in '10 minutes' (default: catch up once)")
 
     querying = command("query", _query, "run one query straight from the raw sources")
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
-    querying.add_argument("dates", nargs="*", metavar="ARGUMENT=DATE", help="as in business_date=2025-06-25")
+    querying.add_argument("dates", nargs="*", type=_assignment, metavar="ARGUMENT=DATE", help="as in day=20250625")
     querying.add_argument("--sources", required=True, help="folder of the raw tables")
     querying.add_argument("--output", help="new folder for the whole result as Parquet (default: print its start)")
     return parser
 
 
-def _add_places(parser: argparse.ArgumentParser, *, may_use_landed: bool) -> None:
-    fallback = " (default: the landed tables)" if may_use_landed else ""
-    parser.add_argument("--sources", required=not may_use_landed, help=f"folder of the raw tables{fallback}")
+def _add_places(parser: argparse.ArgumentParser, *, any_sources: bool) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--sources", help="read the raw tables from this folder")
+    if any_sources:
+        origin.add_argument("--landed", action="store_true", help="read the raw tables that were landed before")
+        origin.add_argument("--source-namespace", help="read the raw tables from this namespace of the catalog")
+        parser.add_argument(
+            "--source-table",
+            type=_assignment,
+            action="append",
+            default=[],
+            metavar="USUAL=ACTUAL",
+            help="another name for a table of the source namespace; may be repeated",
+        )
     parser.add_argument("--warehouse", required=True, help="folder for the warehouse's tables")
     parser.add_argument("--namespace", default="shop", help="the tables' namespace in the catalog (default: shop)")
+    parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the tables' file format")
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value

@@ -1,8 +1,12 @@
 """Codes and wording that the shop's systems use."""
 
-# payment_status of a successful payment, and order_status of a finished order.
+# payment_status of a successful payment.
 PAYMENT_SUCCEEDED = "1602"
+
+# order_status of an order that was cancelled, finished, or for which a refund was asked.
+ORDER_CANCELLED = "1003"
 ORDER_FINISHED = "1004"
+REFUND_ASKED = "1005"
 
 # is_ordered of an entry that is still in the cart.
 STILL_IN_CART = "0"

@@ -9,7 +9,7 @@ from tillhouse.operators.trade_reports import coupon_stats
 from tillhouse.plans import ads, dws
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.storage.warehouse import Warehouse
 
 # The day that is corrected if none is given: a week back, by when most late rows are in.
@@ -25,7 +25,7 @@ def cart_summary_partition_rerun(
     The day is redone twice, as in a retried run; the second time changes nothing.
     """
     job, corrected = dws.USER_CART_ADD_1D, parse_date(day)
-    run = Run(Sources(spark, source_dir), Warehouse.scratch(spark), corrected, from_sources=True)
+    run = Run(FileSources(spark, source_dir), Warehouse.scratch(spark), corrected, from_sources=True)
     replace(run, sources=run.sources.loaded_by(corrected)).execute(job)
     rerun = replace(run, days=run.today)
     rerun.execute(job)
@@ -43,7 +43,7 @@ def report_history_merge(
     retried run. Each replaces the stored rows of its own date only.
     """
     job = ads.COUPON_STATS
-    run = Run(Sources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date), from_sources=True)
+    run = Run(FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date), from_sources=True)
     yesterday = add_days(run.date, -1)
 
     def reports(sources: Sources, dates: Days) -> DataFrame:

@@ -21,7 +21,7 @@ from tillhouse.plans.job import Grain, Job, Run
 from tillhouse.plans.runner import ALL_JOBS, Progress, build, finished_jobs
 from tillhouse.registry import query
 from tillhouse.session import small_frame
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.sources.schemas import USER_INFO
 from tillhouse.storage.upsert import Moves, upsert
 from tillhouse.storage.warehouse import Warehouse
@@ -108,7 +108,7 @@ def warehouse_nightly_run(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Build the warehouse as of the day before, run the business date's night, and list the days it refreshed."""
-    sources, warehouse, day = Sources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date)
+    sources, warehouse, day = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date)
     eve = add_days(day, -1)
     build(Run(sources.loaded_by(eve), warehouse, eve))
     return night_summary(spark, run_night(sources, warehouse, day))

@@ -16,7 +16,7 @@ from tillhouse.operators import trade_facts
 from tillhouse.plans import dwd
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.sources.schemas import (
     BASE_INFO,
     ORDER_DETAIL,
@@ -89,7 +89,7 @@ def order_detail_daily_load(
     spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD
 ) -> DataFrame:
     """Build the order-line table as of ``first_load``, load each later day into it, and return it."""
-    sources, warehouse, start = Sources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
+    sources, warehouse, start = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
     Run(sources.loaded_by(start), warehouse, start).execute(dwd.ORDER_DETAIL)
     catch_up(load_order_lines, sources, [ORDER_DETAIL, ORDER_INFO, ORDER_DETAIL_PROMO], warehouse, start)
     return warehouse.read(dwd.ORDER_DETAIL.table)
@@ -100,7 +100,7 @@ def trade_flow_daily_merge(
     spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD
 ) -> DataFrame:
     """Build the order flow as of ``first_load``, merge each later day into it, and return it."""
-    sources, warehouse, start = Sources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
+    sources, warehouse, start = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
     Run(sources.loaded_by(start), warehouse, start).execute(dwd.TRADE_FLOW)
     catch_up(merge_order_flow, sources, [ORDER_INFO, PAYMENT_INFO, ORDER_STATUS_LOG], warehouse, start)
     return warehouse.read(dwd.TRADE_FLOW.table)

@@ -12,7 +12,7 @@ from tillhouse.operators.traffic_summaries import login_tallies, login_totals
 from tillhouse.plans import dwd, dws
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import USER_INFO
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Receipt, Warehouse
@@ -61,7 +61,7 @@ def _store_login_totals(run: Run, parts: DataFrame) -> Receipt:
 
 def _runs(spark: SparkSession, source_dir: str, business_date: DateLike, count: int) -> list[Run]:
     """Runs in one new warehouse for the ``count`` days that end with the business date."""
-    last = Run(Sources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date), from_sources=True)
+    last = Run(FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date), from_sources=True)
     return [replace(last, date=day) for day in last.last(count)]
 
 

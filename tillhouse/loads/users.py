@@ -9,7 +9,7 @@ from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
 from tillhouse.operators.user_history import versions, with_end_dates
 from tillhouse.plans import dim
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.sources.schemas import USER_INFO
 from tillhouse.storage.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
 @query
 def user_history_merge(spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD) -> DataFrame:
     """Store all masked user versions up to ``first_load``, merge each later day, and return the history."""
-    sources, warehouse, start = Sources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
+    sources, warehouse, start = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
     warehouse.write(HISTORY, with_end_dates(versions(sources.read(USER_INFO, Days.up_to(start)))))
     catch_up(merge_users, sources, [USER_INFO], warehouse, start)
     return warehouse.read(HISTORY)

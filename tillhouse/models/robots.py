@@ -15,7 +15,7 @@ from tillhouse.functions.trailing import REPORT_WINDOWS
 from tillhouse.operators.traffic_reports import traffic_by_channel
 from tillhouse.operators.traffic_summaries import DEVICE, session_page_views
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
 ROBOT_SCORE = 0.6
@@ -75,7 +75,7 @@ def _excess(sign: str, ordinary: float) -> Column:
 @query
 def robot_device_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every device with the signs that it is a robot, a score from 0 to 1, and a verdict."""
-    return robot_scores(Sources(spark, source_dir).page_views())
+    return robot_scores(FileSources(spark, source_dir).page_views())
 
 
 @query
@@ -84,7 +84,7 @@ def human_traffic_by_channel(
 ) -> DataFrame:
     """The channel traffic report without the devices that behaved as robots in its 30 days."""
     day = parse_date(business_date)
-    views = Sources(spark, source_dir).page_views(Days.trailing(day, max(REPORT_WINDOWS)))
+    views = FileSources(spark, source_dir).page_views(Days.trailing(day, max(REPORT_WINDOWS)))
     views = materialize(
         views.select("ds", "ts", "session_id", *DEVICE, "version_code", "channel", "last_page_id", "during_time")
     )

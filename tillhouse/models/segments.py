@@ -11,7 +11,7 @@ from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, parse_date
 from tillhouse.functions.numbers import AMOUNT
 from tillhouse.functions.times import days_before
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import ORDER_INFO
 from tillhouse.storage.scratch import materialize_measuring
 
@@ -56,5 +56,5 @@ def buyer_segments(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Every buyer with their recency, frequency and spend, and one of five segments from low to high spend."""
-    orders = Sources(spark, source_dir).read(ORDER_INFO)
+    orders = FileSources(spark, source_dir).read(ORDER_INFO)
     return with_segments(buyer_measures(orders, parse_date(business_date)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import codes
+from tillhouse.functions.ordering import first_row
 from tillhouse.functions.text import worded_by_code
 from tillhouse.functions.times import day_of
 from tillhouse.sources.reader import of_kind
@@ -33,7 +34,7 @@ def code_names(base: DataFrame, section: str, role: str) -> DataFrame:
     """
     entries = of_kind(base, "base_dic").where(F.col("parent_code") == section)
     by_code = entries.groupBy(F.col("dic_code").alias(f"{role}_code"))
-    return by_code.agg(F.min_by("name", "id").alias(f"{role}_name"))
+    return by_code.agg(first_row("id", carry=["name"])["name"].alias(f"{role}_name"))
 
 
 def activity_rules(base: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, DEFAULT_BUSINESS_DATE, OPEN_END, DateLike, Days, parse_date
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Receipt, Warehouse
 
@@ -169,6 +169,6 @@ def run_alone(
         raise ValueError(f"{job.name} is not computed day by day; give it a business_date instead")
     days = Days.one_or_all(day)
     run_date = parse_date(business_date)
-    run = Run(Sources(spark, source_dir), warehouse or Warehouse.scratch(spark), run_date, days, from_sources=True)
+    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), run_date, days, from_sources=True)
     run.execute(job)
     return run.warehouse.published(job.table, run.days_of(job))

@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import Sources, of_kind
+from tillhouse.sources.reader import FileSources, of_kind
 
 
 def count_mentions(**columns: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def source_integrity_audit(
 
     There is always one row per check. A null reference counts as broken.
     """
-    sources, day = Sources(spark, source_dir), parse_date(business_date)
+    sources, day = FileSources(spark, source_dir), parse_date(business_date)
     orders, lines, payments = map(sources.read, (schemas.ORDER_INFO, schemas.ORDER_DETAIL, schemas.PAYMENT_INFO))
     mentions = count_mentions(
         order=orders.select("id"),

@@ -9,7 +9,7 @@ from tillhouse.days import DateLike, Days, days_in
 from tillhouse.functions.numbers import whole_number
 from tillhouse.registry import query
 from tillhouse.sources.applog import parse_lines
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -50,6 +50,6 @@ def log_validation_quarantine(
     """Validate all load days of the log, or one ``day``, and count the stored lines per day and status."""
     days = Days.one_or_all(day)
     warehouse = warehouse or Warehouse.scratch(spark)
-    validate(Sources(spark, source_dir).log(days), warehouse)
+    validate(FileSources(spark, source_dir).log(days), warehouse)
     stored = stack(warehouse.read(ACCEPTED, days).withColumn("status", F.lit(OK)), warehouse.read(QUARANTINE, days))
     return stored.groupBy("ds", "status").agg(F.count("*").alias("line_count"))

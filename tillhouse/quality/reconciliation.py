@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import sum_amount
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 
 
 def amount_disagreements(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -36,5 +36,5 @@ def amount_disagreements(orders: DataFrame, lines: DataFrame, payments: DataFram
 @query
 def order_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose header, lines and successful payments disagree about the amount."""
-    read = Sources(spark, source_dir).read
+    read = FileSources(spark, source_dir).read
     return amount_disagreements(read(schemas.ORDER_INFO), read(schemas.ORDER_DETAIL), read(schemas.PAYMENT_INFO))

@@ -9,7 +9,7 @@ from tillhouse.algorithms.joins import stack
 from tillhouse.days import ALL_DAYS, DateLike, Days
 from tillhouse.registry import query
 from tillhouse.session import concurrently
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.sources.schemas import ALL_SOURCES
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -34,15 +34,15 @@ class LandedSources(Sources):
     """The landed tables as input for the jobs, which then open only the load days they need."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.location)
+        super().__init__(warehouse.spark)
         self._warehouse = warehouse
 
-    def read(self, table: Table, loaded: Days = ALL_DAYS) -> DataFrame:
-        return self._warehouse.read(landed(table), loaded & self._visible)
-
     def check(self, table: Table) -> None:
         self._warehouse.create(landed(table))
 
+    def _scan(self, table: Table, loaded: Days) -> DataFrame:
+        return self._warehouse.read(landed(table), loaded)
+
 
 @query
 def source_partitioned_landing(
@@ -51,7 +51,7 @@ def source_partitioned_landing(
     """Land all load days of the raw sources, or one ``day``, and count the stored rows per table and day."""
     days = Days.one_or_all(day)
     warehouse = warehouse or Warehouse.scratch(spark)
-    land(Sources(spark, source_dir), warehouse, days)
+    land(FileSources(spark, source_dir), warehouse, days)
     stored = (
         warehouse.read(landed(source), days).select(F.lit(source.name).alias("table_name"), "ds")
         for source in ALL_SOURCES

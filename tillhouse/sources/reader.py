@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 from typing import Self
@@ -25,18 +26,25 @@ def of_kind(stacked: DataFrame, kind: str) -> DataFrame:
     return stacked.where(F.col("kind") == kind)
 
 
-class Sources:
-    """The raw tables in a folder, each a Parquet file or folder named ``<table>.parquet``.
+class Sources(ABC):
+    """The raw tables, wherever they are kept.
 
-    Tables are read with their declared schema, and ``ds`` is rewritten from ``yyyyMMdd`` to
-    ``yyyy-MM-dd`` on the way in, so that only one spelling of a day exists further down.
+    They are read with their declared schema, and ``ds`` is ``yyyy-MM-dd`` from here on, so that
+    only one spelling of a day exists further down.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self._folder = folder
         self._visible = ALL_DAYS
 
+    @abstractmethod
+    def check(self, table: Table) -> None:
+        """Raise ``SchemaMismatch`` unless the stored table can be read as declared."""
+
+    @abstractmethod
+    def _scan(self, table: Table, loaded: Days) -> DataFrame:
+        """The stored rows of the given load days, as declared."""
+
     def loaded_by(self, day: date) -> Self:
         """The same tables as they stood at the end of ``day``, without any later load."""
         return self.loaded_on(Days.up_to(day))
@@ -49,17 +57,7 @@ class Sources:
 
     def read(self, table: Table, loaded: Days = ALL_DAYS) -> DataFrame:
         """The rows that were loaded on the given days."""
-        rows = self.spark.read.schema(table.columns).parquet(self._path(table))
-        return rows.where((loaded & self._visible).holds(compact=True)).withColumn("ds", iso_day("ds"))
-
-    def stream(self, table: Table) -> DataFrame:
-        """The table as a stream of the files that appear in its folder."""
-        reader = self.spark.readStream.schema(table.columns).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        return reader.parquet(self._path(table)).withColumn("ds", iso_day("ds"))
-
-    def deliver(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, as :meth:`read` gives them, to the table's folder in the form that a collector would."""
-        rows.withColumn("ds", F.translate("ds", "-", "")).write.mode("append").parquet(self._path(table))
+        return self._scan(table, loaded & self._visible)
 
     def snapshot(self, table: Table, day: date) -> DataFrame:
         """One day's full copy of a snapshot table."""
@@ -70,11 +68,9 @@ class Sources:
         return self.read(table).where(happened.holds_time(time_column))
 
     def log(self, loaded: Days = ALL_DAYS, *, mentioning: Sequence[str] = ()) -> DataFrame:
-        """Raw log lines, laid out for parsing. See :func:`applog.lines_mentioning` for the filter."""
+        """Raw log lines for parsing. See :func:`applog.lines_mentioning` for the filter."""
         lines = self.read(schemas.LOG, loaded)
-        if mentioning:
-            lines = applog.lines_mentioning(lines, mentioning)
-        return lines if loaded.is_single else self._spread_over_idle_cores(lines)
+        return applog.lines_mentioning(lines, mentioning) if mentioning else lines
 
     def page_views(self, loaded: Days = ALL_DAYS, *, mentioning: Sequence[str] = ()) -> DataFrame:
         """The page views among the log lines."""
@@ -85,24 +81,56 @@ class Sources:
         loads = stack(*(self.read(table, among).select("ds") for table in tables))
         return sorted(map(parse_date, days_in(loads)))
 
+
+class FileSources(Sources):
+    """Raw tables in a folder, each a Parquet file or folder named ``<table>.parquet``, with ``ds`` as ``yyyyMMdd``.
+
+    A table's folder may have a subfolder ``ds=<day>`` per load day, as a large one should.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
+        self._folder = folder
+
     def check(self, table: Table) -> None:
-        """Raise ``SchemaMismatch`` unless the files have exactly the declared columns and types."""
         found = self.spark.read.parquet(self._path(table))
-        if ("ds", "int") in found.dtypes and all("/ds=" in path for path in found.inputFiles()):
+        if _has_day_folders(found):
             # Folder names carry no type, and Spark takes yyyyMMdd for a number.
             found = found.withColumn("ds", F.col("ds").cast("string"))
         table.check(found.schema)
 
+    def log(self, loaded: Days = ALL_DAYS, *, mentioning: Sequence[str] = ()) -> DataFrame:
+        """Raw log lines, dealt out to more tasks if the layout of the files would leave most cores idle.
+
+        Parsing a line costs several times more than moving it. A log whose splits fill the cluster
+        is left where it is.
+        """
+        lines = super().log(loaded, mentioning=mentioning)
+        cores = self.spark.sparkContext.defaultParallelism
+        if loaded.is_single:
+            # Without day folders, one day lies in only a few of the splits that Spark plans.
+            return lines if _has_day_folders(lines) else lines.repartition(cores)
+        if 2 * lines.rdd.getNumPartitions() < cores:
+            # Each split's days stay whole, so that writing them makes no more files than before.
+            return lines.repartition(2 * cores, "ds", F.spark_partition_id())
+        return lines
+
+    def stream(self, table: Table) -> DataFrame:
+        """The table as a stream of the files that appear in its folder."""
+        reader = self.spark.readStream.schema(table.columns).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.parquet(self._path(table)).withColumn("ds", iso_day("ds"))
+
+    def deliver(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, as :meth:`read` gives them, to the table's folder in the form that a collector would."""
+        rows.withColumn("ds", F.translate("ds", "-", "")).write.mode("append").parquet(self._path(table))
+
+    def _scan(self, table: Table, loaded: Days) -> DataFrame:
+        rows = self.spark.read.schema(table.columns).parquet(self._path(table))
+        return rows.where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
+
     def _path(self, table: Table) -> str:
         return f"{self._folder}/{table.name}.parquet"
 
-    def _spread_over_idle_cores(self, lines: DataFrame) -> DataFrame:
-        """Deal the days of each file split out to more tasks if most cores would have no split.
 
-        Parsing a line costs several times more than moving it. A log that is big enough to fill
-        the cluster is left where it is.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * lines.rdd.getNumPartitions() >= cores:
-            return lines
-        return lines.repartition(2 * cores, "ds", F.spark_partition_id())
+def _has_day_folders(rows: DataFrame) -> bool:
+    return any("/ds=" in path for path in rows.inputFiles())

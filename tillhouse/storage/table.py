@@ -20,6 +20,7 @@ class Table:
         key: columns that identify a row. Upserts match by them, and every write verifies that no
             key occurs twice. A table that is simply grouped by its key has no need to declare it.
         internal: columns that are stored for later jobs and left out of published results.
+        file_format: a format that the table needs, in place of its warehouse's.
     """
 
     name: str
@@ -27,7 +28,7 @@ class Table:
     key: tuple[str, ...] = ()
     internal: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ("ds",)
-    file_format: str = "parquet"
+    file_format: str | None = None
 
     @cached_property
     def types(self) -> dict[str, str]:

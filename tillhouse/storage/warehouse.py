@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import os
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,11 @@ from tillhouse.storage.table import SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
 
+FILE_FORMATS = ("parquet", "orc")
+
+# The namespaces that this process has made up for scratch warehouses, and so the only ones it may drop.
+_scratch_namespaces: set[str] = set()
+
 
 class VerificationError(RuntimeError):
     """What was read back from a table is not what the write should have left there."""
@@ -43,21 +49,27 @@ class Warehouse:
     the location are attached again, so a warehouse works with or without a lasting metastore.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, *, is_new: bool = False) -> None:
+    def __init__(self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet") -> None:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
             raise ValueError(f"a namespace consists of letters, digits and underscores, not {namespace!r}")
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.spark = spark
         self.namespace = namespace
-        self.location = location.rstrip("/") if urlparse(location).scheme else str(Path(location).absolute())
-        self._is_new = is_new
+        self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
+        self._file_format = file_format
         self._ready: set[str] = set()
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder, for a trial run or a one-off query."""
+        """A new, empty warehouse in the shared folder, for a trial run or a one-off query.
+
+        It stays until :func:`drop_scratch_warehouses` is called, since results are read from it lazily.
+        """
         name = unique_name()
-        return cls(spark, name, f"{shared_folder(spark)}/{name}", is_new=True)
+        _scratch_namespaces.add(name)
+        return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
     def path(self, table: Table) -> str:
         """The folder that holds a table's files."""
@@ -67,10 +79,13 @@ class Warehouse:
         """Make sure that the table exists as declared, and return its full name."""
         name = f"`{self.namespace}`.`{table.name}`"
         if table.name not in self._ready:
-            if not self._is_new and self.spark.catalog.tableExists(name):
+            if self.namespace in _scratch_namespaces:
+                self._define(table, name)
+            elif self.spark.catalog.tableExists(name):
                 self._check_definition(table, name)
             else:
                 self._define(table, name)
+                self._attach_files(name)
             self._ready.add(table.name)
         return name
 
@@ -127,20 +142,25 @@ class Warehouse:
 
     def _define(self, table: Table, name: str) -> None:
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING {table.file_format}
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING {table.file_format or self._file_format}
             OPTIONS (partitionOverwriteMode 'dynamic', compression 'snappy')
             PARTITIONED BY ({", ".join(table.partitioned_by)}) LOCATION {_quoted(self.path(table))}"""
         )
-        if not self._is_new:
-            # Appending no rows makes the folder, which must exist to be searched for partitions.
-            self.spark.createDataFrame([], self.spark.table(name).schema).limit(0).write.insertInto(name)
-            self.spark.catalog.recoverPartitions(name)
+
+    def _attach_files(self, name: str) -> None:
+        # Appending no rows makes the folder, which must exist to be searched for partitions.
+        self.spark.table(name).limit(0).write.insertInto(name)
+        self.spark.catalog.recoverPartitions(name)
 
     def _check_definition(self, table: Table, name: str) -> None:
         table.check(self.spark.table(name).schema)
-        definition = self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0].lower()
-        if "'partitionoverwritemode' = 'dynamic'" not in definition:
+        found = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        if found.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
             raise SchemaMismatch(f"{name} lacks partitionOverwriteMode 'dynamic'; a write would wipe it")
+        if tuple(found.get("partition_columns", ())) != table.partitioned_by:
+            raise SchemaMismatch(f"{name} is not partitioned by {', '.join(table.partitioned_by)}")
+        if urlparse(found["location"]).path != urlparse(self.path(table)).path:
+            raise SchemaMismatch(f"{name} belongs to another warehouse, at {found['location']}")
 
     def _verify(self, table: Table, written: dict) -> Receipt:
         """Read the written partitions back and compare them with what went in."""
@@ -167,6 +187,12 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
 
+def drop_scratch_warehouses(spark: SparkSession) -> None:
+    """Drop the scratch warehouses that this process has made, once their results have been used."""
+    while _scratch_namespaces:
+        spark.sql(f"DROP NAMESPACE IF EXISTS `{_scratch_namespaces.pop()}` CASCADE")
+
+
 def _fingerprint(table: Table) -> list[Column]:
     """Aggregates that change if a row is lost, added or altered, whatever the order of the rows."""
     return [F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*table.types)).alias("checksum")]

@@ -15,7 +15,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators import dimensions
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import BASE_INFO, ORDER_INFO, PAYMENT_INFO
 from tillhouse.storage.table import Table
 from tillhouse.storage.upsert import upsert
@@ -49,7 +49,7 @@ PROVINCE_ORDERS = Table(
 )
 
 
-def match_payments(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
+def match_payments(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each order's first payment within the deadline current, whichever of the two arrives first."""
     orders = sources.stream(ORDER_INFO).select(F.col("id").alias("order_id"), F.col("create_time").alias("order_time"))
     payments = successful(sources.stream(PAYMENT_INFO)).select(
@@ -65,7 +65,9 @@ def match_payments(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
     )
 
 
-def track_province_orders(sources: Sources, warehouse: Warehouse, *, base: DataFrame | None = None) -> DataStreamWriter:
+def track_province_orders(
+    sources: FileSources, warehouse: Warehouse, *, base: DataFrame | None = None
+) -> DataStreamWriter:
     """Keep orders and revenue current per day and province.
 
     The state has one row per day and province, so it can be kept for good and no order is too late.
@@ -111,7 +113,7 @@ def _first_timely_payments(events: DataFrame) -> DataFrame:
 @query
 def stream_order_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream orders and payments, and return each order with whether it was paid within 30 minutes."""
-    return replay(match_payments, Sources(spark, source_dir), [ORDER_INFO, PAYMENT_INFO]).published(ORDER_PAYMENTS)
+    return replay(match_payments, FileSources(spark, source_dir), [ORDER_INFO, PAYMENT_INFO]).published(ORDER_PAYMENTS)
 
 
 @query
@@ -119,6 +121,6 @@ def stream_province_orders(
     spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Stream the orders into daily orders and revenue per province, and return the table."""
-    sources = Sources(spark, source_dir)
+    sources = FileSources(spark, source_dir)
     job = partial(track_province_orders, base=sources.snapshot(BASE_INFO, parse_date(business_date)))
     return replay(job, sources, [ORDER_INFO]).published(PROVINCE_ORDERS)

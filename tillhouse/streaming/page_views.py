@@ -10,7 +10,7 @@ from tillhouse.days import is_one_of
 from tillhouse.plans import dwd
 from tillhouse.registry import query
 from tillhouse.sources import applog
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
@@ -19,7 +19,7 @@ from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sinks import BY_DAY_AND_BATCH, writer_for
 
 # Spark's file sink lists its committed files in a log of its own, so it cannot share the nightly table.
-LIVE_PAGE_VIEWS = replace(dwd.PAGE_VIEW.table, name="live_page_view")
+LIVE_PAGE_VIEWS = replace(dwd.PAGE_VIEW.table, name="live_page_view", file_format="parquet")
 
 # Here ds is the day of the view. Copies of a line share it, whenever they arrive.
 DISTINCT_PAGE_VIEWS = Table(
@@ -29,14 +29,14 @@ DISTINCT_PAGE_VIEWS = Table(
 )
 
 
-def load_page_views(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
+def load_page_views(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
     """Append each page view of the log to a table by load day, exactly once."""
     views = LIVE_PAGE_VIEWS.conform(applog.page_views(sources.stream(LOG)))
     writer = writer_for(views, warehouse, LIVE_PAGE_VIEWS)
-    return writer.format("parquet").partitionBy("ds").option("path", warehouse.path(LIVE_PAGE_VIEWS))
+    return writer.format(LIVE_PAGE_VIEWS.file_format).partitionBy("ds").option("path", warehouse.path(LIVE_PAGE_VIEWS))
 
 
-def load_distinct_page_views(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
+def load_distinct_page_views(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
     """Store each timed page view once, however often and however late its line is sent.
 
     The table itself is the memory: a batch is compared, by the SHA-256 of each whole line, with
@@ -44,26 +44,31 @@ def load_distinct_page_views(sources: Sources, warehouse: Warehouse) -> DataStre
     """
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("log").distinct().withColumn("line_digest", F.unhex(F.sha2("log", 256)))
+        lines = batch.withColumn("line_digest", F.unhex(F.sha2("log", 256)))
         timed = applog.page_views(lines).where(F.isnotnull("ts")).withColumn("ds", F.col("date_id"))
         views, days = materialize_with_days(timed)
         seen = warehouse.read(DISTINCT_PAGE_VIEWS).where(is_one_of("ds", days) & (F.col("batch_id") < batch_id))
-        unseen = views.join(seen.select("line_digest"), "line_digest", "left_anti")
+        unseen = views.dropDuplicates(["line_digest"]).join(seen.select("line_digest"), "line_digest", "left_anti")
         warehouse.write(DISTINCT_PAGE_VIEWS, unseen.withColumn("batch_id", F.lit(batch_id)))
 
     return writer_for(sources.stream(LOG), warehouse, DISTINCT_PAGE_VIEWS).foreachBatch(add_unseen)
 
 
+def views_by_day_and_page(views: DataFrame) -> DataFrame:
+    """Views and dwell time per event day and page."""
+    return views.groupBy("date_id", "page_id").agg(
+        F.count("*").alias("view_count"), F.sum("during_time").alias("during_time")
+    )
+
+
 @query
 def stream_page_view_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the log into the page-view table, with restarts, and return the table."""
-    return replay(load_page_views, Sources(spark, source_dir), [LOG]).published(LIVE_PAGE_VIEWS)
+    return replay(load_page_views, FileSources(spark, source_dir), [LOG]).published(LIVE_PAGE_VIEWS)
 
 
 @query
 def stream_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the log without the lines that were sent again, and count the rest per day and page."""
-    views = replay(load_distinct_page_views, Sources(spark, source_dir), [LOG]).read(DISTINCT_PAGE_VIEWS)
-    return views.groupBy("date_id", "page_id").agg(
-        F.count("*").alias("view_count"), F.sum("during_time").alias("during_time")
-    )
+    warehouse = replay(load_distinct_page_views, FileSources(spark, source_dir), [LOG])
+    return views_by_day_and_page(warehouse.read(DISTINCT_PAGE_VIEWS))

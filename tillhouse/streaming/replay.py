@@ -7,15 +7,16 @@ from itertools import batched
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.days import Days
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.schemas import LOG
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 # A streaming job returns its writer unstarted, which leaves the choice of a trigger to the caller.
-StreamingJob = Callable[[Sources, Warehouse], DataStreamWriter]
+StreamingJob = Callable[[FileSources, Warehouse], DataStreamWriter]
 
 
-def process_available(job: StreamingJob, sources: Sources, warehouse: Warehouse) -> None:
+def process_available(job: StreamingJob, sources: FileSources, warehouse: Warehouse) -> None:
     """Start a job from its saved progress, let it work off the files that have arrived, and stop it."""
     job(sources, warehouse).trigger(availableNow=True).start().awaitTermination()
 
@@ -27,10 +28,11 @@ def replay(job: StreamingJob, history: Sources, tables: Sequence[Table], deliver
     portion and is restarted for the next.
     """
     warehouse = Warehouse.scratch(history.spark)
-    inbox = Sources(history.spark, f"{warehouse.location}/inbox")
+    inbox = FileSources(history.spark, f"{warehouse.location}/inbox")
     days = history.load_days(tables)
     for portion in batched(days, max(1, math.ceil(len(days) / deliveries))):
+        loaded = Days(portion[0], portion[-1])
         for table in tables:
-            inbox.deliver(table, history.read(table, Days(portion[0], portion[-1])))
+            inbox.deliver(table, history.log(loaded) if table == LOG else history.read(table, loaded))
         process_available(job, inbox, warehouse)
     return warehouse

@@ -11,7 +11,7 @@ from tillhouse.functions.ordering import first_row, last_row
 from tillhouse.functions.times import HOUR_MILLIS, day_of, shop_time
 from tillhouse.registry import query
 from tillhouse.sources import applog
-from tillhouse.sources.reader import Sources
+from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
@@ -42,7 +42,7 @@ SESSIONS = Table(
 )
 
 
-def track_channel_hours(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
+def track_channel_hours(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
     """Keep views, exact visitors and dwell time current per clock hour and channel."""
     return summarising_sink(
         _timed_views(sources),
@@ -54,7 +54,7 @@ def track_channel_hours(sources: Sources, warehouse: Warehouse) -> DataStreamWri
     )
 
 
-def track_sessions(sources: Sources, warehouse: Warehouse) -> DataStreamWriter:
+def track_sessions(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each session's span, pages, entry and exit page and first signed-in user current."""
     views = _timed_views(sources).where(F.isnotnull("session_id"))
     writer = writer_for(views, warehouse, SESSIONS)
@@ -110,7 +110,7 @@ def _session_ends() -> list[Column]:
     ]
 
 
-def _timed_views(sources: Sources) -> DataFrame:
+def _timed_views(sources: FileSources) -> DataFrame:
     views = applog.page_views(sources.stream(LOG)).where(shop_time("ts").isNotNull())
     return views.select("ts", "session_id", "user_id", "mid_id", "channel", "page_id", "during_time")
 
@@ -136,10 +136,10 @@ def _channel_hours(device_hours: DataFrame) -> DataFrame:
 @query
 def stream_channel_hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the log into hourly views, visitors and dwell time per channel, and return the table."""
-    return replay(track_channel_hours, Sources(spark, source_dir), [LOG]).published(CHANNEL_HOURS)
+    return replay(track_channel_hours, FileSources(spark, source_dir), [LOG]).published(CHANNEL_HOURS)
 
 
 @query
 def stream_session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the log into one current row per session, and return the table."""
-    return replay(track_sessions, Sources(spark, source_dir), [LOG]).published(SESSIONS)
+    return replay(track_sessions, FileSources(spark, source_dir), [LOG]).published(SESSIONS)
