@@ -48,14 +48,15 @@ BASE_KINDS = {
 USERS, SKUS, ORDERS, LINES = 60, 12, 150, 400
 
 
-def odd_shop(seed: int) -> dict[Table, list[dict]]:
+def odd_shop(seed: int, null_share: float = 0.15) -> dict[Table, list[dict]]:
     """The rows of all raw tables."""
-    return _OddShop(random.Random(seed)).tables()
+    return _OddShop(random.Random(seed), null_share).tables()
 
 
 class _OddShop:
-    def __init__(self, chance: random.Random) -> None:
+    def __init__(self, chance: random.Random, null_share: float) -> None:
         self.chance = chance
+        self.null_share = null_share
 
     def tables(self) -> dict[Table, list[dict]]:
         user, sku, order = self.id_up_to(USERS + 3), self.id_up_to(SKUS + 2), self.id_up_to(ORDERS + 5)
@@ -226,7 +227,8 @@ class _OddShop:
         }
 
         def value(name: str, kind: str) -> object:
-            return makers.get(name, by_type[kind])() if name in filled or self.chance.random() > 0.15 else None
+            is_filled = name in filled or self.chance.random() > self.null_share
+            return makers.get(name, by_type[kind])() if is_filled else None
 
         return [{name: value(name, kind) for name, kind in table.types.items()} | key for key in keys]
 

@@ -22,6 +22,18 @@ def test_windows_include_their_first_day_and_nothing_after_the_business_date(spa
     assert rows_of(totals) == [("edges", 11, 1111), ("quiet week", 0, 5), ("unknown", None, None)]
 
 
+def test_a_days_unknown_revenue_stays_unknown_and_an_idle_day_has_no_row(spark):
+    daily = [(1, ago(0), 2, None), (1, ago(10), 3, Decimal("5.00")), (2, ago(10), 4, Decimal("7.00"))]
+    columns = "province_id bigint, ds string, order_count_1d bigint, order_total_amount_1d decimal(16,2)"
+    assert rows_of(trade_reports.orders_by_province(frame(spark, columns, daily), TODAY)) == [
+        (1, 1, 2, None),
+        (1, 7, 2, 0),
+        (1, 30, 5, 5),
+        (2, 7, 0, 0),
+        (2, 30, 4, 7),
+    ]
+
+
 def test_a_streak_needs_three_days_in_a_row_inside_the_week(spark):
     order_days = {1: [0, 1, 2], 2: range(7), 3: [4, 5, 6], 4: [0, 2, 4], 5: [5, 6, 7], 6: [-1, 0, 1], None: [0, 1, 2]}
     rows = [(user, ago(days)) for user, all_days in order_days.items() for days in all_days]

@@ -17,6 +17,7 @@ from tillhouse.operators.user_facts import register_views
 from tillhouse.operators.user_history import latest_users
 from tillhouse.registry import query
 from tillhouse.sources import schemas
+from tillhouse.sources.applog import USER_KEY
 from tillhouse.sources.reader import FileSources
 from tillhouse.storage.scratch import materialize
 
@@ -141,7 +142,7 @@ def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
         sources.read(schemas.PAYMENT_INFO),
         sources.read(schemas.CART_FAVOR_INFO),
         sources.read(schemas.COUPON_USE),
-        sources.page_views(mentioning=["uid"]),
+        sources.page_views(mentioning=[USER_KEY]),
     )
 
 
@@ -167,10 +168,10 @@ def retention_cohort_matrix(
     sources, day = FileSources(spark, source_dir), parse_date(business_date)
     log_start = min(sources.load_days([schemas.LOG]), default=day)
     observed = Days(log_start, day)
-    return cohort_matrix(sources.read(schemas.USER_INFO), sources.page_views(observed, mentioning=["uid"]), observed)
+    return cohort_matrix(sources.read(schemas.USER_INFO), sources.page_views(observed, mentioning=[USER_KEY]), observed)
 
 
 @query
 def device_user_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of accounts that shared devices link, directly or through other accounts."""
-    return identities(FileSources(spark, source_dir).page_views(mentioning=["uid"]))
+    return identities(FileSources(spark, source_dir).page_views(mentioning=[USER_KEY]))

@@ -17,10 +17,14 @@ REPORT_WINDOWS = (1, 7, 30)
 SUMMARY_WINDOWS = (7, 30)
 
 
-def sum_in_window(measure: Column | str, day: date, length: int) -> Column:
-    """Aggregate: the sum over the ``length`` days up to ``day``; rows of other days add 0."""
-    term = F.col(measure) if isinstance(measure, str) else measure
-    return F.sum(F.when(Days.trailing(day, length).holds("ds"), term).otherwise(0))
+def sum_in_window(measure: str, day: date, length: int) -> Column:
+    """Aggregate: the sum over the ``length`` days up to ``day``.
+
+    Rows of other days count as 0, so a quiet week shows 0. A window of one day is that day's own
+    figure, which is null if the day has none.
+    """
+    term = F.when(Days.trailing(day, length).holds("ds"), F.col(measure))
+    return F.sum(term if length == 1 else term.otherwise(0))
 
 
 def for_each_window(windows: Sequence[int], measures: Callable[[int], Mapping[str, Column]]) -> list[Column]:

@@ -17,6 +17,9 @@ from tillhouse.storage.scratch import materialize_measuring
 
 MEASURES = ("recency_days", "order_count", "spend")
 
+# A measure whose spread is below this is the same for all buyers.
+FLOAT_NOISE = 1e-12
+
 
 def buyer_measures(orders: DataFrame, day: date) -> DataFrame:
     """Per buyer up to ``day``: days since the last order, number of orders, and spend (never negative)."""
@@ -37,9 +40,11 @@ def with_segments(buyers: DataFrame, count: int = 5, seed: int = 1) -> DataFrame
     The measures are compared as logarithms with unit variance, so that neither their units nor a
     few wholesalers decide the result. There are fewer segments if there are fewer distinct buyers.
     """
-    spreads = {name: F.stddev_pop(F.log1p(name)) for name in MEASURES}
-    buyers, spread = materialize_measuring(buyers, **spreads)
-    coordinates = [F.log1p(name) / spread[name] for name in MEASURES if spread[name]]
+    moments = {name: F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES}
+    buyers, seen = materialize_measuring(buyers, **moments)
+    coordinates = [
+        (F.log1p(name) - mean) / spread for name, (mean, spread) in seen.items() if (spread or 0) > FLOAT_NOISE
+    ]
     if not coordinates:
         return buyers.withColumn("segment", F.lit(1))
 

@@ -45,6 +45,9 @@ NUMBER_MEMBERS = {
     "ts": "ts",
 }
 
+# The key that only the lines of signed-in users have.
+USER_KEY = "uid"
+
 _ENVELOPE_SCHEMA = f"items array<{LINE_SCHEMA}>, closed boolean, irregular string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

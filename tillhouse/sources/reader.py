@@ -85,16 +85,18 @@ class Sources(ABC):
 class FileSources(Sources):
     """Raw tables in a folder, each a Parquet file or folder named ``<table>.parquet``, with ``ds`` as ``yyyyMMdd``.
 
-    A table's folder may have a subfolder ``ds=<day>`` per load day, as a large one should.
+    A table's folder may have a subfolder ``ds=<day>`` per load day, as a large one should. Its files
+    are listed on first use, so all jobs of a run see the same rows even while new files arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self._folder = folder
+        self._listed: dict[Table, DataFrame] = {}
 
     def check(self, table: Table) -> None:
         found = self.spark.read.parquet(self._path(table))
-        if _has_day_folders(found):
+        if self._has_day_folders(table):
             # Folder names carry no type, and Spark takes yyyyMMdd for a number.
             found = found.withColumn("ds", F.col("ds").cast("string"))
         table.check(found.schema)
@@ -109,7 +111,7 @@ class FileSources(Sources):
         cores = self.spark.sparkContext.defaultParallelism
         if loaded.is_single:
             # Without day folders, one day lies in only a few of the splits that Spark plans.
-            return lines if _has_day_folders(lines) else lines.repartition(cores)
+            return lines if self._has_day_folders(schemas.LOG) else lines.repartition(cores)
         if 2 * lines.rdd.getNumPartitions() < cores:
             # Each split's days stay whole, so that writing them makes no more files than before.
             return lines.repartition(2 * cores, "ds", F.spark_partition_id())
@@ -125,12 +127,13 @@ class FileSources(Sources):
         rows.withColumn("ds", F.translate("ds", "-", "")).write.mode("append").parquet(self._path(table))
 
     def _scan(self, table: Table, loaded: Days) -> DataFrame:
-        rows = self.spark.read.schema(table.columns).parquet(self._path(table))
-        return rows.where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
+        if table not in self._listed:
+            self._listed[table] = self.spark.read.schema(table.columns).parquet(self._path(table))
+        return self._listed[table].where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
+
+    def _has_day_folders(self, table: Table) -> bool:
+        # To any schema that it is given, Spark adds the columns that it finds in folder names.
+        return "ds" in self.spark.read.schema("unused int").parquet(self._path(table)).columns
 
     def _path(self, table: Table) -> str:
         return f"{self._folder}/{table.name}.parquet"
-
-
-def _has_day_folders(rows: DataFrame) -> bool:
-    return any("/ds=" in path for path in rows.inputFiles())
