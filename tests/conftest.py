@@ -5,14 +5,15 @@ from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_shop
 from tests.support import local_session, write_sources
-from tillhouse.storage.warehouse import Warehouse, drop_scratch_warehouses
+from tillhouse.storage.scratch import drop_scratch
+from tillhouse.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = local_session(tmp_path_factory.mktemp("catalog"))
     yield session
-    drop_scratch_warehouses(session)
+    drop_scratch(session)
     session.stop()
 
 
@@ -27,6 +28,13 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_sources(tmp_path_factory.mktemp("odd"), odd_shop(seed=1))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Like ``odd_dir``, with so few rows and so many nulls that whole groups are missing or null."""
+    tables = {table: rows[::3] for table, rows in odd_shop(seed=2, null_share=0.5).items()}
+    return write_sources(tmp_path_factory.mktemp("sparse"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of raw tables without any rows."""

@@ -33,6 +33,8 @@ def local_session(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The queries are tiny, so the optimising compiler would cost more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(folder),

@@ -114,6 +114,11 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert len(found) == sum(map(len, groups))
 
 
+def test_a_very_long_chain_takes_few_steps_that_stay_cheap_to_plan(spark):
+    found = connected_components(spark.range(100_000).selectExpr("id", "id + 1"))
+    assert rows_of(found.groupBy("component").count(), "count") == [(100_001,)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, pagerank.MAX_BROADCAST_NODES], ids=["shuffled", "broadcast"])
 def test_pagerank_reaches_the_exact_fixed_point(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(pagerank, "MAX_BROADCAST_NODES", broadcast_limit)

@@ -83,6 +83,13 @@ def test_dwell_quantiles_are_real_values_of_nearly_the_right_rank(spark, source_
             assert bisect_right(times, row[column]) >= (quantile - 0.005) * len(times)
 
 
+def test_dwell_quantiles_stay_close_for_far_more_views_than_the_sketch_keeps(spark):
+    total = 2_000_000
+    views = spark.range(total, numPartitions=16).selectExpr("'home' AS page_id", "id AS during_time")
+    expected = ("home", total, *(pytest.approx(q * total, abs=0.005 * total) for q in (0.5, 0.9, 0.99)))
+    assert rows_of(estimates.dwell_quantiles(views)) == [expected]
+
+
 def test_heavy_devices_are_found_among_far_more_devices_than_the_sketch_tracks(spark):
     total, number = 600_000, F.col("id")
     device = (

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import files_by_day, frame, rows_of
 from tillhouse.days import OPEN_END
-from tillhouse.storage.scratch import shared_folder, unique_name
+from tillhouse.session import concurrently
+from tillhouse.storage.scratch import drop_scratch, shared_folder, unique_name
 from tillhouse.storage.table import SchemaMismatch, Table
 from tillhouse.storage.upsert import Moves, upsert
-from tillhouse.storage.warehouse import MissingSnapshot, VerificationError, Warehouse, drop_scratch_warehouses
+from tillhouse.storage.warehouse import MissingSnapshot, VerificationError, Warehouse
 
 NOTES = Table("notes", "ds string, id bigint, text string", key=("id",))
 MONDAY, TUESDAY = "2025-06-23", "2025-06-24"
@@ -25,6 +26,7 @@ def notes(spark):
 def test_a_write_replaces_its_own_days_and_no_others(warehouse, notes):
     first = warehouse.write(NOTES, notes((MONDAY, 1, "a"), (TUESDAY, 2, "b"), (None, 3, "c")))
     warehouse.write(NOTES, notes((TUESDAY, 4, "d")))
+    warehouse.write(NOTES, notes())
     assert (first.row_count, first.days) == (3, {MONDAY, TUESDAY, None})
     assert rows_of(warehouse.read(NOTES)) == [(MONDAY, 1, "a"), (TUESDAY, 4, "d"), (None, 3, "c")]
 
@@ -70,6 +72,7 @@ def test_files_are_found_again_by_a_catalog_that_does_not_know_them(spark, tmp_p
     location = str(tmp_path / "the shop's tables")
     Warehouse(spark, unique_name(), location).write(NOTES, notes((MONDAY, 1, "a"), (None, 2, "b")))
     reopened = Warehouse(spark, unique_name(), location)
+    assert concurrently(spark, lambda table: reopened.read(table).count(), [NOTES] * 4) == [2] * 4
     reopened.write(NOTES, notes((TUESDAY, 3, "c")))
     assert rows_of(reopened.read(NOTES), "id") == [(1,), (2,), (3,)]
 
@@ -78,7 +81,7 @@ def test_dropping_scratch_warehouses_spares_every_other(spark, tmp_path, notes):
     lasting, scratch = Warehouse(spark, unique_name(), str(tmp_path)), Warehouse.scratch(spark)
     for warehouse in (lasting, scratch):
         warehouse.write(NOTES, notes((MONDAY, 1, "a")))
-    drop_scratch_warehouses(spark)
+    drop_scratch(spark)
     assert not spark.catalog.databaseExists(scratch.namespace)
     assert files_by_day(scratch, NOTES) == {}
     assert rows_of(lasting.read(NOTES)) == [(MONDAY, 1, "a")]

@@ -7,13 +7,11 @@ Todor, "In-database connected component analysis", 2020). No node's neighbours a
 one place, so hubs do no harm.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import look_up
-from tillhouse.storage.scratch import materialize, materialize_measuring
+from tillhouse.storage.scratch import materialize, materialize_as_files
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, edge_count = _simplified(edges.toDF("a", "b"))
     levels: list[DataFrame] = []
-    previous_count = math.inf
+    by_id = True
     while edge_count:
-        # The smallest id collapses stars at once. Once that stops halving the graph, chance takes over.
-        by_id = edge_count <= previous_count / 2
         order = F.col("other") if by_id else F.xxhash64("other", F.lit(len(levels)))
         levels.append(materialize(_leaders(edges, order)))
-        previous_count = edge_count
-        edges, edge_count = _simplified(_between_leaders(edges, levels[-1]))
+        edges, remaining = _simplified(_between_leaders(edges, levels[-1]))
+        # The smallest id collapses stars at once. Once that stops halving the graph, chance takes over.
+        by_id = by_id and remaining <= edge_count / 2
+        edge_count = remaining
 
     components = (levels.pop() if levels else edges).toDF("node", "component")
     for leaders in reversed(levels):
@@ -42,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each edge once, without loops, and how many there are."""
     ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
-    stored, seen = materialize_measuring(ordered.toDF("a", "b").distinct(), edges=F.count("*"))
-    return stored, seen["edges"]
+    stored = materialize_as_files(ordered.toDF("a", "b").distinct())
+    return stored, stored.count()
 
 
 def _leaders(edges: DataFrame, order: Column) -> DataFrame:

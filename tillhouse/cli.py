@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.days import ALL_DAYS, Days, parse_date
+from tillhouse.days import Days, parse_date
 from tillhouse.loads.nightly import night_summary, run_night
 from tillhouse.plans.job import Run
 from tillhouse.plans.runner import ALL_JOBS, build, jobs_named
@@ -17,7 +17,8 @@ from tillhouse.session import build_session
 from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.landing import LandedSources, land
 from tillhouse.sources.reader import FileSources, Sources
-from tillhouse.storage.warehouse import FILE_FORMATS, Warehouse, drop_scratch_warehouses
+from tillhouse.storage.scratch import drop_scratch
+from tillhouse.storage.warehouse import FILE_FORMATS, Warehouse
 from tillhouse.streaming import orders, page_views, traffic
 from tillhouse.streaming.replay import StreamingJob, process_available
 
@@ -52,8 +53,8 @@ def _land(options: argparse.Namespace) -> None:
 
 def _build(options: argparse.Namespace) -> None:
     sources, warehouse = _open(options)
-    days = Days.only(options.date) if options.one_day else ALL_DAYS
-    run = Run(sources.loaded_by(options.loaded_by or options.date), warehouse, options.date, days)
+    known = sources.loaded_by(options.loaded_by or options.date)
+    run = Run(known, warehouse, options.date, Days.one_or_all(options.day))
     receipts = build(run, jobs_named(options.job) if options.job else ALL_JOBS, resume=options.resume)
     _show(run_summary(warehouse.spark, receipts))
 
@@ -81,7 +82,7 @@ def _query(options: argparse.Namespace) -> None:
         else:
             _show(result)
     finally:
-        drop_scratch_warehouses(spark)
+        drop_scratch(spark)
 
 
 def _open(options: argparse.Namespace) -> tuple[Sources, Warehouse]:
@@ -117,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--date", type=parse_date, required=True, help="business date, yyyy-MM-dd or yyyyMMdd")
     building.add_argument("--loaded-by", type=parse_date, help="last load day to use (default: the business date)")
     building.add_argument("--job", action="append", help="run only this job, on the stored tables; may be repeated")
-    building.add_argument("--one-day", action="store_true", help="let daily jobs redo only the business date")
+    building.add_argument("--day", type=parse_date, help="let daily jobs redo only this day")
     building.add_argument("--resume", action="store_true", help="skip the jobs that have finished for this date")
 
     nightly = command("nightly", _nightly, "advance the warehouse by one load day, late rows included")

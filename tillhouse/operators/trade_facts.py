@@ -106,6 +106,15 @@ def paid_lines(order_line_facts: DataFrame, payments: DataFrame, base: DataFrame
     )
 
 
+def paid_orders(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The units and amounts of :func:`paid_lines`, with each order's lines added up before they meet its payments."""
+    totals = lines.groupBy("order_id").agg(
+        F.sum("sku_num").alias("sku_num"), F.sum("split_total_amount").alias("split_payment_amount")
+    )
+    paid = successful(payments).select("order_id", "user_id", *_dated_by("callback_time"))
+    return look_up(paid, totals, "order_id", "inner")
+
+
 def order_flow(orders: DataFrame, payments: DataFrame, statuses: DataFrame) -> DataFrame:
     """Exactly one row per order, with when it was placed, first paid and first finished.
 

@@ -8,9 +8,9 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import codes
-from tillhouse.days import ALL_DAYS, Days
+from tillhouse.days import ALL_DAYS
 from tillhouse.operators import trade_facts, user_facts
-from tillhouse.plans.job import Grain, Job, JobOptions, Run, run_alone
+from tillhouse.plans.job import Grain, Job, JobOptions, run_alone
 from tillhouse.registry import query
 from tillhouse.sources import applog, schemas
 from tillhouse.storage.table import Table
@@ -124,12 +124,6 @@ PAGE_VIEW = Job(
     follows_load_days=True,
 )
 
-
-def _page_views(run: Run, days: Days, needed_word: str) -> DataFrame:
-    """Page views for a job that uses only those with some word, so that the rest need not be parsed for it."""
-    return run.sources.page_views(days, mentioning=[needed_word]) if run.from_sources else run.read(PAGE_VIEW, days)
-
-
 USER_LOGIN = Job(
     Table(
         "dwd_user_login",
@@ -137,8 +131,9 @@ USER_LOGIN = Job(
         version_code string, mid_id string, brand string, model string, operate_system string, ds string""",
     ),
     Grain.DAILY,
-    lambda run: user_facts.logins(_page_views(run, run.days, applog.USER_KEY)),
+    lambda run: user_facts.logins(run.read(PAGE_VIEW)),
     reads=(PAGE_VIEW,),
+    shortcut=lambda run: user_facts.logins(run.sources.page_views(run.days, mentioning=[applog.USER_KEY])),
 )
 
 USER_REGISTER = Job(
@@ -148,10 +143,11 @@ USER_REGISTER = Job(
         version_code string, mid_id string, brand string, model string, operate_system string, ds string""",
     ),
     Grain.DAILY,
-    lambda run: user_facts.registrations(
-        run.sources.read(schemas.USER_INFO), _page_views(run, ALL_DAYS, codes.REGISTER_PAGE), run.days
-    ),
+    lambda run: user_facts.registrations(run.sources.read(schemas.USER_INFO), run.read(PAGE_VIEW, ALL_DAYS), run.days),
     reads=(PAGE_VIEW,),
+    shortcut=lambda run: user_facts.registrations(
+        run.sources.read(schemas.USER_INFO), run.sources.page_views(mentioning=[codes.REGISTER_PAGE]), run.days
+    ),
 )
 
 JOBS = (

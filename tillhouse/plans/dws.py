@@ -8,10 +8,11 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.trailing import SUMMARY_WINDOWS
-from tillhouse.operators import trade_summaries, traffic_summaries, user_history
+from tillhouse.operators import trade_facts, trade_summaries, traffic_summaries, user_history
 from tillhouse.plans import dim, dwd
 from tillhouse.plans.job import Grain, Job, JobOptions, Labels, run_alone
 from tillhouse.registry import query
+from tillhouse.sources.schemas import ORDER_DETAIL, PAYMENT_INFO
 from tillhouse.storage.table import Table
 
 PROVINCE_COLUMNS = "province_id bigint, province_name string, area_code string, iso_code string, iso_3166_2 string"
@@ -106,6 +107,9 @@ USER_PAYMENT_1D = Job(
     Grain.DAILY,
     lambda run: trade_summaries.user_payments(run.read(dwd.PAY_DETAIL)),
     reads=(dwd.PAY_DETAIL,),
+    shortcut=lambda run: trade_summaries.user_payments(
+        trade_facts.paid_orders(run.sources.read(ORDER_DETAIL), run.events(PAYMENT_INFO, "callback_time"))
+    ),
 )
 
 SKU_FAVOR_1D = Job(
@@ -161,6 +165,7 @@ USER_LOGIN_TD = Job(
     Table(
         "dws_user_login_td",
         "user_id bigint, login_date_last string, login_date_first string, login_count_td bigint, ds string",
+        key=("user_id",),
     ),
     Grain.SNAPSHOT,
     lambda run: traffic_summaries.user_logins_to_date(

@@ -44,6 +44,7 @@ class Job:
         build: computes the rows from a run's sources and from the tables of the jobs in ``reads``.
         labels: where the table's remaining columns come from. They are for people who read the
             table; later jobs work on ids, so a renamed product or province never splits a group.
+        shortcut: a cheaper way to the same rows when there are no stored tables to build on.
         follows_load_days: the rows arrive laid out by ``ds`` and need no shuffle to be written.
     """
 
@@ -52,6 +53,7 @@ class Job:
     build: Callable[[Run], DataFrame]
     reads: tuple[Job, ...] = ()
     labels: Labels | None = None
+    shortcut: Callable[[Run], DataFrame] | None = None
     follows_load_days: bool = False
 
     @property
@@ -108,7 +110,7 @@ class Run:
         """Another job's rows: those of ``days``, or else the ones it writes in this run."""
         days = days or self.days_of(job)
         if self.from_sources:
-            return job.build(replace(self, days=days))
+            return replace(self, days=days)._build(job)
         if job.grain is Grain.SNAPSHOT:
             return self.warehouse.snapshot(job.table, self.date)
         return self.warehouse.read(job.table, days)
@@ -119,7 +121,7 @@ class Run:
 
     def rows(self, job: Job) -> DataFrame:
         """The rows that a job would write, computed lazily."""
-        return self.labelled(job, job.build(self))
+        return self.labelled(job, self._build(job))
 
     def labelled(self, job: Job, rows: DataFrame) -> DataFrame:
         """Add the columns that the job takes from a dimension as of the business date."""
@@ -138,6 +140,9 @@ class Run:
         covering = [OPEN_END] if job.grain is Grain.OPEN_ENDED else []
         return self.warehouse.write(job.table, self.rows(job), covering=covering, regroup=not job.follows_load_days)
 
+    def _build(self, job: Job) -> DataFrame:
+        return job.shortcut(self) if self.from_sources and job.shortcut else job.build(self)
+
 
 class JobOptions(TypedDict, total=False):
     """The keyword arguments of :func:`run_alone`, which every job's entry point accepts."""

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A warehouse run compiles far more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # No job adds artifacts to its session, and isolating them slows down the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,8 +6,9 @@ then blanks one column and never the whole line.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import whole_number
@@ -79,11 +80,8 @@ def page_views(log: DataFrame) -> DataFrame:
     time, and ``ds`` stays the load day. Columns other than ``log`` are passed through.
     """
     views = parse_lines(log).where(F.isnotnull("line.page"))
-    return views.select(
-        *(name for name in log.columns if name != "log"),
-        *(F.col(f"line.{member}").alias(name) for name, member in TEXT_MEMBERS.items()),
-        *(whole_number(F.col(f"line.{member}")).alias(name) for name, member in NUMBER_MEMBERS.items()),
-    ).withColumns({"date_id": day_of(shop_time("ts")), "view_time": clock_text(shop_time("ts"))})
+    members, times = _page_view_columns()
+    return views.select(*(name for name in log.columns if name != "log"), *members).withColumns(times)
 
 
 def lines_mentioning(log: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -96,3 +94,11 @@ def lines_mentioning(log: DataFrame, words: Sequence[str]) -> DataFrame:
     for word in words:
         may_match |= F.col("log").contains(word)
     return log.where(may_match)
+
+
+@cache
+def _page_view_columns() -> tuple[list[Column], dict[str, Column]]:
+    """The columns that are taken from ``line``, and those that then follow from ``ts``."""
+    members = [F.col(f"line.{member}").alias(name) for name, member in TEXT_MEMBERS.items()]
+    members += [whole_number(F.col(f"line.{member}")).alias(name) for name, member in NUMBER_MEMBERS.items()]
+    return members, {"date_id": day_of(shop_time("ts")), "view_time": clock_text(shop_time("ts"))}

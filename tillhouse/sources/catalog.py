@@ -93,7 +93,10 @@ class CatalogSources(Sources):
         return table.conform(rows).where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
 
     def _part(self, table: Table, part: Part) -> DataFrame:
-        rows = self._table(part.table).withColumnsRenamed(dict(part.renamed)).withColumn("kind", F.lit(part.kind))
+        rows = self._table(part.table)
+        if missing := sorted(set(part.renamed) - set(rows.columns)):
+            raise SchemaMismatch(f"{part.table} lacks {', '.join(missing)}")
+        rows = rows.withColumnsRenamed(dict(part.renamed)).withColumn("kind", F.lit(part.kind))
         return rows.select(*(F.col(name).cast(table.types[name]) for name in rows.columns if name in table.types))
 
     def _table(self, usual_name: str) -> DataFrame:

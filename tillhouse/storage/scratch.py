@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import DaySet
 
+# The scratch folders that this process has made, by name. They are all that it may ever remove.
+_made: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -32,6 +35,31 @@ def unique_name() -> str:
     return f"tillhouse_{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> tuple[str, str]:
+    """The name and path of a new folder in the shared one, which stays until :func:`drop_scratch`."""
+    name = unique_name()
+    _made[name] = f"{shared_folder(spark)}/{name}"
+    ensure_folder(spark, _made[name])
+    return name, _made[name]
+
+
+def drop_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders and warehouses that this process has made, once their results have been used."""
+    while _made:
+        name, folder = _made.popitem()
+        spark.sql(f"DROP NAMESPACE IF EXISTS {name} CASCADE")
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def ensure_folder(spark: SparkSession, folder: str) -> bool:
+    """Make a folder on any file system that Spark can reach, and tell whether it was there before."""
+    file_system, path = _locate(spark, folder)
+    existed = file_system.exists(path)
+    file_system.mkdirs(path)
+    return existed
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several readers or for the next step of an iteration."""
     shared_folder(rows.sparkSession)
@@ -49,3 +77,20 @@ def materialize_with_days(rows: DataFrame) -> tuple[DataFrame, DaySet]:
     """Like :func:`materialize`, and tell which values of ``ds`` occur."""
     rows, seen = materialize_measuring(rows, days=F.collect_set(F.struct("ds")))
     return rows, frozenset(day for (day,) in seen["days"])
+
+
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but Spark learns the true size of the rows.
+
+    A checkpoint inherits the estimate of the plan behind it, which for a join is the product of its
+    inputs. In a loop that joins its result with itself, that number soon has millions of digits.
+    """
+    _, folder = new_scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

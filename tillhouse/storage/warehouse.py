@@ -6,6 +6,7 @@ import json
 import logging
 import os
 import re
+import threading
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -15,16 +16,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, Days, DaySet, is_one_of
-from tillhouse.storage.scratch import shared_folder, unique_name
+from tillhouse.storage.scratch import ensure_folder, new_scratch_folder
 from tillhouse.storage.table import SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "orc")
 
-# The namespaces that this process has made up for scratch warehouses, and so the only ones it may drop.
-_scratch_namespaces: set[str] = set()
-
 
 class VerificationError(RuntimeError):
     """What was read back from a table is not what the write should have left there."""
@@ -59,17 +57,17 @@ class Warehouse:
         self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
         self._file_format = file_format
         self._ready: set[str] = set()
+        # Jobs run side by side, and none may read a table whose files are still being attached.
+        self._creating = threading.Lock()
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared folder, for a trial run or a one-off query.
 
-        It stays until :func:`drop_scratch_warehouses` is called, since results are read from it lazily.
+        It stays until ``drop_scratch`` is called, since results are read from it lazily.
         """
-        name = unique_name()
-        _scratch_namespaces.add(name)
-        return cls(spark, name, f"{shared_folder(spark)}/{name}")
+        return cls(spark, *new_scratch_folder(spark))
 
     def path(self, table: Table) -> str:
         """The folder that holds a table's files."""
@@ -78,15 +76,13 @@ class Warehouse:
     def create(self, table: Table) -> str:
         """Make sure that the table exists as declared, and return its full name."""
         name = f"`{self.namespace}`.`{table.name}`"
-        if table.name not in self._ready:
-            if self.namespace in _scratch_namespaces:
-                self._define(table, name)
-            elif self.spark.catalog.tableExists(name):
-                self._check_definition(table, name)
-            else:
-                self._define(table, name)
-                self._attach_files(name)
-            self._ready.add(table.name)
+        with self._creating:
+            if table.name not in self._ready:
+                if self.spark.catalog.tableExists(name):
+                    self._check_definition(table, name)
+                else:
+                    self._define(table, name)
+                self._ready.add(table.name)
         return name
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
@@ -141,16 +137,14 @@ class Warehouse:
         return receipt
 
     def _define(self, table: Table, name: str) -> None:
+        had_folder = ensure_folder(self.spark, self.path(table))
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING {table.file_format or self._file_format}
             OPTIONS (partitionOverwriteMode 'dynamic', compression 'snappy')
             PARTITIONED BY ({", ".join(table.partitioned_by)}) LOCATION {_quoted(self.path(table))}"""
         )
-
-    def _attach_files(self, name: str) -> None:
-        # Appending no rows makes the folder, which must exist to be searched for partitions.
-        self.spark.table(name).limit(0).write.insertInto(name)
-        self.spark.catalog.recoverPartitions(name)
+        if had_folder:
+            self.spark.catalog.recoverPartitions(name)
 
     def _check_definition(self, table: Table, name: str) -> None:
         table.check(self.spark.table(name).schema)
@@ -172,13 +166,10 @@ class Warehouse:
         found = stored.agg(*_fingerprint(table), keys.alias("key_count")).collect()[0]
         if (found.row_count, found.checksum) != (written["row_count"], written["checksum"]):
             raise VerificationError(
-                f"{table.name}: the {found.row_count} rows read back are not "
-                f"the {written['row_count']} rows written"
+                f"{table.name}: the {found.row_count} rows read back are not the {written['row_count']} rows written"
             )
         if found.key_count != found.row_count:
-            raise VerificationError(
-                f"{table.name}: {found.row_count - found.key_count} rows repeat a key {table.key}"
-            )
+            raise VerificationError(f"{table.name}: {found.row_count - found.key_count} rows repeat a key {table.key}")
         return Receipt(found.row_count, values["ds"])
 
     def _empty(self, table: Table, day: str) -> None:
@@ -187,12 +178,6 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
 
-def drop_scratch_warehouses(spark: SparkSession) -> None:
-    """Drop the scratch warehouses that this process has made, once their results have been used."""
-    while _scratch_namespaces:
-        spark.sql(f"DROP NAMESPACE IF EXISTS `{_scratch_namespaces.pop()}` CASCADE")
-
-
 def _fingerprint(table: Table) -> list[Column]:
     """Aggregates that change if a row is lost, added or altered, whatever the order of the rows."""
     return [F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*table.types)).alias("checksum")]
