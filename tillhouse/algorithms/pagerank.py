@@ -27,23 +27,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     state, totals = _checkpoint(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)}))
 
     for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
-        state = state.withColumn("score", F.col("score") / F.lit(totals["score"]))
         if not totals["nodes"] or totals["change"] < tolerance * totals["score"]:
-            return state.select("node", "score")
+            return state.select("node", (F.col("score") / F.lit(totals["score"])).alias("score"))
         # What every node gets for free is held fixed until the next checkpoint. That spares each
-        # step a sum over all nodes and leads to the same fixed point.
-        base = (1 - damping + damping * totals["stranded"] / totals["score"]) / totals["nodes"]
-        scores = state
+        # step a sum over all nodes and leads to the same fixed point. Taking it as the unit of the
+        # scores makes all steps the same code, which Spark then compiles only once.
+        free = ((1 - damping) * totals["score"] + damping * totals["stranded"]) / totals["nodes"]
+        scores = start = state.withColumn("score", F.col("score") / free)
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _step(edges, scores, state, base, damping, totals["nodes"])
+            scores = _step(edges, scores, start, damping, totals["nodes"])
         state, totals = _checkpoint(scores)
     raise RuntimeError(f"PageRank has not converged after {max_steps} steps")
 
 
-def _step(edges: DataFrame, scores: DataFrame, start: DataFrame, base: float, damping: float, nodes: int) -> DataFrame:
+def _step(edges: DataFrame, scores: DataFrame, start: DataFrame, damping: float, node_count: int) -> DataFrame:
     """The scores one step later, beside those at the ``start`` of this run of steps."""
     shares = scores.select(F.col("node").alias("source"), (F.col("score") / F.col("outgoing")).alias("share"))
-    if nodes <= MAX_BROADCAST_NODES:
+    if node_count <= MAX_BROADCAST_NODES:
         passed = edges.join(F.broadcast(shares), "source")
     else:
         passed = look_up(edges, shares, "source", "inner")
@@ -53,7 +53,7 @@ def _step(edges: DataFrame, scores: DataFrame, start: DataFrame, base: float, da
         .groupBy("node")
         .agg(
             F.max("outgoing").alias("outgoing"),
-            (base + damping * or_zero(F.sum("inflow"))).alias("score"),
+            (1 + damping * or_zero(F.sum("inflow"))).alias("score"),
             F.max("score").alias("previous"),
         )
     )
