@@ -9,8 +9,7 @@ from tillhouse.plans import dim, dwd
 from tillhouse.plans.job import Run
 from tillhouse.session import concurrently
 from tillhouse.sources.catalog import PARTS, CatalogSources
-from tillhouse.sources.reader import of_kind
-from tillhouse.sources.schemas import ALL_SOURCES, LOG
+from tillhouse.sources.schemas import ALL_SOURCES, LOG, of_kind
 from tillhouse.storage.table import SchemaMismatch
 from tillhouse.storage.warehouse import Warehouse
 

@@ -4,9 +4,9 @@ from datetime import datetime, time
 from decimal import Decimal
 
 from tests.support import frame, rows_of
+from tillhouse.algorithms.trailing import trailing_totals
 from tillhouse.days import DEFAULT_BUSINESS_DATE, OPEN_END, add_days
 from tillhouse.operators import trade_reports, traffic_reports, user_reports
-from tillhouse.operators.trade_summaries import trailing_totals
 
 TODAY = DEFAULT_BUSINESS_DATE
 

@@ -58,3 +58,12 @@ def test_province_totals_survive_a_repeated_batch(spark, odd_dir, warehouse):
     job = partial(orders.track_province_orders, base=history.snapshot(BASE_INFO, DEFAULT_BUSINESS_DATE))
     stream_roughly(job, history, [ORDER_INFO], warehouse)
     assert_matches_sql(warehouse.published(orders.PROVINCE_ORDERS), "stream_province_orders", odd_dir)
+
+
+def test_a_table_that_was_read_before_shows_each_new_delivery(spark, odd_dir, warehouse):
+    history, inbox = FileSources(spark, odd_dir), FileSources(spark, f"{warehouse.location}/inbox")
+    assert warehouse.read(page_views.LIVE_PAGE_VIEWS).count() == 0
+    for deliveries in (1, 2):
+        inbox.deliver(LOG, history.read(LOG))
+        process_available(page_views.load_page_views, inbox, warehouse)
+        assert warehouse.read(page_views.LIVE_PAGE_VIEWS).count() == deliveries * history.page_views().count()

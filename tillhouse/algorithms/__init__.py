@@ -1 +1 @@
-"""Joins, sequences and graph algorithms that stay parallel when one key holds much of the data."""
+"""Joins, windows, sequences and graph algorithms that stay parallel when one key holds much of the data."""

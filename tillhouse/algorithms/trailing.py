@@ -7,7 +7,7 @@ turned into one row per window only afterwards, so no row is multiplied before a
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.days import Days
@@ -17,14 +17,21 @@ REPORT_WINDOWS = (1, 7, 30)
 SUMMARY_WINDOWS = (7, 30)
 
 
-def sum_in_window(measure: str, day: date, length: int) -> Column:
-    """Aggregate: the sum over the ``length`` days up to ``day``.
+def trailing_totals(
+    daily: DataFrame, keys: Sequence[str], day: date, windows: Sequence[int] = SUMMARY_WINDOWS
+) -> DataFrame:
+    """Every ``<measure>_1d`` of a daily summary, added up over each window as ``<measure>_<n>d``.
 
-    Rows of other days count as 0, so a quiet week shows 0. A window of one day is that day's own
-    figure, which is null if the day has none.
+    A key has a row if it has any in the longest window. Its rows outside a shorter window count as
+    0 there, so a quiet week shows 0. A window of one day is that day's own figure, or null.
     """
-    term = F.when(Days.trailing(day, length).holds("ds"), F.col(measure))
-    return F.sum(term if length == 1 else term.otherwise(0))
+    measures = [name.removesuffix("_1d") for name in daily.columns if name.endswith("_1d")]
+
+    def totals(length: int) -> dict[str, Column]:
+        is_inside, outside = Days.trailing(day, length).holds(), None if length == 1 else 0
+        return {name: F.sum(F.when(is_inside, F.col(f"{name}_1d")).otherwise(outside)) for name in measures}
+
+    return daily.where(Days.trailing(day, max(windows)).holds()).groupBy(*keys).agg(*for_each_window(windows, totals))
 
 
 def for_each_window(windows: Sequence[int], measures: Callable[[int], Mapping[str, Column]]) -> list[Column]:

@@ -12,7 +12,8 @@ from tillhouse.operators.dimensions import names_of
 from tillhouse.operators.trade_facts import order_flow
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources, of_kind
+from tillhouse.sources.reader import FileSources
+from tillhouse.sources.schemas import of_kind
 
 
 def orders_by_level(orders: DataFrame, user_info: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tillhouse.operators import dimensions
 from tillhouse.operators.trade_facts import priced_lines
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources, of_kind
+from tillhouse.sources.reader import FileSources
+from tillhouse.sources.schemas import of_kind
 from tillhouse.storage.scratch import materialize
 
 ATTRIBUTION_WINDOW = timedelta(days=7)

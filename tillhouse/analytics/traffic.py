@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import codes
 from tillhouse.algorithms.sequences import number_visits, steps_reached
+from tillhouse.algorithms.trailing import REPORT_WINDOWS
 from tillhouse.functions.numbers import floor_to, share
 from tillhouse.functions.times import day_of, shop_time
-from tillhouse.functions.trailing import REPORT_WINDOWS
 from tillhouse.registry import query
 from tillhouse.sources.reader import FileSources
 from tillhouse.storage.scratch import materialize

@@ -8,10 +8,10 @@ crawler, but it reads its pages and follows links.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.algorithms.trailing import REPORT_WINDOWS
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, parse_date
 from tillhouse.functions.numbers import floor_to, share
 from tillhouse.functions.times import HOUR_MILLIS
-from tillhouse.functions.trailing import REPORT_WINDOWS
 from tillhouse.operators.traffic_reports import traffic_by_channel
 from tillhouse.operators.traffic_summaries import DEVICE, session_page_views
 from tillhouse.registry import query

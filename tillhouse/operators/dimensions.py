@@ -13,8 +13,9 @@ from tillhouse import codes
 from tillhouse.functions.ordering import first_row
 from tillhouse.functions.text import worded_by_code
 from tillhouse.functions.times import day_of
-from tillhouse.sources.reader import of_kind
+from tillhouse.sources.schemas import of_kind
 
+_BENEFIT_TERMS = ("condition_amount", "condition_num", "benefit_amount", "benefit_discount")
 _ATTRIBUTE_FIELDS = ("attr_id", "value_id", "attr_name", "value_name")
 _SALE_ATTRIBUTE_FIELDS = ("sale_attr_id", "sale_attr_value_id", "sale_attr_name", "sale_attr_value_name")
 
@@ -43,10 +44,7 @@ def activity_rules(base: DataFrame) -> DataFrame:
         F.col("id").alias("rule_id"),
         "parent_id",
         "type_code",
-        "condition_amount",
-        "condition_num",
-        "benefit_amount",
-        "benefit_discount",
+        *_BENEFIT_TERMS,
         "benefit_level",
         worded_by_code("type_code", codes.ACTIVITY_BENEFITS).alias("benefit_rule"),
     )
@@ -67,19 +65,24 @@ def activity_rules(base: DataFrame) -> DataFrame:
 
 def coupons(base: DataFrame) -> DataFrame:
     """One row per coupon, with the names of its type and range and its benefit in words."""
-    meanings = {
-        "name": "coupon_name",
-        "parent_id": "activity_id",
-        "type_code": "coupon_type_code",
-        "range_type": "range_type_code",
-    }
-    return (
-        of_kind(base, "coupon_info")
-        .withColumnsRenamed(meanings)
-        .withColumn("benefit_rule", worded_by_code("coupon_type_code", codes.COUPON_BENEFITS))
-        .join(code_names(base, codes.COUPON_TYPES, "coupon_type"), "coupon_type_code", "left")
-        .join(code_names(base, codes.COUPON_RANGES, "range_type"), "range_type_code", "left")
+    own = of_kind(base, "coupon_info").select(
+        "id",
+        F.col("name").alias("coupon_name"),
+        F.col("parent_id").alias("activity_id"),
+        F.col("type_code").alias("coupon_type_code"),
+        F.col("range_type").alias("range_type_code"),
+        *_BENEFIT_TERMS,
+        worded_by_code("type_code", codes.COUPON_BENEFITS).alias("benefit_rule"),
+        "limit_num",
+        "taken_count",
+        "create_time",
+        "start_time",
+        "end_time",
+        "operate_time",
+        "expire_time",
     )
+    typed = own.join(code_names(base, codes.COUPON_TYPES, "coupon_type"), "coupon_type_code", "left")
+    return typed.join(code_names(base, codes.COUPON_RANGES, "range_type"), "range_type_code", "left")
 
 
 def calendar(base: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import AMOUNT, or_zero
 from tillhouse.functions.ordering import first_row
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dimensions import code_names
-from tillhouse.sources.reader import of_kind
+from tillhouse.sources.schemas import of_kind
 
 
 def favor_adds(cart_favor: DataFrame) -> DataFrame:

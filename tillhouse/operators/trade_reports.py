@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.algorithms.trailing import REPORT_WINDOWS, for_each_window, trailing_totals, window_rows
 from tillhouse.days import OPEN_END, Days
 from tillhouse.functions.numbers import quotient, rate
 from tillhouse.functions.times import days_before, whole_seconds
-from tillhouse.functions.trailing import REPORT_WINDOWS, for_each_window, window_rows
-from tillhouse.operators.trade_summaries import trailing_totals
 
 # The columns of the product dimension that describe a group of products; the first identifies it.
 BRAND = ("tm_id", "tm_name")

@@ -1,4 +1,4 @@
-"""Daily, trailing and to-date summaries of trade.
+"""Daily and to-date summaries of trade.
 
 Summaries group by ids only. Names and categories are attached afterwards, to far fewer rows.
 
@@ -6,15 +6,10 @@ Summaries group by ids only. Names and categories are attached afterwards, to fa
 *lines* in the summaries by user and product.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.days import Days
 from tillhouse.functions.numbers import sum_amount
-from tillhouse.functions.trailing import SUMMARY_WINDOWS, for_each_window, sum_in_window
 
 # The amounts of a daily order summary, and the column of an order line that each one adds up.
 _DAILY_AMOUNTS = {
@@ -84,18 +79,6 @@ def user_coupon_uses(coupon_uses: DataFrame) -> DataFrame:
     return coupon_uses.groupBy("ds", "user_id", "coupon_id").agg(F.count("*").alias("used_count_1d"))
 
 
-def trailing_totals(
-    daily: DataFrame, keys: Sequence[str], day: date, windows: Sequence[int] = SUMMARY_WINDOWS
-) -> DataFrame:
-    """Every ``<measure>_1d`` of a daily summary, added up over each window as ``<measure>_<n>d``.
-
-    A key has a row if it has any in the longest window; a shorter window without rows shows zeros.
-    """
-    measures = [name.removesuffix("_1d") for name in daily.columns if name.endswith("_1d")]
-    totals = for_each_window(windows, lambda n: {m: sum_in_window(f"{m}_1d", day, n) for m in measures})
-    return daily.where(Days.trailing(day, max(windows)).holds()).groupBy(*keys).agg(*totals)
-
-
 def user_orders_to_date(daily: DataFrame, earlier_totals: DataFrame | None = None) -> DataFrame:
     """Each user's first and last order day and lifetime totals.
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse import codes
 from tillhouse.algorithms.joins import stack
 from tillhouse.algorithms.sequences import in_sequence, repeat_rows
+from tillhouse.algorithms.trailing import REPORT_WINDOWS, trailing_totals, window_rows
 from tillhouse.functions.numbers import quotient, rate
-from tillhouse.functions.trailing import REPORT_WINDOWS, window_rows
-from tillhouse.operators.trade_summaries import trailing_totals
 
 
 def traffic_by_channel(session_days: DataFrame, day: date, windows: Sequence[int] = REPORT_WINDOWS) -> DataFrame:

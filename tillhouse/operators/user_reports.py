@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import stack
+from tillhouse.algorithms.trailing import REPORT_WINDOWS, for_each_window, window_rows
 from tillhouse.functions.numbers import rate
 from tillhouse.functions.times import days_before
-from tillhouse.functions.trailing import REPORT_WINDOWS, for_each_window, window_rows
 
 # A user counts as lost after this many days without a login.
 CHURN_DAYS = 7

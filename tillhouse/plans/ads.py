@@ -10,7 +10,7 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.trailing import REPORT_WINDOWS
+from tillhouse.algorithms.trailing import REPORT_WINDOWS
 from tillhouse.operators import trade_reports, traffic_reports, user_reports
 from tillhouse.plans import dim, dwd, dws
 from tillhouse.plans.job import Grain, Job, JobOptions, run_alone

@@ -7,7 +7,7 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.trailing import SUMMARY_WINDOWS
+from tillhouse.algorithms.trailing import SUMMARY_WINDOWS
 from tillhouse.operators import trade_facts, trade_summaries, traffic_summaries, user_history
 from tillhouse.plans import dim, dwd
 from tillhouse.plans.job import Grain, Job, JobOptions, Labels, run_alone

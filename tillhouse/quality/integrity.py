@@ -9,7 +9,8 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources, of_kind
+from tillhouse.sources.reader import FileSources
+from tillhouse.sources.schemas import of_kind
 
 
 def count_mentions(**columns: DataFrame) -> DataFrame:

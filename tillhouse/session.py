@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Building a Spark session and handing work to it.
+
+The settings here only make the jobs faster; their results are the same in any session.
+"""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor

@@ -21,11 +21,6 @@ from tillhouse.storage.table import Table
 MAX_BATCH_BYTES = 256 * 2**30
 
 
-def of_kind(stacked: DataFrame, kind: str) -> DataFrame:
-    """One of the sources that share a table."""
-    return stacked.where(F.col("kind") == kind)
-
-
 class Sources(ABC):
     """The raw tables, wherever they are kept.
 

@@ -75,7 +75,7 @@ class Warehouse:
 
     def create(self, table: Table) -> str:
         """Make sure that the table exists as declared, and return its full name."""
-        name = f"`{self.namespace}`.`{table.name}`"
+        name = self._full_name(table.name)
         with self._creating:
             if table.name not in self._ready:
                 if self.spark.catalog.tableExists(name):
@@ -85,6 +85,11 @@ class Warehouse:
                 self._ready.add(table.name)
         return name
 
+    def refresh(self) -> None:
+        """Make the session see files that a stream has added to the tables since it last listed them."""
+        for table_name in self._ready:
+            self.spark.catalog.refreshTable(self._full_name(table_name))
+
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The stored rows of the given days, in declared column order."""
         return self.spark.table(self.create(table)).where(days.holds()).select(*table.types)
@@ -136,6 +141,9 @@ class Warehouse:
         logger.info("%s: %d rows in %d days", table.name, receipt.row_count, len(receipt.days))
         return receipt
 
+    def _full_name(self, table_name: str) -> str:
+        return f"`{self.namespace}`.`{table_name}`"
+
     def _define(self, table: Table, name: str) -> None:
         had_folder = ensure_folder(self.spark, self.path(table))
         self.spark.sql(

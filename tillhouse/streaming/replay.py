@@ -19,6 +19,7 @@ StreamingJob = Callable[[FileSources, Warehouse], DataStreamWriter]
 def process_available(job: StreamingJob, sources: FileSources, warehouse: Warehouse) -> None:
     """Start a job from its saved progress, let it work off the files that have arrived, and stop it."""
     job(sources, warehouse).trigger(availableNow=True).start().awaitTermination()
+    warehouse.refresh()
 
 
 def replay(job: StreamingJob, history: Sources, tables: Sequence[Table], deliveries: int = 3) -> Warehouse:
