@@ -28,9 +28,9 @@ def sample_dir(scale: str) -> str:
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A session for tests. Its time zone is far from the shop's, which no result may depend on."""
+    """A session that retries a failed task once. Its time zone, far from the shop's, must not matter."""
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # The queries are tiny, so the optimising compiler would cost more time than it saves.

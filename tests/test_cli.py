@@ -36,6 +36,16 @@ def test_landed_sources_feed_jobs_that_are_run_one_by_one_and_resumed(spark, odd
     assert_matches_sql(summary, "dws_user_cart_add_1d", odd_dir)
 
 
+def test_audit_fails_and_names_only_the_tables_that_are_behind(odd_dir, place, capsys):
+    main(["build", "--sources", odd_dir, *place, "--date", "20250626", "--job", "dwd_cart_add"])
+    capsys.readouterr()
+    with pytest.raises(SystemExit):
+        main(["audit", "--sources", odd_dir, *place])
+    named = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
+    assert "dws_user_cart_add_1d" in named
+    assert "dwd_cart_add" not in named
+
+
 def test_stream_works_off_what_has_arrived(spark, odd_dir, tmp_path, place, namespace):
     FileSources(spark, str(tmp_path)).deliver(LOG, FileSources(spark, odd_dir).read(LOG))
     main(["stream", "sessions", "--sources", str(tmp_path), *place])

@@ -1,4 +1,4 @@
-"""A warehouse that is built yesterday and advanced tonight, against one rebuilt from scratch."""
+"""A warehouse that is built once and advanced for two nights, against one rebuilt from scratch."""
 
 from datetime import date
 
@@ -23,9 +23,10 @@ YESTERDAY = add_days(TODAY, -1)
 
 @pytest.fixture(scope="module")
 def night(spark, odd_dir):
-    """A warehouse built yesterday and advanced today, and the files that it had before the night."""
-    sources, warehouse = FileSources(spark, odd_dir), Warehouse.scratch(spark)
-    build(Run(sources.loaded_by(YESTERDAY), warehouse, YESTERDAY))
+    """A warehouse after its second night, the files that it had before that night, and the night's report."""
+    sources, warehouse, start = FileSources(spark, odd_dir), Warehouse.scratch(spark), add_days(TODAY, -2)
+    build(Run(sources.loaded_by(start), warehouse, start))
+    run_night(sources, warehouse, YESTERDAY)
     before = {job: files_by_day(warehouse, job.table) for job in ALL_JOBS}
     return warehouse, before, run_night(sources, warehouse, TODAY)
 
@@ -62,7 +63,7 @@ def test_a_night_keeps_the_versions_of_users_who_changed(night, known_today):
     history = night[0].read(dim.USER_ZIP.table)
     current = history.where(F.col("ds") == OPEN_END).drop("start_date")
     assert_same_rows(current.collect(), sql_rows("dim_user_zip", known_today, "* EXCLUDE (start_date)"))
-    assert rows_of(history.select("ds").distinct()) == [("2025-06-24",), (OPEN_END,)]
+    assert rows_of(history.select("ds").distinct()) == [("2025-06-23",), ("2025-06-24",), (OPEN_END,)]
 
 
 def test_a_night_writes_no_day_but_those_it_reports(night):

@@ -43,6 +43,16 @@ def test_one_day_from_the_sources_equals_that_day_of_the_back_fill(built, job):
     assert_same_rows(job.table.conform(one_day.rows(job)).collect(), expected)
 
 
+@pytest.mark.slow
+def test_jobs_read_no_table_that_they_have_not_declared(built, monkeypatch):
+    tables_read, read = [], built.warehouse.read
+    monkeypatch.setattr(built.warehouse, "read", lambda table, days: tables_read.append(table) or read(table, days))
+    for job in ALL_JOBS:
+        tables_read.clear()
+        built.rows(job)
+        assert set(tables_read) <= {need.table for need in job.needs}, job.name
+
+
 def test_a_report_joins_its_history_without_touching_other_dates(spark, odd_dir, warehouse):
     table = ads.COUPON_STATS.table
     earlier = ads.ads_coupon_stats(spark, odd_dir, business_date="20250624", warehouse=warehouse).collect()

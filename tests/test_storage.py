@@ -3,13 +3,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import files_by_day, frame, rows_of
 from tillhouse.days import OPEN_END
 from tillhouse.session import concurrently
-from tillhouse.storage.scratch import drop_scratch, shared_folder, unique_name
+from tillhouse.storage.scratch import drop_scratch, materialize_measuring, shared_folder, unique_name
 from tillhouse.storage.table import SchemaMismatch, Table
 from tillhouse.storage.upsert import Moves, upsert
 from tillhouse.storage.warehouse import MissingSnapshot, VerificationError, Warehouse
@@ -55,6 +56,19 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(warehouse, notes):
     assert rows_of(warehouse.read(NOTES)) == [(MONDAY, 1, "a")]
 
 
+def test_tasks_that_die_halfway_and_are_retried_double_nothing(spark, warehouse):
+    def die_halfway_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("made up for the test")
+            yield batch
+
+    rows = spark.range(80_000, numPartitions=2).selectExpr(f"'{MONDAY}' AS ds", "id", "'a' AS text")
+    rows = rows.mapInArrow(die_halfway_once, rows.schema)
+    assert warehouse.write(NOTES, rows, regroup=False).row_count == 80_000
+    assert materialize_measuring(rows, count=F.count("*"))[1] == {"count": 80_000}
+
+
 def test_verification_finds_a_repeated_key(warehouse, notes):
     with pytest.raises(VerificationError, match="repeat a key"):
         warehouse.write(NOTES, notes((MONDAY, 1, "a"), (MONDAY, 1, "b")))

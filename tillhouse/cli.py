@@ -12,6 +12,7 @@ from tillhouse.loads.nightly import night_summary, run_night
 from tillhouse.plans.job import Run
 from tillhouse.plans.runner import ALL_JOBS, build, jobs_named
 from tillhouse.plans.runs import run_summary
+from tillhouse.quality.layer_audit import audit
 from tillhouse.registry import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import CatalogSources
@@ -65,6 +66,14 @@ def _nightly(options: argparse.Namespace) -> None:
     _show(refreshed.groupBy("job").count().toDF("job", "refreshed_days").orderBy("job"))
 
 
+def _audit(options: argparse.Namespace) -> None:
+    disagreements = audit(*_open(options)).where("NOT agrees").drop("agrees").orderBy("table_name", "ds").collect()
+    for row in disagreements:
+        print(f"{row.table_name} {row.ds}: {row.measure} is {row.stored_total}, but {row.source_total} in the source")
+    if disagreements:
+        raise SystemExit(1)
+
+
 def _stream(options: argparse.Namespace) -> None:
     job = STREAMING_JOBS[options.name]
     if options.every:
@@ -125,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_places(nightly, any_sources=True)
     nightly.add_argument("--date", type=parse_date, required=True, help="business date, yyyy-MM-dd or yyyyMMdd")
 
+    auditing = command("audit", _audit, "list stored days whose totals differ from the sources, and fail if any do")
+    _add_places(auditing, any_sources=True)
+
     streaming = command("stream", _stream, "keep a table current from the files that arrive in the source folders")
     streaming.add_argument("name", choices=STREAMING_JOBS)
     _add_places(streaming, any_sources=False)

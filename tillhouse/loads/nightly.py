@@ -10,20 +10,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.algorithms.joins import IdSet, stack
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, DaySet, add_days, is_one_of, parse_date
 from tillhouse.loads.catch_up import DailyLoad
 from tillhouse.loads.orders import load_order_lines, load_paid_lines, merge_order_flow
-from tillhouse.loads.users import merge_users
-from tillhouse.operators.user_facts import register_views, registrations
-from tillhouse.plans import dim, dwd
+from tillhouse.loads.running_totals import LOGIN_STATE, advance_login_totals, start_login_totals
+from tillhouse.loads.users import load_registrations, merge_users
+from tillhouse.plans import dim, dwd, dws
 from tillhouse.plans.job import Grain, Job, Run
 from tillhouse.plans.runner import ALL_JOBS, Progress, build, finished_jobs
 from tillhouse.registry import query
 from tillhouse.session import small_frame
 from tillhouse.sources.reader import FileSources, Sources
-from tillhouse.sources.schemas import USER_INFO
-from tillhouse.storage.upsert import Moves, upsert
+from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -31,19 +29,6 @@ class NightOutOfOrder(RuntimeError):
     """Nights build on each other, so none may be skipped or repeated after a later one."""
 
 
-def load_registrations(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
-    """After the day's page views, redo the sign-ups of users whose account or sign-up view came on ``day``."""
-    today, page_views = Days.only(day), dwd.PAGE_VIEW.table
-    touched = IdSet(
-        stack(
-            sources.read(USER_INFO, today).select("id").toDF("user_id"),
-            register_views(warehouse.read(page_views, today)).select("user_id"),
-        )
-    )
-    rows = registrations(touched.among(sources.read(USER_INFO), "id"), warehouse.read(page_views))
-    return upsert(warehouse, dwd.USER_REGISTER.table, rows, by=["user_id"], moves=Moves.ANYWHERE)
-
-
 def _load_events(job: Job) -> DailyLoad:
     """The load of a fact table in which each row comes from one source row alone."""
 
@@ -57,6 +42,12 @@ def _load_page_views(sources: Sources, warehouse: Warehouse, day: date) -> DaySe
     return Run(sources, warehouse, day, Days.only(day)).execute(dwd.PAGE_VIEW).days
 
 
+def _load_login_totals(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
+    is_under_way = warehouse.has_day(LOGIN_STATE, add_days(day, -1))
+    return (advance_login_totals if is_under_way else start_login_totals)(Run(sources, warehouse, day)).days
+
+
+# The jobs that a night does not run as they are, because they would go through all of a long history.
 DAILY_LOADS: dict[Job, DailyLoad] = {
     dim.USER_ZIP: merge_users,
     dwd.PAGE_VIEW: _load_page_views,
@@ -67,6 +58,7 @@ DAILY_LOADS: dict[Job, DailyLoad] = {
     dwd.PAY_DETAIL: load_paid_lines,
     dwd.TRADE_FLOW: merge_order_flow,
     dwd.USER_REGISTER: load_registrations,
+    dws.USER_LOGIN_TD: _load_login_totals,
 }
 
 
@@ -87,7 +79,8 @@ def run_night(sources: Sources, warehouse: Warehouse, day: date) -> dict[Job, Da
             refreshed[job] = DAILY_LOADS[job](run.sources, warehouse, day)
         elif job.grain is Grain.DAILY:
             days = frozenset().union(*(refreshed[upstream] for upstream in job.reads))
-            warehouse.write(job.table, run.rows(job).where(is_one_of("ds", days)), covering=days)
+            rows = run.rows(job).where(is_one_of("ds", days))
+            warehouse.write(job.table, rows, covering=days, regroup=len(days) > 1)
             refreshed[job] = days
         else:
             run.execute(job)

@@ -1,20 +1,27 @@
-"""Daily merges of the user history, a slowly changing dimension that keeps every version."""
+"""Daily loads of the user history, a slowly changing dimension that keeps every version, and of sign-ups."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.algorithms.joins import IdSet
 from tillhouse.days import DateLike, Days, DaySet, add_days, parse_date
 from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
+from tillhouse.operators.user_facts import register_views, registrations
 from tillhouse.operators.user_history import versions, with_end_dates
-from tillhouse.plans import dim
+from tillhouse.plans import dim, dwd
 from tillhouse.registry import query
 from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.sources.schemas import USER_INFO
+from tillhouse.storage.upsert import Moves, upsert
 from tillhouse.storage.warehouse import Warehouse
 
 HISTORY = dim.USER_ZIP.table
 
+# The few views of the sign-up page, kept apart so that no night has to search all page views for them.
+REGISTER_VIEWS = replace(dwd.PAGE_VIEW.table, name="register_page_view")
+
 
 def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     """Open a version for each user loaded on ``day``, and close the one that it follows.
@@ -27,6 +34,19 @@ def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     return warehouse.write(HISTORY, with_end_dates(others.unionByName(arrivals))).days
 
 
+def load_registrations(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
+    """After the day's page views, redo the sign-ups of users whose account or sign-up view came on ``day``."""
+    today = Days.only(day)
+    not_set_apart = today if warehouse.has_day(REGISTER_VIEWS, add_days(day, -1)) else Days.up_to(day)
+    new_views = register_views(warehouse.read(dwd.PAGE_VIEW.table, not_set_apart))
+    warehouse.write(REGISTER_VIEWS, new_views, covering=[day.isoformat()])
+
+    accounts = sources.read(USER_INFO, today).select("id")
+    touched = IdSet(accounts.union(warehouse.read(REGISTER_VIEWS, today).select("user_id")))
+    rows = registrations(touched.among(sources.read(USER_INFO), "id"), warehouse.read(REGISTER_VIEWS))
+    return upsert(warehouse, dwd.USER_REGISTER.table, rows, by=["user_id"], moves=Moves.ANYWHERE)
+
+
 @query
 def user_history_merge(spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD) -> DataFrame:
     """Store all masked user versions up to ``first_load``, merge each later day, and return the history."""

@@ -64,7 +64,17 @@ def user_change(user_info: DataFrame, logins: DataFrame, day: date) -> DataFrame
         last_login = F.min(F.when(login_age >= known_by_age, login_age))
         return F.when(signed_up.isNotNull(), F.coalesce(last_login, days_before(day, signed_up)))
 
-    users = history.groupBy("user_id").agg(days_away(0).alias("today"), days_away(1).alias("yesterday"))
+    return _count_changes(history.groupBy("user_id").agg(days_away(0).alias("today"), days_away(1).alias("yesterday")))
+
+
+def user_change_between(yesterday: DataFrame, today: DataFrame, day: date) -> DataFrame:
+    """The same as :func:`user_change`, from the stored login totals of the day before and of ``day``."""
+    days_away = days_before(day, "login_date_last")
+    before = yesterday.select("user_id", days_away.alias("yesterday"))
+    return _count_changes(today.select("user_id", days_away.alias("today")).join(before, "user_id", "left"))
+
+
+def _count_changes(users: DataFrame) -> DataFrame:
     return users.agg(
         F.count_if(F.col("today") == CHURN_DAYS).alias("user_churn_count"),
         F.count_if((F.col("today") == 0) & (F.col("yesterday") > CHURN_DAYS)).alias("user_back_count"),

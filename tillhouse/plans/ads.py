@@ -11,9 +11,10 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.algorithms.trailing import REPORT_WINDOWS
+from tillhouse.days import add_days
 from tillhouse.operators import trade_reports, traffic_reports, user_reports
 from tillhouse.plans import dim, dwd, dws
-from tillhouse.plans.job import Grain, Job, JobOptions, run_alone
+from tillhouse.plans.job import Grain, Job, JobOptions, Run, run_alone
 from tillhouse.registry import query
 from tillhouse.sources import schemas
 from tillhouse.storage.table import Table
@@ -156,13 +157,26 @@ USER_ACTION_FUNNEL = Job(
     reads=(dws.VISITOR_PAGE_VIEW_1D, dws.USER_CART_ADD_1D, dws.USER_ORDER_1D, dws.USER_PAYMENT_1D),
 )
 
+
+def _user_change_from_history(run: Run) -> DataFrame:
+    accounts = run.sources.read(schemas.USER_INFO, run.so_far)
+    return user_reports.user_change(accounts, run.read(dwd.USER_LOGIN, run.so_far), run.date)
+
+
+def _user_change(run: Run) -> DataFrame:
+    """Compare two days' login totals. Only a warehouse's first date has none before it and needs all logins."""
+    totals, eve = dws.USER_LOGIN_TD, add_days(run.date, -1)
+    if not run.warehouse.has_day(totals.table, eve):
+        return _user_change_from_history(run)
+    return user_reports.user_change_between(run.warehouse.snapshot(totals.table, eve), run.read(totals), run.date)
+
+
 USER_CHANGE = Job(
     Table("ads_user_change", "ds string, user_churn_count bigint, user_back_count bigint"),
     Grain.SNAPSHOT,
-    lambda run: user_reports.user_change(
-        run.sources.read(schemas.USER_INFO, run.so_far), run.read(dwd.USER_LOGIN, run.so_far), run.date
-    ),
-    reads=(dwd.USER_LOGIN,),
+    _user_change,
+    reads=(dwd.USER_LOGIN, dws.USER_LOGIN_TD),
+    shortcut=_user_change_from_history,
 )
 
 USER_RETENTION = Job(

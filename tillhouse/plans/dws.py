@@ -7,7 +7,7 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.algorithms.trailing import SUMMARY_WINDOWS
+from tillhouse.algorithms.trailing import SUMMARY_WINDOWS, trailing_totals
 from tillhouse.operators import trade_facts, trade_summaries, traffic_summaries, user_history
 from tillhouse.plans import dim, dwd
 from tillhouse.plans.job import Grain, Job, JobOptions, Labels, run_alone
@@ -15,6 +15,8 @@ from tillhouse.registry import query
 from tillhouse.sources.schemas import ORDER_DETAIL, PAYMENT_INFO
 from tillhouse.storage.table import Table
 
+_LONGEST_WINDOW = max(SUMMARY_WINDOWS)
+
 PROVINCE_COLUMNS = "province_id bigint, province_name string, area_code string, iso_code string, iso_3166_2 string"
 CATEGORY_COLUMNS = """category1_id bigint, category1_name string, category2_id bigint, category2_name string,
     category3_id bigint, category3_name string"""
@@ -45,9 +47,7 @@ PROVINCE_ORDER_ND = Job(
         order_count_30d bigint, {_amounts("30d")}, ds string""",
     ),
     Grain.SNAPSHOT,
-    lambda run: trade_summaries.trailing_totals(
-        run.read(PROVINCE_ORDER_1D, run.last(max(SUMMARY_WINDOWS))), ["province_id"], run.date
-    ),
+    lambda run: trailing_totals(run.read(PROVINCE_ORDER_1D, run.last(_LONGEST_WINDOW)), ["province_id"], run.date),
     reads=(PROVINCE_ORDER_1D,),
     labels=PROVINCE_LABELS,
 )
@@ -92,8 +92,8 @@ USER_SKU_ORDER_ND = Job(
         order_count_30d bigint, order_num_30d bigint, {_amounts("30d")}, ds string""",
     ),
     Grain.SNAPSHOT,
-    lambda run: trade_summaries.trailing_totals(
-        run.read(USER_SKU_ORDER_1D, run.last(max(SUMMARY_WINDOWS))), ["user_id", "sku_id"], run.date
+    lambda run: trailing_totals(
+        run.read(USER_SKU_ORDER_1D, run.last(_LONGEST_WINDOW)), ["user_id", "sku_id"], run.date
     ),
     reads=(USER_SKU_ORDER_1D,),
     labels=SKU_LABELS,

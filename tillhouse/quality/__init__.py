@@ -1 +1 @@
-"""Checks on the raw data that explain missing, blank or doubled rows further down."""
+"""Checks that find and explain missing, blank or doubled rows."""

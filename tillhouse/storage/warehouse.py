@@ -98,9 +98,13 @@ class Warehouse:
         """Like :meth:`read`, without the table's internal columns."""
         return self.read(table, days).drop(*table.internal)
 
+    def has_day(self, table: Table, day: date) -> bool:
+        """Whether a day of the table has been written, if only with no rows."""
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.create(table)} PARTITION (ds = '{day}')").collect())
+
     def snapshot(self, table: Table, day: date) -> DataFrame:
         """One day's rows. A day that was never written is an error and does not pass for an empty one."""
-        if not self.spark.sql(f"SHOW PARTITIONS {self.create(table)} PARTITION (ds = '{day}')").collect():
+        if not self.has_day(table, day):
             raise MissingSnapshot(f"{table.name} has not been written for {day}")
         return self.read(table, Days.only(day))
 
