@@ -8,8 +8,8 @@ import pytest
 from tests.support import assert_matches_sql, files_by_day, rows_of, write_sources
 from tillhouse.days import OPEN_END
 from tillhouse.loads import running_totals
-from tillhouse.loads.orders import load_order_lines, merge_order_flow
-from tillhouse.loads.users import HISTORY, merge_users
+from tillhouse.loads.orders import load_order_lines, merge_order_flow, trade_flow_daily_merge
+from tillhouse.loads.users import HISTORY, merge_users, user_history_merge
 from tillhouse.plans import dwd, dws
 from tillhouse.plans.job import Run
 from tillhouse.sources import schemas
@@ -74,6 +74,13 @@ def test_user_days_merged_out_of_order_and_twice_give_a_history_without_gaps(spa
     ]
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("merge", [user_history_merge, trade_flow_daily_merge])
+def test_starting_over_on_a_merged_table_ends_in_the_same_rows(spark, odd_dir, warehouse, merge):
+    merge(spark, odd_dir, first_load=june(26), warehouse=warehouse)
+    assert_matches_sql(merge(spark, odd_dir, first_load=june(24), warehouse=warehouse), merge.__name__, odd_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "start", "advance"),
     [

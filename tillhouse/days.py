@@ -19,7 +19,7 @@ DateLike = date | str
 # Values of ds, such as the partitions that a load has changed. None stands for rows without a day.
 DaySet = frozenset[str | None]
 
-# The business date of a query that is called without one. The command line always asks for a date.
+# The business date of a query that is called without one.
 DEFAULT_BUSINESS_DATE = date(2025, 6, 25)
 
 # The last day that a model learns from if none is given: a week earlier, so that it can be judged.

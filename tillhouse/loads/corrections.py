@@ -18,14 +18,14 @@ DEFAULT_CORRECTED_DAY = add_days(DEFAULT_BUSINESS_DATE, -7)
 
 @query
 def cart_summary_partition_rerun(
-    spark: SparkSession, source_dir: str, *, day: DateLike = DEFAULT_CORRECTED_DAY
+    spark: SparkSession, source_dir: str, *, day: DateLike = DEFAULT_CORRECTED_DAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the cart summary as known on ``day``, redo that one day with its late rows, and return the table.
 
     The day is redone twice, as in a retried run; the second time changes nothing.
     """
     job, corrected = dws.USER_CART_ADD_1D, parse_date(day)
-    run = Run(FileSources(spark, source_dir), Warehouse.scratch(spark), corrected, from_sources=True)
+    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), corrected, from_sources=True)
     replace(run, sources=run.sources.loaded_by(corrected)).execute(job)
     rerun = replace(run, days=run.today)
     rerun.execute(job)
@@ -35,21 +35,25 @@ def cart_summary_partition_rerun(
 
 @query
 def report_history_merge(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    business_date: DateLike = DEFAULT_BUSINESS_DATE,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store the coupon report's history as known yesterday, merge newer reports into it, and return it.
 
     Yesterday's report is corrected for late rows, and the business date's is added twice, as in a
     retried run. Each replaces the stored rows of its own date only.
     """
-    job = ads.COUPON_STATS
-    run = Run(FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date), from_sources=True)
-    yesterday = add_days(run.date, -1)
+    job, today = ads.COUPON_STATS, parse_date(business_date)
+    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), today, from_sources=True)
+    yesterday = add_days(today, -1)
 
     def reports(sources: Sources, dates: Days) -> DataFrame:
         return run.labelled(job, coupon_stats(replace(run, sources=sources).read(dws.USER_COUPON_USED_1D, dates)))
 
     run.warehouse.write(job.table, reports(run.sources.loaded_by(yesterday), Days.up_to(yesterday)))
-    for day in (yesterday, run.date, run.date):
+    for day in (yesterday, today, today):
         run.warehouse.write_snapshot(job.table, day, reports(run.sources, Days.only(day)))
     return run.warehouse.read(job.table)

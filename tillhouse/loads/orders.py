@@ -86,10 +86,15 @@ def merge_order_flow(sources: Sources, warehouse: Warehouse, day: date) -> DaySe
 
 @query
 def order_detail_daily_load(
-    spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    first_load: DateLike = DEFAULT_FIRST_LOAD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Build the order-line table as of ``first_load``, load each later day into it, and return it."""
-    sources, warehouse, start = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
+    sources, start = FileSources(spark, source_dir), parse_date(first_load)
+    warehouse = warehouse or Warehouse.scratch(spark)
     Run(sources.loaded_by(start), warehouse, start).execute(dwd.ORDER_DETAIL)
     catch_up(load_order_lines, sources, [ORDER_DETAIL, ORDER_INFO, ORDER_DETAIL_PROMO], warehouse, start)
     return warehouse.read(dwd.ORDER_DETAIL.table)
@@ -97,10 +102,15 @@ def order_detail_daily_load(
 
 @query
 def trade_flow_daily_merge(
-    spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    first_load: DateLike = DEFAULT_FIRST_LOAD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Build the order flow as of ``first_load``, merge each later day into it, and return it."""
-    sources, warehouse, start = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
+    sources, start = FileSources(spark, source_dir), parse_date(first_load)
+    warehouse = warehouse or Warehouse.scratch(spark)
     Run(sources.loaded_by(start), warehouse, start).execute(dwd.TRADE_FLOW)
     catch_up(merge_order_flow, sources, [ORDER_INFO, PAYMENT_INFO, ORDER_STATUS_LOG], warehouse, start)
     return warehouse.read(dwd.TRADE_FLOW.table)

@@ -1,7 +1,5 @@
 """To-date summaries rolled forward from yesterday's snapshot, so that a night reads one day of facts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tillhouse.operators.traffic_summaries import login_tallies, login_totals
 from tillhouse.plans import dwd, dws
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import FileSources, Sources
 from tillhouse.sources.schemas import USER_INFO
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Receipt, Warehouse
@@ -59,18 +57,23 @@ def _store_login_totals(run: Run, parts: DataFrame) -> Receipt:
     return run.warehouse.write_snapshot(dws.USER_LOGIN_TD.table, run.date, login_totals(known_users))
 
 
-def _runs(spark: SparkSession, source_dir: str, business_date: DateLike, count: int) -> list[Run]:
-    """Runs in one new warehouse for the ``count`` days that end with the business date."""
-    last = Run(FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date), from_sources=True)
-    return [replace(last, date=day) for day in last.last(count)]
+def _runs(sources: Sources, warehouse: Warehouse | None, business_date: DateLike, count: int) -> list[Run]:
+    """Runs in one warehouse for the ``count`` days that end with the business date."""
+    warehouse = warehouse or Warehouse.scratch(sources.spark)
+    return [Run(sources, warehouse, day, from_sources=True) for day in Days.trailing(parse_date(business_date), count)]
 
 
 @query
 def user_order_td_increment(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE, snapshots: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    business_date: DateLike = DEFAULT_BUSINESS_DATE,
+    snapshots: int = 3,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Daily snapshots of users' order totals: the first from all history, the others rolled forward."""
-    first, *later = _runs(spark, source_dir, business_date, snapshots)
+    first, *later = _runs(FileSources(spark, source_dir), warehouse, business_date, snapshots)
     first.execute(dws.USER_ORDER_TD)
     for run in later:
         advance_order_totals(run)
@@ -79,10 +82,15 @@ def user_order_td_increment(
 
 @query
 def user_login_td_increment(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE, snapshots: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    business_date: DateLike = DEFAULT_BUSINESS_DATE,
+    snapshots: int = 3,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Daily snapshots of users' login totals: the first from all history, the others rolled forward."""
-    first, *later = _runs(spark, source_dir, business_date, snapshots)
+    first, *later = _runs(FileSources(spark, source_dir), warehouse, business_date, snapshots)
     start_login_totals(first)
     for run in later:
         advance_login_totals(run)

@@ -9,7 +9,7 @@ from tillhouse.algorithms.joins import IdSet
 from tillhouse.days import DateLike, Days, DaySet, add_days, parse_date
 from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
 from tillhouse.operators.user_facts import register_views, registrations
-from tillhouse.operators.user_history import versions, with_end_dates
+from tillhouse.operators.user_history import history
 from tillhouse.plans import dim, dwd
 from tillhouse.registry import query
 from tillhouse.sources.reader import FileSources, Sources
@@ -28,10 +28,8 @@ def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
 
     The table is partitioned by end date, so versions that ended earlier are neither read nor written.
     """
-    arrivals = versions(sources.read(USER_INFO, Days.only(day)))
-    in_reach = warehouse.read(HISTORY, Days.since(add_days(day, -1))).select(*arrivals.columns)
-    others = in_reach.join(arrivals, ["id", "start_date"], "left_anti")
-    return warehouse.write(HISTORY, with_end_dates(others.unionByName(arrivals))).days
+    in_reach = warehouse.read(HISTORY, Days.since(add_days(day, -1)))
+    return warehouse.write(HISTORY, history(sources.read(USER_INFO, Days.only(day)), in_reach)).days
 
 
 def load_registrations(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
@@ -48,9 +46,16 @@ def load_registrations(sources: Sources, warehouse: Warehouse, day: date) -> Day
 
 
 @query
-def user_history_merge(spark: SparkSession, source_dir: str, *, first_load: DateLike = DEFAULT_FIRST_LOAD) -> DataFrame:
+def user_history_merge(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    first_load: DateLike = DEFAULT_FIRST_LOAD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Store all masked user versions up to ``first_load``, merge each later day, and return the history."""
-    sources, warehouse, start = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(first_load)
-    warehouse.write(HISTORY, with_end_dates(versions(sources.read(USER_INFO, Days.up_to(start)))))
+    sources, start = FileSources(spark, source_dir), parse_date(first_load)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.write(HISTORY, history(sources.read(USER_INFO, Days.up_to(start))))
     catch_up(merge_users, sources, [USER_INFO], warehouse, start)
     return warehouse.read(HISTORY)

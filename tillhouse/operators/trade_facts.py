@@ -98,12 +98,9 @@ def paid_lines(order_line_facts: DataFrame, payments: DataFrame, base: DataFrame
         "callback_time",
         *_dated_by("callback_time"),
     )
+    named = paid.join(code_names(base, codes.PAYMENT_TYPES, "payment_type"), "payment_type_code", "left")
     lines = order_line_facts.drop("user_id", "create_time", "date_id", "ds")
-    return (
-        lines.withColumnRenamed("split_total_amount", "split_payment_amount")
-        .join(paid, "order_id")
-        .join(code_names(base, codes.PAYMENT_TYPES, "payment_type"), "payment_type_code", "left")
-    )
+    return lines.withColumnRenamed("split_total_amount", "split_payment_amount").join(named, "order_id")
 
 
 def paid_orders(lines: DataFrame, payments: DataFrame) -> DataFrame:

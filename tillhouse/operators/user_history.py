@@ -29,24 +29,28 @@ def first_load(user_info: DataFrame, day: date) -> DataFrame:
     )
 
 
-def versions(user_info: DataFrame) -> DataFrame:
-    """One masked row per user and load day, which becomes the version's ``start_date``."""
-    return _masked(user_info).withColumnRenamed("ds", "start_date").distinct()
+def history(user_info: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One version per user and load day, each ending the day before the next; the last one is open.
 
-
-def with_end_dates(user_versions: DataFrame) -> DataFrame:
-    """End each version the day before the user's next one starts, and leave the last one open.
-
-    A user has at most one version a day, so the calendar bounds the window.
+    With ``stored`` versions, the new ones are fitted in among them and replace any that start on the
+    same day. A user has at most one version a day, so the calendar bounds the window.
     """
-    next_start = F.lead("start_date").over(Window.partitionBy("id").orderBy("start_date"))
-    end_date = F.coalesce(day_of(F.date_sub(next_start.cast("date"), 1)), F.lit(OPEN_END))
-    return user_versions.withColumn("end_date", end_date).withColumn("ds", F.col("end_date"))
+    arrivals = _masked(user_info).withColumnRenamed("ds", "start_date").distinct()
+    versions = arrivals.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        versions = versions.unionByName(stored.select(*arrivals.columns, F.lit(False).alias("is_new")))
+    in_order = Window.partitionBy("id").orderBy("start_date", "is_new")
+    end_date = F.coalesce(day_of(F.date_sub(F.to_date("next_start"), 1)), F.lit(OPEN_END))
+    return (
+        versions.withColumn("next_start", F.lead("start_date").over(in_order))
+        .where(~F.equal_null("next_start", "start_date"))
+        .select(*arrivals.columns, end_date.alias("end_date"), end_date.alias("ds"))
+    )
 
 
-def valid_on(history: DataFrame, day: date) -> DataFrame:
+def valid_on(versions: DataFrame, day: date) -> DataFrame:
     """The version of each user that was in force on ``day``."""
-    return history.where((F.col("ds") >= day.isoformat()) & (F.col("start_date") <= day.isoformat()))
+    return versions.where((F.col("ds") >= day.isoformat()) & (F.col("start_date") <= day.isoformat()))
 
 
 def _masked(user_info: DataFrame) -> DataFrame:
