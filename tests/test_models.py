@@ -1,4 +1,4 @@
-"""The models, judged on the days after their cut-off and on rows built to trip them up."""
+"""The models, measured on the days after their cut-off and on rows built to trip them up."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import sample_dir
 from tillhouse.algorithms.joins import IdSet, look_up
+from tillhouse.analytics.products import browse_graph
 from tillhouse.days import DEFAULT_BUSINESS_DATE
 from tillhouse.plans import ads, dim, dwd, dws
 from tillhouse.plans.job import Run
@@ -45,6 +46,12 @@ def test_no_job_uses_a_cross_join_or_python_or_parses_a_line_twice(run, job):
     assert plan.count("from_json") <= 1
 
 
+def test_the_browse_graph_parses_no_line_twice(run):
+    graph = browse_graph(run.sources.page_views())
+    graph.collect()
+    assert plan_of(graph).partition("== Initial Plan ==")[0].count("from_json") <= 1
+
+
 def test_days_and_kinds_reach_the_file_scan(run):
     last_month = "GreaterThanOrEqual(ds,20250527), LessThanOrEqual(ds,20250625)"
     assert last_month in details_of(run.rows(ads.TRAFFIC_BY_CHANNEL))

@@ -49,9 +49,7 @@ def in_sequence(events: DataFrame, key: str, millis: str, value: str) -> DataFra
     )
     frames = slices.select(key, "_slice", F.inline(stand_ins)).dropna(how="all", subset=["copies", value])
 
-    within = Window.partitionBy(key, "_slice").orderBy(
-        "_place", F.asc_nulls_last(millis), F.asc_nulls_last(value)
-    )
+    within = Window.partitionBy(key, "_slice").orderBy("_place", F.asc_nulls_last(millis), F.asc_nulls_last(value))
     ordered = stack(runs.withColumn("_place", F.lit(0)), frames).withColumns(
         {
             "events_before": or_zero(F.sum("copies").over(within.rowsBetween(*_EARLIER_ROWS))),
@@ -95,14 +93,20 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str) -> DataF
     states = states.select(key, time, F.struct(*payload).alias("_state"))
     if dict(rows.dtypes)[time] == "date":
         time_line = stack(rows, states).withColumn("_slice", F.lit(0))
-    else:
-        time_line = stack(rows, states).withColumn("_slice", floor_to(whole_seconds(time), SLICE_SECONDS))
-        time_line = stack(time_line, _opening_states(time_line, key, time))
+        return _states_in_force(time_line, key, time).select(*rows.columns, "_in_force.*")
+
+    # Any number of rows may share a key and an instant, so each such pair is looked up only once.
+    instants = rows.select(key, time).distinct()
+    time_line = stack(instants, states).withColumn("_slice", floor_to(whole_seconds(time), SLICE_SECONDS))
+    matched = _states_in_force(stack(time_line, _opening_states(time_line, key, time)), key, time)
+    return look_up(rows, matched.where(F.isnotnull("_in_force")).select(key, time, "_in_force.*"), [key, time])
+
 
+def _states_in_force(time_line: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows that are not states, each with the last state before it in its slice as ``_in_force``."""
     so_far = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first(time), F.isnull("_state"))
     in_force = F.last("_state", ignorenulls=True).over(so_far.rowsBetween(*_EARLIER_ROWS))
-    matched = time_line.withColumn("_in_force", in_force).where(F.isnull("_state"))
-    return matched.select(*rows.columns, "_in_force.*")
+    return time_line.withColumn("_in_force", in_force).where(F.isnull("_state"))
 
 
 def _opening_states(time_line: DataFrame, key: str, time: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
 from tillhouse.sources.reader import FileSources
+from tillhouse.storage.scratch import materialize
 
 
 def product_views(page_views: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def browse_graph(page_views: DataFrame) -> DataFrame:
     """How often, as ``weight``, a session went from the ``source`` product straight to another ``target``."""
-    views = product_views(page_views).dropna(subset=["session_id", "ts"])
+    # Sequencing reads its input twice, which must not mean parsing the log twice.
+    views = materialize(product_views(page_views).select("session_id", "ts", "sku_id").dropna())
     moves = in_sequence(views, "session_id", "ts", "sku_id").where(F.col("next_value") != F.col("sku_id"))
     return moves.groupBy(F.col("sku_id").alias("source"), F.col("next_value").alias("target")).agg(
         F.count("*").alias("weight")

@@ -22,7 +22,7 @@ DaySet = frozenset[str | None]
 # The business date of a query that is called without one.
 DEFAULT_BUSINESS_DATE = date(2025, 6, 25)
 
-# The last day that a model learns from if none is given: a week earlier, so that it can be judged.
+# The last day that a model learns from if none is given: a week earlier, so that its outcome is known.
 DEFAULT_CUT_OFF = DEFAULT_BUSINESS_DATE - timedelta(days=7)
 
 # The end date, and the partition, of rows that are still open: current users and unfinished orders.
