@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 _PACKAGE_DIR = Path(__file__).parent
+_QUERY_PACKAGES = ("analytics", "loads", "models", "plans", "quality", "sources", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _queries: dict[str, Query] = {}
 
@@ -29,9 +30,10 @@ def query[Q: Query](function: Q) -> Q:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_DIR)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query of the warehouse by name."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_DIR / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_queries.items()))
 
 
@@ -45,7 +47,8 @@ def sql_of(name: str) -> str | None:
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE_DIR.glob("*/sql/*.sql")}
+    paths = (path for package in _QUERY_PACKAGES for path in _PACKAGE_DIR.glob(f"{package}/sql/*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def _with_its_parts(name: str) -> list[str]:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,11 @@ from tillhouse.days import DaySet
 # The scratch folders that this process has made, by name. They are all that it may ever remove.
 _made: dict[str, str] = {}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A row may hold megabytes, so Parquet must look at the size of its buffers from the first row on.
+LARGE_ROW_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -86,8 +93,33 @@ def materialize_as_files(rows: DataFrame) -> DataFrame:
     inputs. In a loop that joins its result with itself, that number soon has millions of digits.
     """
     _, folder = new_scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return store(rows, f"{folder}/rows")
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder that must not exist yet, and read them from there.
+
+    Nothing needs the shuffles behind them any more, so their files are released at once.
+    """
+    spark = rows.sparkSession
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.options(**LARGE_ROW_OPTIONS).parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize_as_files`, whose files last only as long as the ``with`` block."""
+    name, folder = new_scratch_folder(spark)
+    try:
+        yield lambda rows: store(rows, f"{folder}/{unique_name()}")
+    finally:
+        file_system, path = _locate(spark, _made.pop(name))
+        file_system.delete(path, True)
 
 
 def _locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
