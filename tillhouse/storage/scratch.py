@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import DaySet
 
+# Computes rows once and returns them as read from where it has put them.
+Stage = Callable[[DataFrame], DataFrame]
+
 # The scratch folders that this process has made, by name. They are all that it may ever remove.
 _made: dict[str, str] = {}
 
@@ -112,7 +115,7 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """A function like :func:`materialize_as_files`, whose files last only as long as the ``with`` block."""
     name, folder = new_scratch_folder(spark)
     try:
