@@ -1,10 +1,14 @@
 """What the operators agree on: what a word is, and what makes two rows the same document."""
 
+from collections.abc import Iterable
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import Stage
+
 # A word runs up to ASCII white space; a bare word also ends at ASCII punctuation.
 WORD = r"[^\x20\x09-\x0D]+"
 BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -15,6 +19,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """Like :func:`whole_text`, with bytes that are not UTF-8 replaced, so that Python can read it."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only, so that no result depends on a Unicode version."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -46,3 +55,18 @@ def computed_once(value: Column) -> Column:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def constants(values: Iterable[int]) -> Column:
+    """An array literal, handed to Spark in one call however long it is."""
+    return F.from_json(F.lit(str(list(values))), "array<long>")
+
+
+def numbered(rows: DataFrame, order: list[Column], stage: Stage) -> DataFrame:
+    """The rows with ``number``, from 0 in the given order. Ranges are sorted side by side, not in one task."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = stage(ranges.withColumns({"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}))
+    found = {row[0]: row[1:] for row in marked.groupBy("range").agg(F.min("number"), F.count("*")).collect()}
+    firsts, sizes = zip(*(found.get(each, (0, 0)) for each in range(max(found, default=0) + 1)))
+    shifts = constants(before - first for before, first in zip(accumulate(sizes, initial=0), firsts))
+    return marked.withColumn("number", F.col("number") + shifts[F.col("range")]).drop("range")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import look_up
-from tillhouse.llm.corpus import shuffle_partitions, whole_text, words_of
+from tillhouse.llm.corpus import numbered, shuffle_partitions, whole_text, words_of
 from tillhouse.storage.scratch import materialize_as_files
 
 
@@ -29,14 +29,9 @@ def draw_order(seed: int = 0) -> Column:
 
 def rotating_schedules(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """``source`` and ``schedule``: the sources in code point order, null last, take the schedules in turn."""
-    order = F.col("source").asc_nulls_last()
-    ranges = documents.select("source").distinct().repartitionByRange(order)
-    sources = materialize_as_files(ranges.withColumn("range", F.spark_partition_id()))
-    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    starts = sources.groupBy("range").count().select("range", before.alias("before"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    sources = numbered(documents.select("source").distinct(), [F.col("source").asc_nulls_last()], materialize_as_files)
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in schedules))
-    return sources.join(starts, "range").select("source", choices[rank % len(schedules)].alias("schedule"))
+    return sources.select("source", choices[F.col("number") % len(schedules)].alias("schedule"))
 
 
 def plan_mix(

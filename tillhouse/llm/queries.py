@@ -1,11 +1,24 @@
 """Each operator applied to a folder of tables with its production settings, summed up per document."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import curriculum, decontamination, sharding
-from tillhouse.llm.corpus import whole_text
-from tillhouse.storage.scratch import materialize_as_files
+from tillhouse.llm import (
+    curriculum,
+    decontamination,
+    language_model,
+    quality_rules,
+    repeated_passages,
+    rule_ensemble,
+    sharding,
+    simhash,
+    site_templates,
+    token_files,
+)
+from tillhouse.llm.corpus import in_fold, whole_text
+from tillhouse.storage.scratch import materialize_as_files, new_scratch_folder
 
 # Weights at the start, middle and end of training. Their means over time are 5, 2 and 1: the
 # heaviest sources lead the way, and the lightest are saved for the end.
@@ -13,12 +26,32 @@ SCHEDULES = ((7, 5, 3), (1, 2, 3), (0, 1, 2))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 SHARDS = 24
+MIN_QUALITY = 0.3
+SIMHASH_DISTANCE, SIMHASH_SHINGLE = 2, 3
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+
+# The documents that models do not learn from, so that they can be judged on them: number of folds, and fold.
+QUALITY_HELD_OUT = 5, 0
+LANGUAGE_HELD_OUT = 7, 2
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "labels").where(~in_fold(*QUALITY_HELD_OUT))
+
+
+def tokens_as_read_back(documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, to a scratch folder unless one is given, and sum up each document as they hold it."""
+    spark = documents.sparkSession
+    folder = folder or f"{new_scratch_folder(spark)[1]}/tokens"
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    token_files.write_tokens(documents, folder, tokenizer_file, END_ID, by_word=True)
+    return token_files.read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each document's words quote the benchmark, and a digest of the items quoted."""
     documents, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
@@ -32,6 +65,23 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    documents = read_table(spark, source_dir, "documents")
+    scores = language_model.train_and_score(documents, new_scratch_folder(spark)[1], ~in_fold(*LANGUAGE_HELD_OUT))
+    held_out = (~F.col("learned")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's chance of good quality, by a rule ensemble learned from four fifths of the labels."""
+    documents = read_table(spark, source_dir, "documents")
+    model = rule_ensemble.fit(documents, training_labels(spark, source_dir))
+    scores = rule_ensemble.score(documents, model).select("row.doc_id", "score")
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(*QUALITY_HELD_OUT).alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, in the order of their first use."""
     measured = read_table(spark, source_dir, "documents").select(
@@ -46,6 +96,36 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix.orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page."""
+    texts = site_templates.extract_text(read_table(spark, source_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("row.page_id", "row.url", "text", n_chars, "template_blocks")
+
+
+def token_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document lies in the compressed token files, with a checksum of its ids."""
+    return tokens_as_read_back(read_table(spark, source_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    return repeated_passages.remove_repeats(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
+    groups = simhash.find_groups(read_table(spark, source_dir, "documents"), SIMHASH_DISTANCE, SIMHASH_SHINGLE)
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return groups.select("key.doc_id", fingerprint, F.col("first.doc_id").alias("component_id"))
+
+
 def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes."""
     digest = F.struct("doc_id", F.crc32(whole_text()).alias("text_crc32"))
@@ -58,3 +138,10 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repetition, and whether it passes the quality rules."""
+    documents = read_table(spark, source_dir, "documents")
+    verdicts = quality_rules.judge(documents, quality_rules.fit(documents, training_labels(spark, source_dir)))
+    return verdicts.select("row.doc_id", "*").drop("row")

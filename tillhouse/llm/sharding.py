@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import shuffle_partitions, whole_text
+from tillhouse.llm.corpus import constants, shuffle_partitions, whole_text
 from tillhouse.storage.scratch import staging
 
 # Every row is stored with an 8-byte id.
@@ -62,7 +62,7 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.01, ro
     first_slots = [each.rows_below - splitters[part - part % parts].rows_below for part, each in enumerate(splitters)]
     placed = keyed.withColumn("part", _last_at_most([each.key for each in splitters], F.col("key")))
     in_order = Window.partitionBy("part").orderBy("key", "doc_id", "size")
-    slot = _constants(first_slots)[F.col("part")] + F.row_number().over(in_order) - 1
+    slot = constants(first_slots)[F.col("part")] + F.row_number().over(in_order) - 1
     exchanged = placed.repartitionById(shards * parts, F.col("part"))
     return exchanged.select("row", "size", (F.col("part") / parts).cast("int").alias("shard"), slot.alias("slot"))
 
@@ -130,16 +130,11 @@ def _probe(sizes: DataFrame, starts: set[_Probe], step_bits: int) -> dict[_Probe
     return probed
 
 
-def _constants(values: Sequence[int]) -> Column:
-    """An array literal, handed to Spark in one call however long it is."""
-    return F.from_json(F.lit(str(list(values))), "array<long>")
-
-
 def _last_at_most(bounds: Sequence[int], key: Column) -> Column:
     """Binary search in ascending ``bounds``, of which the first is below every key."""
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(_constants(bounds), found + step) <= key, found + step).otherwise(found)
+        return F.when(F.get(constants(bounds), found + step) <= key, found + step).otherwise(found)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance)
