@@ -99,7 +99,9 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     ratios = {
         "chars_per_word": (chars, words),
         "words_per_line": (words, lines),
-        "distinct_word_share": (F.size(F.array_distinct("words")), words),
+        # The plain share of distinct words falls as any text grows; the ratio of the logarithms hardly does.
+        "word_variety": (F.log1p(F.size(F.array_distinct("words"))), F.log1p(words)),
+        "doubled_word_share": (occurrences(r"(?<!\S)(\S++)(?=\s\1(?!\S))"), words),
         "distinct_line_share": (F.size(F.array_distinct("lines")), lines),
         "capitals_per_char": (occurrences(r"\p{Lu}"), chars),
         "digits_per_char": (occurrences("[0-9]"), chars),
