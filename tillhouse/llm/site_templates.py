@@ -27,7 +27,7 @@ _ANY_PAGE = -1
 _EXTRACTED = pa.struct({"text": pa.string(), "template_blocks": pa.int64()})
 
 
-def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.05) -> DataFrame:
+def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
     """``host`` and ``template``: the digests of subtrees on at least ``min_pages`` and ``min_share`` of its pages.
 
     The share is low because a site has several layouts and takes turns with its notices. Pages with
