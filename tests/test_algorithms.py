@@ -139,6 +139,7 @@ def test_pagerank_refuses_to_return_scores_that_have_not_settled(spark):
 @pytest.mark.parametrize("min_baskets", [2, 3, 4])
 def test_pair_counts_are_exact_with_huge_baskets_and_a_bestseller(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(cooccurrence, "BLOCK_SIZE", 8)
+    monkeypatch.setattr(cooccurrence, "LISTED_BASKETS", 4)
     chance = random.Random(6)
     sizes = [60, 50, 50, 40, 30, *chance.choices([1, 2, 2, 3, 5], k=150)]
     baskets = [{*chance.sample(range(60), size), *([0] if chance.random() < 0.4 else [])} for size in sizes]
@@ -157,3 +158,17 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     everything = spark.range(100_000).selectExpr("0L AS basket", "id AS item")
     others = frame(spark, "basket bigint, item bigint", [(1, 7), (1, 8), (2, 7), (2, 8)])
     assert rows_of(cooccurrence.frequent_pairs(everything.union(others), 3)) == [(7, 8, 3, 3, 3, 3)]
+
+
+def test_many_large_baskets_shuffle_only_the_pairs_that_are_returned(spark, monkeypatch):
+    chance = random.Random(7)
+    baskets = [chance.sample(range(3000), 200) for _ in range(80)]
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = [(a, b, count) for (a, b), count in pairs.items() if count >= 3]
+
+    shuffled, sightings = [], cooccurrence.sightings
+    monkeypatch.setattr(cooccurrence, "sightings", lambda *given: shuffled.append(sightings(*given)) or shuffled[0])
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = cooccurrence.frequent_pairs(frame(spark, "basket bigint, item bigint", contents), 3)
+    assert_same_rows(found.select("a", "b", "together").collect(), expected)
+    assert shuffled[0].count() == len(expected) < len(pairs) / 50

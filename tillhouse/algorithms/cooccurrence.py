@@ -1,22 +1,29 @@
 """Exact counts of the pairs of items that share several baskets, for baskets of any size.
 
-Pairing up each basket's items is quadratic in the largest basket, and nearly all of those pairs are
-too rare to be reported. Prefix filtering (Chaudhuri, Ganti and Kaushik, "A primitive operator for
-similarity joins in data cleaning", 2006) avoids them: if a pair must share ``k`` baskets, each item
-can set aside its ``k - 1`` largest ones, and the pair still meets in one that neither has set aside.
-A huge basket is among the largest of all its items, so it proposes no candidates. The baskets that
-were set aside are then looked up for each candidate, which makes the counts exact.
+Nearly all pairs in a large basket are too rare to be reported, so they must not be shuffled. Each
+item therefore carries the list of its large baskets. Where a pair is made, the two lists tell at
+once how many of those it shares: it is passed on from the first of them only, and only if they are
+enough. If they are not, it can only get there with small baskets, and those pass it on.
+
+By prefix filtering (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data
+cleaning", 2006), the first of ``k`` shared baskets is never among an item's ``k - 1`` largest. So a
+few huge baskets are not even paired up. A bestseller in too many large baskets to list them is
+counted in those as in small ones.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import look_up, spread
+from tillhouse.algorithms.joins import look_up, spread, stack
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
-# Items per block. Candidates are made block against block, so no task works on a whole large basket.
+# Items per block. Pairs are made block against block, so no task works on a whole large basket.
 BLOCK_SIZE = 128
 
+# A basket of more items than this is large, and an item lists at most so many of them.
+SMALL_BASKET = 24
+LISTED_BASKETS = 256
+
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``a < b`` that share at least ``min_baskets`` baskets, from a frame of basket and item.
@@ -27,62 +34,82 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
         raise ValueError("a pair must be required to share at least two baskets")
     members = materialize(contents.toDF("basket", "item").distinct())
     sizes, seen = materialize_measuring(members.groupBy("basket").agg(F.count("*").alias("size")), baskets=F.count("*"))
-    sized = look_up(members, sizes, "basket", "inner").where(F.col("size") > 1)
-    items = materialize(_frequent_items(members, sized, min_baskets))
+    sized = look_up(members, sizes, "basket", "inner")
+    items = _frequent_items(sized, min_baskets)
+    described = materialize(look_up(sized.where(F.col("size") > 1), items, "item", "inner"))
+
+    together = (F.count_if(~F.col("is_listed")) + F.max("shared")).alias("together")
+    pairs = sightings(described, min_baskets).groupBy("a", "b", "baskets_a", "baskets_b").agg(together)
+    return pairs.where(F.col("together") >= min_baskets).select(
+        "a", "b", "together", "baskets_a", "baskets_b", F.lit(seen["baskets"]).alias("all_baskets")
+    )
 
-    kept = look_up(sized, items, "item", "inner").where(F.struct("size", "basket") < F.col("aside")[0])
-    pairs = _pairs_within_baskets(kept).groupBy("a", "b").agg(F.count("*").alias("together"))
-    for end in ("a", "b"):
-        pairs = look_up(pairs, items.toDF(end, f"baskets_{end}", f"aside_{end}"), end, "inner")
 
-    # Every shared basket that is still uncounted was set aside by the item that starts doing so lower down.
-    a_starts_lower = F.col("aside_a")[0] <= F.col("aside_b")[0]
-    pairs = pairs.withColumns(
+def sightings(described: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that are shuffled: how many listed baskets they have ``shared``, and whether this one ``is_listed``."""
+    is_set_aside = F.coalesce(F.array_position("large", F.col("basket")) > _prefix_length(min_baskets), F.lit(False))
+    members = described.withColumn("member", F.struct("item", "baskets", "large"))
+    unlisted = members.where(F.isnull("large")).select("basket", F.col("member").alias("y"))
+    aside = members.where(is_set_aside).select("basket", "size", F.col("member").alias("x"))
+    made = stack(_pairs_within_baskets(members.where(~is_set_aside)), look_up(aside, unlisted, "basket", "inner"))
+    # As the output of a generator, the intersection is not repeated in each condition that uses it.
+    common = F.explode(F.array(F.array_intersect("x.large", "y.large")))
+    compared = made.withColumn("common", common).withColumns(
         {
-            "uncounted": F.when(a_starts_lower, F.col("aside_a.basket")).otherwise(F.col("aside_b.basket")),
-            "item": F.when(a_starts_lower, F.col("b")).otherwise(F.col("a")),
+            "is_listed": (F.col("size") > SMALL_BASKET) & F.isnotnull("common"),
+            "shared": F.coalesce(F.array_size("common"), F.lit(0)),
         }
     )
-    presence = members.withColumn("present", F.lit(True))
-    for place in range(min_baskets - 1):
-        probed = look_up(pairs.withColumn("basket", F.get("uncounted", place)), presence, ["basket", "item"])
-        pairs = probed.withColumn("together", F.col("together") + F.isnotnull("present").cast("int")).drop("present")
-
-    return pairs.where(F.col("together") >= min_baskets).select(
-        "a", "b", "together", "baskets_a", "baskets_b", F.lit(seen["baskets"]).alias("all_baskets")
+    is_settled_here = (F.col("shared") >= min_baskets) & (F.get("common", 0) == F.col("basket"))
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    return compared.where(~F.col("is_listed") | is_settled_here).select(
+        a["item"].alias("a"),
+        b["item"].alias("b"),
+        a["baskets"].alias("baskets_a"),
+        b["baskets"].alias("baskets_b"),
+        "is_listed",
+        "shared",
     )
 
 
-def _frequent_items(members: DataFrame, sized: DataFrame, min_baskets: int) -> DataFrame:
-    """Each item in enough baskets: their number, and the largest of them, ascending, as ``aside``."""
-    counts = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    # Spark applies a filter on row_number in every task before the shuffle, so a bestseller is no burden.
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket")))
-    largest = sized.withColumn("place", place).where(F.col("place") < min_baskets)
-    aside = largest.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("aside"))
-    return counts.join(aside, "item")
+def _prefix_length(min_baskets: int) -> Column:
+    return F.greatest(F.array_size("large") - (min_baskets - 1), F.lit(0))
+
+
+def _frequent_items(sized: DataFrame, min_baskets: int) -> DataFrame:
+    """Each item in enough baskets: their number, and the ``large`` ones, smallest first (null if too many)."""
+    is_large = F.col("size") > SMALL_BASKET
+    counts = sized.groupBy("item").agg(F.count("*").alias("baskets"), F.count_if(is_large).alias("large_baskets"))
+    frequent = counts.where(F.col("baskets") >= min_baskets)
+    is_listed = F.col("large_baskets") <= LISTED_BASKETS
+    listed = look_up(sized.where(is_large), frequent.where(is_listed), "item", "left_semi")
+    by_size = F.sort_array(F.collect_list(F.struct("size", "basket")))
+    lists = listed.groupBy("item").agg(by_size["basket"].alias("large"))
+    large = F.when(is_listed, F.coalesce("large", F.array()))
+    return frequent.join(lists, "item", "left").select("item", "baskets", large.alias("large"))
 
 
-def _pairs_within_baskets(kept: DataFrame) -> DataFrame:
-    """One row ``a < b`` per basket in which both items were kept."""
+def _pairs_within_baskets(members: DataFrame) -> DataFrame:
+    """One row of ``basket``, ``size``, ``x`` and ``y`` for each two members of a basket."""
     blocks = F.ceil(F.col("size") / BLOCK_SIZE)
-    placed = kept.select(
+    placed = members.select(
         "basket",
-        "item",
+        "size",
+        "member",
         F.pmod(F.xxhash64("item"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     ).withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
     tiles = (
         spread(placed, "basket", "row", "column")
-        .groupBy("basket", "row", "column")
+        .groupBy("basket", "size", "row", "column")
         .agg(
-            F.collect_list(F.when(F.col("own") == F.col("row"), F.col("item"))).alias("row_items"),
-            F.collect_list(F.when(F.col("own") == F.col("column"), F.col("item"))).alias("column_items"),
+            F.collect_list(F.when(F.col("own") == F.col("row"), F.col("member"))).alias("row_members"),
+            F.collect_list(F.when(F.col("own") == F.col("column"), F.col("member"))).alias("column_members"),
         )
     )
     return (
-        tiles.withColumn("x", F.explode("row_items"))
-        .withColumn("y", F.explode("column_items"))
-        .where((F.col("row") != F.col("column")) | (F.col("x") < F.col("y")))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        tiles.withColumn("x", F.explode("row_members"))
+        .withColumn("y", F.explode("column_members"))
+        .where((F.col("row") != F.col("column")) | (F.col("x.item") < F.col("y.item")))
+        .select("basket", "size", "x", "y")
     )
