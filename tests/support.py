@@ -1,5 +1,6 @@
 """Helpers that the tests share: sample folders, small tables, and comparison with SQL."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -62,12 +63,18 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 def write_sources(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
     """Write all raw tables to a folder. Tables that are not given are empty, and such columns null."""
     for table in ALL_SOURCES:
-        schema = to_arrow_schema(StructType.fromDDL(table.columns))
-        rows = pyarrow.Table.from_pylist(list(tables.get(table, ())), schema)
-        pyarrow.parquet.write_table(rows, folder / f"{table.name}.parquet")
+        write_file(folder / f"{table.name}.parquet", table, tables.get(table, ()))
     return str(folder)
 
 
+def write_file(path: Path, table: Table, rows: Sequence[dict]) -> Path:
+    """Write rows of a raw table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(table.columns))
+    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(list(rows), schema), path)
+    return path
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A small DataFrame from DDL and rows."""
     return small_frame(spark, list(rows), columns)
@@ -85,6 +92,13 @@ def epoch_millis(shop_time: datetime | str) -> int:
     return (moment - datetime(1970, 1, 1, 8)) // timedelta(milliseconds=1)
 
 
+def log_row(ts: int | str, loaded: str = "20250625", sid: str = "s", mid: str = "d", **page: object) -> dict:
+    """A page view that is made up for a test, at an instant given as shop time or as the log gives it."""
+    millis = epoch_millis(ts) if isinstance(ts, str) else ts
+    line = {"common": {"sid": sid, "mid": mid, "ch": "web"}, "page": {"page_id": "home", **page}, "ts": millis}
+    return {"log": json.dumps(line), "ds": loaded}
+
+
 def files_by_day(warehouse: Warehouse, table: Table) -> dict[str | None, set[str]]:
     """The names of a table's files in each day. A day that is rewritten gets new ones."""
     folders = Path(urlparse(warehouse.path(table)).path).glob("ds=*")

@@ -1,10 +1,14 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import tillhouse
 from tests.support import assert_matches_sql
 from tillhouse.cli import main
 from tillhouse.registry import all_queries
-from tillhouse.sources.reader import FileSources
-from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import unique_name
 
 
@@ -46,11 +50,28 @@ def test_audit_fails_and_names_only_the_tables_that_are_behind(odd_dir, place, c
     assert "dwd_cart_add" not in named
 
 
-def test_stream_works_off_what_has_arrived(spark, odd_dir, tmp_path, place, namespace):
-    FileSources(spark, str(tmp_path)).deliver(LOG, FileSources(spark, odd_dir).read(LOG))
-    main(["stream", "sessions", "--sources", str(tmp_path), *place])
-    sessions = spark.table(f"{namespace}.live_session").drop("sign_in_time", "batch_id", "ds")
-    assert_matches_sql(sessions, "stream_session_summary", odd_dir)
+def test_stream_works_off_a_table_that_is_one_file(spark, odd_dir, place, namespace):
+    main(["stream", "sessions", "--sources", odd_dir, *place])
+    assert_matches_sql(spark.table(f"{namespace}.live_session"), "stream_session_summary", odd_dir)
+
+
+def test_query_works_from_the_page_views_of_a_built_warehouse(spark, odd_dir, empty_dir, tmp_path, place):
+    main(["build", "--sources", odd_dir, *place, "--date", "20250626", "--job", "dwd_page_view"])
+    main(["query", "rolling_active_users", "--sources", empty_dir, *place, "--output", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), "rolling_active_users", odd_dir)
+
+
+@pytest.mark.slow
+def test_a_later_process_finds_the_tables_of_a_lasting_catalog(odd_dir, tmp_path, place, namespace):
+    def run(*arguments):
+        command = [sys.executable, "-m", "tillhouse", *arguments, "--metastore", str(tmp_path / "catalog")]
+        environment = os.environ | {"PYTHONPATH": str(Path(tillhouse.__file__).parents[1])}
+        return subprocess.run(command, cwd=tmp_path, env=environment, check=True, stdout=subprocess.PIPE, text=True)
+
+    for day in ("20250624", "20250625"):
+        run("build", "--sources", odd_dir, *place, "--date", day, "--job", "dim_province")
+    summary = "concat(count(*), ' rows in ', count(DISTINCT ds), ' days')"
+    assert "10 rows in 2 days" in run("sql", f"SELECT {summary} FROM {namespace}.dim_province").stdout
 
 
 def test_query_takes_dates_and_writes_its_whole_result(spark, odd_dir, tmp_path):

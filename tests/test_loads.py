@@ -10,11 +10,11 @@ from tillhouse.days import OPEN_END
 from tillhouse.loads import running_totals
 from tillhouse.loads.orders import load_order_lines, merge_order_flow, trade_flow_daily_merge
 from tillhouse.loads.users import HISTORY, merge_users, user_history_merge
-from tillhouse.plans import dwd, dws
+from tillhouse.plans import dim, dwd, dws
 from tillhouse.plans.job import Run
 from tillhouse.sources import schemas
 from tillhouse.sources.reader import FileSources
-from tillhouse.storage.warehouse import MissingSnapshot
+from tillhouse.storage.table import MissingSnapshot
 
 
 def june(day):
@@ -97,3 +97,22 @@ def test_totals_need_yesterdays_snapshot_and_are_not_doubled_by_a_rerun(spark, o
     advance(today)
     advance(today)
     assert_matches_sql(warehouse.snapshot(job.table, today.date), job.name, odd_dir)
+
+
+def test_a_second_first_load_takes_an_order_out_of_the_day_that_it_has_left(spark, tmp_path, warehouse):
+    finishes = [row(5, 5, id=1, order_id=10, order_status="1004"), row(6, 3, id=2, order_id=10, order_status="1004")]
+    tables = {schemas.ORDER_INFO: [row(1, id=10)], schemas.ORDER_STATUS_LOG: finishes}
+    sources = FileSources(spark, write_sources(tmp_path, tables))
+    dwd.dwd_trade_flow(spark, sources.loaded_by(june(5)), warehouse=warehouse)
+    assert rows_of(dwd.dwd_trade_flow(spark, sources, warehouse=warehouse), "order_id", "ds") == [(10, "2025-06-03")]
+
+
+def test_an_overdue_user_row_from_before_the_history_began_corrects_its_first_version(spark, tmp_path, warehouse):
+    users = [row(day, id=1, user_level=str(day)) for day in (1, 2, 4)]
+    sources = FileSources(spark, write_sources(tmp_path, {schemas.USER_INFO: users}))
+    Run(sources.loaded_by(june(1)), warehouse, june(3)).execute(dim.USER_ZIP)
+    merge_users(sources.with_overdue({schemas.USER_INFO: [june(2)]}), warehouse, june(4))
+    assert rows_of(warehouse.read(HISTORY), "user_level", "start_date", "end_date") == [
+        ("2", "2025-06-03", "2025-06-03"),
+        ("4", "2025-06-04", OPEN_END),
+    ]

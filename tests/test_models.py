@@ -168,6 +168,15 @@ def test_only_the_crawler_is_a_robot_and_not_a_busy_terminal_or_a_hasty_visitor(
     assert found["p0"].robot_score == found["untimed"].robot_score == 0
 
 
+def test_an_impossible_pace_alone_makes_a_robot(spark):
+    def browsing(device, views):
+        instants = spark.range(views).selectExpr(f"id * 86400000 div {views} AS ts", "bigint(NULL) AS during_time")
+        return instants.selectExpr("*", f"'{device}' AS mid_id", "'2025-06-25' AS ds", "'home' AS last_page_id")
+
+    scores = robots.robot_scores(browsing("crawler", 500_000).union(browsing("terminal", 10_000)))
+    assert dict(scores.select("mid_id", "is_robot").collect()) == {"crawler": True, "terminal": False}
+
+
 def test_human_traffic_is_the_channel_report_without_the_crawler(spark):
     source_dir = sample_dir("sf0.01")
     ((crawler,),) = sql_rows("page_views", source_dir, "mode(mid_id)")

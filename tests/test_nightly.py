@@ -1,18 +1,21 @@
 """A warehouse that is built once and advanced for two nights, against one rebuilt from scratch."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import odd_shop
-from tests.support import assert_same_rows, files_by_day, rows_of, sql_rows, write_sources
+from tests.support import assert_same_rows, files_by_day, log_row, rows_of, sql_rows, write_file, write_sources
 from tillhouse.days import DEFAULT_BUSINESS_DATE, OPEN_END, add_days
-from tillhouse.loads.nightly import NightOutOfOrder, run_night
+from tillhouse.loads.nightly import NightOutOfOrder, run_night, warehouse_nightly_run
 from tillhouse.plans import dim, dwd, dws
 from tillhouse.plans.job import Grain, Run
-from tillhouse.plans.runner import ALL_JOBS, build
+from tillhouse.plans.runner import ALL_JOBS, build, finished_jobs
 from tillhouse.sources.reader import FileSources
+from tillhouse.sources.schemas import CART_FAVOR_INFO, LOG, ORDER_DETAIL, SKU_INFO, SNAPSHOT_SOURCES
+from tillhouse.storage.table import MissingSnapshot, SchemaMismatch
 from tillhouse.storage.warehouse import Warehouse
 
 pytestmark = pytest.mark.slow
@@ -22,13 +25,24 @@ YESTERDAY = add_days(TODAY, -1)
 
 
 @pytest.fixture(scope="module")
-def night(spark, odd_dir):
-    """A warehouse after its second night, the files that it had before that night, and the night's report."""
-    sources, warehouse, start = FileSources(spark, odd_dir), Warehouse.scratch(spark), add_days(TODAY, -2)
-    build(Run(sources.loaded_by(start), warehouse, start))
-    run_night(sources, warehouse, YESTERDAY)
+def night(spark, odd_dir, tmp_path_factory):
+    """A warehouse after its second night, the files that it had before that night, and the night's report.
+
+    The first night runs too early: only its snapshots have come, and part of an old day is missing too.
+    """
+
+    def so_far(table, rows):
+        if table in SNAPSHOT_SOURCES:
+            return rows + [row | {"ds": "20250623"} for row in rows if row["ds"] == "20250624"]
+        return [row for n, row in enumerate(rows) if row["ds"] != "20250624" and (row["ds"] != "20250617" or n % 2)]
+
+    tables = {table: so_far(table, rows) for table, rows in odd_shop(seed=1).items()}
+    early = FileSources(spark, write_sources(tmp_path_factory.mktemp("early"), tables))
+    warehouse, start = Warehouse.scratch(spark), add_days(TODAY, -2)
+    build(Run(early.loaded_by(start), warehouse, start))
+    run_night(early, warehouse, YESTERDAY)
     before = {job: files_by_day(warehouse, job.table) for job in ALL_JOBS}
-    return warehouse, before, run_night(sources, warehouse, TODAY)
+    return warehouse, before, run_night(FileSources(spark, odd_dir), warehouse, TODAY)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +82,7 @@ def test_a_night_keeps_the_versions_of_users_who_changed(night, known_today):
 
 def test_a_night_writes_no_day_but_those_it_reports(night):
     warehouse, before, refreshed = night
-    assert refreshed[dwd.PAGE_VIEW] == refreshed[dws.SESSION_PAGE_VIEW_1D] == {"2025-06-25"}
+    assert refreshed[dwd.PAGE_VIEW] == refreshed[dws.SESSION_PAGE_VIEW_1D] == {"2025-06-17", "2025-06-24", "2025-06-25"}
     for job in ALL_JOBS:
         after = files_by_day(warehouse, job.table)
         assert {day for day in after if after[day] != before[job].get(day)} <= refreshed[job], job.name
@@ -78,3 +92,39 @@ def test_a_night_writes_no_day_but_those_it_reports(night):
 def test_no_night_may_be_skipped_or_repeated_after_a_later_one(spark, odd_dir, night, day):
     with pytest.raises(NightOutOfOrder):
         run_night(FileSources(spark, odd_dir), night[0], day)
+
+
+def test_a_night_with_a_missing_snapshot_or_a_changed_source_undoes_nothing(spark, tmp_path, night):
+    warehouse, folder = night[0], write_sources(tmp_path, {SKU_INFO: [{"id": 1, "ds": "20250624"}]})
+    with pytest.raises(MissingSnapshot, match="ods_sku_info"):
+        run_night(FileSources(spark, folder), warehouse, TODAY)
+    write_file(tmp_path / "ods_log.parquet", replace(LOG, columns="line string, ds string"), [])
+    with pytest.raises(SchemaMismatch, match="ods_log"):
+        run_night(FileSources(spark, folder), warehouse, TODAY)
+    assert len(finished_jobs(warehouse, TODAY)) == len(ALL_JOBS)
+
+
+def test_the_nightly_query_lists_the_days_that_its_late_rows_concern(spark, tmp_path):
+    def event(number, happened, loaded, **values):
+        return {"id": number, "sku_id": 1, "create_time": datetime(2025, 6, happened), "ds": loaded, **values}
+
+    tables = {
+        LOG: [log_row("2025-06-20 10:00", loaded="20250620"), log_row("2025-06-21 10:00")],
+        CART_FAVOR_INFO: [event(1, 18, "20250618", kind="cart"), event(2, 19, "20250625", kind="cart")],
+        ORDER_DETAIL: [event(1, 22, "20250625", order_id=1), event(2, 23, "20250626", order_id=2)],
+    }
+    listed = rows_of(warehouse_nightly_run(spark, write_sources(tmp_path, tables)), "ds", "job")
+    snapshots = {("2025-06-25", job.name) for job in ALL_JOBS if job.grain is Grain.SNAPSHOT}
+    assert snapshots <= set(listed)
+    assert [row for row in listed if row not in snapshots] == [
+        ("2025-06-19", "dwd_cart_add"),
+        ("2025-06-19", "dws_user_cart_add_1d"),
+        ("2025-06-22", "dwd_order_detail"),
+        ("2025-06-22", "dws_province_order_1d"),
+        ("2025-06-22", "dws_user_order_1d"),
+        ("2025-06-22", "dws_user_sku_order_1d"),
+        ("2025-06-25", "dwd_page_view"),
+        ("2025-06-25", "dwd_user_login"),
+        ("2025-06-25", "dws_session_page_view_1d"),
+        ("2025-06-25", "dws_visitor_page_view_1d"),
+    ]

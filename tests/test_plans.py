@@ -3,19 +3,24 @@
 import io
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir
+from tests.support import frame, rows_of, sample_dir, settings
+from tillhouse.algorithms import joins
 from tillhouse.algorithms.joins import IdSet, look_up
 from tillhouse.analytics.products import browse_graph
+from tillhouse.analytics.traffic import new_returning_visitors
 from tillhouse.days import DEFAULT_BUSINESS_DATE
 from tillhouse.plans import ads, dim, dwd, dws
 from tillhouse.plans.job import Run
 from tillhouse.plans.runner import ALL_JOBS
+from tillhouse.sources.built import BuiltSources
 from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import ORDER_INFO
+from tillhouse.storage.table import MissingSnapshot
 
 
 def plan_of(rows):
@@ -24,6 +29,12 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def full_parses(plan):
+    """How often a plan parses the lines. Each time may include one second look at the few irregular ones."""
+    second_looks = len(re.findall(r"isnull\(from_json\(.*?, irregular#", plan))
+    return max(plan.count("from_json") - second_looks, second_looks)
+
+
 def details_of(rows):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
@@ -43,13 +54,13 @@ def test_no_job_uses_a_cross_join_or_python_or_parses_a_line_twice(run, job):
         rows.collect()
     plan = plan_of(rows).partition("== Initial Plan ==")[0]
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
-    assert plan.count("from_json") <= 1
+    assert full_parses(plan) <= 1
 
 
 def test_the_browse_graph_parses_no_line_twice(run):
     graph = browse_graph(run.sources.page_views())
     graph.collect()
-    assert plan_of(graph).partition("== Initial Plan ==")[0].count("from_json") <= 1
+    assert full_parses(plan_of(graph).partition("== Initial Plan ==")[0]) <= 1
 
 
 def test_days_and_kinds_reach_the_file_scan(run):
@@ -101,3 +112,46 @@ def test_a_look_up_between_two_aggregates_splits_a_hot_key_where_a_plain_join_ca
 
     assert is_split(look_up(rows, sizes, "key"))
     assert not is_split(rows.join(sizes, "key", "left"))
+
+
+def test_stray_ids_do_not_widen_the_scan_to_all_history(spark):
+    ids = IdSet(frame(spark, "id bigint", [(n,) for n in (3, -(2**63), 2**63 - 1, None, *range(9000, 9900))]))
+    assert ids.near(spark.range(10_000), "id").count() == 901
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_every_one_of_many_scattered_ids_is_found(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_IDS", broadcast_limit)
+    wanted = [(n * n - 500,) for n in range(100)]
+    assert rows_of(IdSet(frame(spark, "id bigint", wanted * 2)).among(spark.range(-999, 9999), "id")) == wanted
+    assert IdSet(spark.range(0)).among(spark.range(9), "id").count() == 0
+
+
+def test_retention_reads_one_day_of_the_log(run):
+    (scan,) = re.findall(r"ods_log.parquet\]\nPushedFilters: (.*)", details_of(run.rows(ads.USER_RETENTION)))
+    assert "GreaterThanOrEqual(ds,20250625), LessThanOrEqual(ds,20250625)" in scan
+
+
+@pytest.mark.parametrize(
+    "job", [dwd.PAY_DETAIL, ads.ORDER_TO_PAY_INTERVAL, ads.USER_ACTION_FUNNEL], ids=lambda job: job.name
+)
+def test_one_day_of_payments_scans_no_order_table_whole(run, job):
+    details = details_of(replace(run, days=run.today).rows(job))
+    scans = [scan for scan in details.split("\n\n") if re.search(r"ods_(order|payment)_\w+.parquet", scan)]
+    assert len(scans) >= 3 and all("GreaterThanOrEqual(" in scan for scan in scans)
+
+
+def test_paid_lines_are_shuffled_by_order_only_once(spark, run):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        details = details_of(run.rows(dwd.PAY_DETAIL))
+    keys = re.findall(r"Exchange\nInput .*sku_num.*\nArguments: hashpartitioning\((?:coalesce\()?(\w+)", details)
+    assert keys == ["id", "order_id"]
+
+
+def test_an_analysis_of_a_built_warehouse_parses_no_json(spark, run):
+    with pytest.raises(MissingSnapshot):
+        BuiltSources(run.sources, run.warehouse)
+    run.execute(dwd.PAGE_VIEW)
+    result = new_returning_visitors(spark, BuiltSources(run.sources, run.warehouse))
+    assert "from_json" not in plan_of(result)
+    assert rows_of(result) == rows_of(new_returning_visitors(spark, sample_dir("sf0.001")))

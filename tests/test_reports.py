@@ -3,10 +3,13 @@
 from datetime import datetime, time
 from decimal import Decimal
 
-from tests.support import frame, rows_of
+from tests.support import frame, log_row, rows_of, write_sources
 from tillhouse.algorithms.trailing import trailing_totals
+from tillhouse.analytics.orders import order_outcomes_by_day
 from tillhouse.days import DEFAULT_BUSINESS_DATE, OPEN_END, add_days
 from tillhouse.operators import trade_reports, traffic_reports, user_reports
+from tillhouse.plans import ads, dws
+from tillhouse.sources.schemas import LOG, ORDER_INFO, PAYMENT_INFO
 
 TODAY = DEFAULT_BUSINESS_DATE
 
@@ -88,3 +91,25 @@ def test_retention_covers_the_seven_cohorts_before_the_business_date(spark):
     users = [(ago(first), ago(last)) for first, last in [(0, 0), (1, 0), (1, 0), (1, 1), (7, 3), (8, 0)]]
     report = user_reports.retention(frame(spark, "login_date_first string, login_date_last string", users), TODAY)
     assert rows_of(report) == [(ago(7), 7, 0, 1, Decimal("0.00")), (ago(1), 1, 2, 3, Decimal("66.67"))]
+
+
+def test_an_order_whose_payment_has_no_time_is_paid_but_not_timed(spark, tmp_path):
+    outcomes = [("1602", datetime(2025, 6, 25, 0, 1)), ("1602", None), ("1603", datetime(2025, 6, 25, 0, 9))]
+    tables = {
+        ORDER_INFO: [{"id": n, "create_time": datetime(2025, 6, 25), "ds": "20250625"} for n in range(3)],
+        PAYMENT_INFO: [
+            {"id": n, "order_id": n, "payment_status": status, "callback_time": paid, "ds": "20250625"}
+            for n, (status, paid) in enumerate(outcomes)
+        ],
+    }
+    report = order_outcomes_by_day(spark, write_sources(tmp_path, tables))
+    assert rows_of(report, "order_count", "paid_count", "avg_seconds_to_pay") == [(3, 2, 60)]
+
+
+def test_dwell_times_too_large_to_add_up_stop_nothing(spark, tmp_path):
+    longest = 2**63 - 1
+    folder = write_sources(tmp_path, {LOG: [log_row("2025-06-25", sid=sid, during_time=longest) for sid in "aabc"]})
+    sessions = dws.dws_session_page_view_1d(spark, folder)
+    assert rows_of(sessions, "session_id", "during_time_1d") == [("a", None), ("b", longest), ("c", longest)]
+    assert rows_of(dws.dws_visitor_page_view_1d(spark, folder), "view_count_1d", "during_time_1d") == [(4, None)]
+    assert rows_of(ads.ads_traffic_by_channel(spark, folder), "avg_duration_sec") == [(longest // 1000,)] * 3

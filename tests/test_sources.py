@@ -22,12 +22,14 @@ def log_of(spark, lines):
 def test_each_line_gets_the_first_status_that_applies(spark):
     malformed = [None, "", "null", "5", f"[{SOUND}]", SOUND[:-1], SOUND + "}", SOUND + " x", f"{SOUND},{SOUND}"]
     malformed += [SOUND.replace('"', "'"), SOUND.replace('"d"', "d"), SOUND.replace(":0", ":NaN")]
+    malformed += [SOUND + '],"x":[1', SOUND + '],"closed":true} junk', SOUND + ',{"ts":""}]}', '1],"items":[' + SOUND]
     expected = dict.fromkeys(malformed, "malformed") | {
         "{}": "no_page",
         '{"page":"home","ts":0}': "no_page",
         '{"page":{}}': "bad_ts",
         SOUND.replace(":0", ":0.5"): "bad_ts",
         '{"common":"none","page":{},"ts":"0"}': "no_session",
+        '{"common":"x","page":{"page_id":"home"},"ts":1,"a":1,"a":2}': "no_session",
         SOUND.replace('"s"', "null"): "no_session",
         f" {SOUND}\n": "ok",
         SOUND.replace('"ts"', '"extra":[{"page":1}], "ts"'): "ok",
@@ -54,6 +56,8 @@ def test_validating_a_corrected_day_again_clears_its_quarantine(spark, warehouse
     validate(log_of(spark, [SOUND] * 3), warehouse)
     assert rows_of(warehouse.read(QUARANTINE)) == []
     assert rows_of(warehouse.read(ACCEPTED), "log") == [(SOUND,)] * 3
+    validate(log_of(spark, ["oops"]), warehouse)
+    assert rows_of(warehouse.read(ACCEPTED)) == []
 
 
 def test_sources_as_of_a_day_hide_later_loads(spark, odd_dir):

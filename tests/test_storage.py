@@ -1,6 +1,8 @@
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import files_by_day, frame, rows_of
 from tillhouse.days import OPEN_END
+from tillhouse.plans.runner import ALL_JOBS
 from tillhouse.session import concurrently
-from tillhouse.storage.scratch import drop_scratch, materialize_measuring, shared_folder, unique_name
-from tillhouse.storage.table import SchemaMismatch, Table
+from tillhouse.storage.scratch import drop_scratch, materialize_measuring, shared_folder, staging, unique_name
+from tillhouse.storage.table import MissingSnapshot, SchemaMismatch, Table
 from tillhouse.storage.upsert import Moves, upsert
-from tillhouse.storage.warehouse import MissingSnapshot, VerificationError, Warehouse
+from tillhouse.storage.warehouse import VerificationError, Warehouse
 
 NOTES = Table("notes", "ds string, id bigint, text string", key=("id",))
 MONDAY, TUESDAY = "2025-06-23", "2025-06-24"
@@ -113,9 +116,41 @@ def test_an_existing_table_is_used_only_if_it_is_as_declared(spark, tmp_path):
     with pytest.raises(SchemaMismatch, match="another warehouse"):
         Warehouse(spark, warehouse.namespace, str(tmp_path / "elsewhere")).create(NOTES)
 
-    spark.sql(f"CREATE TABLE {warehouse.namespace}.foreign_notes ({NOTES.columns}) USING parquet PARTITIONED BY (ds)")
-    with pytest.raises(SchemaMismatch, match="would wipe it"):
-        reopened().create(replace(NOTES, name="foreign_notes"))
+    spark.sql(f"CREATE TABLE {warehouse.namespace}.by_text ({NOTES.columns}) USING parquet PARTITIONED BY (text)")
+    with pytest.raises(SchemaMismatch, match="not partitioned by ds"):
+        reopened().create(replace(NOTES, name="by_text"))
+
+
+def test_a_table_made_by_someone_else_keeps_its_form_and_its_other_days(spark, warehouse, tmp_path, notes):
+    name = f"{warehouse.namespace}.notes"
+    layout = f"USING orc PARTITIONED BY (ds) LOCATION '{tmp_path}'"
+    spark.sql(f"CREATE TABLE {name} (text string, id bigint, ds string) {layout}")
+    spark.sql(f"INSERT INTO {name} VALUES ('a', 1, '{MONDAY}'), ('b', 2, '{TUESDAY}')")
+    warehouse.write(NOTES, notes((TUESDAY, 3, "c")))
+    assert rows_of(spark.table(name)) == [("a", 1, MONDAY), ("c", 3, TUESDAY)]
+    assert len(list(tmp_path.glob("ds=*/*.orc"))) == 2
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+@pytest.mark.parametrize(
+    ("written", "read_back"),
+    [([(1, 1), (1, 1)], [(9, 9), (9, 9)]), ([(5, None)], [(None, 5)])],
+    ids=["equal rows", "moved null"],
+)
+def test_verification_tells_apart_tables_that_a_plain_hash_would_not(spark, warehouse, monkeypatch, written, read_back):
+    table = Table("pairs", "a bigint, b bigint, ds string")
+    monkeypatch.setattr(warehouse, "read", lambda _: frame(spark, table.columns, [(*row, MONDAY) for row in read_back]))
+    with pytest.raises(VerificationError, match="read back"):
+        warehouse.write(table, frame(spark, table.columns, [(*row, MONDAY) for row in written]))
+
+
+def test_verification_finds_a_null_in_a_required_column(warehouse, notes):
+    with pytest.raises(VerificationError, match="id may not be null"):
+        warehouse.write(replace(NOTES, required=("id",)), notes((MONDAY, 1, "a"), (MONDAY, None, "b")))
+
+
+def test_every_summary_and_report_declares_its_key():
+    assert [job.name for job in ALL_JOBS if job.layer in ("dws", "ads") and not job.table.key] == []
 
 
 def test_an_upsert_rewrites_only_the_days_in_which_something_differs(warehouse, notes):
@@ -155,3 +190,11 @@ def test_a_cluster_uses_its_named_folder_and_never_a_local_one():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_staged_rows_last_as_long_as_their_block(spark, notes):
+    with staging(spark) as stage:
+        staged = stage(notes((MONDAY, 1, "a")))
+        files = [Path(urlparse(name).path) for name in staged.inputFiles()]
+        assert rows_of(staged) == [(MONDAY, 1, "a")]
+    assert files and not any(file.exists() for file in files)

@@ -1,5 +1,8 @@
 """Streaming results do not depend on the order of arrival or on batches that are delivered again."""
 
+import os
+import time
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,16 +10,20 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, epoch_millis, files_by_day, frame, log_row, write_file
 from tillhouse.days import DEFAULT_BUSINESS_DATE
 from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import BASE_INFO, LOG, ORDER_INFO, PAYMENT_INFO
-from tillhouse.streaming import orders, page_views, traffic
-from tillhouse.streaming.replay import process_available
+from tillhouse.streaming import orders, page_views, sinks, traffic
+from tillhouse.streaming.replay import process_available, replay
 
 pytestmark = pytest.mark.slow
 
 
+def output_of(warehouse, output):
+    return warehouse.read_view(output) if isinstance(output, str) else warehouse.published(output)
+
+
 def stream_roughly(job, history, tables, warehouse):
     """Deliver the rows in two halves that ignore time, and crash once just before the last batch is acknowledged."""
     inbox = FileSources(history.spark, f"{warehouse.location}/inbox")
@@ -44,7 +51,7 @@ def stream_roughly(job, history, tables, warehouse):
 )
 def test_the_output_table_ends_as_its_sql_states(spark, odd_dir, warehouse, name, job, tables, output):
     stream_roughly(job, FileSources(spark, odd_dir), tables, warehouse)
-    assert_matches_sql(warehouse.published(output), name, odd_dir)
+    assert_matches_sql(output_of(warehouse, output), name, odd_dir)
 
 
 def test_a_line_is_stored_once_whichever_batches_its_copies_come_in(spark, odd_dir, warehouse):
@@ -67,3 +74,96 @@ def test_a_table_that_was_read_before_shows_each_new_delivery(spark, odd_dir, wa
         inbox.deliver(LOG, history.read(LOG))
         process_available(page_views.load_page_views, inbox, warehouse)
         assert warehouse.read(page_views.LIVE_PAGE_VIEWS).count() == deliveries * history.page_views().count()
+
+
+NOON = datetime(2025, 6, 25, 12)
+
+
+def order(number, placed=NOON):
+    return {"id": number, "create_time": placed, "ds": "20250625"}
+
+
+def payment(number, paid=NOON):
+    return {"id": number, "order_id": number, "payment_status": "1602", "callback_time": paid, "ds": "20250625"}
+
+
+def arrive(folder, name, tables):
+    return [write_file(folder / f"{table.name}.parquet" / name, table, rows) for table, rows in tables.items()]
+
+
+def province_orders_without_names(sources, warehouse):
+    return orders.track_province_orders(sources, warehouse, base=frame(sources.spark, BASE_INFO.columns, []))
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "measure"),
+    [
+        (page_views.load_page_views, page_views.LIVE_PAGE_VIEWS, "count(*)"),
+        (page_views.load_distinct_page_views, page_views.DISTINCT_PAGE_VIEWS, "count(*)"),
+        (traffic.track_channel_hours, traffic.CHANNEL_HOURS, "sum(view_count)"),
+        (traffic.track_sessions, traffic.SESSIONS, "sum(page_count)"),
+        (orders.match_payments, orders.ORDER_PAYMENTS, "count_if(paid_in_time)"),
+        (province_orders_without_names, orders.PROVINCE_ORDERS, "sum(order_count)"),
+    ],
+    ids=["page views", "distinct views", "channel hours", "sessions", "order payments", "province orders"],
+)
+def test_a_month_old_file_and_absurd_numbers_count_after_a_restart(spark, tmp_path, warehouse, job, output, measure):
+    def delivery(numbers, instants):
+        views = [log_row(ts, during_time=2**63 - 1, item=str(number)) for number, ts in zip(numbers, instants)]
+        forged = [{"log": views[0]["log"] + '],"x":[1', "ds": "20250625"}]
+        return {LOG: views + forged, ORDER_INFO: list(map(order, numbers)), PAYMENT_INFO: list(map(payment, numbers))}
+
+    sources, millis = FileSources(spark, str(tmp_path)), epoch_millis(NOON)
+    arrive(tmp_path, "new", delivery([1, 2, 3], [millis, millis, 2**63 - 1]))
+    process_available(job, sources, warehouse)
+    for path in arrive(tmp_path, "backlog", delivery([4, 5, 6], [millis, 1000 * millis, -(2**63)])):
+        os.utime(path, (time.time() - 30 * 24 * 3600,) * 2)
+    process_available(job, sources, warehouse)
+    assert output_of(warehouse, output).selectExpr(measure).first()[0] == 6
+
+
+def test_a_folder_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/ods_log.parquet").write.partitionBy("ds").parquet(f"{tmp_path}/ods_log.parquet")
+    warehouse = replay(page_views.load_page_views, FileSources(spark, str(tmp_path)), [LOG])
+    folder = Path(urlparse(warehouse.location).path)
+    assert not (folder / "inbox").exists()
+    assert len(list(folder.glob("_progress/*/commits/[0-9]"))) == 2
+    assert_matches_sql(warehouse.published(page_views.LIVE_PAGE_VIEWS), "stream_page_view_load", odd_dir)
+
+
+def bytes_moved(spark):
+    """What this process has read from and written to files through Hadoop so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() + each.getBytesWritten() for each in counters)
+
+
+@pytest.mark.parametrize(
+    ("job", "ledger"),
+    [
+        (page_views.load_distinct_page_views, page_views.DISTINCT_PAGE_VIEWS),
+        (traffic.track_channel_hours, traffic.DEVICE_HOURS),
+        (traffic.track_sessions, traffic.SESSION_PARTS),
+        (orders.match_payments, orders.ORDER_VERSIONS),
+    ],
+    ids=["distinct views", "channel hours", "sessions", "order payments"],
+)
+def test_a_small_batch_costs_little_however_much_its_day_holds(spark, tmp_path, warehouse, monkeypatch, job, ledger):
+    def cost_of(numbers, start):
+        times = {number: start + timedelta(milliseconds=97 * number) for number in numbers}
+        views = [log_row(epoch_millis(at), sid=f"{hash(at)}", mid=f"{hash(at)}") for at in times.values()]
+        tables = {LOG: views, ORDER_INFO: [order(*each) for each in times.items()], PAYMENT_INFO: []}
+        arrive(tmp_path, f"from-{numbers[0]}", tables)
+        before = bytes_moved(spark)
+        process_available(job, FileSources(spark, str(tmp_path)), warehouse)
+        return bytes_moved(spark) - before
+
+    monkeypatch.setattr(sinks, "FILE_TOLERANCE", 3)
+    cost_of(range(100_000), datetime(2025, 6, 25))
+    morning = files_by_day(warehouse, ledger)["2025-06-25"]
+    stored = sum(path.stat().st_size for path in Path(urlparse(warehouse.location).path).rglob("part-*"))
+    for number in range(100_000, 100_004):
+        assert cost_of([number], NOON) < stored / 4
+        assert files_by_day(warehouse, ledger)["2025-06-25"] > morning
+    cost_of([100_004], NOON)
+    assert [len(files) for files in files_by_day(warehouse, ledger).values()] == [1]
+    assert warehouse.read(ledger).count() == 100_005

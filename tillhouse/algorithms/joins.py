@@ -1,14 +1,20 @@
 """Ways to bring tables together that hold up under hot keys and long histories."""
 
+import heapq
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most ranges by which a set of ids is pushed into a scan, and the most 8-byte ids that are broadcast.
+ID_RANGES = 24
+BROADCAST_IDS = 4_000_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table that has one row per key. A null key is a key like any other.
+    """Join ``rows`` to a table that has few rows per key. A null key is a key like any other.
 
     Use it where one key may hold many of the rows. Adaptive execution splits such a key over
     several tasks, but not when the join shares its shuffle with a neighbouring aggregate or join on
@@ -39,20 +45,29 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 class IdSet:
-    """A few ids, such as those of one day's load, to be found in tables that hold all history."""
+    """Some whole-number ids, such as those of one day's load, to be found in tables that hold all history."""
 
     def __init__(self, ids: DataFrame) -> None:
-        self._ids = ids.toDF("_id")
-        self._smallest, self._greatest = self._ids.agg(F.min("_id"), F.max("_id")).collect()[0]
+        self._ids = ids.toDF("_id").dropna()
+        # Bins that widen with the id are few, whatever the ids are, and no stray id makes the others coarser.
+        bins = self._ids.groupBy(F.floor(F.signum("_id") * F.log1p(F.abs(F.col("_id").cast("double"))) * 2000))
+        found = sorted(row[1:] for row in bins.agg(F.min("_id"), F.max("_id"), F.count("*")).collect())
+        self._size = sum(count for _, _, count in found)
+        gaps = [(end, start) for (_, end, _), (start, _, _) in pairwise(found) if start - end > 1]
+        cuts = sorted(heapq.nlargest(ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        self._ranges = list(batched([found[0][0], *chain(*cuts), found[-1][1]], 2)) if found else []
 
     def near(self, history: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` lies between the smallest and the greatest of the ids.
+        """The rows whose ``column`` lies in one of a few ranges, which hold all the ids and leave out the widest gaps.
 
-        The range reaches the file scan. Where ids rise over time, it skips nearly all old files.
+        The ranges reach the file scan. Where ids rise over time, they skip nearly all old files.
         """
-        return history.where(F.col(column).between(F.lit(self._smallest), F.lit(self._greatest)))
+        tests = (f"(`{column}` >= {first}L AND `{column}` <= {last}L)" for first, last in self._ranges)
+        return history.where(" OR ".join(tests) or "false")
 
     def among(self, history: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is one of the ids."""
-        ids = self._ids.toDF(column).distinct()
-        return look_up(self.near(history, column), ids, column, "left_semi")
+        """The rows whose ``column`` is one of the ids. Unless the ids are very many, no other row is shuffled."""
+        ids = self._ids.toDF(column)
+        if self._size <= BROADCAST_IDS:
+            return self.near(history, column).join(F.broadcast(ids), column, "left_semi").select(*history.columns)
+        return look_up(self.near(history, column), ids.distinct(), column, "left_semi")

@@ -18,7 +18,7 @@ from tillhouse.operators.user_history import latest_users
 from tillhouse.registry import query
 from tillhouse.sources import schemas
 from tillhouse.sources.applog import USER_KEY
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.storage.scratch import materialize
 
 FIRST_WEEK = timedelta(days=7)
@@ -133,9 +133,9 @@ def identities(page_views: DataFrame) -> DataFrame:
 
 
 @query
-def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_profile_wide(spark: SparkSession, origin: Origin) -> DataFrame:
     """One wide row per user, from orders, payments, carts, favourites, coupons and page views."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     return profiles(
         sources.read(schemas.USER_INFO),
         sources.read(schemas.ORDER_INFO),
@@ -148,10 +148,10 @@ def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @query
 def register_channel_conversion(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Per sign-up channel, how many of the last 30 days' new users ordered within their first seven days."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     return conversion_by_channel(
         sources.read(schemas.USER_INFO),
         sources.page_views(mentioning=[codes.REGISTER_PAGE]),
@@ -162,16 +162,16 @@ def register_channel_conversion(
 
 @query
 def retention_cohort_matrix(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """The retention of each sign-up day's users over the next 30 days, from the start of the log on."""
-    sources, day = FileSources(spark, source_dir), parse_date(business_date)
+    sources, day = open_sources(spark, origin), parse_date(business_date)
     log_start = min(sources.load_days([schemas.LOG]), default=day)
     observed = Days(log_start, day)
     return cohort_matrix(sources.read(schemas.USER_INFO), sources.page_views(observed, mentioning=[USER_KEY]), observed)
 
 
 @query
-def device_user_identity(spark: SparkSession, source_dir: str) -> DataFrame:
+def device_user_identity(spark: SparkSession, origin: Origin) -> DataFrame:
     """Groups of accounts that shared devices link, directly or through other accounts."""
-    return identities(FileSources(spark, source_dir).page_views(mentioning=[USER_KEY]))
+    return identities(open_sources(spark, origin).page_views(mentioning=[USER_KEY]))

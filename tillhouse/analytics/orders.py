@@ -12,7 +12,7 @@ from tillhouse.operators.dimensions import names_of
 from tillhouse.operators.trade_facts import order_flow
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import of_kind
 
 
@@ -62,7 +62,10 @@ def orders_by_area_and_day_type(orders: DataFrame, base: DataFrame) -> DataFrame
 
 
 def outcomes_by_order_day(orders: DataFrame, payments: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per day of ordering: how many of its orders reached each outcome, and how long that took on average."""
+    """Per day of ordering: how many of its orders reached each outcome, and how long that took on average.
+
+    An order whose payment has no time counts as paid, but not toward the mean.
+    """
     setbacks = statuses.where(F.col("order_status").isin(codes.ORDER_CANCELLED, codes.REFUND_ASKED))
     setbacks = setbacks.groupBy("order_id").agg(
         F.bool_or(F.col("order_status") == codes.ORDER_CANCELLED).alias("cancelled"),
@@ -78,7 +81,7 @@ def outcomes_by_order_day(orders: DataFrame, payments: DataFrame, statuses: Data
         .groupBy(F.col("order_date_id").alias("date_id"))
         .agg(
             F.count("*").alias("order_count"),
-            F.count("payment_time").alias("paid_count"),
+            F.count_if("is_paid").alias("paid_count"),
             F.count("finish_time").alias("finished_count"),
             F.count_if("cancelled").alias("cancelled_count"),
             F.count_if("refund_asked").alias("refund_asked_count"),
@@ -93,24 +96,24 @@ def _per_buyer() -> list[Column]:
 
 
 @query
-def orders_by_user_level_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_by_user_level_asof(spark: SparkSession, origin: Origin) -> DataFrame:
     """Daily orders and revenue by the buyer's level at the time; a later promotion changes no earlier day."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     return orders_by_level(sources.read(schemas.ORDER_INFO), sources.read(schemas.USER_INFO))
 
 
 @query
 def region_workday_order_rollup(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Orders, buyers and revenue on workdays and on days off: by province, by region and overall."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     base = sources.snapshot(schemas.BASE_INFO, parse_date(business_date))
     return orders_by_area_and_day_type(sources.read(schemas.ORDER_INFO), base)
 
 
 @query
-def order_outcomes_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_outcomes_by_day(spark: SparkSession, origin: Origin) -> DataFrame:
     """How many of each day's orders were paid, finished, cancelled or disputed, and how fast."""
-    read = FileSources(spark, source_dir).read
+    read = open_sources(spark, origin).read
     return outcomes_by_order_day(read(schemas.ORDER_INFO), read(schemas.PAYMENT_INFO), read(schemas.ORDER_STATUS_LOG))

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import share, whole_number
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.storage.scratch import materialize
 
 
@@ -74,10 +74,10 @@ def browse_graph(page_views: DataFrame) -> DataFrame:
 
 @query
 def sku_conversion_stats(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Each product's way from page views through favourites and carts to ordered and paid lines."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     return conversion_by_product(
         sources.snapshot(schemas.SKU_INFO, parse_date(business_date)),
         sources.page_views(mentioning=[codes.SKU_ITEM]),
@@ -88,13 +88,13 @@ def sku_conversion_stats(
 
 
 @query
-def sku_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+def sku_pairs_bought_together(spark: SparkSession, origin: Origin) -> DataFrame:
     """Pairs of products that are ordered together at least three times, with confidence and lift."""
-    return bought_together(FileSources(spark, source_dir).read(schemas.ORDER_DETAIL))
+    return bought_together(open_sources(spark, origin).read(schemas.ORDER_DETAIL))
 
 
 @query
-def sku_browse_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def sku_browse_rank(spark: SparkSession, origin: Origin) -> DataFrame:
     """Products ranked by PageRank over shoppers' moves from one product page to the next."""
-    graph = browse_graph(FileSources(spark, source_dir).page_views(mentioning=[codes.SKU_ITEM]))
+    graph = browse_graph(open_sources(spark, origin).page_views(mentioning=[codes.SKU_ITEM]))
     return pagerank(graph).withColumnRenamed("node", "sku_id")

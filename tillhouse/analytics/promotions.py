@@ -15,7 +15,7 @@ from tillhouse.operators import dimensions
 from tillhouse.operators.trade_facts import priced_lines
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import of_kind
 from tillhouse.storage.scratch import materialize
 
@@ -129,20 +129,20 @@ def _source_names(base: DataFrame) -> DataFrame:
 
 @query
 def activity_subsidy_stats(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """What each promotion rule sold, and what share of the list value it gave away."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     base = sources.snapshot(schemas.BASE_INFO, parse_date(business_date))
     return subsidies_by_rule(sources.read(schemas.ORDER_DETAIL), sources.read(schemas.ORDER_DETAIL_PROMO), base)
 
 
 @query
 def coupon_redemption_stats(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Each coupon's way from being handed out to being paid with, its cost, and the sales it was part of."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     return redemptions_by_coupon(
         sources.read(schemas.COUPON_USE),
         sources.read(schemas.ORDER_DETAIL),
@@ -153,19 +153,19 @@ def coupon_redemption_stats(
 
 @query
 def order_referrer_attribution(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Each order, credited to the last referrer that brought its buyer to the shop within seven days."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     base = sources.snapshot(schemas.BASE_INFO, parse_date(business_date))
     return last_touch_referrers(sources.read(schemas.ORDER_INFO), sources.page_views(mentioning=["refer_id"]), base)
 
 
 @query
 def promotion_source_traffic(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """The views, visitors and ordering sessions that each promotion position and referrer brings."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     views = sources.page_views(mentioning=["from_pos_id", "refer_id", codes.ORDER_PLACED_PAGE])
     return traffic_by_source(views, sources.snapshot(schemas.BASE_INFO, parse_date(business_date)))

@@ -11,7 +11,7 @@ from tillhouse.algorithms.trailing import REPORT_WINDOWS
 from tillhouse.functions.numbers import floor_to, share
 from tillhouse.functions.times import day_of, shop_time
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.storage.scratch import materialize
 
 PURCHASE_PATH = (codes.HOME_PAGE, codes.PRODUCT_PAGE, codes.CART_PAGE, codes.ORDER_PLACED_PAGE, codes.PAYMENT_PAGE)
@@ -95,24 +95,24 @@ def new_and_returning(page_views: DataFrame) -> DataFrame:
 
 
 @query
-def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, origin: Origin) -> DataFrame:
     """Exact daily, weekly and monthly active users and devices for every day of the log."""
-    return rolling_actives(FileSources(spark, source_dir).page_views())
+    return rolling_actives(open_sources(spark, origin).page_views())
 
 
 @query
-def session_ordered_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_ordered_funnel(spark: SparkSession, origin: Origin) -> DataFrame:
     """Sessions that pass the home, product, cart, order and payment pages in that order."""
-    return ordered_funnel(FileSources(spark, source_dir).page_views())
+    return ordered_funnel(open_sources(spark, origin).page_views())
 
 
 @query
-def device_visits_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+def device_visits_by_gap(spark: SparkSession, origin: Origin) -> DataFrame:
     """Visits rebuilt from 30 minutes of inactivity on a device, without trusting session ids."""
-    return visits(FileSources(spark, source_dir).page_views())
+    return visits(open_sources(spark, origin).page_views())
 
 
 @query
-def new_returning_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+def new_returning_visitors(spark: SparkSession, origin: Origin) -> DataFrame:
     """New and returning devices per day and channel by their history, and how often the app's flag is wrong."""
-    return new_and_returning(FileSources(spark, source_dir).page_views())
+    return new_and_returning(open_sources(spark, origin).page_views())

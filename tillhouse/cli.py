@@ -5,19 +5,22 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.days import Days, parse_date
 from tillhouse.loads.nightly import night_summary, run_night
+from tillhouse.loads.takeover import repair
 from tillhouse.plans.job import Run
 from tillhouse.plans.runner import ALL_JOBS, build, jobs_named
 from tillhouse.plans.runs import run_summary
 from tillhouse.quality.layer_audit import audit
 from tillhouse.registry import all_queries
-from tillhouse.session import build_session
+from tillhouse.session import build_session, lasting_catalog
+from tillhouse.sources.built import BuiltSources
 from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.landing import LandedSources, land
 from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.storage.compaction import compact_up_to
 from tillhouse.storage.scratch import drop_scratch
 from tillhouse.storage.warehouse import FILE_FORMATS, Warehouse
 from tillhouse.streaming import orders, page_views, traffic
@@ -32,6 +35,8 @@ STREAMING_JOBS: dict[str, StreamingJob] = {
     "province-orders": orders.track_province_orders,
 }
 
+REPAIRABLE = [job.name for job in ALL_JOBS if job.layer == "dwd" and job.table.key and "date_id" in job.table.types]
+
 SHOWN_ROWS = 100
 
 
@@ -74,6 +79,17 @@ def _audit(options: argparse.Namespace) -> None:
         raise SystemExit(1)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(_session(options), options.namespace, options.warehouse, options.format)
+    (job,) = jobs_named([options.table])
+    _show(compact_up_to(warehouse, job.table, options.date, options.file_mb * 2**20).orderBy("ds"))
+
+
+def _repair(options: argparse.Namespace) -> None:
+    (job,) = jobs_named([options.table])
+    repair(Warehouse(_session(options), options.namespace, options.warehouse, options.format), job.table)
+
+
 def _stream(options: argparse.Namespace) -> None:
     job = STREAMING_JOBS[options.name]
     if options.every:
@@ -83,23 +99,35 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    spark = build_session()
+    sources, warehouse = _open(options)
     try:
-        result = all_queries()[options.name](spark, options.sources, **dict(options.dates))
+        origin = BuiltSources(sources, warehouse) if warehouse else sources
+        result = all_queries()[options.name](sources.spark, origin, **dict(options.dates))
         if options.output:
             result.write.parquet(options.output)
         else:
             _show(result)
     finally:
-        drop_scratch(spark)
+        drop_scratch(sources.spark)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    _show(_session(options).sql(options.statement))
 
 
-def _open(options: argparse.Namespace) -> tuple[Sources, Warehouse]:
-    warehouse = Warehouse(build_session(), options.namespace, options.warehouse, options.format)
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(overrides=None if options.metastore is None else lasting_catalog(options.metastore))
+
+
+def _open(options: argparse.Namespace) -> tuple[Sources, Warehouse | None]:
+    spark = _session(options)
+    warehouse = options.warehouse and Warehouse(spark, options.namespace, options.warehouse, options.format)
     if options.sources:
-        return FileSources(warehouse.spark, options.sources), warehouse
+        return FileSources(spark, options.sources), warehouse
     if options.source_namespace:
-        return CatalogSources(warehouse.spark, options.source_namespace, dict(options.source_table)), warehouse
+        return CatalogSources(spark, options.source_namespace, dict(options.source_table)), warehouse
+    if not warehouse:
+        raise SystemExit("--landed needs --warehouse")
     return LandedSources(warehouse), warehouse
 
 
@@ -114,6 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable[[argparse.Namespace], None], summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
+        added.add_argument(
+            "--metastore",
+            nargs="?",
+            const="",
+            metavar="FOLDER",
+            help="keep the catalog in Spark's Hive metastore, or in an embedded one in this folder",
+        )
         return added
 
     command("list", _list, "name and describe every query")
@@ -137,20 +172,32 @@ def _parser() -> argparse.ArgumentParser:
     auditing = command("audit", _audit, "list stored days whose totals differ from the sources, and fail if any do")
     _add_places(auditing, any_sources=True)
 
+    compacting = command("compact", _compact, "merge the small files of a table, without changing a row")
+    compacting.add_argument("table")
+    _add_warehouse(compacting)
+    compacting.add_argument("--date", type=parse_date, required=True, help="the last day to compact")
+    compacting.add_argument("--file-mb", type=int, default=128, help="the size to aim at (default: 128)")
+
+    repairing = command("repair", _repair, "move a fact table's rows out of yyyyMMdd partitions, once each")
+    repairing.add_argument("table", choices=REPAIRABLE)
+    _add_warehouse(repairing)
+
     streaming = command("stream", _stream, "keep a table current from the files that arrive in the source folders")
     streaming.add_argument("name", choices=STREAMING_JOBS)
     _add_places(streaming, any_sources=False)
     streaming.add_argument("--every", help="keep running at this interval, as in '10 minutes' (default: catch up once)")
 
-    querying = command("query", _query, "run one query straight from the raw sources")
+    querying = command("query", _query, "run one query; given a built warehouse, on its stored page views")
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
     querying.add_argument("dates", nargs="*", type=_assignment, metavar="ARGUMENT=DATE", help="as in day=20250625")
-    querying.add_argument("--sources", required=True, help="folder of the raw tables")
+    _add_places(querying, any_sources=True, needs_warehouse=False)
     querying.add_argument("--output", help="new folder for the whole result as Parquet (default: print its start)")
+
+    command("sql", _sql, "run a statement on the tables of a lasting catalog").add_argument("statement")
     return parser
 
 
-def _add_places(parser: argparse.ArgumentParser, *, any_sources: bool) -> None:
+def _add_places(parser: argparse.ArgumentParser, *, any_sources: bool, needs_warehouse: bool = True) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--sources", help="read the raw tables from this folder")
     if any_sources:
@@ -164,7 +211,11 @@ def _add_places(parser: argparse.ArgumentParser, *, any_sources: bool) -> None:
             metavar="USUAL=ACTUAL",
             help="another name for a table of the source namespace; may be repeated",
         )
-    parser.add_argument("--warehouse", required=True, help="folder for the warehouse's tables")
+    _add_warehouse(parser, needs_warehouse)
+
+
+def _add_warehouse(parser: argparse.ArgumentParser, is_required: bool = True) -> None:
+    parser.add_argument("--warehouse", required=is_required, help="folder for the warehouse's tables")
     parser.add_argument("--namespace", default="shop", help="the tables' namespace in the catalog (default: shop)")
     parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="the tables' file format")
 

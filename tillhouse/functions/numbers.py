@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(16,2)"
 
+# Holds any sum of bigints, such as the dwell times that clients report and can make as large as they like.
+WIDE_COUNT = "decimal(38,0)"
+
 
 def whole_number(text: Column) -> Column:
     """Digits with an optional minus sign as a bigint; null for any other text or on overflow."""

@@ -15,9 +15,8 @@ HOUR_MILLIS = 60 * 60 * 1000
 # The Unix epoch on the shop's clock (UTC+8).
 _SHOP_EPOCH = "TIMESTAMP_NTZ '1970-01-01 08:00:00'"
 
-# Epoch milliseconds of the first and last instants with a four-digit year on the shop's clock.
-_FIRST_MILLIS = -62_135_625_600_000
-_LAST_MILLIS = 253_402_271_999_999
+# A timestamp is a 64-bit count of microseconds, so it reaches about 290,000 years to either side of the epoch.
+_FURTHEST_MILLIS = 290_000 * 365 * 24 * HOUR_MILLIS
 
 
 def day_of(time: Column | str) -> Column:
@@ -27,7 +26,7 @@ def day_of(time: Column | str) -> Column:
 
 def clock_text(time: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``, fraction dropped."""
-    return _column(time).cast("string").substr(1, 19)
+    return F.substring_index(_column(time).cast("string"), ".", 1)
 
 
 def iso_day(compact_day: Column | str) -> Column:
@@ -42,10 +41,10 @@ def days_before(day: date, earlier: Column | str) -> Column:
 
 
 def shop_time(epoch_millis: Column | str) -> Column:
-    """Epoch milliseconds as shop time; null for a number that no calendar date can hold."""
+    """Epoch milliseconds as shop time; null for a number that no timestamp can hold."""
     millis = _column(epoch_millis)
     time = F.expr(_SHOP_EPOCH) + F.expr("INTERVAL '0.001' SECOND") * millis
-    return F.when(millis.between(_FIRST_MILLIS, _LAST_MILLIS), time)
+    return F.when(millis.between(-_FURTHEST_MILLIS, _FURTHEST_MILLIS), time)
 
 
 def whole_seconds(time: Column | str) -> Column:

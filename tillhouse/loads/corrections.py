@@ -9,7 +9,7 @@ from tillhouse.operators.trade_reports import coupon_stats
 from tillhouse.plans import ads, dws
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.reader import Origin, Sources, open_sources
 from tillhouse.storage.warehouse import Warehouse
 
 # The day that is corrected if none is given: a week back, by when most late rows are in.
@@ -18,14 +18,14 @@ DEFAULT_CORRECTED_DAY = add_days(DEFAULT_BUSINESS_DATE, -7)
 
 @query
 def cart_summary_partition_rerun(
-    spark: SparkSession, source_dir: str, *, day: DateLike = DEFAULT_CORRECTED_DAY, warehouse: Warehouse | None = None
+    spark: SparkSession, origin: Origin, *, day: DateLike = DEFAULT_CORRECTED_DAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the cart summary as known on ``day``, redo that one day with its late rows, and return the table.
 
     The day is redone twice, as in a retried run; the second time changes nothing.
     """
     job, corrected = dws.USER_CART_ADD_1D, parse_date(day)
-    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), corrected, from_sources=True)
+    run = Run(open_sources(spark, origin), warehouse or Warehouse.scratch(spark), corrected, from_sources=True)
     replace(run, sources=run.sources.loaded_by(corrected)).execute(job)
     rerun = replace(run, days=run.today)
     rerun.execute(job)
@@ -36,7 +36,7 @@ def cart_summary_partition_rerun(
 @query
 def report_history_merge(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     warehouse: Warehouse | None = None,
@@ -47,7 +47,7 @@ def report_history_merge(
     retried run. Each replaces the stored rows of its own date only.
     """
     job, today = ads.COUPON_STATS, parse_date(business_date)
-    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), today, from_sources=True)
+    run = Run(open_sources(spark, origin), warehouse or Warehouse.scratch(spark), today, from_sources=True)
     yesterday = add_days(today, -1)
 
     def reports(sources: Sources, dates: Days) -> DataFrame:

@@ -3,6 +3,9 @@
 Each fact table takes in the day's arrivals and tells which of its days they concern. The daily
 summaries redo exactly those days, and the snapshots and reports are computed for the new business date.
 The figures come out as a rebuild would give them, while untouched days are not written at all.
+
+A night also counts each source's rows per load day. Days that have grown since the night before
+were delivered too late for it, and are taken in along with the new one.
 """
 
 from collections.abc import Mapping
@@ -10,17 +13,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.algorithms.joins import stack
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, DaySet, add_days, is_one_of, parse_date
 from tillhouse.loads.catch_up import DailyLoad
 from tillhouse.loads.orders import load_order_lines, load_paid_lines, merge_order_flow
-from tillhouse.loads.running_totals import LOGIN_STATE, advance_login_totals, start_login_totals
+from tillhouse.loads.running_totals import LOGIN_STATE, advance_login_totals, advance_order_totals, start_login_totals
 from tillhouse.loads.users import load_registrations, merge_users
 from tillhouse.plans import dim, dwd, dws
 from tillhouse.plans.job import Grain, Job, Run
-from tillhouse.plans.runner import ALL_JOBS, Progress, build, finished_jobs
+from tillhouse.plans.runner import ALL_JOBS, Progress, build, check_sources, finished_jobs
 from tillhouse.registry import query
 from tillhouse.session import small_frame
-from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.intake import overdue_loads, record_intake
+from tillhouse.sources.reader import Origin, Sources, open_sources
+from tillhouse.sources.schemas import CART_FAVOR_INFO, COUPON_USE, LOG, USER_INFO
+from tillhouse.storage.table import Table
 from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import Warehouse
 
@@ -29,31 +36,40 @@ class NightOutOfOrder(RuntimeError):
     """Nights build on each other, so none may be skipped or repeated after a later one."""
 
 
-def _load_events(job: Job) -> DailyLoad:
-    """The load of a fact table in which each row comes from one source row alone."""
+def _load_events(job: Job, source: Table) -> DailyLoad:
+    """The load of a fact table in which each row comes from one row of ``source`` alone."""
 
     def load(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
-        return upsert(warehouse, job.table, Run(sources.loaded_on(Days.only(day)), warehouse, day).rows(job))
+        loads = (sources.loaded_on(Days.only(loaded)) for loaded in sources.arrival_days(source, day))
+        return upsert(warehouse, job.table, stack(*(Run(each, warehouse, day).rows(job) for each in loads)))
 
     return load
 
 
 def _load_page_views(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
-    return Run(sources, warehouse, day, Days.only(day)).execute(dwd.PAGE_VIEW).days
+    loads = sources.arrival_days(LOG, day)
+    for loaded in loads:
+        Run(sources, warehouse, day, Days.only(loaded)).execute(dwd.PAGE_VIEW)
+    return frozenset(loaded.isoformat() for loaded in loads)
 
 
 def _load_login_totals(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
-    is_under_way = warehouse.has_day(LOGIN_STATE, add_days(day, -1))
-    return (advance_login_totals if is_under_way else start_login_totals)(Run(sources, warehouse, day)).days
+    """Roll the day before forward, after redoing it if it has missed a load."""
+    eve = add_days(day, -1)
+    is_behind = any(sources.arrival_days(table, day) != [day] for table in (LOG, USER_INFO))
+    if is_behind:
+        start_login_totals(Run(sources, warehouse, eve))
+    (advance_login_totals if warehouse.has_day(LOGIN_STATE, eve) else start_login_totals)(Run(sources, warehouse, day))
+    return frozenset(each.isoformat() for each in ([eve, day] if is_behind else [day]))
 
 
 # The jobs that a night does not run as they are, because they would go through all of a long history.
 DAILY_LOADS: dict[Job, DailyLoad] = {
     dim.USER_ZIP: merge_users,
     dwd.PAGE_VIEW: _load_page_views,
-    dwd.FAVOR_ADD: _load_events(dwd.FAVOR_ADD),
-    dwd.CART_ADD: _load_events(dwd.CART_ADD),
-    dwd.COUPON_USED: _load_events(dwd.COUPON_USED),
+    dwd.FAVOR_ADD: _load_events(dwd.FAVOR_ADD, CART_FAVOR_INFO),
+    dwd.CART_ADD: _load_events(dwd.CART_ADD, CART_FAVOR_INFO),
+    dwd.COUPON_USED: _load_events(dwd.COUPON_USED, COUPON_USE),
     dwd.ORDER_DETAIL: load_order_lines,
     dwd.PAY_DETAIL: load_paid_lines,
     dwd.TRADE_FLOW: merge_order_flow,
@@ -65,13 +81,19 @@ DAILY_LOADS: dict[Job, DailyLoad] = {
 def run_night(sources: Sources, warehouse: Warehouse, day: date) -> dict[Job, DaySet]:
     """Advance a warehouse that is complete for the day before; return the days that each job refreshed.
 
-    A night that fails is simply run again.
+    Nothing is written if a source has other columns than declared or lacks the day's snapshot. A
+    night that fails is simply run again.
     """
     if len(finished_jobs(warehouse, add_days(day, -1))) < len(ALL_JOBS):
         raise NightOutOfOrder(f"the run for {add_days(day, -1)} has not finished")
     if finished_jobs(warehouse, add_days(day, 1)):
         raise NightOutOfOrder(f"the run for {add_days(day, 1)} has already begun")
-    run = Run(sources.loaded_by(day), warehouse, day)
+    known = sources.loaded_by(day)
+    check_sources(known, day)
+    progress = Progress(warehouse, day, resume=False)
+    progress.forget(ALL_JOBS)
+    record_intake(known, warehouse, day)
+    run = Run(known.with_overdue(overdue_loads(warehouse, day)), warehouse, day)
     refreshed: dict[Job, DaySet] = {}
 
     def refresh(job: Job) -> None:
@@ -82,11 +104,14 @@ def run_night(sources: Sources, warehouse: Warehouse, day: date) -> dict[Job, Da
             rows = run.rows(job).where(is_one_of("ds", days))
             warehouse.write(job.table, rows, covering=days, regroup=len(days) > 1)
             refreshed[job] = days
+        elif job is dws.USER_ORDER_TD:
+            advance_order_totals(run, corrected=refreshed[dws.USER_ORDER_1D] - {day.isoformat()})
+            refreshed[job] = frozenset({day.isoformat()})
         else:
             run.execute(job)
             refreshed[job] = frozenset({day.isoformat()})
 
-    Progress(warehouse, day, resume=False).run(ALL_JOBS, refresh)
+    progress.run(ALL_JOBS, refresh)
     return refreshed
 
 
@@ -98,10 +123,10 @@ def night_summary(spark: SparkSession, refreshed: Mapping[Job, DaySet]) -> DataF
 
 @query
 def warehouse_nightly_run(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Build the warehouse as of the day before, run the business date's night, and list the days it refreshed."""
-    sources, warehouse, day = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date)
+    sources, warehouse, day = open_sources(spark, origin), Warehouse.scratch(spark), parse_date(business_date)
     eve = add_days(day, -1)
     build(Run(sources.loaded_by(eve), warehouse, eve))
     return night_summary(spark, run_night(sources, warehouse, day))

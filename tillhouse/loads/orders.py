@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.algorithms.joins import IdSet, stack
-from tillhouse.days import DateLike, Days, DaySet, add_days, parse_date
+from tillhouse.days import DateLike, DaySet, parse_date
 from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
 from tillhouse.operators import trade_facts
 from tillhouse.plans import dwd
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.reader import Origin, Sources, open_sources
 from tillhouse.sources.schemas import (
     BASE_INFO,
     ORDER_DETAIL,
@@ -31,33 +31,32 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def lines_touched_on(sources: Sources, day: date) -> DataFrame:
-    """The order lines loaded on ``day``, and the earlier ones whose order or promotion link came on it."""
-    today = Days.only(day)
-    earlier_lines = sources.read(ORDER_DETAIL, Days.up_to(add_days(day, -1)))
-    completed = stack(
-        IdSet(sources.read(ORDER_INFO, today).select("id")).among(earlier_lines, "order_id"),
-        IdSet(sources.read(ORDER_DETAIL_PROMO, today).select("order_detail_id")).among(earlier_lines, "id"),
-    )
-    return stack(sources.read(ORDER_DETAIL, today), completed.distinct())
+    """The order lines that arrive with ``day``, and those whose order or promotion link does."""
+    lines = sources.read(ORDER_DETAIL)
+    return stack(
+        sources.arrivals(ORDER_DETAIL, day),
+        IdSet(sources.arrivals(ORDER_INFO, day).select("id")).among(lines, "order_id"),
+        IdSet(sources.arrivals(ORDER_DETAIL_PROMO, day).select("order_detail_id")).among(lines, "id"),
+    ).distinct()
 
 
 def load_order_lines(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     """Bring the order-line facts up to date with the loads of ``day``."""
     lines = materialize(lines_touched_on(sources, day))
-    orders = IdSet(lines.select("order_id")).near(sources.read(ORDER_INFO), "id")
-    links = IdSet(lines.select("id")).near(sources.read(ORDER_DETAIL_PROMO), "order_detail_id")
+    orders = IdSet(lines.select("order_id")).among(sources.read(ORDER_INFO), "id")
+    links = IdSet(lines.select("id")).among(sources.read(ORDER_DETAIL_PROMO), "order_detail_id")
     return upsert(warehouse, dwd.ORDER_DETAIL.table, trade_facts.order_lines(lines, orders, links))
 
 
 def load_paid_lines(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     """After :func:`load_order_lines`, redo the paid lines of each order that was paid or changed on ``day``."""
-    payments_today = trade_facts.successful(sources.read(PAYMENT_INFO, Days.only(day)))
-    order_ids = stack(payments_today.select("order_id"), lines_touched_on(sources, day).select("order_id"))
+    new_payments = trade_facts.successful(sources.arrivals(PAYMENT_INFO, day))
+    order_ids = stack(new_payments.select("order_id"), lines_touched_on(sources, day).select("order_id"))
     touched = IdSet(materialize(order_ids))
+    payments = touched.among(sources.read(PAYMENT_INFO), "order_id")
     rows = trade_facts.paid_lines(
-        touched.near(warehouse.read(dwd.ORDER_DETAIL.table), "order_id"),
-        touched.among(sources.read(PAYMENT_INFO), "order_id"),
-        sources.snapshot(BASE_INFO, day),
+        touched.among(warehouse.read(dwd.ORDER_DETAIL.table), "order_id"),
+        trade_facts.named_payments(payments, sources.snapshot(BASE_INFO, day)),
     )
     return upsert(warehouse, dwd.PAY_DETAIL.table, rows, by=["order_id"])
 
@@ -68,18 +67,17 @@ def merge_order_flow(sources: Sources, warehouse: Warehouse, day: date) -> DaySe
     More rows can only bring an order's finish forward, so an order moves from the open partition
     to a dated one or to an earlier date, never the other way.
     """
-    today = Days.only(day)
     touched = IdSet(
         stack(
-            sources.read(ORDER_INFO, today).select("id").toDF("order_id"),
-            trade_facts.successful(sources.read(PAYMENT_INFO, today)).select("order_id"),
-            trade_facts.finishing(sources.read(ORDER_STATUS_LOG, today)).select("order_id"),
+            sources.arrivals(ORDER_INFO, day).select("id").toDF("order_id"),
+            trade_facts.successful(sources.arrivals(PAYMENT_INFO, day)).select("order_id"),
+            trade_facts.finishing(sources.arrivals(ORDER_STATUS_LOG, day)).select("order_id"),
         )
     )
     rows = trade_facts.order_flow(
         touched.among(sources.read(ORDER_INFO), "id"),
-        touched.near(sources.read(PAYMENT_INFO), "order_id"),
-        touched.near(sources.read(ORDER_STATUS_LOG), "order_id"),
+        touched.among(sources.read(PAYMENT_INFO), "order_id"),
+        touched.among(sources.read(ORDER_STATUS_LOG), "order_id"),
     )
     return upsert(warehouse, dwd.TRADE_FLOW.table, rows, moves=Moves.TO_EARLIER_DAYS)
 
@@ -87,13 +85,13 @@ def merge_order_flow(sources: Sources, warehouse: Warehouse, day: date) -> DaySe
 @query
 def order_detail_daily_load(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     first_load: DateLike = DEFAULT_FIRST_LOAD,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Build the order-line table as of ``first_load``, load each later day into it, and return it."""
-    sources, start = FileSources(spark, source_dir), parse_date(first_load)
+    sources, start = open_sources(spark, origin), parse_date(first_load)
     warehouse = warehouse or Warehouse.scratch(spark)
     Run(sources.loaded_by(start), warehouse, start).execute(dwd.ORDER_DETAIL)
     catch_up(load_order_lines, sources, [ORDER_DETAIL, ORDER_INFO, ORDER_DETAIL_PROMO], warehouse, start)
@@ -103,13 +101,13 @@ def order_detail_daily_load(
 @query
 def trade_flow_daily_merge(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     first_load: DateLike = DEFAULT_FIRST_LOAD,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Build the order flow as of ``first_load``, merge each later day into it, and return it."""
-    sources, start = FileSources(spark, source_dir), parse_date(first_load)
+    sources, start = open_sources(spark, origin), parse_date(first_load)
     warehouse = warehouse or Warehouse.scratch(spark)
     Run(sources.loaded_by(start), warehouse, start).execute(dwd.TRADE_FLOW)
     catch_up(merge_order_flow, sources, [ORDER_INFO, PAYMENT_INFO, ORDER_STATUS_LOG], warehouse, start)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import stack
-from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, add_days, parse_date
+from tillhouse.algorithms.joins import IdSet, stack
+from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, DaySet, add_days, is_one_of, parse_date
 from tillhouse.operators.trade_summaries import user_orders_to_date
 from tillhouse.operators.traffic_summaries import login_tallies, login_totals
 from tillhouse.plans import dwd, dws
 from tillhouse.plans.job import Run
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.reader import Origin, Sources, open_sources
 from tillhouse.sources.schemas import USER_INFO
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Receipt, Warehouse
@@ -22,12 +22,20 @@ LOGIN_STATE = Table(
 )
 
 
-def advance_order_totals(run: Run) -> Receipt:
-    """Store the business date's order totals, from the day before's totals and that date's orders."""
+def advance_order_totals(run: Run, corrected: DaySet = frozenset()) -> Receipt:
+    """Store the business date's order totals, from the day before's totals and that date's orders.
+
+    The buyers of ``corrected`` earlier days are added up anew. So are the lines without a buyer,
+    which a correction may have given one.
+    """
     table = dws.USER_ORDER_TD.table
-    yesterday = run.warehouse.snapshot(table, add_days(run.date, -1))
-    totals = user_orders_to_date(run.read(dws.USER_ORDER_1D, run.today), yesterday)
-    return run.warehouse.write_snapshot(table, run.date, totals)
+    yesterday, days = run.warehouse.snapshot(table, add_days(run.date, -1)), run.read(dws.USER_ORDER_1D, run.today)
+    if corrected:
+        history = run.read(dws.USER_ORDER_1D, Days.up_to(add_days(run.date, -1)))
+        buyers = history.where(is_one_of("ds", corrected)).select("user_id")
+        yesterday = yesterday.where(F.isnotnull("user_id")).join(buyers, "user_id", "left_anti")
+        days = stack(days, IdSet(buyers).among(history, "user_id"), history.where(F.isnull("user_id")))
+    return run.warehouse.write_snapshot(table, run.date, user_orders_to_date(days, yesterday))
 
 
 def start_login_totals(run: Run) -> Receipt:
@@ -66,14 +74,14 @@ def _runs(sources: Sources, warehouse: Warehouse | None, business_date: DateLike
 @query
 def user_order_td_increment(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     snapshots: int = 3,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Daily snapshots of users' order totals: the first from all history, the others rolled forward."""
-    first, *later = _runs(FileSources(spark, source_dir), warehouse, business_date, snapshots)
+    first, *later = _runs(open_sources(spark, origin), warehouse, business_date, snapshots)
     first.execute(dws.USER_ORDER_TD)
     for run in later:
         advance_order_totals(run)
@@ -83,14 +91,14 @@ def user_order_td_increment(
 @query
 def user_login_td_increment(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     snapshots: int = 3,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Daily snapshots of users' login totals: the first from all history, the others rolled forward."""
-    first, *later = _runs(FileSources(spark, source_dir), warehouse, business_date, snapshots)
+    first, *later = _runs(open_sources(spark, origin), warehouse, business_date, snapshots)
     start_login_totals(first)
     for run in later:
         advance_login_totals(run)

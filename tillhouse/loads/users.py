@@ -4,16 +4,17 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import IdSet
-from tillhouse.days import DateLike, Days, DaySet, add_days, parse_date
+from tillhouse.algorithms.joins import IdSet, stack
+from tillhouse.days import DateLike, Days, DaySet, add_days, is_one_of, parse_date
 from tillhouse.loads.catch_up import DEFAULT_FIRST_LOAD, catch_up
+from tillhouse.operators import user_history
 from tillhouse.operators.user_facts import register_views, registrations
-from tillhouse.operators.user_history import history
 from tillhouse.plans import dim, dwd
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources, Sources
-from tillhouse.sources.schemas import USER_INFO
+from tillhouse.sources.reader import Origin, Sources, open_sources
+from tillhouse.sources.schemas import LOG, USER_INFO
 from tillhouse.storage.upsert import Moves, upsert
 from tillhouse.storage.warehouse import Warehouse
 
@@ -28,34 +29,42 @@ def merge_users(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
 
     The table is partitioned by end date, so versions that ended earlier are neither read nor written.
     """
-    in_reach = warehouse.read(HISTORY, Days.since(add_days(day, -1)))
-    return warehouse.write(HISTORY, history(sources.read(USER_INFO, Days.only(day)), in_reach)).days
+    earliest, states = sources.arrival_days(USER_INFO, day)[0], sources.arrivals(USER_INFO, day)
+    in_reach = warehouse.read(HISTORY, Days.since(add_days(earliest, -1)))
+    start = warehouse.read(HISTORY).agg(F.min("start_date")).first()[0] if earliest < day else None
+    if start and earliest <= (first_day := parse_date(start)):
+        # A history begins with everyone's latest state. An overdue row from before then only corrects that state.
+        beginning = user_history.first_load(sources.read(USER_INFO, Days.up_to(first_day)), first_day)
+        in_reach = stack(beginning, in_reach.where(F.col("start_date") > start))
+        states = states.where(F.col("ds") > start)
+    return warehouse.write(HISTORY, user_history.history(states, in_reach)).days
 
 
 def load_registrations(sources: Sources, warehouse: Warehouse, day: date) -> DaySet:
     """After the day's page views, redo the sign-ups of users whose account or sign-up view came on ``day``."""
-    today = Days.only(day)
-    not_set_apart = today if warehouse.has_day(REGISTER_VIEWS, add_days(day, -1)) else Days.up_to(day)
-    new_views = register_views(warehouse.read(dwd.PAGE_VIEW.table, not_set_apart))
-    warehouse.write(REGISTER_VIEWS, new_views, covering=[day.isoformat()])
-
-    accounts = sources.read(USER_INFO, today).select("id")
-    touched = IdSet(accounts.union(warehouse.read(REGISTER_VIEWS, today).select("user_id")))
-    rows = registrations(touched.among(sources.read(USER_INFO), "id"), warehouse.read(REGISTER_VIEWS))
+    loads = [loaded.isoformat() for loaded in sources.arrival_days(LOG, day)]
+    is_new = is_one_of("ds", loads)
+    not_set_apart = is_new if warehouse.has_day(REGISTER_VIEWS, add_days(day, -1)) else Days.up_to(day).holds()
+    new_views = register_views(warehouse.read(dwd.PAGE_VIEW.table).where(not_set_apart))
+    warehouse.write(REGISTER_VIEWS, new_views, covering=loads)
+
+    views = warehouse.read(REGISTER_VIEWS)
+    touched = IdSet(sources.arrivals(USER_INFO, day).select("id").union(views.where(is_new).select("user_id")))
+    rows = registrations(touched.among(sources.read(USER_INFO), "id"), touched.among(views, "user_id"))
     return upsert(warehouse, dwd.USER_REGISTER.table, rows, by=["user_id"], moves=Moves.ANYWHERE)
 
 
 @query
 def user_history_merge(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     first_load: DateLike = DEFAULT_FIRST_LOAD,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store all masked user versions up to ``first_load``, merge each later day, and return the history."""
-    sources, start = FileSources(spark, source_dir), parse_date(first_load)
+    sources, start = open_sources(spark, origin), parse_date(first_load)
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.write(HISTORY, history(sources.read(USER_INFO, Days.up_to(start))))
+    warehouse.write(HISTORY, user_history.history(sources.read(USER_INFO, Days.up_to(start))))
     catch_up(merge_users, sources, [USER_INFO], warehouse, start)
     return warehouse.read(HISTORY)

@@ -17,7 +17,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import days_before
 from tillhouse.registry import query
 from tillhouse.sources.applog import USER_KEY
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import ORDER_INFO
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
@@ -86,9 +86,9 @@ def _learn_probability(training: DataFrame) -> Column:
 
 
 @query
-def user_churn_model(spark: SparkSession, source_dir: str, *, cut_off: DateLike = DEFAULT_CUT_OFF) -> DataFrame:
+def user_churn_model(spark: SparkSession, origin: Origin, *, cut_off: DateLike = DEFAULT_CUT_OFF) -> DataFrame:
     """For users active in the two weeks up to the cut-off, the chance that they stay away for the next week."""
-    sources, day = FileSources(spark, source_dir), parse_date(cut_off)
+    sources, day = open_sources(spark, origin), parse_date(cut_off)
     needed = Days.trailing(add_days(day, HORIZON), HISTORY + 2 * HORIZON)
     activity = daily_activity(sources.page_views(needed, mentioning=[USER_KEY]), sources.read(ORDER_INFO, needed))
     return churn_scores(activity, day)

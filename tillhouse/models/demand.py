@@ -15,7 +15,7 @@ from tillhouse.functions.times import day_of, days_before
 from tillhouse.operators.dimensions import with_categories
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.storage.scratch import materialize
 
 # Days to forecast, days that the level is taken from, and days that the weekly pattern is taken from.
@@ -76,13 +76,13 @@ def _without_gaps(daily: DataFrame, cut_off: date) -> DataFrame:
 @query
 def category_demand_forecast(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     cut_off: DateLike = DEFAULT_CUT_OFF,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
 ) -> DataFrame:
     """Each top category's forecast daily units for the week after the cut-off, beside the actual ones."""
-    sources, day = FileSources(spark, source_dir), parse_date(business_date)
+    sources, day = open_sources(spark, origin), parse_date(business_date)
     daily = daily_units(
         sources.read(schemas.ORDER_DETAIL),
         sources.snapshot(schemas.SKU_INFO, day),

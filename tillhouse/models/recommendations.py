@@ -16,7 +16,7 @@ from tillhouse.algorithms.sequences import number_by_score, repeat_rows
 from tillhouse.days import DEFAULT_CUT_OFF, DateLike, Days, parse_date
 from tillhouse.functions.numbers import or_zero
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import ORDER_DETAIL, ORDER_INFO
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
@@ -94,8 +94,8 @@ def _follow(purchases: DataFrame, groups: DataFrame, *, leader: str, follower: s
 
 
 @query
-def sku_recommendations(spark: SparkSession, source_dir: str, *, cut_off: DateLike = DEFAULT_CUT_OFF) -> DataFrame:
+def sku_recommendations(spark: SparkSession, origin: Origin, *, cut_off: DateLike = DEFAULT_CUT_OFF) -> DataFrame:
     """Ten products for each buyer that they have not bought, learned from the orders up to the cut-off."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     lines = sources.events(ORDER_DETAIL, "create_time", Days.up_to(parse_date(cut_off)))
     return recommend(distinct_purchases(lines, sources.read(ORDER_INFO)))

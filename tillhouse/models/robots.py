@@ -2,7 +2,7 @@
 
 Four signs are each held against what the shop's own devices do, so no threshold has to be tuned to
 the shop. The score is their mean. A robot must show most of them: a public terminal is as busy as a
-crawler, but it reads its pages and follows links.
+crawler, but it reads its pages and follows links. Only a pace that no person can keep up decides alone.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.algorithms.trailing import REPORT_WINDOWS
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, parse_date
-from tillhouse.functions.numbers import floor_to, share
+from tillhouse.functions.numbers import share
 from tillhouse.functions.times import HOUR_MILLIS
 from tillhouse.operators.traffic_reports import traffic_by_channel
-from tillhouse.operators.traffic_summaries import DEVICE, session_page_views
+from tillhouse.operators.traffic_summaries import DEVICE
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.storage.scratch import materialize, materialize_measuring
 
 ROBOT_SCORE = 0.6
@@ -23,6 +23,10 @@ ROBOT_SCORE = 0.6
 # Nobody reads a page in less time than this.
 HURRIED_MILLIS = 1_000
 
+# Nobody keeps up this many views a second. A pace is taken over so many seconds more, so a burst proves nothing.
+IMPOSSIBLE_PACE = 1.0
+BURST_SECONDS = 300
+
 # Shares are taken as if the device had this many more ordinary views, so that a few prove nothing.
 BENEFIT_OF_DOUBT = 20
 
@@ -33,19 +37,29 @@ SIGNS = {"views_per_day": 20.0, "hours_per_day": 3.0, "hurried_share": 0.1, "unl
 ORDINARY_QUANTILE = 0.9
 
 
-def browsing_habits(page_views: DataFrame) -> DataFrame:
-    """Per device: its views, its active days and the value of each sign.
+def hourly_tallies(page_views: DataFrame, *keys: str) -> DataFrame:
+    """Per load day, hour, device and any further keys: counts of the views, and the first and last instant."""
+    return page_views.groupBy("ds", F.floor(F.col("ts") / HOUR_MILLIS).alias("hour"), "mid_id", *keys).agg(
+        F.count("*").alias("views"),
+        F.count_if(F.col("during_time") < HURRIED_MILLIS).alias("hurried"),
+        F.count_if(F.isnull("last_page_id")).alias("unlinked"),
+        F.try_sum("during_time").alias("during_time"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def browsing_habits(tallies: DataFrame) -> DataFrame:
+    """Per device, from its hourly tallies: its views, its active days, the value of each sign, and its pace.
 
-    ``unlinked_share`` is the share of views that did not come from another page.
+    ``unlinked_share`` is the share of views that did not come from another page. ``views_per_second``
+    is the pace in its busiest hour, by the gaps between the views and not by what they report.
     """
+    seconds = F.coalesce(F.max("last_ts") / 1000 - F.min("first_ts") / 1000, F.lit(24 * HOUR_MILLIS / 1000))
     hours = (
-        page_views.where(F.isnotnull("mid_id"))
-        .groupBy("mid_id", "ds", floor_to(F.col("ts"), HOUR_MILLIS))
-        .agg(
-            F.count("*").alias("views"),
-            F.count_if(F.col("during_time") < HURRIED_MILLIS).alias("hurried"),
-            F.count_if(F.isnull("last_page_id")).alias("unlinked"),
-        )
+        tallies.where(F.isnotnull("mid_id"))
+        .groupBy("mid_id", "ds", "hour")
+        .agg(*(F.sum(name).alias(name) for name in ("views", "hurried", "unlinked")), seconds.alias("seconds"))
     )
     views, days = F.sum("views"), F.count_distinct("ds")
     return hours.groupBy("mid_id").agg(
@@ -55,16 +69,22 @@ def browsing_habits(page_views: DataFrame) -> DataFrame:
         share(F.count("*"), days).alias("hours_per_day"),
         share(F.sum("hurried"), views + BENEFIT_OF_DOUBT).alias("hurried_share"),
         share(F.sum("unlinked"), views + BENEFIT_OF_DOUBT).alias("unlinked_share"),
+        F.max(F.col("views") / (F.col("seconds") + BURST_SECONDS)).alias("views_per_second"),
     )
 
 
 def robot_scores(page_views: DataFrame) -> DataFrame:
     """Each device's habits, a ``robot_score`` from 0 (ordinary) toward 1, and the verdict ``is_robot``."""
+    return _scored(hourly_tallies(page_views))
+
+
+def _scored(tallies: DataFrame) -> DataFrame:
     quantiles = {sign: F.percentile_approx(sign, ORDINARY_QUANTILE) for sign in SIGNS}
-    devices, usual = materialize_measuring(browsing_habits(page_views), **quantiles)
+    devices, usual = materialize_measuring(browsing_habits(tallies), **quantiles)
     excesses = [_excess(sign, max(always_ordinary, usual[sign] or 0.0)) for sign, always_ordinary in SIGNS.items()]
-    scored = devices.withColumn("robot_score", sum(excesses) / len(excesses))
-    return scored.withColumn("is_robot", F.col("robot_score") >= ROBOT_SCORE)
+    by_pace = ROBOT_SCORE + (1 - ROBOT_SCORE) * _excess("views_per_second", IMPOSSIBLE_PACE)
+    score = F.greatest(sum(excesses) / len(excesses), F.when(F.col("views_per_second") >= IMPOSSIBLE_PACE, by_pace))
+    return devices.withColumn("robot_score", score).withColumn("is_robot", F.col("robot_score") >= ROBOT_SCORE)
 
 
 def _excess(sign: str, ordinary: float) -> Column:
@@ -73,20 +93,21 @@ def _excess(sign: str, ordinary: float) -> Column:
 
 
 @query
-def robot_device_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def robot_device_scores(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every device with the signs that it is a robot, a score from 0 to 1, and a verdict."""
-    return robot_scores(FileSources(spark, source_dir).page_views())
+    return robot_scores(open_sources(spark, origin).page_views())
 
 
 @query
 def human_traffic_by_channel(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """The channel traffic report without the devices that behaved as robots in its 30 days."""
     day = parse_date(business_date)
-    views = FileSources(spark, source_dir).page_views(Days.trailing(day, max(REPORT_WINDOWS)))
-    views = materialize(
-        views.select("ds", "ts", "session_id", *DEVICE, "version_code", "channel", "last_page_id", "during_time")
+    views = open_sources(spark, origin).page_views(Days.trailing(day, max(REPORT_WINDOWS)))
+    session = "session_id", *(name for name in DEVICE if name != "mid_id"), "version_code", "channel"
+    tallies = materialize(hourly_tallies(views, *session))
+    sessions = tallies.groupBy("ds", "mid_id", *session).agg(
+        F.try_sum("during_time").alias("during_time_1d"), F.sum("views").alias("page_count_1d")
     )
-    sessions = session_page_views(views).join(robot_scores(views).where("is_robot"), "mid_id", "left_anti")
-    return traffic_by_channel(sessions, day)
+    return traffic_by_channel(sessions.join(_scored(tallies).where("is_robot"), "mid_id", "left_anti"), day)

@@ -1,5 +1,6 @@
 """Segments of buyers by recency, frequency and spend, found with k-means."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -11,10 +12,14 @@ from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, Days, parse_date
 from tillhouse.functions.numbers import AMOUNT
 from tillhouse.functions.times import days_before
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import ORDER_INFO
 from tillhouse.storage.scratch import materialize_measuring
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 50
+
 MEASURES = ("recency_days", "order_count", "spend")
 
 # A measure whose spread is below this is the same for all buyers.
@@ -49,7 +54,10 @@ def with_segments(buyers: DataFrame, count: int = 5, seed: int = 1) -> DataFrame
         return buyers.withColumn("segment", F.lit(1))
 
     points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    clustered = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points).transform(points)
+    model = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01, predictionCol="cluster").fit(points)
+    if model.summary.numIter == MAX_ITERATIONS:
+        logger.warning("the segments were still moving after %d iterations", MAX_ITERATIONS)
+    clustered = model.transform(points)
     mean_spends = clustered.groupBy("cluster").agg(F.avg("spend").alias("spend")).collect()
     ascending = [row.cluster for row in sorted(mean_spends, key=lambda row: (row.spend, row.cluster))]
     segment = F.array_position(F.lit(ascending), F.col("cluster")).cast("int")
@@ -58,8 +66,8 @@ def with_segments(buyers: DataFrame, count: int = 5, seed: int = 1) -> DataFrame
 
 @query
 def buyer_segments(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Every buyer with their recency, frequency and spend, and one of five segments from low to high spend."""
-    orders = FileSources(spark, source_dir).read(ORDER_INFO)
+    orders = open_sources(spark, origin).read(ORDER_INFO)
     return with_segments(buyer_measures(orders, parse_date(business_date)))

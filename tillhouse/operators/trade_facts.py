@@ -74,6 +74,12 @@ def priced_lines(lines: DataFrame) -> DataFrame:
 
 def order_lines(lines: DataFrame, orders: DataFrame, links: DataFrame) -> DataFrame:
     """Exactly one row per order line, with its buyer, province, activity and coupon if known."""
+    buyers = orders.select(F.col("id").alias("order_id"), "user_id", "province_id")
+    return with_promotions(look_up(priced_lines(lines), buyers, "order_id"), links)
+
+
+def with_promotions(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each line's activity, activity rule and coupon."""
 
     def linked(kind: str, column: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(column))).alias(column)
@@ -82,15 +88,11 @@ def order_lines(lines: DataFrame, orders: DataFrame, links: DataFrame) -> DataFr
     promotions = links.groupBy(F.col("order_detail_id").alias("id")).agg(
         linked("activity", "activity_id"), linked("activity", "activity_rule_id"), linked("coupon", "coupon_id")
     )
-    buyers = orders.select(F.col("id").alias("order_id"), "user_id", "province_id")
-    return look_up(priced_lines(lines), buyers, "order_id").join(promotions, "id", "left")
-
+    return lines.join(promotions, "id", "left")
 
-def paid_lines(order_line_facts: DataFrame, payments: DataFrame, base: DataFrame) -> DataFrame:
-    """One row per order line and successful payment of its order, with the payer as the user.
 
-    Unpaid lines give no row and lines paid twice give two. A payment without a time has no day.
-    """
+def named_payments(payments: DataFrame, base: DataFrame) -> DataFrame:
+    """The successful payments with the name of their type. One without a time has no day."""
     paid = successful(payments).select(
         "order_id",
         "user_id",
@@ -98,9 +100,16 @@ def paid_lines(order_line_facts: DataFrame, payments: DataFrame, base: DataFrame
         "callback_time",
         *_dated_by("callback_time"),
     )
-    named = paid.join(code_names(base, codes.PAYMENT_TYPES, "payment_type"), "payment_type_code", "left")
-    lines = order_line_facts.drop("user_id", "create_time", "date_id", "ds")
-    return lines.withColumnRenamed("split_total_amount", "split_payment_amount").join(named, "order_id")
+    return paid.join(code_names(base, codes.PAYMENT_TYPES, "payment_type"), "payment_type_code", "left")
+
+
+def paid_lines(lines: DataFrame, paid: DataFrame) -> DataFrame:
+    """One row per line and payment of its order in :func:`named_payments`, with the payer as the user.
+
+    Unpaid lines give no row and lines paid twice give two.
+    """
+    pairs = look_up(lines.drop("user_id", "create_time", "date_id", "ds"), paid, "order_id", "inner")
+    return pairs.withColumnRenamed("split_total_amount", "split_payment_amount")
 
 
 def paid_orders(lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -134,6 +143,7 @@ def order_flow(orders: DataFrame, payments: DataFrame, statuses: DataFrame) -> D
         "province_id",
         day_of("create_time").alias("order_date_id"),
         F.col("create_time").alias("order_time"),
+        F.isnotnull("payment").alias("is_paid"),
         day_of("payment.callback_time").alias("payment_date_id"),
         F.col("payment.callback_time").alias("payment_time"),
         day_of("finish_time").alias("finish_date_id"),

@@ -10,7 +10,7 @@ from tillhouse import codes
 from tillhouse.algorithms.joins import stack
 from tillhouse.algorithms.sequences import in_sequence, repeat_rows
 from tillhouse.algorithms.trailing import REPORT_WINDOWS, trailing_totals, window_rows
-from tillhouse.functions.numbers import quotient, rate
+from tillhouse.functions.numbers import WIDE_COUNT, quotient, rate
 
 
 def traffic_by_channel(session_days: DataFrame, day: date, windows: Sequence[int] = REPORT_WINDOWS) -> DataFrame:
@@ -23,7 +23,7 @@ def traffic_by_channel(session_days: DataFrame, day: date, windows: Sequence[int
         "bounces": (F.col("page_count_1d") == 1).cast("int"),
         "pages": F.col("page_count_1d"),
         "timed_sessions": F.isnotnull("during_time_1d").cast("int"),
-        "millis": F.col("during_time_1d"),
+        "millis": F.col("during_time_1d").cast(WIDE_COUNT),
     }
     sessions = session_days.select(
         "ds", "channel", "mid_id", *(term.alias(f"{name}_1d") for name, term in terms.items())

@@ -1,4 +1,7 @@
-"""Summaries of page views and logins. Their day is the day a line was loaded."""
+"""Summaries of page views and logins. Their day is the day a line was loaded.
+
+A sum of dwell times that is too large for its column is null, so no client can stop a job by what it reports.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +14,14 @@ DEVICE = ("mid_id", "brand", "model", "operate_system")
 def visitor_page_views(page_views: DataFrame) -> DataFrame:
     """Dwell time and views per day, device and page."""
     return page_views.groupBy("ds", *DEVICE, "page_id").agg(
-        F.sum("during_time").alias("during_time_1d"), F.count("*").alias("view_count_1d")
+        F.try_sum("during_time").alias("during_time_1d"), F.count("*").alias("view_count_1d")
     )
 
 
 def session_page_views(page_views: DataFrame) -> DataFrame:
     """Dwell time and pages per day and session."""
     return page_views.groupBy("ds", "session_id", *DEVICE, "version_code", "channel").agg(
-        F.sum("during_time").alias("during_time_1d"), F.count("*").alias("page_count_1d")
+        F.try_sum("during_time").alias("during_time_1d"), F.count("*").alias("page_count_1d")
     )
 
 

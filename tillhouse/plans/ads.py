@@ -6,17 +6,19 @@ and no other, so repeating it adds nothing and old rows are never rewritten or g
 Each function runs one job on its own; :func:`tillhouse.plans.job.run_alone` describes the options.
 """
 
+from dataclasses import replace
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.algorithms.trailing import REPORT_WINDOWS
 from tillhouse.days import add_days
-from tillhouse.operators import trade_reports, traffic_reports, user_reports
+from tillhouse.operators import trade_facts, trade_reports, traffic_reports, traffic_summaries, user_reports
 from tillhouse.plans import dim, dwd, dws
 from tillhouse.plans.job import Grain, Job, JobOptions, Run, run_alone
 from tillhouse.registry import query
 from tillhouse.sources import schemas
+from tillhouse.sources.reader import Origin
 from tillhouse.storage.table import Table
 
 _LONGEST_WINDOW = max(REPORT_WINDOWS)
@@ -26,6 +28,7 @@ COUPON_STATS = Job(
     Table(
         "ads_coupon_stats",
         "ds string, coupon_id bigint, coupon_name string, used_count bigint, used_user_count bigint",
+        key=("ds", "coupon_id"),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.coupon_stats(run.read(dws.USER_COUPON_USED_1D, run.today)),
@@ -34,7 +37,12 @@ COUPON_STATS = Job(
 )
 
 NEW_ORDER_USER_STATS = Job(
-    Table("ads_new_order_user_stats", "ds string, recent_days int, new_order_user_count bigint"),
+    Table(
+        "ads_new_order_user_stats",
+        "ds string, recent_days int, new_order_user_count bigint",
+        key=("ds", "recent_days"),
+        required=("recent_days",),
+    ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.new_buyers(run.read(dws.USER_ORDER_TD), run.date),
     reads=(dws.USER_ORDER_TD,),
@@ -44,6 +52,8 @@ ORDER_BY_PROVINCE = Job(
     Table(
         "ads_order_by_province",
         f"ds string, recent_days int, {dws.PROVINCE_COLUMNS}, order_count bigint, order_total_amount decimal(16,2)",
+        key=("ds", "recent_days", "province_id"),
+        required=("recent_days",),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.orders_by_province(run.read(dws.PROVINCE_ORDER_1D, run.last(_LONGEST_WINDOW)), run.date),
@@ -52,7 +62,12 @@ ORDER_BY_PROVINCE = Job(
 )
 
 CONTINUOUS_ORDER_USERS = Job(
-    Table("ads_continuous_order_users", "ds string, recent_days int, order_continuously_user_count bigint"),
+    Table(
+        "ads_continuous_order_users",
+        "ds string, recent_days int, order_continuously_user_count bigint",
+        key=("ds", "recent_days"),
+        required=("recent_days",),
+    ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.consecutive_day_buyers(
         run.read(dws.USER_ORDER_1D, run.last(_STREAK_WINDOW)), run.date, _STREAK_WINDOW
@@ -64,6 +79,8 @@ ORDER_STATS_BY_CATEGORY = Job(
     Table(
         "ads_order_stats_by_category",
         f"ds string, recent_days int, {dws.CATEGORY_COLUMNS}, order_count bigint, order_user_count bigint",
+        key=("ds", "recent_days", "category3_id"),
+        required=("recent_days",),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.orders_by_product_group(
@@ -76,6 +93,8 @@ ORDER_STATS_BY_BRAND = Job(
     Table(
         "ads_order_stats_by_brand",
         "ds string, recent_days int, tm_id bigint, tm_name string, order_count bigint, order_user_count bigint",
+        key=("ds", "recent_days", "tm_id"),
+        required=("recent_days",),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.orders_by_product_group(
@@ -84,17 +103,35 @@ ORDER_STATS_BY_BRAND = Job(
     reads=(dws.USER_SKU_ORDER_1D, dim.SKU),
 )
 
+
+def _order_to_pay_interval_from_sources(run: Run) -> DataFrame:
+    """Follow only the orders with a payment on the business date; their earlier payments still count."""
+    narrow = dwd.of_paid_orders(replace(run, days=run.today))
+    flow = trade_facts.order_flow(
+        narrow(run.sources.read(schemas.ORDER_INFO), "id"),
+        narrow(run.sources.read(schemas.PAYMENT_INFO), "order_id"),
+        narrow(run.sources.read(schemas.ORDER_STATUS_LOG), "order_id"),
+    )
+    return trade_reports.order_to_pay_interval(flow, run.date)
+
+
 ORDER_TO_PAY_INTERVAL = Job(
-    Table("ads_order_to_pay_interval", "ds string, order_to_pay_interval_avg bigint"),
+    Table(
+        "ads_order_to_pay_interval",
+        "ds string, order_to_pay_interval_avg bigint",
+        key=("ds",),
+    ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.order_to_pay_interval(run.read(dwd.TRADE_FLOW), run.date),
     reads=(dwd.TRADE_FLOW,),
+    shortcut=_order_to_pay_interval_from_sources,
 )
 
 REPEAT_PURCHASE_BY_BRAND = Job(
     Table(
         "ads_repeat_purchase_by_brand",
         "ds string, recent_days int, tm_id bigint, tm_name string, order_repeat_rate decimal(16,2)",
+        key=("ds", "tm_id"),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.repeat_purchases_by_brand(run.read(dws.USER_SKU_ORDER_ND), run.read(dim.SKU)),
@@ -105,6 +142,8 @@ SKU_FAVOR_TOP_THREE_BY_BRAND = Job(
     Table(
         "ads_sku_favor_top_three_by_brand",
         "ds string, tm_id bigint, tm_name string, sku_id bigint, sku_name string, favor_add_count_1d bigint, rk int",
+        key=("ds", "sku_id"),
+        required=("sku_id",),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.most_favored_by_brand(run.read(dws.SKU_FAVOR_1D, run.today), run.read(dim.SKU)),
@@ -115,6 +154,8 @@ SKU_CART_TOP_THREE_BY_CATEGORY = Job(
     Table(
         "ads_sku_cart_top_three_by_category",
         f"ds string, {dws.CATEGORY_COLUMNS}, sku_id bigint, sku_name string, cart_num bigint, rk int",
+        key=("ds", "sku_id"),
+        required=("sku_id",),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_reports.most_carted_by_category(run.read(dwd.CART_SNAPSHOT), run.read(dim.SKU)),
@@ -122,7 +163,12 @@ SKU_CART_TOP_THREE_BY_CATEGORY = Job(
 )
 
 PAGE_PATH = Job(
-    Table("ads_page_path", "ds string, source string, target string, path_count bigint"),
+    Table(
+        "ads_page_path",
+        "ds string, source string, target string, path_count bigint",
+        key=("ds", "source", "target"),
+        required=("target",),
+    ),
     Grain.SNAPSHOT,
     lambda run: traffic_reports.page_paths(run.read(dwd.PAGE_VIEW, run.today)),
     reads=(dwd.PAGE_VIEW,),
@@ -133,6 +179,8 @@ TRAFFIC_BY_CHANNEL = Job(
         "ads_traffic_by_channel",
         """ds string, recent_days int, channel string, uv_count bigint, avg_duration_sec bigint,
         avg_page_count bigint, sv_count bigint, bounce_rate decimal(16,2)""",
+        key=("ds", "recent_days", "channel"),
+        required=("recent_days",),
     ),
     Grain.SNAPSHOT,
     lambda run: traffic_reports.traffic_by_channel(
@@ -146,6 +194,7 @@ USER_ACTION_FUNNEL = Job(
         "ads_user_action_funnel",
         """ds string, home_count bigint, good_detail_count bigint, cart_count bigint, order_count bigint,
         payment_count bigint""",
+        key=("ds",),
     ),
     Grain.SNAPSHOT,
     lambda run: traffic_reports.action_funnel(
@@ -172,26 +221,45 @@ def _user_change(run: Run) -> DataFrame:
 
 
 USER_CHANGE = Job(
-    Table("ads_user_change", "ds string, user_churn_count bigint, user_back_count bigint"),
+    Table(
+        "ads_user_change",
+        "ds string, user_churn_count bigint, user_back_count bigint",
+        key=("ds",),
+    ),
     Grain.SNAPSHOT,
     _user_change,
     reads=(dwd.USER_LOGIN, dws.USER_LOGIN_TD),
     shortcut=_user_change_from_history,
 )
 
+
+def _retention_from_sources(run: Run) -> DataFrame:
+    """Whether a user's last login is on the business date depends on that day's log alone."""
+    totals = traffic_summaries.user_logins_to_date(run.read(dim.USER_ZIP), run.read(dwd.USER_LOGIN, run.today))
+    return user_reports.retention(totals, run.date)
+
+
 USER_RETENTION = Job(
     Table(
         "ads_user_retention",
         """ds string, create_date string, retention_day int, retention_count bigint, new_user_count bigint,
         retention_rate decimal(16,2)""",
+        key=("ds", "create_date"),
+        required=("create_date",),
     ),
     Grain.SNAPSHOT,
     lambda run: user_reports.retention(run.read(dws.USER_LOGIN_TD), run.date),
     reads=(dws.USER_LOGIN_TD,),
+    shortcut=_retention_from_sources,
 )
 
 USER_STATS = Job(
-    Table("ads_user_stats", "ds string, recent_days int, new_user_count bigint, active_user_count bigint"),
+    Table(
+        "ads_user_stats",
+        "ds string, recent_days int, new_user_count bigint, active_user_count bigint",
+        key=("ds", "recent_days"),
+        required=("recent_days",),
+    ),
     Grain.SNAPSHOT,
     lambda run: user_reports.user_stats(run.read(dws.USER_LOGIN_TD), run.date),
     reads=(dws.USER_LOGIN_TD,),
@@ -218,98 +286,98 @@ JOBS = (
 
 
 @query
-def ads_coupon_stats(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_coupon_stats(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Uses and users of each coupon on the business date."""
-    return run_alone(COUPON_STATS, spark, source_dir, **options)
+    return run_alone(COUPON_STATS, spark, origin, **options)
 
 
 @query
-def ads_new_order_user_stats(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_new_order_user_stats(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """First-time buyers of the last 1, 7 and 30 days."""
-    return run_alone(NEW_ORDER_USER_STATS, spark, source_dir, **options)
+    return run_alone(NEW_ORDER_USER_STATS, spark, origin, **options)
 
 
 @query
-def ads_order_by_province(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_order_by_province(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Orders and revenue per province for the last 1, 7 and 30 days."""
-    return run_alone(ORDER_BY_PROVINCE, spark, source_dir, **options)
+    return run_alone(ORDER_BY_PROVINCE, spark, origin, **options)
 
 
 @query
-def ads_continuous_order_users(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_continuous_order_users(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The number of users who ordered on three days in a row within the last week."""
-    return run_alone(CONTINUOUS_ORDER_USERS, spark, source_dir, **options)
+    return run_alone(CONTINUOUS_ORDER_USERS, spark, origin, **options)
 
 
 @query
-def ads_order_stats_by_category(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_order_stats_by_category(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Order lines and buyers per category for the last 1, 7 and 30 days."""
-    return run_alone(ORDER_STATS_BY_CATEGORY, spark, source_dir, **options)
+    return run_alone(ORDER_STATS_BY_CATEGORY, spark, origin, **options)
 
 
 @query
-def ads_order_stats_by_brand(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_order_stats_by_brand(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Order lines and buyers per trademark for the last 1, 7 and 30 days."""
-    return run_alone(ORDER_STATS_BY_BRAND, spark, source_dir, **options)
+    return run_alone(ORDER_STATS_BY_BRAND, spark, origin, **options)
 
 
 @query
-def ads_order_to_pay_interval(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_order_to_pay_interval(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Mean seconds from order to payment, for the orders paid on the business date."""
-    return run_alone(ORDER_TO_PAY_INTERVAL, spark, source_dir, **options)
+    return run_alone(ORDER_TO_PAY_INTERVAL, spark, origin, **options)
 
 
 @query
-def ads_repeat_purchase_by_brand(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_repeat_purchase_by_brand(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The share of each trademark's buyers of the last 30 days who bought it more than once."""
-    return run_alone(REPEAT_PURCHASE_BY_BRAND, spark, source_dir, **options)
+    return run_alone(REPEAT_PURCHASE_BY_BRAND, spark, origin, **options)
 
 
 @query
-def ads_sku_favor_top_three_by_brand(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_sku_favor_top_three_by_brand(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Each trademark's three most favoured products of the business date, ties kept."""
-    return run_alone(SKU_FAVOR_TOP_THREE_BY_BRAND, spark, source_dir, **options)
+    return run_alone(SKU_FAVOR_TOP_THREE_BY_BRAND, spark, origin, **options)
 
 
 @query
 def ads_sku_cart_top_three_by_category(
-    spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]
+    spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]
 ) -> DataFrame:
     """Each category's three products with the most units waiting in carts, ties kept."""
-    return run_alone(SKU_CART_TOP_THREE_BY_CATEGORY, spark, source_dir, **options)
+    return run_alone(SKU_CART_TOP_THREE_BY_CATEGORY, spark, origin, **options)
 
 
 @query
-def ads_page_path(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_page_path(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Moves from page to page by step number, for a flow chart of the business date's sessions."""
-    return run_alone(PAGE_PATH, spark, source_dir, **options)
+    return run_alone(PAGE_PATH, spark, origin, **options)
 
 
 @query
-def ads_traffic_by_channel(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_traffic_by_channel(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Visitors, sessions, session length and bounce rate per channel for the last 1, 7 and 30 days."""
-    return run_alone(TRAFFIC_BY_CHANNEL, spark, source_dir, **options)
+    return run_alone(TRAFFIC_BY_CHANNEL, spark, origin, **options)
 
 
 @query
-def ads_user_action_funnel(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_user_action_funnel(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The business date's funnel: home page, product page, cart, order and payment."""
-    return run_alone(USER_ACTION_FUNNEL, spark, source_dir, **options)
+    return run_alone(USER_ACTION_FUNNEL, spark, origin, **options)
 
 
 @query
-def ads_user_change(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_user_change(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Users who have now stayed away for a week, and users who came back after longer than that."""
-    return run_alone(USER_CHANGE, spark, source_dir, **options)
+    return run_alone(USER_CHANGE, spark, origin, **options)
 
 
 @query
-def ads_user_retention(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_user_retention(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """How many of the users who signed up on each of the last seven days came back on the business date."""
-    return run_alone(USER_RETENTION, spark, source_dir, **options)
+    return run_alone(USER_RETENTION, spark, origin, **options)
 
 
 @query
-def ads_user_stats(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def ads_user_stats(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """New and active users of the last 1, 7 and 30 days."""
-    return run_alone(USER_STATS, spark, source_dir, **options)
+    return run_alone(USER_STATS, spark, origin, **options)

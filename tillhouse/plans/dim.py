@@ -11,6 +11,7 @@ from tillhouse.operators import dimensions, user_history
 from tillhouse.plans.job import Grain, Job, JobOptions, run_alone
 from tillhouse.registry import query
 from tillhouse.sources import schemas
+from tillhouse.sources.reader import Origin
 from tillhouse.storage.table import Table
 
 ACTIVITY = Job(
@@ -21,6 +22,7 @@ ACTIVITY = Job(
         condition_amount decimal(16,2), condition_num bigint, benefit_amount decimal(16,2),
         benefit_discount decimal(16,2), benefit_rule string, benefit_level bigint, ds string""",
         key=("rule_id",),
+        required=("rule_id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.activity_rules(run.snapshot(schemas.BASE_INFO)),
@@ -35,6 +37,7 @@ COUPON = Job(
         range_type_name string, limit_num bigint, taken_count bigint, start_time timestamp_ntz,
         end_time timestamp_ntz, operate_time timestamp_ntz, expire_time timestamp_ntz, ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.coupons(run.snapshot(schemas.BASE_INFO)),
@@ -46,6 +49,7 @@ DATE = Job(
         """id bigint, date_id string, week_id int, week_day int, day_of_month int, month_num int,
         quarter_num int, year_num int, is_workday string, holiday_name string, ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.calendar(run.snapshot(schemas.BASE_INFO)),
@@ -57,6 +61,7 @@ PROMOTION_POS = Job(
         """id bigint, pos_location string, pos_type string, promotion_type string, create_time timestamp_ntz,
         operate_time timestamp_ntz, ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.promotion_positions(run.snapshot(schemas.BASE_INFO)),
@@ -67,6 +72,7 @@ PROMOTION_REFER = Job(
         "dim_promotion_refer",
         "id bigint, refer_name string, create_time timestamp_ntz, operate_time timestamp_ntz, ds string",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.promotion_referrers(run.snapshot(schemas.BASE_INFO)),
@@ -78,6 +84,7 @@ PROVINCE = Job(
         """id bigint, province_name string, area_code string, iso_code string, iso_3166_2 string,
         region_id bigint, region_name string, ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.provinces(run.snapshot(schemas.BASE_INFO)),
@@ -94,6 +101,7 @@ SKU = Job(
                                 sale_attr_value_name: string>>,
         create_time timestamp_ntz, ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: dimensions.skus(
@@ -108,6 +116,7 @@ USER_ZIP = Job(
         gender string, create_time timestamp_ntz, operate_time timestamp_ntz, start_date string,
         end_date string, ds string""",
         key=("id", "end_date"),
+        required=("id", "end_date"),
     ),
     Grain.OPEN_ENDED,
     lambda run: user_history.first_load(run.sources.read(schemas.USER_INFO, run.so_far), run.date),
@@ -117,48 +126,48 @@ JOBS = (ACTIVITY, COUPON, DATE, PROMOTION_POS, PROMOTION_REFER, PROVINCE, SKU, U
 
 
 @query
-def dim_activity(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_activity(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Promotion rules, each with its activity, type name and benefit in words."""
-    return run_alone(ACTIVITY, spark, source_dir, **options)
+    return run_alone(ACTIVITY, spark, origin, **options)
 
 
 @query
-def dim_coupon(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_coupon(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Coupons, each with its type name, range name and benefit in words."""
-    return run_alone(COUPON, spark, source_dir, **options)
+    return run_alone(COUPON, spark, origin, **options)
 
 
 @query
-def dim_date(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_date(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The calendar, with weeks, quarters, workdays and holidays."""
-    return run_alone(DATE, spark, source_dir, **options)
+    return run_alone(DATE, spark, origin, **options)
 
 
 @query
-def dim_promotion_pos(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_promotion_pos(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The positions in the shop where promotions are shown."""
-    return run_alone(PROMOTION_POS, spark, source_dir, **options)
+    return run_alone(PROMOTION_POS, spark, origin, **options)
 
 
 @query
-def dim_promotion_refer(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_promotion_refer(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The referrers that send visitors to the shop."""
-    return run_alone(PROMOTION_REFER, spark, source_dir, **options)
+    return run_alone(PROMOTION_REFER, spark, origin, **options)
 
 
 @query
-def dim_province(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_province(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Provinces, each with its codes and region."""
-    return run_alone(PROVINCE, spark, source_dir, **options)
+    return run_alone(PROVINCE, spark, origin, **options)
 
 
 @query
-def dim_sku(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_sku(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Products, each with its product line, three category levels, trademark and attributes."""
-    return run_alone(SKU, spark, source_dir, **options)
+    return run_alone(SKU, spark, origin, **options)
 
 
 @query
-def dim_user_zip(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dim_user_zip(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """First load of the user history: one open version per user, with name, phone and email masked."""
-    return run_alone(USER_ZIP, spark, source_dir, **options)
+    return run_alone(USER_ZIP, spark, origin, **options)

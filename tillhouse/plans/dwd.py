@@ -3,16 +3,21 @@
 Each function runs one job on its own; :func:`tillhouse.plans.job.run_alone` describes the options.
 """
 
+from collections.abc import Callable
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import codes
+from tillhouse.algorithms.joins import IdSet
 from tillhouse.days import ALL_DAYS
 from tillhouse.operators import trade_facts, user_facts
-from tillhouse.plans.job import Grain, Job, JobOptions, run_alone
+from tillhouse.plans.job import Grain, Job, JobOptions, Run, run_alone
 from tillhouse.registry import query
+from tillhouse.session import concurrently
 from tillhouse.sources import applog, schemas
+from tillhouse.sources.reader import Origin
 from tillhouse.storage.table import Table
 
 FAVOR_ADD = Job(
@@ -20,6 +25,7 @@ FAVOR_ADD = Job(
         "dwd_favor_add",
         "id bigint, user_id bigint, sku_id bigint, date_id string, create_time timestamp_ntz, ds string",
         key=("id",),
+        required=("id",),
     ),
     Grain.DAILY,
     lambda run: trade_facts.favor_adds(run.events(schemas.CART_FAVOR_INFO, "create_time")),
@@ -31,6 +37,7 @@ COUPON_USED = Job(
         """id bigint, coupon_id bigint, user_id bigint, order_id bigint, date_id string,
         payment_time timestamp_ntz, ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.DAILY,
     lambda run: trade_facts.coupon_uses(run.events(schemas.COUPON_USE, "used_time")),
@@ -42,6 +49,7 @@ CART_ADD = Job(
         """id bigint, user_id bigint, sku_id bigint, date_id string, create_time timestamp_ntz, sku_num bigint,
         ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.DAILY,
     lambda run: trade_facts.cart_adds(run.events(schemas.CART_FAVOR_INFO, "create_time")),
@@ -52,11 +60,23 @@ CART_SNAPSHOT = Job(
         "dwd_cart_snapshot",
         "id bigint, user_id bigint, sku_id bigint, sku_name string, sku_num bigint, ds string",
         key=("id",),
+        required=("id",),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_facts.open_cart_entries(run.sources.read(schemas.CART_FAVOR_INFO, run.so_far)),
 )
 
+
+def _order_lines(run: Run) -> DataFrame:
+    """For some recent days, the orders and links of older ones are skipped in the scan."""
+    lines = run.events(schemas.ORDER_DETAIL, "create_time")
+    orders, links = run.sources.read(schemas.ORDER_INFO), run.sources.read(schemas.ORDER_DETAIL_PROMO)
+    if run.days.first:
+        order_ids, line_ids = concurrently(lines.sparkSession, IdSet, [lines.select("order_id"), lines.select("id")])
+        orders, links = order_ids.near(orders, "id"), line_ids.near(links, "order_detail_id")
+    return trade_facts.order_lines(lines, orders, links)
+
+
 ORDER_DETAIL = Job(
     Table(
         "dwd_order_detail",
@@ -65,15 +85,40 @@ ORDER_DETAIL = Job(
         split_original_amount decimal(16,2), split_activity_amount decimal(16,2),
         split_coupon_amount decimal(16,2), split_total_amount decimal(16,2), ds string""",
         key=("id",),
+        required=("id",),
     ),
     Grain.DAILY,
-    lambda run: trade_facts.order_lines(
-        run.events(schemas.ORDER_DETAIL, "create_time"),
-        run.sources.read(schemas.ORDER_INFO),
-        run.sources.read(schemas.ORDER_DETAIL_PROMO),
-    ),
+    _order_lines,
 )
 
+
+def of_paid_orders(run: Run) -> Callable[[DataFrame, str], DataFrame]:
+    """A filter, by a column of order ids, for the orders that were paid on the days of a run.
+
+    A run for all days needs nearly every order, so nothing is filtered there.
+    """
+    if run.days == ALL_DAYS:
+        return lambda rows, _column: rows
+    return IdSet(trade_facts.successful(run.events(schemas.PAYMENT_INFO, "callback_time")).select("order_id")).among
+
+
+def _payments(run: Run) -> DataFrame:
+    payments = run.events(schemas.PAYMENT_INFO, "callback_time")
+    return trade_facts.named_payments(payments, run.snapshot(schemas.BASE_INFO))
+
+
+def _paid_lines_from_sources(run: Run) -> DataFrame:
+    """Payments take along their order's province, so that the lines are shuffled by order only once."""
+    narrow = of_paid_orders(run)
+    lines = narrow(run.sources.read(schemas.ORDER_DETAIL), "order_id")
+    links = run.sources.read(schemas.ORDER_DETAIL_PROMO)
+    if run.days != ALL_DAYS:
+        links = IdSet(lines.select("id")).among(links, "order_detail_id")
+    provinces = narrow(run.sources.read(schemas.ORDER_INFO), "id").select(F.col("id").alias("order_id"), "province_id")
+    promoted = trade_facts.with_promotions(trade_facts.priced_lines(lines), links)
+    return trade_facts.paid_lines(promoted, _payments(run).join(provinces, "order_id", "left"))
+
+
 PAY_DETAIL = Job(
     Table(
         "dwd_pay_detail",
@@ -85,11 +130,10 @@ PAY_DETAIL = Job(
     ),
     Grain.DAILY,
     lambda run: trade_facts.paid_lines(
-        run.read(ORDER_DETAIL, ALL_DAYS),
-        run.events(schemas.PAYMENT_INFO, "callback_time"),
-        run.snapshot(schemas.BASE_INFO),
+        of_paid_orders(run)(run.read(ORDER_DETAIL, ALL_DAYS), "order_id"), _payments(run)
     ),
     reads=(ORDER_DETAIL,),
+    shortcut=_paid_lines_from_sources,
 )
 
 TRADE_FLOW = Job(
@@ -100,6 +144,7 @@ TRADE_FLOW = Job(
         original_amount decimal(16,2), activity_reduce decimal(16,2), coupon_reduce decimal(16,2),
         total_amount decimal(16,2), payment_amount decimal(16,2), ds string""",
         key=("order_id",),
+        required=("order_id",),
     ),
     Grain.OPEN_ENDED,
     lambda run: trade_facts.order_flow(
@@ -165,60 +210,60 @@ JOBS = (
 
 
 @query
-def dwd_favor_add(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_favor_add(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Favourites, by the day they were added."""
-    return run_alone(FAVOR_ADD, spark, source_dir, **options)
+    return run_alone(FAVOR_ADD, spark, origin, **options)
 
 
 @query
-def dwd_coupon_used(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_coupon_used(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Coupons that were paid with, by the day of use."""
-    return run_alone(COUPON_USED, spark, source_dir, **options)
+    return run_alone(COUPON_USED, spark, origin, **options)
 
 
 @query
-def dwd_cart_add(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_cart_add(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Cart additions, by the day they were made."""
-    return run_alone(CART_ADD, spark, source_dir, **options)
+    return run_alone(CART_ADD, spark, origin, **options)
 
 
 @query
-def dwd_cart_snapshot(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_cart_snapshot(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The cart entries loaded by the business date that have not been ordered."""
-    return run_alone(CART_SNAPSHOT, spark, source_dir, **options)
+    return run_alone(CART_SNAPSHOT, spark, origin, **options)
 
 
 @query
-def dwd_order_detail(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_order_detail(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Order lines with buyer, province, promotions and amounts, by the day they were placed."""
-    return run_alone(ORDER_DETAIL, spark, source_dir, **options)
+    return run_alone(ORDER_DETAIL, spark, origin, **options)
 
 
 @query
-def dwd_pay_detail(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_pay_detail(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Order lines once per successful payment, by the day of payment."""
-    return run_alone(PAY_DETAIL, spark, source_dir, **options)
+    return run_alone(PAY_DETAIL, spark, origin, **options)
 
 
 @query
-def dwd_trade_flow(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_trade_flow(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """First load of the order flow: when each order was placed, paid and finished."""
-    return run_alone(TRADE_FLOW, spark, source_dir, **options)
+    return run_alone(TRADE_FLOW, spark, origin, **options)
 
 
 @query
-def dwd_page_view(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_page_view(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """The page views in the JSON log as flat rows, by load day. Other lines are skipped."""
-    return run_alone(PAGE_VIEW, spark, source_dir, **options)
+    return run_alone(PAGE_VIEW, spark, origin, **options)
 
 
 @query
-def dwd_user_login(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_user_login(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Logins: the first signed-in page view of each session, by load day."""
-    return run_alone(USER_LOGIN, spark, source_dir, **options)
+    return run_alone(USER_LOGIN, spark, origin, **options)
 
 
 @query
-def dwd_user_register(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dwd_user_register(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Sign-ups with the channel and device they were made on, by the day the account was created."""
-    return run_alone(USER_REGISTER, spark, source_dir, **options)
+    return run_alone(USER_REGISTER, spark, origin, **options)

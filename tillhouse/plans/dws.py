@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.algorithms.trailing import SUMMARY_WINDOWS, trailing_totals
 from tillhouse.operators import trade_facts, trade_summaries, traffic_summaries, user_history
+from tillhouse.operators.traffic_summaries import DEVICE
 from tillhouse.plans import dim, dwd
 from tillhouse.plans.job import Grain, Job, JobOptions, Labels, run_alone
 from tillhouse.registry import query
+from tillhouse.sources.reader import Origin
 from tillhouse.sources.schemas import ORDER_DETAIL, PAYMENT_INFO
 from tillhouse.storage.table import Table
 
@@ -33,7 +35,11 @@ def _amounts(period: str) -> str:
 
 
 PROVINCE_ORDER_1D = Job(
-    Table("dws_province_order_1d", f"{PROVINCE_COLUMNS}, order_count_1d bigint, {_amounts('1d')}, ds string"),
+    Table(
+        "dws_province_order_1d",
+        f"{PROVINCE_COLUMNS}, order_count_1d bigint, {_amounts('1d')}, ds string",
+        key=("ds", "province_id"),
+    ),
     Grain.DAILY,
     lambda run: trade_summaries.province_orders(run.read(dwd.ORDER_DETAIL)),
     reads=(dwd.ORDER_DETAIL,),
@@ -45,6 +51,7 @@ PROVINCE_ORDER_ND = Job(
         "dws_province_order_nd",
         f"""{PROVINCE_COLUMNS}, order_count_7d bigint, {_amounts("7d")},
         order_count_30d bigint, {_amounts("30d")}, ds string""",
+        key=("ds", "province_id"),
     ),
     Grain.SNAPSHOT,
     lambda run: trailing_totals(run.read(PROVINCE_ORDER_1D, run.last(_LONGEST_WINDOW)), ["province_id"], run.date),
@@ -56,6 +63,7 @@ USER_ORDER_1D = Job(
     Table(
         "dws_user_order_1d",
         f"user_id bigint, order_count_1d bigint, order_num_1d bigint, {_amounts('1d')}, ds string",
+        key=("ds", "user_id"),
     ),
     Grain.DAILY,
     lambda run: trade_summaries.user_orders(run.read(dwd.ORDER_DETAIL)),
@@ -68,6 +76,7 @@ USER_ORDER_TD = Job(
         """user_id bigint, order_date_first string, order_date_last string, order_count_td bigint,
         order_num_td bigint, original_amount_td decimal(16,2), activity_reduce_amount_td decimal(16,2),
         coupon_reduce_amount_td decimal(16,2), total_amount_td decimal(16,2), ds string""",
+        key=("ds", "user_id"),
     ),
     Grain.SNAPSHOT,
     lambda run: trade_summaries.user_orders_to_date(run.read(USER_ORDER_1D, run.so_far)),
@@ -78,6 +87,8 @@ USER_SKU_ORDER_1D = Job(
     Table(
         "dws_user_sku_order_1d",
         f"user_id bigint, {SKU_COLUMNS}, order_count_1d bigint, order_num_1d bigint, {_amounts('1d')}, ds string",
+        key=("ds", "user_id", "sku_id"),
+        required=("sku_id",),
     ),
     Grain.DAILY,
     lambda run: trade_summaries.user_sku_orders(run.read(dwd.ORDER_DETAIL)),
@@ -90,6 +101,8 @@ USER_SKU_ORDER_ND = Job(
         "dws_user_sku_order_nd",
         f"""user_id bigint, {SKU_COLUMNS}, order_count_7d bigint, order_num_7d bigint, {_amounts("7d")},
         order_count_30d bigint, order_num_30d bigint, {_amounts("30d")}, ds string""",
+        key=("ds", "user_id", "sku_id"),
+        required=("sku_id",),
     ),
     Grain.SNAPSHOT,
     lambda run: trailing_totals(
@@ -103,17 +116,26 @@ USER_PAYMENT_1D = Job(
     Table(
         "dws_user_payment_1d",
         "user_id bigint, payment_count_1d bigint, payment_num_1d bigint, payment_amount_1d decimal(16,2), ds string",
+        key=("ds", "user_id"),
     ),
     Grain.DAILY,
     lambda run: trade_summaries.user_payments(run.read(dwd.PAY_DETAIL)),
     reads=(dwd.PAY_DETAIL,),
     shortcut=lambda run: trade_summaries.user_payments(
-        trade_facts.paid_orders(run.sources.read(ORDER_DETAIL), run.events(PAYMENT_INFO, "callback_time"))
+        trade_facts.paid_orders(
+            dwd.of_paid_orders(run)(run.sources.read(ORDER_DETAIL), "order_id"),
+            run.events(PAYMENT_INFO, "callback_time"),
+        )
     ),
 )
 
 SKU_FAVOR_1D = Job(
-    Table("dws_sku_favor_1d", f"{SKU_COLUMNS}, favor_add_count_1d bigint, ds string"),
+    Table(
+        "dws_sku_favor_1d",
+        f"{SKU_COLUMNS}, favor_add_count_1d bigint, ds string",
+        key=("ds", "sku_id"),
+        required=("sku_id",),
+    ),
     Grain.DAILY,
     lambda run: trade_summaries.sku_favors(run.read(dwd.FAVOR_ADD)),
     reads=(dwd.FAVOR_ADD,),
@@ -125,6 +147,7 @@ USER_COUPON_USED_1D = Job(
         "dws_user_coupon_used_1d",
         """user_id bigint, coupon_id bigint, coupon_name string, coupon_type_code string, coupon_type_name string,
         benefit_rule string, used_count_1d bigint, ds string""",
+        key=("ds", "user_id", "coupon_id"),
     ),
     Grain.DAILY,
     lambda run: trade_summaries.user_coupon_uses(run.read(dwd.COUPON_USED)),
@@ -133,7 +156,11 @@ USER_COUPON_USED_1D = Job(
 )
 
 USER_CART_ADD_1D = Job(
-    Table("dws_user_cart_add_1d", "user_id bigint, cart_add_count_1d bigint, cart_add_num_1d bigint, ds string"),
+    Table(
+        "dws_user_cart_add_1d",
+        "user_id bigint, cart_add_count_1d bigint, cart_add_num_1d bigint, ds string",
+        key=("ds", "user_id"),
+    ),
     Grain.DAILY,
     lambda run: trade_summaries.user_cart_adds(run.read(dwd.CART_ADD)),
     reads=(dwd.CART_ADD,),
@@ -144,6 +171,7 @@ VISITOR_PAGE_VIEW_1D = Job(
         "dws_visitor_page_view_1d",
         """mid_id string, brand string, model string, operate_system string, page_id string,
         during_time_1d bigint, view_count_1d bigint, ds string""",
+        key=("ds", *DEVICE, "page_id"),
     ),
     Grain.DAILY,
     lambda run: traffic_summaries.visitor_page_views(run.read(dwd.PAGE_VIEW)),
@@ -155,6 +183,7 @@ SESSION_PAGE_VIEW_1D = Job(
         "dws_session_page_view_1d",
         """session_id string, mid_id string, brand string, model string, operate_system string,
         version_code string, channel string, during_time_1d bigint, page_count_1d bigint, ds string""",
+        key=("ds", "session_id", *DEVICE, "version_code", "channel"),
     ),
     Grain.DAILY,
     lambda run: traffic_summaries.session_page_views(run.read(dwd.PAGE_VIEW)),
@@ -165,7 +194,8 @@ USER_LOGIN_TD = Job(
     Table(
         "dws_user_login_td",
         "user_id bigint, login_date_last string, login_date_first string, login_count_td bigint, ds string",
-        key=("user_id",),
+        key=("ds", "user_id"),
+        required=("user_id",),
     ),
     Grain.SNAPSHOT,
     lambda run: traffic_summaries.user_logins_to_date(
@@ -192,78 +222,78 @@ JOBS = (
 
 
 @query
-def dws_province_order_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_province_order_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Orders, list value, discounts and revenue per day and province."""
-    return run_alone(PROVINCE_ORDER_1D, spark, source_dir, **options)
+    return run_alone(PROVINCE_ORDER_1D, spark, origin, **options)
 
 
 @query
-def dws_province_order_nd(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_province_order_nd(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Each province's orders and amounts over the last 7 and 30 days."""
-    return run_alone(PROVINCE_ORDER_ND, spark, source_dir, **options)
+    return run_alone(PROVINCE_ORDER_ND, spark, origin, **options)
 
 
 @query
-def dws_user_order_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_order_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Orders, units and amounts per day and buyer."""
-    return run_alone(USER_ORDER_1D, spark, source_dir, **options)
+    return run_alone(USER_ORDER_1D, spark, origin, **options)
 
 
 @query
-def dws_user_order_td(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_order_td(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Each buyer's first and last order day and lifetime totals, up to the business date."""
-    return run_alone(USER_ORDER_TD, spark, source_dir, **options)
+    return run_alone(USER_ORDER_TD, spark, origin, **options)
 
 
 @query
-def dws_user_sku_order_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_sku_order_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Order lines, units and amounts per day, buyer and product."""
-    return run_alone(USER_SKU_ORDER_1D, spark, source_dir, **options)
+    return run_alone(USER_SKU_ORDER_1D, spark, origin, **options)
 
 
 @query
-def dws_user_sku_order_nd(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_sku_order_nd(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Order lines, units and amounts per buyer and product over the last 7 and 30 days."""
-    return run_alone(USER_SKU_ORDER_ND, spark, source_dir, **options)
+    return run_alone(USER_SKU_ORDER_ND, spark, origin, **options)
 
 
 @query
-def dws_user_payment_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_payment_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Paid orders, units and amount per day and payer."""
-    return run_alone(USER_PAYMENT_1D, spark, source_dir, **options)
+    return run_alone(USER_PAYMENT_1D, spark, origin, **options)
 
 
 @query
-def dws_sku_favor_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_sku_favor_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Favourites per day and product."""
-    return run_alone(SKU_FAVOR_1D, spark, source_dir, **options)
+    return run_alone(SKU_FAVOR_1D, spark, origin, **options)
 
 
 @query
-def dws_user_coupon_used_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_coupon_used_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Coupon uses per day, user and coupon."""
-    return run_alone(USER_COUPON_USED_1D, spark, source_dir, **options)
+    return run_alone(USER_COUPON_USED_1D, spark, origin, **options)
 
 
 @query
-def dws_user_cart_add_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_cart_add_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Cart additions and their units per day and user."""
-    return run_alone(USER_CART_ADD_1D, spark, source_dir, **options)
+    return run_alone(USER_CART_ADD_1D, spark, origin, **options)
 
 
 @query
-def dws_visitor_page_view_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_visitor_page_view_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Dwell time and views per load day, device and page."""
-    return run_alone(VISITOR_PAGE_VIEW_1D, spark, source_dir, **options)
+    return run_alone(VISITOR_PAGE_VIEW_1D, spark, origin, **options)
 
 
 @query
-def dws_session_page_view_1d(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_session_page_view_1d(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Dwell time and pages per load day and session."""
-    return run_alone(SESSION_PAGE_VIEW_1D, spark, source_dir, **options)
+    return run_alone(SESSION_PAGE_VIEW_1D, spark, origin, **options)
 
 
 @query
-def dws_user_login_td(spark: SparkSession, source_dir: str, **options: Unpack[JobOptions]) -> DataFrame:
+def dws_user_login_td(spark: SparkSession, origin: Origin, **options: Unpack[JobOptions]) -> DataFrame:
     """Each user's sign-up day, last login day and number of logins, up to the business date."""
-    return run_alone(USER_LOGIN_TD, spark, source_dir, **options)
+    return run_alone(USER_LOGIN_TD, spark, origin, **options)

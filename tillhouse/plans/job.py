@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, DEFAULT_BUSINESS_DATE, OPEN_END, DateLike, Days, parse_date
-from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.reader import Origin, Sources, open_sources
 from tillhouse.storage.table import Table
+from tillhouse.storage.upsert import drop_moved
 from tillhouse.storage.warehouse import Receipt, Warehouse
 
 
@@ -137,8 +138,11 @@ class Run:
         days = self.days_of(job)
         if days.is_single:
             return self.warehouse.write_snapshot(job.table, days.last, self.rows(job))
-        covering = [OPEN_END] if job.grain is Grain.OPEN_ENDED else []
-        return self.warehouse.write(job.table, self.rows(job), covering=covering, regroup=not job.follows_load_days)
+        if job.grain is Grain.DAILY:
+            return self.warehouse.write(job.table, self.rows(job), regroup=not job.follows_load_days)
+        receipt = self.warehouse.write(job.table, self.rows(job), covering=[OPEN_END])
+        drop_moved(self.warehouse, job.table, receipt.days | {OPEN_END})
+        return receipt
 
     def _build(self, job: Job) -> DataFrame:
         return job.shortcut(self) if self.from_sources and job.shortcut else job.build(self)
@@ -155,7 +159,7 @@ class JobOptions(TypedDict, total=False):
 def run_alone(
     job: Job,
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     day: DateLike | None = None,
@@ -174,6 +178,6 @@ def run_alone(
         raise ValueError(f"{job.name} is not computed day by day; give it a business_date instead")
     days = Days.one_or_all(day)
     run_date = parse_date(business_date)
-    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), run_date, days, from_sources=True)
+    run = Run(open_sources(spark, origin), warehouse or Warehouse.scratch(spark), run_date, days, from_sources=True)
     run.execute(job)
     return run.warehouse.published(job.table, run.days_of(job))

@@ -10,11 +10,13 @@ from graphlib import TopologicalSorter
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tillhouse.days import Days
+from tillhouse.days import ALL_DAYS, Days
 from tillhouse.plans import ads, dim, dwd, dws
 from tillhouse.plans.job import Job, Run
 from tillhouse.session import CONCURRENT_JOBS, concurrently, small_frame
-from tillhouse.sources.schemas import ALL_SOURCES
+from tillhouse.sources.intake import INTAKE, record_intake
+from tillhouse.sources.reader import Sources
+from tillhouse.sources.schemas import ALL_SOURCES, SNAPSHOT_SOURCES
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Receipt, Warehouse
 
@@ -95,12 +97,16 @@ class Progress:
             return result
 
         if not self._resume:
-            self._finished -= {job.name for job in jobs}
-            self._store()
+            self.forget(jobs)
         pending = [job for job in jobs if job.name not in self._finished]
         logger.info("%s: %d jobs to run, %d finished before", self._day, len(pending), len(jobs) - len(pending))
         return in_dependency_order(self._warehouse.spark, pending, run_and_record)
 
+    def forget(self, jobs: Sequence[Job]) -> None:
+        """Record the jobs as not finished."""
+        self._finished -= {job.name for job in jobs}
+        self._store()
+
     def _store(self) -> None:
         """Bring the table up to date. Jobs that finish while it is being written share the next write."""
         with self._lock:
@@ -111,7 +117,16 @@ class Progress:
                 self._stored = names
 
 
+def check_sources(sources: Sources, day: date) -> None:
+    """Raise unless every source has its declared schema and every snapshot source its copy for ``day``."""
+    concurrently(sources.spark, sources.check, ALL_SOURCES)
+    concurrently(sources.spark, lambda table: sources.snapshot(table, day), SNAPSHOT_SOURCES)
+
+
 def build(run: Run, jobs: Sequence[Job] = ALL_JOBS, *, resume: bool = False) -> dict[Job, Receipt]:
-    """Check the sources against their declared schemas, then run the jobs and record each as it finishes."""
-    concurrently(run.warehouse.spark, run.sources.check, ALL_SOURCES)
+    """Check the sources, then run the jobs and record each as it finishes."""
+    check_sources(run.sources, run.date)
+    is_whole = set(jobs) == set(ALL_JOBS) and run.days == ALL_DAYS
+    if is_whole and not (resume and run.warehouse.has_day(INTAKE, run.date)):
+        record_intake(run.sources, run.warehouse, run.date)
     return Progress(run.warehouse, run.date, resume=resume).run(jobs, run.execute)

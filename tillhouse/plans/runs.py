@@ -11,7 +11,7 @@ from tillhouse.plans.job import Job, Run
 from tillhouse.plans.runner import ALL_JOBS, Progress, build, in_dependency_order, jobs_named, with_upstream
 from tillhouse.registry import query
 from tillhouse.session import small_frame
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.storage.warehouse import Receipt, Warehouse
 
 TRADE_JOBS = (dim.SKU, dwd.ORDER_DETAIL, dws.USER_SKU_ORDER_1D, dws.USER_SKU_ORDER_ND, ads.ORDER_STATS_BY_BRAND)
@@ -31,7 +31,7 @@ def run_summary(spark: SparkSession, receipts: Mapping[Job, Receipt]) -> DataFra
 @query
 def warehouse_full_run(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     jobs: Sequence[str] = (),
@@ -44,14 +44,14 @@ def warehouse_full_run(
     """
     run_date = parse_date(business_date)
     selected = with_upstream(jobs_named(jobs)) if jobs else ALL_JOBS
-    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), run_date)
+    run = Run(open_sources(spark, origin), warehouse or Warehouse.scratch(spark), run_date)
     return run_summary(spark, build(run, selected))
 
 
 @query
 def warehouse_resume_run(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     stop_in: Job = dws.USER_SKU_ORDER_1D,
@@ -62,7 +62,7 @@ def warehouse_resume_run(
     The run stops when ``stop_in`` has written its table but is not yet recorded as finished. The
     restart knows only the stored record: it skips what is finished and does the rest.
     """
-    run = Run(FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark), parse_date(business_date))
+    run = Run(open_sources(spark, origin), warehouse or Warehouse.scratch(spark), parse_date(business_date))
 
     def execute_until_stopped(job: Job) -> None:
         run.execute(job)
@@ -78,7 +78,7 @@ def warehouse_resume_run(
 @query
 def traffic_daily_run(
     spark: SparkSession,
-    source_dir: str,
+    origin: Origin,
     *,
     business_date: DateLike = DEFAULT_BUSINESS_DATE,
     nights: int = 3,
@@ -89,7 +89,7 @@ def traffic_daily_run(
     The log before the first of the ``nights`` is back-filled at once. After that, each night parses
     only its own day of the log, and the report takes the other days from the session table.
     """
-    sources, warehouse = FileSources(spark, source_dir), warehouse or Warehouse.scratch(spark)
+    sources, warehouse = open_sources(spark, origin), warehouse or Warehouse.scratch(spark)
     eve = add_days(parse_date(business_date), -nights)
     in_dependency_order(spark, TRAFFIC_LOADS, Run(sources, warehouse, eve, Days.up_to(eve)).execute)
     for night in Days.trailing(parse_date(business_date), nights):

@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import of_kind
 
 
@@ -38,13 +38,13 @@ def _not_in(target: str) -> Column:
 
 @query
 def source_integrity_audit(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Count the broken references and double payments that would drop, blank or multiply rows later on.
 
     There is always one row per check. A null reference counts as broken.
     """
-    sources, day = FileSources(spark, source_dir), parse_date(business_date)
+    sources, day = open_sources(spark, origin), parse_date(business_date)
     orders, lines, payments = map(sources.read, (schemas.ORDER_INFO, schemas.ORDER_DETAIL, schemas.PAYMENT_INFO))
     mentions = count_mentions(
         order=orders.select("id"),

@@ -7,7 +7,7 @@ from tillhouse.algorithms.joins import stack
 from tillhouse.functions.numbers import share
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 
 # The column of each event source that says when the event happened.
 EVENT_TIMES = {
@@ -35,8 +35,8 @@ def completeness(all_delays: DataFrame) -> DataFrame:
 
 
 @query
-def source_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_lateness_profile(spark: SparkSession, origin: Origin) -> DataFrame:
     """For each event source, how many rows are loaded how many days late, and how complete a day is by then."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     of_tables = (delays(sources.read(table), table.name, time) for table, time in EVENT_TIMES.items())
     return completeness(stack(delays(sources.page_views(), schemas.LOG.name, "date_id"), *of_tables))

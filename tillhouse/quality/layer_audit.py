@@ -1,21 +1,35 @@
 """An audit that nothing is lost or doubled on the way from the sources through facts to summaries."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import stack
-from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, parse_date
+from tillhouse import codes
+from tillhouse.algorithms.joins import look_up, stack
+from tillhouse.days import DEFAULT_BUSINESS_DATE, OPEN_END, DateLike, parse_date
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import day_of
+from tillhouse.operators.trade_facts import finishing, successful
+from tillhouse.operators.user_history import latest_users
 from tillhouse.plans import dwd, dws
-from tillhouse.plans.job import Job, Run
-from tillhouse.plans.runner import in_dependency_order, with_upstream
+from tillhouse.plans.job import Grain, Job, Run
+from tillhouse.plans.runner import ALL_JOBS, in_dependency_order, with_upstream
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources, Sources
-from tillhouse.sources.schemas import CART_FAVOR_INFO, COUPON_USE, ORDER_DETAIL, of_kind
+from tillhouse.sources import applog
+from tillhouse.sources.reader import Origin, Sources, open_sources
+from tillhouse.sources.schemas import (
+    CART_FAVOR_INFO,
+    COUPON_USE,
+    ORDER_DETAIL,
+    ORDER_INFO,
+    ORDER_STATUS_LOG,
+    PAYMENT_INFO,
+    USER_INFO,
+    of_kind,
+)
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 EACH_ROW = "1"
@@ -32,58 +46,78 @@ class Control:
     """
 
     measure: str
-    source: Callable[[Sources], DataFrame]
+    source: DataFrame
     term: str
     tables: Mapping[Job, str]
 
 
 def _dated(rows: DataFrame, time: str) -> DataFrame:
-    return rows.where(F.isnotnull(time)).withColumn("ds", day_of(time))
-
-
-CONTROLS = (
-    Control(
-        "order_amount",
-        lambda sources: _dated(sources.read(ORDER_DETAIL), "create_time"),
-        "split_total_amount",
-        {
-            dwd.ORDER_DETAIL: "split_total_amount",
-            dws.PROVINCE_ORDER_1D: "order_total_amount_1d",
-            dws.USER_ORDER_1D: "order_total_amount_1d",
-            dws.USER_SKU_ORDER_1D: "order_total_amount_1d",
-        },
-    ),
-    Control(
-        "cart_additions",
-        lambda sources: _dated(of_kind(sources.read(CART_FAVOR_INFO), "cart"), "create_time"),
-        EACH_ROW,
-        {dwd.CART_ADD: EACH_ROW, dws.USER_CART_ADD_1D: "cart_add_count_1d"},
-    ),
-    Control(
-        "favourites",
-        lambda sources: _dated(of_kind(sources.read(CART_FAVOR_INFO), "favor"), "create_time"),
-        EACH_ROW,
-        {dwd.FAVOR_ADD: EACH_ROW, dws.SKU_FAVOR_1D: "favor_add_count_1d"},
-    ),
-    Control(
-        "coupon_uses",
-        lambda sources: _dated(sources.read(COUPON_USE), "used_time"),
-        EACH_ROW,
-        {dwd.COUPON_USED: EACH_ROW, dws.USER_COUPON_USED_1D: "used_count_1d"},
-    ),
-)
+    return rows.withColumn("ds", day_of(time))
+
+
+def _order_controls(sources: Sources) -> Iterator[Control]:
+    lines = _dated(sources.read(ORDER_DETAIL), "create_time")
+    by_order = dws.PROVINCE_ORDER_1D, dws.USER_ORDER_1D
+    amounts = dict.fromkeys((*by_order, dws.USER_SKU_ORDER_1D), "order_total_amount_1d")
+    yield Control("order_amount", lines, "split_total_amount", {dwd.ORDER_DETAIL: "split_total_amount"} | amounts)
+    yield Control("order_lines", lines, EACH_ROW, {dwd.ORDER_DETAIL: EACH_ROW, dws.USER_SKU_ORDER_1D: "order_count_1d"})
+    orders = lines.select("ds", "order_id").distinct()
+    yield Control("orders_with_lines", orders, EACH_ROW, dict.fromkeys(by_order, "order_count_1d"))
+
+    finishes = finishing(sources.read(ORDER_STATUS_LOG)).groupBy(F.col("order_id").alias("id"))
+    finish_days = finishes.agg(day_of(F.min("create_time")).alias("ds"))
+    flow = sources.read(ORDER_INFO).select("id").join(finish_days, "id", "left").fillna({"ds": OPEN_END})
+    yield Control("orders", flow, EACH_ROW, {dwd.TRADE_FLOW: EACH_ROW})
+
+
+def _payment_controls(sources: Sources) -> Iterator[Control]:
+    totals = F.count("*").alias("lines"), F.sum("sku_num").alias("units"), F.sum("split_total_amount").alias("amount")
+    orders = sources.read(ORDER_DETAIL).groupBy("order_id").agg(*totals)
+    payments = look_up(_dated(successful(sources.read(PAYMENT_INFO)), "callback_time"), orders, "order_id", "inner")
+    paid = materialize(payments.groupBy("ds").agg(*(F.sum(name).alias(name) for name in ("lines", "units", "amount"))))
+    facts, summary = dwd.PAY_DETAIL, dws.USER_PAYMENT_1D
+    yield Control("paid_amount", paid, "amount", {facts: "split_payment_amount", summary: "payment_amount_1d"})
+    yield Control("paid_units", paid, "units", {facts: "sku_num", summary: "payment_num_1d"})
+    yield Control("paid_lines", paid, "lines", {facts: EACH_ROW})
+
+
+def _interaction_controls(sources: Sources) -> Iterator[Control]:
+    carts, favors = (_dated(of_kind(sources.read(CART_FAVOR_INFO), kind), "create_time") for kind in ("cart", "favor"))
+    uses = _dated(sources.read(COUPON_USE).where(F.isnotnull("used_time")), "used_time")
+    cart_tables = {dwd.CART_ADD: EACH_ROW, dws.USER_CART_ADD_1D: "cart_add_count_1d"}
+    yield Control("cart_additions", carts, EACH_ROW, cart_tables)
+    yield Control("favourites", favors, EACH_ROW, {dwd.FAVOR_ADD: EACH_ROW, dws.SKU_FAVOR_1D: "favor_add_count_1d"})
+    yield Control("coupon_uses", uses, EACH_ROW, {dwd.COUPON_USED: EACH_ROW, dws.USER_COUPON_USED_1D: "used_count_1d"})
+
+
+def _traffic_controls(sources: Sources) -> Iterator[Control]:
+    """The raw log is parsed once, into counts per session that serve all three measures."""
+    signing_up = F.when(F.col("page_id") == codes.REGISTER_PAGE, F.col("user_id")).alias("user_id")
+    kinds = "ds", "session_id", F.isnotnull("user_id").alias("is_signed_in"), signing_up
+    views = materialize(applog.page_views(sources.log()).groupBy(*kinds).agg(F.count("*").alias("views")))
+    summaries = {dws.VISITOR_PAGE_VIEW_1D: "view_count_1d", dws.SESSION_PAGE_VIEW_1D: "page_count_1d"}
+    yield Control("page_views", views, "views", {dwd.PAGE_VIEW: EACH_ROW} | summaries)
+
+    sessions = views.where("is_signed_in").select("ds", "session_id").distinct()
+    yield Control("logins", sessions, EACH_ROW, {dwd.USER_LOGIN: EACH_ROW})
+
+    users = _dated(latest_users(sources.read(USER_INFO), "create_time"), "create_time")
+    users = users.join(views.groupBy("user_id").agg(F.sum("views").alias("views")), "user_id", "left")
+    yield Control("sign_ups", users, "coalesce(views, 1)", {dwd.USER_REGISTER: EACH_ROW})
 
 
 def audit(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Per measure, table and day: the source's total, the stored total, and whether it ``agrees``.
 
-    A day that disagrees is one to redo, most often because late rows have come since it was written.
+    Every daily fact and summary, and the order flow, has at least one measure. A day that disagrees
+    is one to redo, most often because late rows have come since it was written.
     """
-    return stack(*(_compare(control, sources, warehouse) for control in CONTROLS))
+    kinds = _order_controls, _payment_controls, _interaction_controls, _traffic_controls
+    return stack(*(_compare(control, warehouse) for controls in kinds for control in controls(sources)))
 
 
-def _compare(control: Control, sources: Sources, warehouse: Warehouse) -> DataFrame:
-    sides = {"source_total": (control.source(sources), control.term)}
+def _compare(control: Control, warehouse: Warehouse) -> DataFrame:
+    sides = {"source_total": (control.source, control.term)}
     sides |= {job.name: (warehouse.read(job.table), term) for job, term in control.tables.items()}
     terms = stack(*(rows.select("ds", F.expr(term).alias(side)) for side, (rows, term) in sides.items()))
     totals = terms.groupBy("ds").agg(*(or_zero(F.sum(side)).cast("decimal(26,2)").alias(side) for side in sides))
@@ -99,10 +133,10 @@ def _compare(control: Control, sources: Sources, warehouse: Warehouse) -> DataFr
 
 @query
 def warehouse_layer_audit(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
-    """Build the trade tables as known on the business date, and audit them against all rows loaded since."""
-    sources, warehouse, day = FileSources(spark, source_dir), Warehouse.scratch(spark), parse_date(business_date)
-    audited = with_upstream(job for control in CONTROLS for job in control.tables)
+    """Build the daily tables as known on the business date, and audit them against all rows loaded since."""
+    sources, warehouse, day = open_sources(spark, origin), Warehouse.scratch(spark), parse_date(business_date)
+    audited = with_upstream([dwd.TRADE_FLOW, *(job for job in ALL_JOBS if job.grain is Grain.DAILY)])
     in_dependency_order(spark, audited, Run(sources.loaded_by(day), warehouse, day).execute)
     return audit(sources, warehouse)

@@ -1,15 +1,15 @@
 """Sorting raw log lines into accepted and quarantined ones, so that every line is accounted for."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.joins import stack
-from tillhouse.days import DateLike, Days, days_in
+from tillhouse.days import DateLike, Days
 from tillhouse.functions.numbers import whole_number
 from tillhouse.registry import query
 from tillhouse.sources.applog import parse_lines
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
+from tillhouse.storage.scratch import staging
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -33,23 +33,21 @@ def with_status(log: DataFrame) -> DataFrame:
 
 def validate(log: DataFrame, warehouse: Warehouse) -> None:
     """Write each line, unchanged, to the accepted or the quarantine table, replacing its day in both."""
-    # Both tables are fed from one parse. A block that is lost with its executor is simply parsed again.
-    checked = with_status(log).persist(StorageLevel.DISK_ONLY)
-    try:
-        days = days_in(checked)
-        warehouse.write(ACCEPTED, checked.where(F.col("status") == OK), covering=days, regroup=False)
-        warehouse.write(QUARANTINE, checked.where(F.col("status") != OK), covering=days)
-    finally:
-        checked.unpersist()
+    # One parse sorts the lines by status in shared storage, and each table then reads only its own share.
+    with staging(warehouse.spark) as stage:
+        checked = stage(with_status(log), "status")
+        accepted = warehouse.write(ACCEPTED, checked.where(F.col("status") == OK), regroup=False)
+        set_aside = warehouse.write(QUARANTINE, checked.where(F.col("status") != OK), covering=accepted.days)
+    warehouse.clear(ACCEPTED, set_aside.days - accepted.days)
 
 
 @query
 def log_validation_quarantine(
-    spark: SparkSession, source_dir: str, *, day: DateLike | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, origin: Origin, *, day: DateLike | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Validate all load days of the log, or one ``day``, and count the stored lines per day and status."""
     days = Days.one_or_all(day)
     warehouse = warehouse or Warehouse.scratch(spark)
-    validate(FileSources(spark, source_dir).log(days), warehouse)
+    validate(open_sources(spark, origin).log(days), warehouse)
     stored = stack(warehouse.read(ACCEPTED, days).withColumn("status", F.lit(OK)), warehouse.read(QUARANTINE, days))
     return stored.groupBy("ds", "status").agg(F.count("*").alias("line_count"))

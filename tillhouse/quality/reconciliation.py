@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import sum_amount
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
 from tillhouse.sources import schemas
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 
 
 def amount_disagreements(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def amount_disagreements(orders: DataFrame, lines: DataFrame, payments: DataFram
 
 
 @query
-def order_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_amount_reconciliation(spark: SparkSession, origin: Origin) -> DataFrame:
     """Orders whose header, lines and successful payments disagree about the amount."""
-    read = FileSources(spark, source_dir).read
+    read = open_sources(spark, origin).read
     return amount_disagreements(read(schemas.ORDER_INFO), read(schemas.ORDER_DETAIL), read(schemas.PAYMENT_INFO))

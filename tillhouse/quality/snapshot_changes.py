@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, add_days, parse_date
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import Origin, open_sources
 from tillhouse.sources.schemas import SKU_INFO
 
 
@@ -29,10 +29,10 @@ def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 @query
 def sku_snapshot_changes(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Products added to, removed from or changed in the catalogue since the day before the business date."""
-    sources, day = FileSources(spark, source_dir), parse_date(business_date)
+    sources, day = open_sources(spark, origin), parse_date(business_date)
     changes = changes_between(sources.snapshot(SKU_INFO, add_days(day, -1)), sources.snapshot(SKU_INFO, day), "id")
     return changes.select(
         F.col("id").alias("sku_id"),

@@ -1,6 +1,6 @@
 """The named queries of the library, and the SQL that states what each one returns.
 
-A query is a function ``(spark, source_dir, ...) -> DataFrame`` that goes all the way from the raw
+A query is a function ``(spark, origin, ...) -> DataFrame`` that goes all the way from the raw
 tables to a result. Where plain SQL can state that result, ``sql/<name>.sql`` beside the query does
 so in DuckDB's dialect, and the tests hold the two against each other. A line ``-- uses: a, b`` in
 such a file makes the statements ``a.sql`` and ``b.sql`` available to it under those names.

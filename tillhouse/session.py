@@ -3,8 +3,12 @@
 The settings here only make the jobs faster; their results are the same in any session.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import os
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow
 from pyspark import inheritable_thread_target
@@ -21,6 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small result may still be written to many day partitions, which is work for many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Parsing costs far more than opening a file, so even a few megabytes are worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Iterative jobs checkpoint every few steps; let Spark drop those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A warehouse run compiles far more distinct stages than the default cache of 100 holds.
@@ -31,6 +37,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting that is held: how many threads hold it, and the value that it had before.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_usual_values: dict[tuple[SparkSession, str], str | None] = {}
+_holding = threading.Lock()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -38,6 +49,41 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def lasting_catalog(folder: str | None = None) -> dict[str, str]:
+    """Settings for a new session whose tables outlive it.
+
+    They are kept in the Hive metastore that Spark is configured with or, given a ``folder`` of this
+    machine, in an embedded database there, which needs no server and serves one process at a time.
+    """
+    settings = {"spark.sql.catalogImplementation": "hive"}
+    if folder:
+        database = os.path.join(os.path.abspath(folder), "metastore")
+        settings["spark.hadoop.javax.jdo.option.ConnectionURL"] = f"jdbc:derby:{database};create=true"
+    return settings
+
+
+@contextmanager
+def holding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value until the last thread that needs it has left its ``with`` block."""
+    key = spark, setting
+    with _holding:
+        if not _holders[key]:
+            _usual_values[key] = spark.conf.get(setting, None)
+            spark.conf.set(setting, value)
+        _holders[key] += 1
+    try:
+        yield
+    finally:
+        with _holding:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                if (usual := _usual_values.pop(key)) is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, usual)
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply a function that starts Spark jobs to each item, several at a time, keeping their order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

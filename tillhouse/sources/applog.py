@@ -5,6 +5,7 @@ bare, quoted or as words, so every member is declared as text and converted afte
 then blanks one column and never the whole line.
 """
 
+import secrets
 from collections.abc import Sequence
 from functools import cache
 
@@ -49,7 +50,8 @@ NUMBER_MEMBERS = {
 # The key that only the lines of signed-in users have.
 USER_KEY = "uid"
 
-_ENVELOPE_SCHEMA = f"items array<{LINE_SCHEMA}>, closed boolean, irregular string"
+# Opens and closes the envelope that a line is parsed in. No client can know it, so no line can forge either end.
+_SEAL = f"s{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -61,16 +63,21 @@ def parse_lines(log: DataFrame) -> DataFrame:
     """Add ``line``: the parsed ``log``, or null if that is not exactly one valid JSON object.
 
     Spark's parser stops after the first value and would accept a line with junk behind it, so each
-    line is read inside an envelope whose end must be reached. A line that does not fit the schema
-    is either broken or valid with a member of another type; only those few are parsed again to
-    tell which.
+    line is read as the first of two items in a sealed list. A line that does not fit the schema is
+    either broken or valid with a member of another type. Only those few are parsed again, by a schema
+    that every object fits, to tell which.
     """
-    envelope = F.concat(F.lit('{"items":['), "log", F.lit('],"closed":true}'))
-    # As the output of a generator, the parse is not copied into every filter that uses a member.
-    parsed = log.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))))
-    is_json = F.isnull("irregular") | F.try_parse_json("irregular").isNotNull()
-    is_one_value = F.col("closed") & (F.size("items") == 1)
-    return parsed.select(*log.columns, F.when(is_one_value & is_json, F.get("items", 0)).alias("line"))
+
+    def opened(envelope: Column, item_schema: str) -> Column:
+        return F.from_json(envelope, f"{_SEAL} array<{item_schema}>, irregular string", _STRICT_JSON)
+
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "log", F.lit(f',{{"ts":"{_SEAL}"}}]}}'))
+    # As the output of a generator, neither parse is copied into every filter that uses a member.
+    parsed = log.select("*", F.inline(F.array(opened(sealed, LINE_SCHEMA))).alias("items", "irregular"))
+    is_json = F.isnull(opened(F.col("irregular"), "struct<ts: string>")["irregular"])
+    is_one_value = (F.size("items") == 2) & (F.get("items", 1)["ts"] == _SEAL)
+    judged = parsed.withColumn("is_sound", F.explode(F.array(is_one_value & is_json)))
+    return judged.select(*log.columns, F.when(F.col("is_sound"), F.get("items", 0)).alias("line"))
 
 
 def page_views(log: DataFrame) -> DataFrame:

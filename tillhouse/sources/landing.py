@@ -9,7 +9,7 @@ from tillhouse.algorithms.joins import stack
 from tillhouse.days import ALL_DAYS, DateLike, Days
 from tillhouse.registry import query
 from tillhouse.session import concurrently
-from tillhouse.sources.reader import FileSources, Sources
+from tillhouse.sources.reader import Origin, Sources, open_sources
 from tillhouse.sources.schemas import ALL_SOURCES
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -46,12 +46,12 @@ class LandedSources(Sources):
 
 @query
 def source_partitioned_landing(
-    spark: SparkSession, source_dir: str, *, day: DateLike | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, origin: Origin, *, day: DateLike | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land all load days of the raw sources, or one ``day``, and count the stored rows per table and day."""
     days = Days.one_or_all(day)
     warehouse = warehouse or Warehouse.scratch(spark)
-    land(FileSources(spark, source_dir), warehouse, days)
+    land(open_sources(spark, origin), warehouse, days)
     stored = (
         warehouse.read(landed(source), days).select(F.lit(source.name).alias("table_name"), "ds")
         for source in ALL_SOURCES

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import copy
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ from tillhouse.algorithms.joins import stack
 from tillhouse.days import ALL_DAYS, Days, days_in, parse_date
 from tillhouse.functions.times import iso_day
 from tillhouse.sources import applog, schemas
-from tillhouse.storage.table import Table
+from tillhouse.storage.scratch import first_entries
+from tillhouse.storage.table import MissingSnapshot, SchemaMismatch, Table
 
 # The most file bytes in one streaming batch, so that a long backlog is worked off in steps.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default Spark silently skips files that are a week older than the newest. No file is too old here.
+_ANY_FILE_AGE = "100000000d"
+
 
 class Sources(ABC):
     """The raw tables, wherever they are kept.
@@ -31,6 +37,8 @@ class Sources(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._visible = ALL_DAYS
+        self._overdue: Mapping[Table, Collection[date]] = {}
+        self._found_snapshots: set[tuple[Table, date]] = set()
 
     @abstractmethod
     def check(self, table: Table) -> None:
@@ -50,13 +58,32 @@ class Sources(ABC):
         narrowed._visible = self._visible & days
         return narrowed
 
+    def with_overdue(self, days: Mapping[Table, Collection[date]]) -> Self:
+        """The same tables, with earlier load days whose rows have yet to be taken in. See :meth:`arrivals`."""
+        marked = copy.copy(self)
+        marked._overdue = days
+        return marked
+
+    def arrival_days(self, table: Table, day: date) -> list[date]:
+        """The load days that the load of ``day`` has to take in: any that are overdue, and then its own."""
+        return sorted({*self._overdue.get(table, ()), day})
+
+    def arrivals(self, table: Table, day: date) -> DataFrame:
+        """The rows of :meth:`arrival_days`."""
+        return stack(*(self.read(table, Days.only(loaded)) for loaded in self.arrival_days(table, day)))
+
     def read(self, table: Table, loaded: Days = ALL_DAYS) -> DataFrame:
         """The rows that were loaded on the given days."""
         return self._scan(table, loaded & self._visible)
 
     def snapshot(self, table: Table, day: date) -> DataFrame:
-        """One day's full copy of a snapshot table."""
-        return self.read(table, Days.only(day)).drop("ds")
+        """One day's full copy of a snapshot table. If the table has only other days, that is an error."""
+        rows = self.read(table, Days.only(day))
+        if (table, day) not in self._found_snapshots:
+            if rows.isEmpty() and not self._scan(table, ALL_DAYS).isEmpty():
+                raise MissingSnapshot(f"{table.name} has no copy for {day}")
+            self._found_snapshots.add((table, day))
+        return rows.drop("ds")
 
     def events(self, table: Table, time_column: str, happened: Days) -> DataFrame:
         """The rows whose event happened on the given days, whenever they were loaded."""
@@ -81,41 +108,40 @@ class FileSources(Sources):
     """Raw tables in a folder, each a Parquet file or folder named ``<table>.parquet``, with ``ds`` as ``yyyyMMdd``.
 
     A table's folder may have a subfolder ``ds=<day>`` per load day, as a large one should. Its files
-    are listed on first use, so all jobs of a run see the same rows even while new files arrive.
+    are checked and listed on first use, so all jobs of a run see the same rows even while new files arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self._folder = folder
         self._listed: dict[Table, DataFrame] = {}
+        self._streamed: Mapping[Table, Sequence[str]] = {}
 
     def check(self, table: Table) -> None:
-        found = self.spark.read.parquet(self._path(table))
-        if self._has_day_folders(table):
-            # Folder names carry no type, and Spark takes yyyyMMdd for a number.
-            found = found.withColumn("ds", F.col("ds").cast("string"))
-        table.check(found.schema)
+        self._scan(table, ALL_DAYS)
 
-    def log(self, loaded: Days = ALL_DAYS, *, mentioning: Sequence[str] = ()) -> DataFrame:
-        """Raw log lines, dealt out to more tasks if the layout of the files would leave most cores idle.
-
-        Parsing a line costs several times more than moving it. A log whose splits fill the cluster
-        is left where it is.
-        """
-        lines = super().log(loaded, mentioning=mentioning)
-        cores = self.spark.sparkContext.defaultParallelism
-        if loaded.is_single:
-            # Without day folders, one day lies in only a few of the splits that Spark plans.
-            return lines if self._has_day_folders(schemas.LOG) else lines.repartition(cores)
-        if 2 * lines.rdd.getNumPartitions() < cores:
-            # Each split's days stay whole, so that writing them makes no more files than before.
-            return lines.repartition(2 * cores, "ds", F.spark_partition_id())
-        return lines
+    def entries(self, table: Table, limit: int) -> list[str] | None:
+        """The names of up to ``limit`` files and subfolders of a table, or ``None`` if it is a single file."""
+        return first_entries(self.spark, self._path(table), limit)
+
+    def streaming_only(self, entries: Mapping[Table, Sequence[str]]) -> Self:
+        """The same tables, whose streams see only these of their :meth:`entries`, as if no others had arrived."""
+        narrowed = copy.copy(self)
+        narrowed._streamed = entries
+        return narrowed
 
     def stream(self, table: Table) -> DataFrame:
-        """The table as a stream of the files that appear in its folder."""
-        reader = self.spark.readStream.schema(table.columns).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        return reader.parquet(self._path(table)).withColumn("ds", iso_day("ds"))
+        """The table as a stream of its file, or of the files that appear in its folder, however old they are."""
+        reader = self.spark.readStream.schema(table.columns)
+        reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_ANY_FILE_AGE)
+        path = self._path(table)
+        if table in self._streamed:
+            reader.option("basePath", path)
+            path = _any_of(path, self._streamed[table])
+        elif self.entries(table, 0) is None:
+            # Spark streams a folder or a pattern, but not a plain file.
+            path = _any_of(self._folder, [f"{table.name}.parquet"])
+        return reader.parquet(path).withColumn("ds", iso_day("ds"))
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
         """Add rows, as :meth:`read` gives them, to the table's folder in the form that a collector would."""
@@ -123,12 +149,35 @@ class FileSources(Sources):
 
     def _scan(self, table: Table, loaded: Days) -> DataFrame:
         if table not in self._listed:
-            self._listed[table] = self.spark.read.schema(table.columns).parquet(self._path(table))
+            self._listed[table] = self._checked(table)
         return self._listed[table].where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
 
-    def _has_day_folders(self, table: Table) -> bool:
-        # To any schema that it is given, Spark adds the columns that it finds in folder names.
-        return "ds" in self.spark.read.schema("unused int").parquet(self._path(table)).columns
+    def _checked(self, table: Table) -> DataFrame:
+        """The table as declared. Every file's footer is looked at first, as a renamed column would read as null."""
+        try:
+            found = self.spark.read.parquet(self._path(table), mergeSchema=True)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" in str(error):
+                raise SchemaMismatch(f"the files of {table.name} disagree on the type of a column") from error
+            raise
+        if ("ds", "int") in found.dtypes and "".join(self.entries(table, 1) or ()).startswith("ds="):
+            # Folder names carry no type, and Spark takes yyyyMMdd for a number.
+            found = found.withColumn("ds", F.col("ds").cast("string"))
+        table.check(found.schema)
+        return self.spark.read.schema(table.columns).parquet(self._path(table))
 
     def _path(self, table: Table) -> str:
         return f"{self._folder}/{table.name}.parquet"
+
+
+# What a query reads: the folder of the raw tables, or sources of any kind.
+Origin = str | Sources
+
+
+def open_sources(spark: SparkSession, origin: Origin) -> Sources:
+    return origin if isinstance(origin, Sources) else FileSources(spark, origin)
+
+
+def _any_of(folder: str, names: Sequence[str]) -> str:
+    """A Hadoop path pattern for just these entries of a folder."""
+    return folder + "/{" + ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) for name in names) + "}"

@@ -100,6 +100,9 @@ ALL_SOURCES = (
     BASE_INFO,
 )
 
+# The sources that are loaded whole every day.
+SNAPSHOT_SOURCES = (SKU_INFO, SKU_ATTR_VALUE, BASE_INFO)
+
 
 def of_kind(stacked: DataFrame, kind: str) -> DataFrame:
     """One of the sources that share a table."""

@@ -4,15 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import DaySet
+from tillhouse.session import holding
 
-# Computes rows once and returns them as read from where it has put them.
-Stage = Callable[[DataFrame], DataFrame]
+# Computes rows once and returns them as read from where it has put them, partitioned by any columns named.
+Stage = Callable[..., DataFrame]
 
 # The scratch folders that this process has made, by name. They are all that it may ever remove.
 _made: dict[str, str] = {}
@@ -70,6 +72,15 @@ def ensure_folder(spark: SparkSession, folder: str) -> bool:
     return existed
 
 
+def first_entries(spark: SparkSession, folder: str, limit: int) -> list[str] | None:
+    """Up to ``limit`` names in a folder, of those that Spark's readers do not hide; ``None`` if it is a file."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.getFileStatus(path).isDirectory():
+        return None
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(islice((name for name in names if not name.startswith(("_", "."))), limit))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for several readers or for the next step of an iteration."""
     shared_folder(rows.sparkSession)
@@ -99,19 +110,14 @@ def materialize_as_files(rows: DataFrame) -> DataFrame:
     return store(rows, f"{folder}/rows")
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows to a folder that must not exist yet, and read them from there.
 
     Nothing needs the shuffles behind them any more, so their files are released at once.
     """
-    spark = rows.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.options(**LARGE_ROW_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with holding(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.options(**LARGE_ROW_OPTIONS).parquet(folder, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -119,7 +125,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """A function like :func:`materialize_as_files`, whose files last only as long as the ``with`` block."""
     name, folder = new_scratch_folder(spark)
     try:
-        yield lambda rows: store(rows, f"{folder}/{unique_name()}")
+        yield lambda rows, *partition_by: store(rows, f"{folder}/{unique_name()}", *partition_by)
     finally:
         file_system, path = _locate(spark, _made.pop(name))
         file_system.delete(path, True)

@@ -11,6 +11,10 @@ class SchemaMismatch(ValueError):
     """Rows or files do not have the columns that their table declares."""
 
 
+class MissingSnapshot(LookupError):
+    """A job needs a day's snapshot that has not been loaded or written yet."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, columns and layout.
@@ -18,16 +22,20 @@ class Table:
     Attributes:
         columns: names and types in DDL syntax, partition columns included.
         key: columns that identify a row. Upserts match by them, and every write verifies that no
-            key occurs twice. A table that is simply grouped by its key has no need to declare it.
+            key occurs twice among its rows. Null is a value like any other there.
+        required: columns that every write verifies to hold no null.
         internal: columns that are stored for later jobs and left out of published results.
+        sorted_by: the order of the rows inside each file, which lets a search by these columns skip most of them.
         file_format: a format that the table needs, in place of its warehouse's.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
     internal: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ("ds",)
+    sorted_by: tuple[str, ...] = ()
     file_format: str | None = None
 
     @cached_property

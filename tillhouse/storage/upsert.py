@@ -50,3 +50,13 @@ def upsert(
         merged = stack(look_up(stored, keys, key, "left_anti"), rows)
         warehouse.write(table, merged.where(is_one_of("ds", changed_days)), covering=changed_days)
     return days | changed_days
+
+
+def drop_moved(warehouse: Warehouse, table: Table, written: DaySet) -> None:
+    """After a write to some days, remove the rows that other days still hold under the keys just written."""
+    if others := warehouse.days(table) - written:
+        keys = warehouse.read(table).where(is_one_of("ds", written)).select(*table.key)
+        elsewhere = warehouse.read(table).where(is_one_of("ds", others))
+        if stale_days := days_in(look_up(elsewhere, keys, table.key, "left_semi")):
+            kept = look_up(elsewhere.where(is_one_of("ds", stale_days)), keys, table.key, "left_anti")
+            warehouse.write(table, kept, covering=stale_days)

@@ -8,30 +8,35 @@ import os
 import re
 import threading
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, Days, DaySet, is_one_of
+from tillhouse.session import holding
 from tillhouse.storage.scratch import ensure_folder, new_scratch_folder
-from tillhouse.storage.table import SchemaMismatch, Table
+from tillhouse.storage.table import MissingSnapshot, SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "orc")
 
+# Tables made here say themselves that a write replaces only its own partitions. For others, the session must.
+_OWN_PARTITIONS_ONLY = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "hive.exec.dynamic.partition.mode": "nonstrict",
+}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class VerificationError(RuntimeError):
     """What was read back from a table is not what the write should have left there."""
 
 
-class MissingSnapshot(LookupError):
-    """A job needs a day's snapshot that has not been written yet."""
-
-
 @dataclass(frozen=True)
 class Receipt:
     """What a write left in a table: the number of rows read back, and their days."""
@@ -45,6 +50,8 @@ class Warehouse:
 
     The namespace and its tables are created on first use. Files that an earlier session left at
     the location are attached again, so a warehouse works with or without a lasting metastore.
+    A table that someone else has made is used if its columns and partitioning match, and keeps its
+    own location, format and column order.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet") -> None:
@@ -57,6 +64,7 @@ class Warehouse:
         self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
         self._file_format = file_format
         self._ready: set[str] = set()
+        self._adopted: dict[str, str] = {}
         # Jobs run side by side, and none may read a table whose files are still being attached.
         self._creating = threading.Lock()
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(self.location)}")
@@ -71,7 +79,7 @@ class Warehouse:
 
     def path(self, table: Table) -> str:
         """The folder that holds a table's files."""
-        return f"{self.location}/{table.name}"
+        return self._adopted.get(table.name, f"{self.location}/{table.name}")
 
     def create(self, table: Table) -> str:
         """Make sure that the table exists as declared, and return its full name."""
@@ -102,6 +110,19 @@ class Warehouse:
         """Whether a day of the table has been written, if only with no rows."""
         return bool(self.spark.sql(f"SHOW PARTITIONS {self.create(table)} PARTITION (ds = '{day}')").collect())
 
+    def days(self, table: Table) -> DaySet:
+        """The days of the table that have been written, if only with no rows."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
+        names = (unquote(name.partition("/")[0].removeprefix("ds=")) for (name,) in partitions)
+        return frozenset(None if name == _NULL_PARTITION else name for name in names)
+
+    def define_view(self, name: str, statement: str) -> None:
+        """Offer a query over the stored tables under a name of its own."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(name)} AS {statement}")
+
+    def read_view(self, name: str) -> DataFrame:
+        return self.spark.table(self._full_name(name))
+
     def snapshot(self, table: Table, day: date) -> DataFrame:
         """One day's rows. A day that was never written is an error and does not pass for an empty one."""
         if not self.has_day(table, day):
@@ -127,6 +148,29 @@ class Warehouse:
             regroup: shuffle the rows into evenly sized files per day, splitting big days. Turn it
                 off for rows of a single day and for rows that are already laid out by day.
         """
+        receipt = self._verify(table, self._insert(table, rows, regroup, overwrite=True), F.lit(True))
+        self.clear(table, set(covering) - receipt.days)
+        return receipt
+
+    def append(self, table: Table, rows: DataFrame, *, known_by: Column) -> Receipt:
+        """Add ``rows`` in new files and verify them. They must be the table's only rows that meet ``known_by``."""
+        return self._verify(table, self._insert(table, rows, regroup=True, overwrite=False), known_by)
+
+    def clear(self, table: Table, days: Collection[str | None]) -> None:
+        """Make these days of the table empty."""
+        nulls = ", ".join("NULL" for _ in table.data_columns)
+        for day in days:
+            target = f"{self.create(table)} PARTITION (ds = {'NULL' if day is None else _quoted(day)})"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+
+    def retire(self, table: Table, days: Collection[str]) -> None:
+        """Clear these days of the table and take them out of the catalog."""
+        self.clear(table, days)
+        if partitions := ", ".join(f"PARTITION (ds = {_quoted(day)})" for day in days):
+            self.spark.sql(f"ALTER TABLE {self.create(table)} DROP {partitions}")
+
+    def _insert(self, table: Table, rows: DataFrame, regroup: bool, overwrite: bool) -> dict:
+        """Write the rows, and return their fingerprint and partitions as seen on the way out."""
         name = self.create(table)
         rows = table.conform(rows)
         if regroup:
@@ -134,16 +178,19 @@ class Warehouse:
         observation = Observation()
         partitions = (F.collect_set(F.struct(column)).alias(column) for column in table.partitioned_by)
         rows = rows.observe(observation, *_fingerprint(table), *partitions)
-        rows.select(*table.data_columns, *table.partitioned_by).write.insertInto(name, overwrite=True)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.partitioned_by, *table.sorted_by)
+        columns = [*table.data_columns, *table.partitioned_by]
+        with ExitStack() as held:
+            if table.name in self._adopted:
+                columns = self.spark.table(name).columns
+                for setting in _OWN_PARTITIONS_ONLY.items():
+                    held.enter_context(holding(rows.sparkSession, *setting))
+            rows.select(*columns).write.insertInto(name, overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             # A streaming batch writes through a session of its own, with its own file listings.
             self.spark.catalog.refreshTable(name)
-
-        receipt = self._verify(table, observation.get)
-        for day in set(covering) - receipt.days - {None}:
-            self._empty(table, day)
-        logger.info("%s: %d rows in %d days", table.name, receipt.row_count, len(receipt.days))
-        return receipt
+        return observation.get
 
     def _full_name(self, table_name: str) -> str:
         return f"`{self.namespace}`.`{table_name}`"
@@ -161,38 +208,43 @@ class Warehouse:
     def _check_definition(self, table: Table, name: str) -> None:
         table.check(self.spark.table(name).schema)
         found = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        if found.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
-            raise SchemaMismatch(f"{name} lacks partitionOverwriteMode 'dynamic'; a write would wipe it")
         if tuple(found.get("partition_columns", ())) != table.partitioned_by:
             raise SchemaMismatch(f"{name} is not partitioned by {', '.join(table.partitioned_by)}")
-        if urlparse(found["location"]).path != urlparse(self.path(table)).path:
+        if found.get("storage_properties", {}).get("partitionOverwriteMode", "dynamic").lower() != "dynamic":
+            raise SchemaMismatch(f"{name} insists on static partitionOverwriteMode; a write would wipe it")
+        if "partitionOverwriteMode" not in found.get("storage_properties", {}):
+            self._adopted[table.name] = found["location"]
+        elif urlparse(found["location"]).path != urlparse(self.path(table)).path:
             raise SchemaMismatch(f"{name} belongs to another warehouse, at {found['location']}")
 
-    def _verify(self, table: Table, written: dict) -> Receipt:
-        """Read the written partitions back and compare them with what went in."""
+    def _verify(self, table: Table, written: dict, is_written: Column) -> Receipt:
+        """Read the written rows back and compare them with what went in."""
         values = {column: frozenset(row[0] for row in written[column]) for column in table.partitioned_by}
-        stored = self.read(table)
+        stored = self.read(table).where(is_written)
         for column, wanted in values.items():
             stored = stored.where(is_one_of(column, wanted))
         keys = F.count_distinct(F.struct(*table.key)) if table.key else F.count("*")
-        found = stored.agg(*_fingerprint(table), keys.alias("key_count")).collect()[0]
+        filled = F.array(*map(F.count, table.required))
+        found = stored.agg(*_fingerprint(table), keys.alias("key_count"), filled.alias("filled")).collect()[0]
         if (found.row_count, found.checksum) != (written["row_count"], written["checksum"]):
             raise VerificationError(
                 f"{table.name}: the {found.row_count} rows read back are not the {written['row_count']} rows written"
             )
         if found.key_count != found.row_count:
             raise VerificationError(f"{table.name}: {found.row_count - found.key_count} rows repeat a key {table.key}")
+        if blank := [name for name, count in zip(table.required, found.filled) if count < found.row_count]:
+            raise VerificationError(f"{table.name}: {', '.join(blank)} may not be null")
+        logger.info("%s: %d rows in %d days", table.name, found.row_count, len(values["ds"]))
         return Receipt(found.row_count, values["ds"])
 
-    def _empty(self, table: Table, day: str) -> None:
-        nulls = ", ".join("NULL" for _ in table.data_columns)
-        target = f"{self.create(table)} PARTITION (ds = {_quoted(day)})"
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
-
 
 def _fingerprint(table: Table) -> list[Column]:
-    """Aggregates that change if a row is lost, added or altered, whatever the order of the rows."""
-    return [F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*table.types)).alias("checksum")]
+    """Aggregates that change if a row is lost, added or altered, whatever the order of the rows.
+
+    The hash skips nulls, so it is also given where they are. Hashes are added, so equal rows do not cancel.
+    """
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in table.types)
+    return [F.count("*").alias("row_count"), F.expr(f"sum(CAST(xxhash64({parts}) AS decimal(20,0)))").alias("checksum")]
 
 
 def _quoted(text: str) -> str:

@@ -2,5 +2,6 @@
 
 Rows can be late by any amount and none may be lost, so no job sets a watermark. To keep that from
 filling the state store, whatever grows with the traffic (sessions, devices, lines already seen) is
-remembered in day-partitioned tables. Every sink can be given the same batch twice without harm.
+remembered in day-partitioned tables. A batch only adds to those, and looks up only its own keys, so
+it costs what it holds. Every sink can be given the same batch twice without harm.
 """

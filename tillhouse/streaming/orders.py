@@ -1,5 +1,6 @@
 """Payment deadlines and daily revenue from the order and payment streams."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.algorithms.joins import look_up, stack
+from tillhouse.algorithms.joins import IdSet, look_up, stack
 from tillhouse.days import DEFAULT_BUSINESS_DATE, DateLike, parse_date
 from tillhouse.functions.numbers import sum_amount
 from tillhouse.functions.ordering import first_row
@@ -15,13 +16,14 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators import dimensions
 from tillhouse.operators.trade_facts import successful
 from tillhouse.registry import query
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import FileSources, Origin, open_sources
 from tillhouse.sources.schemas import BASE_INFO, ORDER_INFO, PAYMENT_INFO
+from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
 from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sinks import BY_DAY_AND_BATCH, summarising_sink, writer_for
+from tillhouse.streaming.sinks import Ledger, writer_for
 
 PAYMENT_DEADLINE = timedelta(minutes=30)
 
@@ -29,16 +31,17 @@ PAYMENT_DEADLINE = timedelta(minutes=30)
 ORDER_EVENTS = Table(
     "live_order_event",
     """order_id bigint, order_time timestamp_ntz, payment_id bigint, payment_time timestamp_ntz,
-    ds string, batch_id bigint""",
-    partitioned_by=BY_DAY_AND_BATCH,
+    batch_id bigint, ds string""",
+    sorted_by=("order_id",),
 )
 
-ORDER_PAYMENTS = Table(
-    "live_order_payment",
-    """order_id bigint, order_time timestamp_ntz, payment_id bigint, payment_time timestamp_ntz,
-    paid_in_time boolean, ds string""",
-    internal=("ds",),
-)
+# Each order as it stood after each batch that touched it. The view holds the latest of these.
+ORDER_VERSIONS = replace(ORDER_EVENTS, name="live_order_version")
+ORDER_PAYMENTS = "live_order_payment"
+_LATEST_VERSIONS = """
+    SELECT order_id, order_time, max_by(payment_id, batch_id) AS payment_id,
+           max_by(payment_time, batch_id) AS payment_time, count(payment_time) > 0 AS paid_in_time
+    FROM {versions} GROUP BY order_id, order_time"""
 
 PROVINCE_ORDERS = Table(
     "live_province_order",
@@ -55,14 +58,17 @@ def match_payments(sources: FileSources, warehouse: Warehouse) -> DataStreamWrit
     payments = successful(sources.stream(PAYMENT_INFO)).select(
         "order_id", F.col("id").alias("payment_id"), F.col("callback_time").alias("payment_time")
     )
-    return summarising_sink(
-        stack(orders, payments.where(F.isnotnull("payment_time"))),
-        warehouse,
-        ledger=ORDER_EVENTS,
-        condense=_under_order_days,
-        output=ORDER_PAYMENTS,
-        summarise=_first_timely_payments,
-    )
+    events, versions = Ledger(warehouse, ORDER_EVENTS), Ledger(warehouse, ORDER_VERSIONS)
+    warehouse.define_view(ORDER_PAYMENTS, _LATEST_VERSIONS.format(versions=versions.name))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        news, days = materialize_with_days(_under_order_days(batch))
+        events.add(news, days, batch_id)
+        touched = IdSet(news.select("order_id")).among(events.read(days), "order_id")
+        versions.add(_first_timely_payments(touched), days, batch_id)
+
+    both = stack(orders, payments.where(F.isnotnull("payment_time")))
+    return writer_for(both, warehouse, ORDER_VERSIONS).foreachBatch(apply)
 
 
 def track_province_orders(
@@ -111,16 +117,16 @@ def _first_timely_payments(events: DataFrame) -> DataFrame:
 
 
 @query
-def stream_order_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_payment_match(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stream orders and payments, and return each order with whether it was paid within 30 minutes."""
-    return replay(match_payments, FileSources(spark, source_dir), [ORDER_INFO, PAYMENT_INFO]).published(ORDER_PAYMENTS)
+    return replay(match_payments, open_sources(spark, origin), [ORDER_INFO, PAYMENT_INFO]).read_view(ORDER_PAYMENTS)
 
 
 @query
 def stream_province_orders(
-    spark: SparkSession, source_dir: str, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
+    spark: SparkSession, origin: Origin, *, business_date: DateLike = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:
     """Stream the orders into daily orders and revenue per province, and return the table."""
-    sources = FileSources(spark, source_dir)
+    sources = open_sources(spark, origin)
     job = partial(track_province_orders, base=sources.snapshot(BASE_INFO, parse_date(business_date)))
     return replay(job, sources, [ORDER_INFO]).published(PROVINCE_ORDERS)

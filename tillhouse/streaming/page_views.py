@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.days import is_one_of
+from tillhouse.algorithms.joins import IdSet
 from tillhouse.plans import dwd
 from tillhouse.registry import query
 from tillhouse.sources import applog
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import FileSources, Origin, open_sources
 from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sinks import BY_DAY_AND_BATCH, writer_for
+from tillhouse.streaming.sinks import Ledger, writer_for
 
 # Spark's file sink lists its committed files in a log of its own, so it cannot share the nightly table.
 LIVE_PAGE_VIEWS = replace(dwd.PAGE_VIEW.table, name="live_page_view", file_format="parquet")
@@ -25,7 +25,7 @@ LIVE_PAGE_VIEWS = replace(dwd.PAGE_VIEW.table, name="live_page_view", file_forma
 DISTINCT_PAGE_VIEWS = Table(
     "live_distinct_page_view",
     f"line_digest binary, {dwd.PAGE_VIEW.table.columns}, batch_id bigint",
-    partitioned_by=BY_DAY_AND_BATCH,
+    sorted_by=("ts",),
 )
 
 
@@ -40,16 +40,17 @@ def load_distinct_page_views(sources: FileSources, warehouse: Warehouse) -> Data
     """Store each timed page view once, however often and however late its line is sent.
 
     The table itself is the memory: a batch is compared, by the SHA-256 of each whole line, with
-    what earlier batches stored for the same days.
+    what earlier batches stored for the same instants.
     """
+    ledger = Ledger(warehouse, DISTINCT_PAGE_VIEWS)
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("line_digest", F.unhex(F.sha2("log", 256)))
         timed = applog.page_views(lines).where(F.isnotnull("ts")).withColumn("ds", F.col("date_id"))
         views, days = materialize_with_days(timed)
-        seen = warehouse.read(DISTINCT_PAGE_VIEWS).where(is_one_of("ds", days) & (F.col("batch_id") < batch_id))
+        seen = IdSet(views.select("ts")).among(ledger.read(days), "ts").where(F.col("batch_id") < batch_id)
         unseen = views.dropDuplicates(["line_digest"]).join(seen.select("line_digest"), "line_digest", "left_anti")
-        warehouse.write(DISTINCT_PAGE_VIEWS, unseen.withColumn("batch_id", F.lit(batch_id)))
+        ledger.add(unseen, days, batch_id)
 
     return writer_for(sources.stream(LOG), warehouse, DISTINCT_PAGE_VIEWS).foreachBatch(add_unseen)
 
@@ -57,18 +58,18 @@ def load_distinct_page_views(sources: FileSources, warehouse: Warehouse) -> Data
 def views_by_day_and_page(views: DataFrame) -> DataFrame:
     """Views and dwell time per event day and page."""
     return views.groupBy("date_id", "page_id").agg(
-        F.count("*").alias("view_count"), F.sum("during_time").alias("during_time")
+        F.count("*").alias("view_count"), F.try_sum("during_time").alias("during_time")
     )
 
 
 @query
-def stream_page_view_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_page_view_load(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stream the log into the page-view table, with restarts, and return the table."""
-    return replay(load_page_views, FileSources(spark, source_dir), [LOG]).published(LIVE_PAGE_VIEWS)
+    return replay(load_page_views, open_sources(spark, origin), [LOG]).published(LIVE_PAGE_VIEWS)
 
 
 @query
-def stream_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_log_dedup(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stream the log without the lines that were sent again, and count the rest per day and page."""
-    warehouse = replay(load_distinct_page_views, FileSources(spark, source_dir), [LOG])
+    warehouse = replay(load_distinct_page_views, open_sources(spark, origin), [LOG])
     return views_by_day_and_page(warehouse.read(DISTINCT_PAGE_VIEWS))

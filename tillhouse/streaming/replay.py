@@ -1,20 +1,24 @@
 """Playing stored history through a streaming job, the way it would have arrived."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.algorithms.joins import spread
 from tillhouse.days import Days
 from tillhouse.sources.reader import FileSources, Sources
-from tillhouse.sources.schemas import LOG
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 # A streaming job returns its writer unstarted, which leaves the choice of a trigger to the caller.
 StreamingJob = Callable[[FileSources, Warehouse], DataStreamWriter]
 
+# A replay in place restarts halfway through a table's files or day folders, or through the first so many of them.
+_ENTRIES = 200
+_DELIVERIES = 3
+
 
 def process_available(job: StreamingJob, sources: FileSources, warehouse: Warehouse) -> None:
     """Start a job from its saved progress, let it work off the files that have arrived, and stop it."""
@@ -22,18 +26,29 @@ def process_available(job: StreamingJob, sources: FileSources, warehouse: Wareho
     warehouse.refresh()
 
 
-def replay(job: StreamingJob, history: Sources, tables: Sequence[Table], deliveries: int = 3) -> Warehouse:
-    """Run a job over all rows of ``tables`` and return the new warehouse that holds its output.
+def replay(job: StreamingJob, history: Sources, tables: Sequence[Table]) -> Warehouse:
+    """Run a job over all rows of ``tables``, stopping and restarting on the way; return the warehouse it has filled.
 
-    The load days are delivered to an inbox in a few portions, in order. The job stops after each
-    portion and is restarted for the next.
+    Folders of files are streamed where they lie. Spark cannot stream a catalog table, or one file in
+    several batches, so those are delivered to an inbox a few load days at a time.
     """
     warehouse = Warehouse.scratch(history.spark)
-    inbox = FileSources(history.spark, f"{warehouse.location}/inbox")
-    days = history.load_days(tables)
-    for portion in batched(days, max(1, math.ceil(len(days) / deliveries))):
-        loaded = Days(portion[0], portion[-1])
-        for table in tables:
-            inbox.deliver(table, history.log(loaded) if table == LOG else history.read(table, loaded))
-        process_available(job, inbox, warehouse)
+    for arrived in _in_place(history, tables) or _delivered(history, tables, f"{warehouse.location}/inbox"):
+        process_available(job, arrived, warehouse)
     return warehouse
+
+
+def _in_place(history: Sources, tables: Sequence[Table]) -> list[FileSources]:
+    if not isinstance(history, FileSources):
+        return []
+    entries = {table: names for table in tables if len(names := history.entries(table, _ENTRIES) or []) > 1}
+    firsts = {table: names[: len(names) // 2] for table, names in entries.items()}
+    return [history.streaming_only(firsts), history] if firsts else []
+
+
+def _delivered(history: Sources, tables: Sequence[Table], folder: str) -> Iterator[FileSources]:
+    inbox, days = FileSources(history.spark, folder), history.load_days(tables)
+    for portion in list(batched(days, max(1, math.ceil(len(days) / _DELIVERIES)))) or [(None,)]:
+        for table in tables:
+            inbox.deliver(table, spread(history.read(table, Days(portion[0], portion[-1])), "ds"))
+        yield inbox

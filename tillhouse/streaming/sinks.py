@@ -1,17 +1,16 @@
-"""Sinks that keep warehouse tables current and can be given the same batch twice."""
-
-from collections.abc import Callable
+"""What the streaming jobs write with."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.days import is_one_of
+from tillhouse.days import DaySet, days_in, is_one_of
+from tillhouse.storage import compaction
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
-# The layout of a table that batches add to: a repeated batch replaces its own partitions.
-BY_DAY_AND_BATCH = ("ds", "batch_id")
+# Once in so many batches, the days of the batch are compacted if they have that many times the files they need.
+FILE_TOLERANCE = 16
 
 
 def writer_for(stream: DataFrame, warehouse: Warehouse, output: Table) -> DataStreamWriter:
@@ -20,23 +19,27 @@ def writer_for(stream: DataFrame, warehouse: Warehouse, output: Table) -> DataSt
     return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_progress/{output.name}")
 
 
-def summarising_sink(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    *,
-    ledger: Table,
-    condense: Callable[[DataFrame], DataFrame],
-    output: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
-    """Keep a summary current in which each day depends only on the events of that day.
-
-    Each batch is condensed and filed in ``ledger`` under the days of its events. The days that it
-    touches, and no others, are then summarised again from the ledger, however old they are.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        filed = warehouse.write(ledger, condense(batch).withColumn("batch_id", F.lit(batch_id)))
-        warehouse.write(output, summarise(warehouse.read(ledger).where(is_one_of("ds", filed.days))))
-
-    return writer_for(stream, warehouse, output).foreachBatch(apply)
+class Ledger:
+    """A table, with a column ``batch_id``, to which one run of a stream adds each batch exactly once."""
+
+    def __init__(self, warehouse: Warehouse, table: Table) -> None:
+        self._warehouse = warehouse
+        self._table = table
+        self._is_under_way = False
+        self.name = warehouse.create(table)
+        compaction.recover(warehouse, table)
+
+    def read(self, days: DaySet) -> DataFrame:
+        return self._warehouse.read(self._table).where(is_one_of("ds", days))
+
+    def add(self, rows: DataFrame, days: DaySet, batch_id: int) -> bool:
+        """Append a batch's rows, which lie in ``days``; tell whether they replace those of an interrupted run."""
+        is_this_batch = F.col("batch_id") == batch_id
+        begun = frozenset() if self._is_under_way else days_in(self.read(days).where(is_this_batch))
+        if begun:
+            compaction.rewrite(self._warehouse, self._table, self.read(begun).where(~is_this_batch), begun)
+        self._is_under_way = True
+        self._warehouse.append(self._table, rows.withColumn("batch_id", F.lit(batch_id)), known_by=is_this_batch)
+        if (batch_id + 1) % FILE_TOLERANCE == 0:
+            compaction.compact(self._warehouse, self._table, is_one_of("ds", days), tolerance=FILE_TOLERANCE)
+        return bool(begun)

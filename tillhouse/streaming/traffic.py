@@ -4,142 +4,141 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.algorithms.joins import stack
-from tillhouse.days import days_in, is_one_of
-from tillhouse.functions.numbers import floor_to
+from tillhouse.algorithms.joins import IdSet, look_up, stack
+from tillhouse.days import is_one_of
+from tillhouse.functions.numbers import WIDE_COUNT, floor_to, quotient
 from tillhouse.functions.ordering import first_row, last_row
 from tillhouse.functions.times import HOUR_MILLIS, day_of, shop_time
 from tillhouse.registry import query
 from tillhouse.sources import applog
-from tillhouse.sources.reader import FileSources
+from tillhouse.sources.reader import FileSources, Origin, open_sources
 from tillhouse.sources.schemas import LOG
 from tillhouse.storage.scratch import materialize_with_days
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.sinks import BY_DAY_AND_BATCH, summarising_sink, writer_for
+from tillhouse.streaming.sinks import Ledger, writer_for
+
+# Views whose ts no timestamp can hold still count. They share this hour, whose start is null.
+_BEYOND_ALL_HOURS = 10**12
 
 DEVICE_HOURS = Table(
     "live_device_hour",
-    """window_start timestamp_ntz, channel string, mid_id string, view_count bigint, during_time bigint,
-    ds string, batch_id bigint""",
-    partitioned_by=BY_DAY_AND_BATCH,
+    f"""epoch_hour bigint, channel string, mid_id string, view_count bigint, during_time {WIDE_COUNT},
+    batch_id bigint, ds string""",
+    sorted_by=("epoch_hour",),
 )
 
 CHANNEL_HOURS = Table(
     "live_channel_hour",
     """window_start timestamp_ntz, channel string, view_count bigint, visitor_count bigint, during_time bigint,
     ds string""",
+    key=("window_start", "channel"),
     internal=("ds",),
 )
 
-# A session stays in the partition in which it was first stored; batch_id is the last batch it includes.
-SESSIONS = Table(
-    "live_session",
-    """session_id string, user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, page_count bigint,
-    entry_page string, exit_page string, sign_in_time timestamp_ntz, batch_id bigint, ds string""",
-    internal=("sign_in_time", "batch_id", "ds"),
+# What each batch has seen of a session. The structs order views as a session does, with null pages last.
+_VIEW = "struct<_no_time: boolean, time: timestamp_ntz, _no_value: boolean, value: {}>"
+SESSION_PARTS = Table(
+    "live_session_part",
+    f"""session_id string, first_view {_VIEW.format("string")}, last_view {_VIEW.format("string")},
+    sign_in {_VIEW.format("bigint")}, page_count bigint, batch_id bigint, ds string""",
+    sorted_by=("session_id",),
 )
 
+SESSIONS = "live_session"
+_MERGED_SESSIONS = """
+    SELECT session_id, min(sign_in).value AS user_id, min(first_view).time AS start_time,
+           max(last_view).time AS end_time, sum(page_count) AS page_count, min(first_view).value AS entry_page,
+           max(last_view).value AS exit_page
+    FROM {parts} GROUP BY session_id"""
+
 
 def track_channel_hours(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep views, exact visitors and dwell time current per clock hour and channel."""
-    return summarising_sink(
-        _timed_views(sources),
-        warehouse,
-        ledger=DEVICE_HOURS,
-        condense=_device_hours,
-        output=CHANNEL_HOURS,
-        summarise=_channel_hours,
-    )
+    """Keep views, exact visitors and dwell time current per clock hour and channel.
 
+    Visitors cannot be added up, so the hours that a batch touches, and no others, are counted again.
+    """
+    ledger = Ledger(warehouse, DEVICE_HOURS)
 
-def track_sessions(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each session's span, pages, entry and exit page and first signed-in user current."""
-    views = _timed_views(sources).where(F.isnotnull("session_id"))
-    writer = writer_for(views, warehouse, SESSIONS)
-    return writer.foreachBatch(lambda batch, batch_id: merge_sessions(warehouse, batch, batch_id))
+    def apply(views: DataFrame, batch_id: int) -> None:
+        news, days = materialize_with_days(_device_hours(views))
+        if ledger.add(news, days, batch_id):
+            # The interrupted run may have got as far as removing these days' hours, so all are counted again.
+            warehouse.write(CHANNEL_HOURS, _channel_hours(ledger.read(days)))
+            return
+        touched = IdSet(news.select("epoch_hour").distinct()).among(ledger.read(days), "epoch_hour")
+        stored = warehouse.read(CHANNEL_HOURS).where(is_one_of("ds", days))
+        untouched = look_up(stored, news.select(_window_start()).distinct(), "window_start", "left_anti")
+        warehouse.write(CHANNEL_HOURS, stack(untouched, _channel_hours(touched)))
+
+    return writer_for(_timed_views(sources), warehouse, CHANNEL_HOURS).foreachBatch(apply)
 
 
-def merge_sessions(warehouse: Warehouse, views: DataFrame, batch_id: int) -> None:
-    """Fold a batch of views into the stored sessions.
+def track_sessions(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each session's span, pages, entry and exit page and first signed-in user current.
 
-    Only the id column of the whole table is searched; the rest is read and rewritten just for the
-    partitions that hold one of the batch's sessions.
+    A batch reads nothing that is stored. It adds its part of each session, and the view
+    ``live_session`` merges the parts, so a late view reaches a session of any age.
     """
-    time = shop_time("ts")
-    one_view_sessions = views.select(
-        "session_id",
-        "user_id",
-        *(time.alias(name) for name in ("start_time", "end_time", "sign_in_time")),
-        *(F.col("page_id").alias(name) for name in ("entry_page", "exit_page")),
-    )
-    news, days = materialize_with_days(
-        one_view_sessions.groupBy("session_id")
-        .agg(*_session_ends(), F.count("*").alias("new_pages"))
-        .withColumn("ds", day_of("start_time"))
-    )
-    stored = warehouse.read(SESSIONS)
-    days |= days_in(stored.join(news, "session_id", "left_semi"))
-
-    # The ends of a session are unmoved by a repeated batch; only the count has to be protected from it.
-    is_repeat = F.max("batch_id") == batch_id
-    page_count = F.when(is_repeat, F.sum("page_count")).otherwise(F.sum(F.coalesce("page_count", "new_pages")))
-    merged = (
-        stack(stored.where(is_one_of("ds", days)), news.withColumnRenamed("ds", "new_ds"))
+    ledger = Ledger(warehouse, SESSION_PARTS)
+    warehouse.define_view(SESSIONS, _MERGED_SESSIONS.format(parts=ledger.name))
+
+    def apply(views: DataFrame, batch_id: int) -> None:
+        ledger.add(*materialize_with_days(_session_parts(views)), batch_id)
+
+    views = _timed_views(sources).where(F.isnotnull("session_id"))
+    return writer_for(views, warehouse, SESSION_PARTS).foreachBatch(apply)
+
+
+def _session_parts(views: DataFrame) -> DataFrame:
+    return (
+        views.withColumn("time", shop_time("ts"))
         .groupBy("session_id")
         .agg(
-            *_session_ends(),
-            page_count.alias("page_count"),
-            F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
-            F.coalesce(F.max("ds"), F.max("new_ds")).alias("ds"),
+            first_row("time", "page_id").alias("first_view"),
+            last_row("time", "page_id").alias("last_view"),
+            first_row("time", "user_id", where=F.isnotnull("user_id")).alias("sign_in"),
+            F.count("*").alias("page_count"),
         )
+        .withColumn("ds", day_of("first_view.time"))
     )
-    warehouse.write(SESSIONS, merged)
-
-
-def _session_ends() -> list[Column]:
-    """Aggregates that join the parts of a session into its start, its end and its first sign-in."""
-    first = first_row("start_time", "entry_page")
-    last = last_row("end_time", "exit_page")
-    sign_in = first_row("sign_in_time", "user_id", where=F.isnotnull("user_id"))
-    return [
-        *(first[name].alias(name) for name in ("start_time", "entry_page")),
-        *(last[name].alias(name) for name in ("end_time", "exit_page")),
-        *(sign_in[name].alias(name) for name in ("sign_in_time", "user_id")),
-    ]
 
 
 def _timed_views(sources: FileSources) -> DataFrame:
-    views = applog.page_views(sources.stream(LOG)).where(shop_time("ts").isNotNull())
+    views = applog.page_views(sources.stream(LOG)).where(F.isnotnull("ts"))
     return views.select("ts", "session_id", "user_id", "mid_id", "channel", "page_id", "during_time")
 
 
 def _device_hours(views: DataFrame) -> DataFrame:
     # The shop's clock is whole hours ahead of UTC, so its hours start where epoch hours do.
-    hour = shop_time(floor_to(F.col("ts"), HOUR_MILLIS))
+    hour = F.when(shop_time("ts").isNotNull(), quotient(floor_to(F.col("ts"), HOUR_MILLIS), F.lit(HOUR_MILLIS)))
     return (
-        views.groupBy(hour.alias("window_start"), "channel", "mid_id")
-        .agg(F.count("*").alias("view_count"), F.sum("during_time").alias("during_time"))
-        .withColumn("ds", day_of("window_start"))
+        views.groupBy(F.coalesce(hour, F.lit(_BEYOND_ALL_HOURS)).alias("epoch_hour"), "channel", "mid_id")
+        .agg(F.count("*").alias("view_count"), F.sum(F.col("during_time").cast(WIDE_COUNT)).alias("during_time"))
+        .withColumn("ds", day_of(_window_start()))
     )
 
 
 def _channel_hours(device_hours: DataFrame) -> DataFrame:
-    return device_hours.groupBy("ds", "window_start", "channel").agg(
+    return device_hours.groupBy("ds", _window_start(), "channel").agg(
         F.sum("view_count").alias("view_count"),
         F.count_distinct("mid_id").alias("visitor_count"),
-        F.sum("during_time").alias("during_time"),
+        F.sum("during_time").try_cast("bigint").alias("during_time"),
     )
 
 
+def _window_start() -> Column:
+    return shop_time(F.col("epoch_hour") * HOUR_MILLIS).alias("window_start")
+
+
 @query
-def stream_channel_hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_channel_hourly_traffic(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stream the log into hourly views, visitors and dwell time per channel, and return the table."""
-    return replay(track_channel_hours, FileSources(spark, source_dir), [LOG]).published(CHANNEL_HOURS)
+    return replay(track_channel_hours, open_sources(spark, origin), [LOG]).published(CHANNEL_HOURS)
 
 
 @query
-def stream_session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_session_summary(spark: SparkSession, origin: Origin) -> DataFrame:
     """Stream the log into one current row per session, and return the table."""
-    return replay(track_sessions, FileSources(spark, source_dir), [LOG]).published(SESSIONS)
+    return replay(track_sessions, open_sources(spark, origin), [LOG]).read_view(SESSIONS)
