@@ -24,7 +24,7 @@ TEXTS = ["a", "A", "a ", "", "é", "～", "\U0002000b"]
 NAMES = ["Ann", " Bo", "", "éx", "\U0002000b苓"]
 PHONES = ["13800000000", "19900000000", "15400000000", "1380000000", "13800000000\n", " 13800000000", ""]
 EMAILS = ["a_b@Mail.example", "a@b.c.example", "a@example", "a@b@c.example", "a@b.example\n", "a.b@c.example", ""]
-PAGES = ["home", "good_detail", "good_detail", "cart", "order_placed", "payment", "register", "Home"]
+PAGES = ["home", "good_detail", "good_detail", "cart", "order_placed", "payment", "register", "Home", "search"]
 NOT_NUMBERS = ["guest", "", " 1", 1.5, True, [1], "1" * 25]
 BROKEN_LINES = [None, "", "null", "[]", "{}", "gateway error", '{"page":null}', '{"page":[]}', '{"page":"home"}']
 CODES = ["1101", "1102", "3101", "3102", "3103", "3201", "3202", "3203", "3301"]

@@ -5,13 +5,15 @@ from dataclasses import replace
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, files_by_day, rows_of, sql_rows
+from tillhouse.analytics.merchandising import catalog_attribute_sales, remarketing_audience
 from tillhouse.days import DEFAULT_BUSINESS_DATE, Days, add_days
-from tillhouse.plans import ads, dim, dws
+from tillhouse.plans import ads, dim, dwd, dws
 from tillhouse.plans.job import Grain, Run
 from tillhouse.plans.runner import ALL_JOBS, Progress, build, finished_jobs, in_dependency_order, jobs_named
 from tillhouse.plans.runs import TRADE_JOBS, warehouse_full_run
 from tillhouse.sources.reader import FileSources
-from tillhouse.storage.warehouse import MissingSnapshot, Warehouse
+from tillhouse.storage.table import MissingSnapshot, SchemaMismatch
+from tillhouse.storage.warehouse import Warehouse
 
 TODAY = DEFAULT_BUSINESS_DATE
 YESTERDAY = add_days(TODAY, -1)
@@ -107,3 +109,25 @@ def test_a_restart_skips_finished_jobs_and_a_fresh_run_does_not(warehouse):
 
     assert tuple(Progress(warehouse, TODAY, resume=True).run(TRADE_JOBS, str)) == TRADE_JOBS[2:]
     assert finished_jobs(warehouse, YESTERDAY) == set()
+
+
+def test_a_date_without_a_snapshot_is_refused_before_anything_is_written(spark, odd_dir, warehouse):
+    with pytest.raises(MissingSnapshot, match="no copy for 2025-06-20"):
+        ads.ads_order_stats_by_brand(spark, odd_dir, business_date="2025-06-20", warehouse=warehouse)
+    early = add_days(TODAY, -5)
+    with pytest.raises(MissingSnapshot):
+        build(Run(FileSources(spark, odd_dir).loaded_by(early), warehouse, early))
+    assert spark.catalog.listTables(warehouse.namespace) == []
+
+
+def test_a_single_job_refuses_a_source_whose_newest_file_has_renamed_a_column(spark, odd_dir, tmp_path):
+    carts = spark.read.parquet(f"{odd_dir}/ods_cart_favor_info.parquet")
+    for rows in (carts, carts.withColumnRenamed("sku_num", "quantity")):
+        rows.write.mode("append").parquet(f"{tmp_path}/ods_cart_favor_info.parquet")
+    with pytest.raises(SchemaMismatch, match="quantity"):
+        dwd.dwd_cart_add(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("report", [catalog_attribute_sales, remarketing_audience])
+def test_a_report_on_a_built_warehouse_needs_no_source(spark, built, odd_dir, tmp_path, report):
+    assert_matches_sql(report(spark, str(tmp_path), warehouse=built.warehouse), report.__name__, odd_dir)

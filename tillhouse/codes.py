@@ -1,7 +1,11 @@
 """Codes and wording that the shop's systems use."""
 
-# payment_status of a successful payment.
+# payment_status of a payment that went through, and of one that did not.
 PAYMENT_SUCCEEDED = "1602"
+PAYMENT_FAILED = "1603"
+
+# is_sale of a product that can be ordered.
+ON_SALE = "1"
 
 # order_status of an order that was cancelled, finished, or for which a refund was asked.
 ORDER_CANCELLED = "1003"
@@ -31,11 +35,13 @@ COUPON_BENEFITS = {
 
 # page_id of the pages that have a meaning of their own.
 HOME_PAGE = "home"
+SEARCH_PAGE = "search"
 PRODUCT_PAGE = "good_detail"
 CART_PAGE = "cart"
 ORDER_PLACED_PAGE = "order_placed"
 PAYMENT_PAGE = "payment"
 REGISTER_PAGE = "register"
 
-# item_type of a page whose item is a product id.
+# item_type of a page whose item is a product id, or a search text.
 SKU_ITEM = "sku_id"
+KEYWORD_ITEM = "keyword"
