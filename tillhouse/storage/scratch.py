@@ -1,12 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import islice
+from pathlib import Path
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,9 @@ Stage = Callable[..., DataFrame]
 # The scratch folders that this process has made, by name. They are all that it may ever remove.
 _made: dict[str, str] = {}
 
+# The Spark contexts whose executors have been given the package.
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row may hold megabytes, so Parquet must look at the size of its buffers from the first row on.
@@ -64,6 +72,21 @@ def drop_scratch(spark: SparkSession) -> None:
         file_system.delete(path, True)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package where it is not installed. It goes through the shared folder, once."""
+    context = spark.sparkContext
+    if context not in _supplied:
+        package, packed = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        file_system, path = _locate(spark, f"{shared_folder(spark)}/{unique_name()}.zip")
+        with closing(file_system.create(path)) as stream:
+            stream.write(packed.getvalue())
+        context.addPyFile(file_system.makeQualified(path).toString())
+        _supplied.add(context)
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> bool:
     """Make a folder on any file system that Spark can reach, and tell whether it was there before."""
     file_system, path = _locate(spark, folder)
