@@ -45,8 +45,8 @@ def brute_force(text, containment):
         item = bare_words(item_text)
         size, width = min(len(item), 10), min(len(item), 5)
         for window in (item[start : start + size] for start in range(len(item) - size + 1) if item):
-            for start in (start for start in range(len(words) - size + 1) if set(words[start : start + size]) & {*window}):
-                offsets = range(size - width + 1)
+            offsets = range(size - width + 1)
+            for start in range(len(words) - size + 1):
                 found = sum(words[start + at : start + at + width] == window[at : at + width] for at in offsets)
                 if found >= math.ceil(containment * len(offsets)):
                     hit.update(range(start, start + size))

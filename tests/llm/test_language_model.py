@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, lowered, odd_documents, prose, split
-from tests.support import assert_same_rows, rows_of, sample_dir
+from tests.support import rows_of, sample_dir
 from tillhouse.llm import elias_fano, language_model, ngram_trie, queries
 
 END = "\n"
@@ -36,7 +36,8 @@ class PlainModel:
 
     def grams_by_token(self, text):
         padded = (END, *tokens(text))
-        return [[padded[end - n : end] for n in range(1, min(self.order, end) + 1)] for end in range(2, len(padded) + 1)]
+        ends = range(2, len(padded) + 1)
+        return [[padded[end - n : end] for n in range(1, min(self.order, end) + 1)] for end in ends]
 
     def summary(self, text):
         base_score = score = 0.0
@@ -98,7 +99,8 @@ def test_on_held_out_documents_the_model_beats_word_frequencies(spark):
     folder = sample_dir("sf0.01")
     result = queries.language_model_scores(spark, folder).collect()
     held_out = [row for row in result if row.held_out]
-    texts = {row["doc_id"]: row["text"] for row in pyarrow.parquet.read_table(f"{folder}/documents.parquet").to_pylist()}
+    table = pyarrow.parquet.read_table(f"{folder}/documents.parquet").to_pydict()
+    texts = dict(zip(table["doc_id"], table["text"]))
     assert {row.doc_id for row in held_out} == {n for n in texts if zlib.crc32(str(n).encode()) % 7 == 2}
     assert {row.doc_id: row.n_tokens for row in result} == {n: len(tokens(text)) for n, text in texts.items()}
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)

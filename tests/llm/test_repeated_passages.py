@@ -62,7 +62,8 @@ def test_the_first_copy_stays_and_matches_do_not_cross_documents(spark):
 
 
 def test_odd_rows_and_borderline_passages_match_brute_force(spark):
-    passage, far_inside = prose(1, 60).encode().hex(), prose(905, 60_000).encode()[130_900:131_300].decode(errors="ignore")
+    passage = prose(1, 60).encode().hex()
+    far_inside = prose(905, 60_000).encode()[130_900:131_300].decode(errors="ignore")
     texts = [passage, f"<{passage[:99]}>", f"[{passage[50:150]}]", "z" * 100, "y" * 101, "xyz" * 34 + "x", far_inside]
     assert_exact(spark, [*enumerate(texts), *odd_documents()], 100)
 

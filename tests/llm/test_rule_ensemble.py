@@ -26,7 +26,8 @@ def test_rules_are_evaluated_as_written(spark):
     long_and_varied = (Condition("words", True, 2), Condition("word_variety", True, 0.75))
     model = RuleEnsemble(-1.0, {long_and_varied: 1.0, (Condition("words", False, 0),): -2.0})
     scored = rule_ensemble.score(documents(spark, enumerate(["a b c", "a a a", None])), model)
-    assert [score for _, score in rows_of(scored, "row.doc_id", "score")] == pytest.approx([0.5, 0.269, 0.047], abs=1e-3)
+    scores = [score for _, score in rows_of(scored, "row.doc_id", "score")]
+    assert scores == pytest.approx([0.5, 0.269, 0.047], abs=1e-3)
     assert str(model).splitlines()[1] == "+1.00 if words > 2 and distinct_word_share > 0.5"
 
 

@@ -60,8 +60,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, distance, subtree_size):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, "a b c"), (2, "A  b c"), (2, "A  b c"), (2, "other"), (None, "other"), (None, "alone"), (5, None), (6, "")]
-    given = documents(spark, rows)
+    rows = [(3, "a b c"), (2, "A  b c"), (2, "A  b c"), (2, "other"), (None, "other"), (None, "alone")]
+    given = documents(spark, [*rows, (5, None), (6, "")])
     kept = one_of_each_group(given)
     assert kept.columns == given.columns
     assert rows_of(kept, "doc_id", "text") == [(2, "A  b c"), (2, "other"), (5, None), (None, "alone")]

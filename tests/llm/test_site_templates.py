@@ -4,7 +4,6 @@ import html
 import re
 
 import pyarrow.parquet
-import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows_of, sample_dir
@@ -55,7 +54,8 @@ def test_what_a_host_repeats_goes_although_no_markup_names_it(spark):
 def test_copies_and_shared_passages_stay_but_a_line_in_every_article_goes(spark):
     stories = ["<p>The same story"] * 20 + [f"<p>{prose(n, 5)}{'<p>A quote' * (n % 2)}" for n in range(12)]
     pages = [("https://a.example/", f"<article>{story}<p>Tell a friend</article>") for story in stories]
-    assert texts_of(spark, pages) == ["\n\n".join(" ".join(each.split()) for each in story.split("<p>")[1:]) for story in stories]
+    expected = ["\n\n".join(" ".join(each.split()) for each in story.split("<p>")[1:]) for story in stories]
+    assert texts_of(spark, pages) == expected
 
 
 def test_null_and_repeated_rows_each_get_a_result(spark):

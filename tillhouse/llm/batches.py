@@ -39,6 +39,12 @@ def joined_bytes(values: pa.Array) -> np.ndarray:
     return np.frombuffer(pc.binary_join(one_list(values), pa.scalar(b"", values.type))[0].as_buffer(), np.uint8)
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """An array's bytes as the binary values between each two bounds, without a copy."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     """A column of one row that holds all the values."""
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -30,7 +30,7 @@ from tillhouse.algorithms.joins import look_up
 from tillhouse.llm import ngram_trie
 from tillhouse.llm.batches import Batches, bounds_of, by_bytes, one_list, ranges_of, row_codes, split_words
 from tillhouse.llm.corpus import numbered, whole_text
-from tillhouse.storage.scratch import Stage, ensure_folder, materialize_as_files, staging, store
+from tillhouse.storage.scratch import Stage, ensure_folder, materialize_as_files, ship_package, staging, store
 
 CHUNK_BYTES = 10 << 20
 TOKENS_PER_TRIE = 1_500_000
@@ -150,6 +150,7 @@ def _score(chunks: DataFrame, model: _Model, stage: Stage) -> DataFrame:
 
 
 def _chunks(documents: DataFrame, learn_from: Column) -> DataFrame:
+    ship_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), learn_from.eqNullSafe(True), whole_text())
     return texts.toDF("doc_id", "learned", "text").mapInArrow(
         _split,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Words, bounds_of, by_bytes, lengths_of, owners_of, ranges_of, row_codes, split_words
 from tillhouse.llm.corpus import computed_once, valid_text
 from tillhouse.llm.labelled import labelled_sample, logistic
+from tillhouse.storage.scratch import ship_package
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -59,7 +60,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_b
     sample = labelled_sample(documents, labels, max_examples).where(size <= max_bytes // 8)
     within = sample.withColumn("total", F.sum(size).over(Window.orderBy("draw"))).where(F.col("total") <= max_bytes)
     table = within.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
-    examples = [each for batch in by_bytes(table.to_batches(), "text", _BATCH_BYTES) for each in _examples(batch["text"])]
+    batches = by_bytes(table.to_batches(), "text", _BATCH_BYTES)
+    examples = [example for batch in batches for example in _examples(batch["text"])]
     targets = table["label"].to_numpy()
 
     folds = np.arange(len(targets)) % _FOLDS
@@ -81,6 +83,7 @@ def judge(documents: DataFrame, model: NgramModel) -> DataFrame:
     A null text is empty and fails. Only the text counts, so repeated rows and null ids need no care.
     An empty table gives no rows.
     """
+    ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_MEASURES)
@@ -114,7 +117,8 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = split.flatten()
     has_word = lengths_of(pc.ascii_trim_whitespace(lines)) > 0
     owners = pc.list_parent_indices(split).to_numpy()[has_word]
-    _, firsts = np.unique(row_codes([owners, lines.dictionary_encode().indices.to_numpy()[has_word]]), return_index=True)
+    codes = lines.dictionary_encode().indices.to_numpy()[has_word]
+    _, firsts = np.unique(row_codes([owners, codes]), return_index=True)
     return np.bincount(np.delete(owners, firsts), minlength=len(texts))
 
 

@@ -75,7 +75,8 @@ def decode(block: bytes) -> np.ndarray:
         raise CorruptBlock("the block's bytes do not match their checksum")
     count, checksum, different = _HEADER.unpack_from(body)
     lanes, steps = _shape(count)
-    alphabet, lengths, stream = np.split(np.frombuffer(body, "<u4", offset=_HEADER.size), [different, different + lanes])
+    words = np.frombuffer(body, "<u4", offset=_HEADER.size)
+    alphabet, lengths, stream = np.split(words, [different, different + lanes])
 
     model = _Model(different, lanes)
     cursor = np.cumsum(lengths, dtype=np.int64) - lengths + 2

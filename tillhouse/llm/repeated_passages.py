@@ -27,7 +27,7 @@ from tillhouse.llm.batches import Batches, bounds_of, by_bytes, by_whole_groups,
 from tillhouse.llm.corpus import document_key, whole_text
 from tillhouse.llm.spans import covered, merged_spans
 from tillhouse.llm.suffix_array import longest_previous_factors
-from tillhouse.storage.scratch import Stage, materialize_as_files, staging
+from tillhouse.storage.scratch import Stage, materialize_as_files, ship_package, staging
 
 _STRETCH_BYTES = 1 << 17
 _PIECE_WINDOWS = 128
@@ -51,6 +51,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, pieces_per_anchor: i
     if length < 1:
         raise ValueError("the length must be at least 1")
     spark = documents.sparkSession
+    ship_package(spark)
     texts = documents.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
     anchor_lengths = sorted({max(length * 8 // 25, 1), length - length // 12, length})
     with staging(spark) as stage:
@@ -95,7 +96,8 @@ def _stretches(spans: DataFrame, length: int) -> DataFrame:
 
 def _pieces(stretches: DataFrame, length: int, anchor_length: int, with_bytes: bool = True) -> DataFrame:
     columns = f"{_span_columns(stretches)}, anchor long, {'bytes binary' if with_bytes else 'uses int'}"
-    return stretches.select("key", "start", "bytes").mapInArrow(partial(_cut, length, anchor_length, with_bytes), columns)
+    cut = partial(_cut, length, anchor_length, with_bytes)
+    return stretches.select("key", "start", "bytes").mapInArrow(cut, columns)
 
 
 def _span_columns(rows: DataFrame) -> str:

@@ -109,7 +109,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         "stops_per_word": (occurrences("[.,;:?]"), words),
     }
     shares = (F.coalesce(F.try_divide(*parts), F.lit(0.0)).alias(name) for name, parts in ratios.items())
-    return split.select("row", computed_once(F.struct(words.cast("double").alias("words"), *shares)).alias("statistics"))
+    statistics = F.struct(words.cast("double").alias("words"), *shares)
+    return split.select("row", computed_once(statistics).alias("statistics"))
 
 
 def _holds[T: (Column, np.ndarray)](rule: Rule, statistics: Column | dict[str, T]) -> T:

@@ -17,7 +17,7 @@ from tillhouse.algorithms.joins import look_up, stack
 from tillhouse.llm.batches import Batches, bounds_of, by_whole_groups
 from tillhouse.llm.corpus import document_key, lower_ascii, whole_text, words_of
 from tillhouse.llm.hamming_trie import close_pairs, first_connected
-from tillhouse.storage.scratch import Stage, materialize_as_files, staging
+from tillhouse.storage.scratch import Stage, materialize_as_files, ship_package, staging
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
@@ -25,6 +25,7 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
 
     A text of fewer words than a shingle is one shingle, and one without words has fingerprint 0.
     """
+    ship_package(documents.sparkSession)
     worded = documents.select(document_key().alias("key"), words_of(lower_ascii(whole_text())).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle + 1, F.lit(1)))
     hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle))))

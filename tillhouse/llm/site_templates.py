@@ -17,7 +17,7 @@ from tillhouse.algorithms.joins import look_up
 from tillhouse.llm.batches import Batches
 from tillhouse.llm.corpus import computed_once, valid_text
 from tillhouse.llm.html_blocks import ARTICLE, Page
-from tillhouse.storage.scratch import materialize_as_files
+from tillhouse.storage.scratch import materialize_as_files, ship_package
 
 # Inside a declared article, a passage is only template if nearly all of at least this many pages have it.
 ARTICLE_MIN_PAGES, ARTICLE_MIN_SHARE = 8, 0.9
@@ -34,6 +34,7 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01
     the same article count as one, so copies of it do not become template. A template has at most
     ``1 / min_share`` times as many digests as a page, however large the host.
     """
+    ship_package(pages.sparkSession)
     hosted = pages.select(_host().alias("host"), valid_text("html").alias("html")).where(F.col("host") != "")
     hashed = hosted.mapInArrow(_hash_subtrees, "host string, article long, digests array<long>")
     uses = hashed.select("host", "article", F.explode("digests").alias("digest"))
@@ -58,6 +59,7 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     Null or empty html gives an empty text. A page whose url is null or names no host has no template.
     Repeated rows each get a result, and an empty table gives none.
     """
+    ship_package(pages.sparkSession)
     hosted = pages.select(F.struct("*").alias("row"), _host().alias("host"))
     paired = look_up(hosted, find_templates(pages) if templates is None else templates, "host")
     extract = F.arrow_udf(_extract, "text string, template_blocks long")

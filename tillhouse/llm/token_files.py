@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import range_coder
-from tillhouse.llm.batches import Batches, bounds_of, by_bytes, joined_bytes, lengths_of, one_list, split_words
+from tillhouse.llm.batches import Batches, bounds_of, by_bytes, cut_bytes, joined_bytes, lengths_of, one_list, split_words
 from tillhouse.llm.corpus import valid_text
-from tillhouse.storage.scratch import LARGE_ROW_OPTIONS
+from tillhouse.storage.scratch import LARGE_ROW_OPTIONS, ship_package
 
 BLOCK_IDS = 1 << 21
 
 _BATCH_BYTES = 8 << 20
+_TOKENIZED_BYTES = 32 << 10
 _REMEMBERED_BYTES = 48 << 20
 _BLOCKS = "part int, offset long, doc_ids array<long>, lengths array<long>, block binary"
 
@@ -49,6 +50,7 @@ def write_tokens(
     rows with one id go by a hash of their text, and null ids last. Other columns are ignored. An
     empty table gives a folder without blocks.
     """
+    ship_package(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     order = F.col("doc_id").asc_nulls_last(), F.col("digest")
@@ -81,7 +83,8 @@ class _Encoder:
         self._words, self._word_ids = pa.array([], pa.string()), self.whole(pa.array([], pa.string()))
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
-        portions = (batch["text"].to_pylist() for batch in by_bytes([pa.record_batch({"text": texts})], "text", 1 << 15))
+        batches = by_bytes([pa.record_batch({"text": texts})], "text", _TOKENIZED_BYTES)
+        portions = (batch["text"].to_pylist() for batch in batches)
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return pa.array((each.ids for each in chain.from_iterable(map(encode, portions))), pa.list_(pa.uint32()))
 
@@ -112,8 +115,8 @@ def _encode(definition: Broadcast, end_id: int, by_word: bool, block_ids: int, b
     def tokenized(batch: pa.RecordBatch) -> pa.RecordBatch:
         lists = encoder.by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
         bounds = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": _per_document(ids, np.diff(bounds) + 1)})
+        ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": cut_bytes(ids, 4 * bounds_of(np.diff(bounds) + 1))})
 
     offset = 0
     for block in by_bytes(map(tokenized, by_bytes(batches, "text", _BATCH_BYTES)), "ids", 4 * block_ids):
@@ -139,11 +142,6 @@ def _decode(part_starts: dict[int, int], batches: Batches) -> Batches:
                     "doc_id": doc_ids.values,
                     "start": part_starts[part.as_py()] + offset.as_py() + bounds_of(lengths)[:-1],
                     "n_tokens": lengths,
-                    "ids": _per_document(range_coder.decode(block.as_py()), lengths),
+                    "ids": cut_bytes(range_coder.decode(block.as_py()), 4 * bounds_of(lengths)),
                 }
             )
-
-
-def _per_document(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    offsets = pa.array(4 * bounds_of(lengths), pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids.astype("<u4", copy=False))])
