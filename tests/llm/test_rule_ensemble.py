@@ -28,7 +28,7 @@ def test_rules_are_evaluated_as_written(spark):
     scored = rule_ensemble.score(documents(spark, enumerate(["a b c", "a a a", None])), model)
     scores = [score for _, score in rows_of(scored, "row.doc_id", "score")]
     assert scores == pytest.approx([0.5, 0.269, 0.047], abs=1e-3)
-    assert str(model).splitlines()[1] == "+1.00 if words > 2 and distinct_word_share > 0.5"
+    assert str(model).splitlines()[1] == "+1.00 if words > 2 and word_variety > 0.75"
 
 
 def test_filtering_by_score_computes_the_statistics_once_and_in_the_jvm(spark, capsys):

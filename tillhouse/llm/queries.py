@@ -144,4 +144,5 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repetition, and whether it passes the quality rules."""
     documents = read_table(spark, source_dir, "documents")
     verdicts = quality_rules.judge(documents, quality_rules.fit(documents, training_labels(spark, source_dir)))
-    return verdicts.select("row.doc_id", "*").drop("row")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("row.doc_id", *counts, "base_failed", "kept", "probability")

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import range_coder
-from tillhouse.llm.batches import Batches, bounds_of, by_bytes, cut_bytes, joined_bytes, lengths_of, one_list, split_words
+from tillhouse.llm.batches import (
+    Batches,
+    bounds_of,
+    by_bytes,
+    cut_bytes,
+    joined_bytes,
+    lengths_of,
+    one_list,
+    split_words,
+)
 from tillhouse.llm.corpus import valid_text
 from tillhouse.storage.scratch import LARGE_ROW_OPTIONS, ship_package
 
