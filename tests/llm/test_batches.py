@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import split
-from tillhouse.llm import batches
+from tillhouse.llm import batches, varints
 
 
 def in_batches(name, values, size):
@@ -38,3 +38,13 @@ def test_no_group_is_parted(values, size):
 def test_row_codes_keep_the_order_of_rows_too_wide_for_one_integer():
     columns = np.random.default_rng(0).choice([0, 5, 2**40], (4, 300))
     assert np.array_equal(np.argsort(batches.row_codes(columns), kind="stable"), np.lexsort(columns[::-1]))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 200) | st.integers(0, 2**56 - 1)), min_size=1))
+def test_packed_numbers_come_back_in_their_lists(lists):
+    numbers = np.array([number for each in lists for number in each], np.int64)
+    bounds = batches.bounds_of([len(each) for each in lists])
+    packed = varints.pack(numbers, bounds)
+    assert [each.tolist() for each in varints.unpack(packed)] == [numbers.tolist(), bounds.tolist()]
+    assert batches.lengths_of(packed).sum() == sum(max((n.bit_length() + 6) // 7, 1) for n in numbers.tolist())

@@ -5,31 +5,37 @@ vocabulary table and many small tries (:mod:`tillhouse.llm.ngram_trie`). An n-gr
 decide its trie, which spreads even the commonest word over all of them.
 
 Texts are handled in chunks of a few megabytes. A chunk learns the ids of its distinct words from
-one join. It then sends its distinct n-grams to their tries, as one compressed parcel per trie: with
+one join. It then sends its distinct n-grams to their tries, as one packed parcel per trie: with
 their counts for training, or as questions for scoring. A phrase that fills a third of the corpus
-therefore travels once per chunk.
+therefore travels once per chunk. No step loops over parcels, so they may be as small as one n-gram.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import look_up
-from tillhouse.llm import ngram_trie
-from tillhouse.llm.batches import Batches, bounds_of, by_bytes, one_list, ranges_of, row_codes, split_words
-from tillhouse.llm.corpus import numbered, whole_text
+from tillhouse.llm import ngram_trie, varints
+from tillhouse.llm.batches import (
+    Batches,
+    bounds_of,
+    by_bytes,
+    cut_bytes,
+    joined_bytes,
+    one_list,
+    ranges_of,
+    row_codes,
+    split_words,
+)
+from tillhouse.llm.corpus import numbered, shuffle_partitions, whole_text
 from tillhouse.storage.scratch import Stage, ensure_folder, materialize_as_files, ship_package, staging, store
 
 CHUNK_BYTES = 10 << 20
@@ -37,6 +43,14 @@ TOKENS_PER_TRIE = 1_500_000
 
 # Ends every text and stands before its first word. No word can hold white space.
 _END = "\n"
+
+# A word's code within its chunk shares one integer with its id. No text has room for more distinct words.
+_CODE_BITS = 29
+
+# How much is packed or unpacked at a time.
+_PACKED_GRAMS, _UNPACKED_BYTES = 1 << 16, 2 << 20
+
+_TEXTS = "chunk long, doc_ids array<long>, learned array<boolean>, lengths array<long>"
 _PARCEL = "shard int, chunk long, parcel binary"
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -107,7 +121,7 @@ def score(documents: DataFrame, folder: str) -> DataFrame:
     model = _Model.load(folder)
     with staging(spark) as stage:
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        chunks = stage(_with_ids(stage(_chunks(documents, F.lit(False))), vocabulary))
+        chunks = stage(_with_ids(stage(_chunks(documents, F.lit(False))), vocabulary, model))
         return _score(chunks, model, stage).drop("learned")
 
 
@@ -129,21 +143,22 @@ def _train(documents: DataFrame, folder: str, order: int, learn_from: Column, st
         vocabulary = store(_vocabulary(worded, briefly), f"{folder}/vocabulary")
         runs = vocabulary.groupBy("count").agg(F.max("id") + 1).orderBy(F.desc("count")).collect()
         model = _Model(folder, order, 0, [count for count, _ in runs], [end for _, end in runs])
-        chunks = stage(_with_ids(worded, vocabulary))
+        chunks = stage(_with_ids(worded, vocabulary, model))
 
     model = replace(model, shards=max(model.tokens // TOKENS_PER_TRIE + 1, spark.sparkContext.defaultParallelism))
     shared = spark.sparkContext.broadcast(model)
     ensure_folder(spark, f"{folder}/tries")
     parcels = _routed(chunks.mapInArrow(partial(_count_grams, shared), _PARCEL), model)
     built = stage(parcels.groupBy("shard").applyInArrow(lambda table: _build_trie(shared, table), "shard int"))
-    model = replace(model, empty_shards=frozenset(range(model.shards)) - {shard for (shard,) in built.collect()})
+    empty = spark.range(model.shards).subtract(built).collect()
+    model = replace(model, empty_shards=frozenset(shard for (shard,) in empty))
     model.save()
     return chunks, model
 
 
 def _score(chunks: DataFrame, model: _Model, stage: Stage) -> DataFrame:
     shared = chunks.sparkSession.sparkContext.broadcast(model)
-    questions = _routed(chunks.mapInArrow(partial(_ask, shared), _PARCEL), model)
+    questions = _routed(chunks.mapInArrow(partial(_ask, shared), _PARCEL), model).sortWithinPartitions("shard")
     answers = stage(questions.mapInArrow(partial(_answer, shared), _PARCEL))
     paired = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return materialize_as_files(paired.applyInArrow(lambda chunk, parcels: _sum_up(shared, chunk, parcels), _SCORES))
@@ -152,11 +167,8 @@ def _score(chunks: DataFrame, model: _Model, stage: Stage) -> DataFrame:
 def _chunks(documents: DataFrame, learn_from: Column) -> DataFrame:
     ship_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), learn_from.eqNullSafe(True), whole_text())
-    return texts.toDF("doc_id", "learned", "text").mapInArrow(
-        _split,
-        "chunk long, doc_ids array<long>, learned array<boolean>, lengths array<long>, codes binary,"
-        " words array<string>, counts array<long>",
-    )
+    columns = f"{_TEXTS}, codes binary, words array<string>, counts array<long>"
+    return texts.toDF("doc_id", "learned", "text").mapInArrow(_split, columns)
 
 
 def _vocabulary(chunks: DataFrame, stage: Stage) -> DataFrame:
@@ -165,16 +177,17 @@ def _vocabulary(chunks: DataFrame, stage: Stage) -> DataFrame:
     return numbered(words, [F.desc("count"), F.asc("word")], stage).withColumnRenamed("number", "id")
 
 
-def _with_ids(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The chunks with ``ids`` in place of their words. Words that the model does not know are not among them."""
+def _with_ids(chunks: DataFrame, vocabulary: DataFrame, model: _Model) -> DataFrame:
+    """The chunks with the model's ids in place of their words."""
     words = chunks.select("chunk", F.posexplode("words").alias("code", "word"))
-    known = look_up(words, vocabulary.select("word", "id"), "word", "inner")
-    ids = known.groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("ids"))
-    return chunks.drop("words", "counts").join(ids, "chunk", "left")
+    entry = F.shiftleft("id", _CODE_BITS) + F.col("code")
+    entries = words.join(vocabulary, "word").groupBy("chunk").agg(F.collect_list(entry).alias("entries"))
+    paired = chunks.drop("words", "counts").join(entries, "chunk", "left")
+    return paired.mapInArrow(partial(_renumber, model.size), f"{_TEXTS}, ids binary, tokens binary")
 
 
 def _routed(parcels: DataFrame, model: _Model) -> DataFrame:
-    return parcels.repartitionById(model.shards, F.col("shard"))
+    return parcels.repartitionById(min(model.shards, shuffle_partitions(parcels)), F.col("shard"))
 
 
 def _split(batches: Batches) -> Batches:
@@ -188,25 +201,32 @@ def _split(batches: Batches) -> Batches:
                 "doc_ids": one_list(batch["doc_id"]),
                 "learned": one_list(batch["learned"]),
                 "lengths": one_list(counts + 1),
-                "codes": [_pack(codes[None])],
+                "codes": varints.pack(codes),
                 "words": one_list(pa.concat_arrays([vocabulary.cast(pa.string()), pa.array([_END])])),
                 "counts": one_list(np.bincount(codes[is_learned], minlength=len(vocabulary) + 1)),
             }
         )
 
 
+def _renumber(unknown_id: int, batches: Batches) -> Batches:
+    for row in _each_row(batches):
+        codes, _ = varints.unpack(row["codes"])
+        id_of_code = np.full(codes.max() + 1, unknown_id)
+        entries = row["entries"].flatten().to_numpy()
+        id_of_code[entries & (1 << _CODE_BITS) - 1] = entries >> _CODE_BITS
+        ids, ranks = np.unique(id_of_code, return_inverse=True)
+        kept = row.drop_columns(["codes", "entries"]).append_column("ids", varints.pack(np.diff(ids, prepend=0)))
+        yield kept.append_column("tokens", varints.pack(ranks[codes]))
+
+
 class _Chunk:
     """One row of chunks. Its ``tokens`` point into ``ids``, the model's ids that occur in it, in order."""
 
-    def __init__(self, row: pa.RecordBatch | pa.Table, model: _Model) -> None:
+    def __init__(self, row: pa.RecordBatch, model: _Model) -> None:
         self.model, self.number, self.doc_ids = model, row["chunk"][0].as_py(), row["doc_ids"][0].values
         self.learned, self.lengths = (np.asarray(row[name][0].values) for name in ("learned", "lengths"))
-        (codes,) = _unpack(row["codes"])
-        id_of_code = np.full(codes.max() + 1, model.size)
-        if known := row["ids"][0].values:
-            id_of_code[known.field("code").to_numpy()] = known.field("id").to_numpy()
-        self.ids, ranks = np.unique(id_of_code, return_inverse=True)
-        self.tokens = ranks.astype(np.int32)[codes]
+        self.ids = np.cumsum(varints.unpack(row["ids"])[0])
+        self.tokens = varints.unpack(row["tokens"])[0].astype(np.int32)
 
     def distinct_grams(self, only_learned: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct n-grams as columns, in order of their shards; those shards; and each token's n-gram.
@@ -226,48 +246,59 @@ class _Chunk:
         examples[of_token] = np.arange(len(of_token))
         return np.array([self.ids[column[examples]] for column in words]), shards[examples], of_token
 
-    def parcels(self, shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-        numbers, starts = np.unique(shards, return_index=True)
-        parcels = [_pack(columns[:, start:end]) for start, end in pairwise([*starts, len(shards)])]
-        return _parcel_batch(numbers, [self.number] * len(numbers), parcels)
+    def parcels(self, shards: np.ndarray, columns: np.ndarray) -> Batches:
+        """One row for the columns of each shard."""
+        bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+        for part in filter(len, np.array_split(np.arange(len(bounds) - 1), 1 + len(shards) // _PACKED_GRAMS)):
+            edges = bounds[part[0] : part[-1] + 2]
+            parcels = varints.pack(columns[:, edges[0] : edges[-1]].T.ravel(), len(columns) * (edges - edges[0]))
+            addresses = {"shard": shards[edges[:-1]].astype(np.int32), "chunk": np.full(len(part), self.number)}
+            yield pa.record_batch(addresses | {"parcel": parcels})
 
 
-def _each_chunk(batches: Batches, model: _Model) -> Iterator[_Chunk]:
-    return (_Chunk(batch.slice(index, 1), model) for batch in batches for index in range(len(batch)))
+def _each_row(batches: Batches) -> Batches:
+    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
 
 
 def _count_grams(model: Broadcast, batches: Batches) -> Batches:
-    for chunk in _each_chunk(batches, model.value):
+    for row in _each_row(batches):
+        chunk = _Chunk(row, model.value)
         grams, shards, of_token = chunk.distinct_grams(only_learned=True)
-        yield chunk.parcels(shards, np.vstack([grams, np.bincount(of_token)]))
+        yield from chunk.parcels(shards, np.vstack([grams, np.bincount(of_token)]))
 
 
-def _build_trie(model: Broadcast, parcels: pa.Table) -> pa.Table:
-    counted = _unpack(parcels["parcel"])
-    uri = model.value.trie(parcels["shard"][0].as_py())
-    ngram_trie.write_trie(uri, counted[:-1], counted[-1], model.value.word_counts)
+def _build_trie(shared: Broadcast, parcels: pa.Table) -> pa.Table:
+    model: _Model = shared.value
+    portions = by_bytes(parcels.to_batches(), "parcel", _UNPACKED_BYTES)
+    counted = np.concatenate([varints.unpack(each["parcel"])[0] for each in portions]).reshape(-1, model.order + 1).T
+    ngram_trie.write_trie(model.trie(parcels["shard"][0].as_py()), counted[:-1], counted[-1], model.word_counts)
     return parcels.select(["shard"]).slice(0, 1)
 
 
 def _ask(model: Broadcast, batches: Batches) -> Batches:
-    for chunk in _each_chunk(batches, model.value):
+    for row in _each_row(batches):
+        chunk = _Chunk(row, model.value)
         grams, shards, _ = chunk.distinct_grams()
-        yield chunk.parcels(shards, grams)
+        yield from chunk.parcels(shards, grams)
 
 
-def _answer(model: Broadcast, batches: Batches) -> Batches:
-    """Answer the questions to one trie, a few megabytes at a time."""
-    for batch in by_bytes(batches, "parcel", 4 << 20):
-        asked = [_unpack([parcel]) for parcel in batch["parcel"]]
-        bounds = bounds_of([grams.shape[1] for grams in asked])
-        found = ngram_trie.look_up_grams(model.value.trie(batch["shard"][0].as_py()), np.hstack(asked))
-        yield _parcel_batch(batch["shard"], batch["chunk"], [_pack(found[:, a:b]) for a, b in pairwise(bounds)])
+def _answer(shared: Broadcast, batches: Batches) -> Batches:
+    """Turn parcels of questions, which come in order of their shards, into parcels of what the tries have stored."""
+    model: _Model = shared.value
+    for batch in by_bytes(batches, "parcel", _UNPACKED_BYTES):
+        for shard in pc.unique(batch["shard"]):
+            asked = batch.filter(pc.equal(batch["shard"], shard))
+            words, bounds = varints.unpack(asked["parcel"])
+            found = ngram_trie.look_up_grams(model.trie(shard.as_py()), words.reshape(-1, model.order).T)
+            answers = cut_bytes(found.T.ravel(), bounds // model.order * len(found))
+            yield asked.drop_columns("parcel").append_column("parcel", answers)
 
 
 def _sum_up(shared: Broadcast, row: pa.Table, answers: pa.Table) -> pa.Table:
     model: _Model = shared.value
-    chunk = _Chunk(row, model)
-    stored = iter(_unpack(answers.sort_by("shard")["parcel"]).astype(np.uint8)[:, chunk.distinct_grams()[2]])
+    chunk = _Chunk(row.to_batches()[0], model)
+    found = joined_bytes(answers.sort_by("shard")["parcel"].combine_chunks()).reshape(-1, 2 * model.order - 3)
+    stored = iter(found.take(chunk.distinct_grams()[2], axis=0).T)
     counts = model.word_counts(chunk.ids)
     base = ((counts + 1) / (model.tokens + model.size + 1))[chunk.tokens]
     probability = ngram_trie.QUANTA[next(stored)] + ngram_trie.backoff(counts)[np.roll(chunk.tokens, 1)] * base
@@ -287,28 +318,3 @@ def _sum_up(shared: Broadcast, row: pa.Table, answers: pa.Table) -> pa.Table:
             "score": per_text(np.log10(np.minimum(probability, 1))),
         }
     )
-
-
-def _parcel_batch(shards: Sequence[int], chunks: Sequence[int], parcels: list[bytes]) -> pa.RecordBatch:
-    columns = pa.array(shards, pa.int32()), pa.array(chunks, pa.int64()), pa.array(parcels, pa.binary())
-    return pa.record_batch(list(columns), ["shard", "chunk", "parcel"])
-
-
-def _pack(matrix: np.ndarray) -> bytes:
-    """Compress natural numbers. Each byte of each row is coded apart, as the high ones are mostly alike."""
-    width = max((int(matrix.max()).bit_length() + 7) // 8, 1)
-    digits = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(*matrix.shape, 8)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=matrix.size * width)
-    planes = (row[:, byte].tobytes() for row in digits for byte in range(width))
-    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes((len(matrix), width)), *blocks, stream.flush()])
-
-
-def _unpack(parcels: Iterable[pa.BinaryScalar]) -> np.ndarray:
-    """The matrices of :func:`_pack`, side by side."""
-    matrices = []
-    for parcel in parcels:
-        packed = parcel.as_py()
-        planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(packed[0], packed[1], -1)
-        matrices.append(sum(planes[:, byte].astype(np.int64) << 8 * byte for byte in range(packed[1])))
-    return np.hstack(matrices)
