@@ -7,30 +7,38 @@ remaining bits, which loses no link. Each task joins its subtrees with themselve
 (:mod:`tillhouse.llm.hamming_trie`) and sends on just enough links to connect what it has found.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.algorithms.components import connected_components
 from tillhouse.algorithms.joins import look_up, stack
-from tillhouse.llm.batches import Batches, bounds_of, by_whole_groups
+from tillhouse.algorithms.sequences import repeat_rows
+from tillhouse.llm.batches import Batches, by_whole_groups
 from tillhouse.llm.corpus import document_key, lower_ascii, whole_text, words_of
 from tillhouse.llm.hamming_trie import close_pairs, first_connected
 from tillhouse.storage.scratch import Stage, materialize_as_files, ship_package, staging
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``key`` and ``fingerprint`` of each row: the bits that are set in over half its shingles' XXH64 hashes.
+    """Each document's ``key``, its number of ``rows``, and its ``fingerprint``.
 
-    A text of fewer words than a shingle is one shingle, and one without words has fingerprint 0.
+    That has the bits which are set in over half the XXH64 hashes of its shingles. A text of fewer
+    words than a shingle is one shingle, and one without words has fingerprint 0.
     """
-    ship_package(documents.sparkSession)
     worded = documents.select(document_key().alias("key"), words_of(lower_ascii(whole_text())).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle))))
-    votes = F.when(F.size("words") > 0, hashes).otherwise(F.array(F.lit(0)))
-    return worded.select("key", F.arrow_udf(_majority, "long")(votes).alias("fingerprint"))
+    place = F.coalesce("place", F.lit(0))
+    starts = worded.select("key.*", "words", F.posexplode_outer("words").alias("place", "word"))
+    shingle_hash = F.xxhash64(F.concat_ws(" ", *(F.get("words", place + offset) for offset in range(shingle))))
+    hashes = starts.where(place <= F.greatest(F.size("words") - shingle, F.lit(0))).withColumn(
+        "hash", F.when(F.isnotnull("word"), shingle_hash).otherwise(0)
+    )
+    # A text's shingles are all in one task, so only its sums are shuffled. Its repeated rows vote alike.
+    key = worded.select("key.*").columns
+    votes = [F.expr(f"sum(shiftright(hash, {bit}) & 1) AS votes_{bit}") for bit in range(64)]
+    counted = hashes.groupBy(*key).agg(F.count("*").alias("hashes"), F.count_if(place == 0).alias("rows"), *votes)
+    majority = F.expr(" | ".join(f"if(2 * votes_{bit} > hashes, shiftleft(1L, {bit}), 0L)" for bit in range(64)))
+    return counted.select(F.struct(*key).alias("key"), majority.alias("fingerprint"), "rows")
 
 
 def find_groups(documents: DataFrame, distance: int = 2, shingle: int = 3, subtree_size: int = 50_000) -> DataFrame:
@@ -43,6 +51,7 @@ def find_groups(documents: DataFrame, distance: int = 2, shingle: int = 3, subtr
     Every row gets a result, also if it is repeated; one with a null id is first only in a group that
     has no other. Other columns are ignored, and an empty table gives no rows.
     """
+    ship_package(documents.sparkSession)
     prints = materialize_as_files(fingerprints(documents, shingle))
     with staging(documents.sparkSession) as stage:
         distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
@@ -51,7 +60,7 @@ def find_groups(documents: DataFrame, distance: int = 2, shingle: int = 3, subtr
         grouped = stage(linked.withColumn("group", F.coalesce("group", "fingerprint")))
         firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
         members = materialize_as_files(look_up(grouped.drop("first"), firsts, "group").drop("group"))
-    return look_up(prints, members, "fingerprint")
+    return repeat_rows(look_up(prints, members, "fingerprint"), "rows").select("key", "fingerprint", "first")
 
 
 def one_of_each_group(documents: DataFrame, distance: int = 2, shingle: int = 3) -> DataFrame:
@@ -63,19 +72,6 @@ def one_of_each_group(documents: DataFrame, distance: int = 2, shingle: int = 3)
     return kept.join(firsts, "key", "left_semi").select("row.*")
 
 
-def _majority(hashes: pa.Array) -> pa.Array:
-    counts = hashes.value_lengths().to_numpy()
-    starts = bounds_of(counts)[:-1]
-    planes = hashes.flatten().to_numpy().astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
-    result = np.zeros(len(hashes), np.int64)
-    for byte in range(8):
-        plane = np.ascontiguousarray(planes[:, byte])
-        for bit in range(8):
-            votes = np.add.reduceat(plane >> bit & 1, starts, dtype=np.int32)
-            result |= (votes > counts // 2).astype(np.int64) << 8 * byte + bit
-    return pa.array(result)
-
-
 def _links(distinct: DataFrame, distance: int, subtree_size: int, stage: Stage) -> DataFrame:
     """Pairs of fingerprints that connect the same groups as all links do."""
     unplaced, masks, placed = distinct.withColumn("mask", F.lit(0).cast("long")), [0], []
