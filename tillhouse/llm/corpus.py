@@ -13,6 +13,8 @@ from tillhouse.storage.scratch import Stage
 WORD = r"[^\x20\x09-\x0D]+"
 BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, digest: bigint>"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
@@ -40,7 +42,8 @@ def document_key() -> Column:
     id and text are one document. The key is never null, so a plain join on it loses no row.
     """
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
+    # With the very type that it has when read from a file, a join on it needs no cast and so no shuffle of its own.
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text())).cast(_KEY_TYPE)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -19,6 +19,8 @@ from tillhouse.llm.corpus import document_key, lower_ascii, whole_text, words_of
 from tillhouse.llm.hamming_trie import close_pairs, first_connected
 from tillhouse.storage.scratch import Stage, materialize_as_files, ship_package, staging
 
+SUBTREE_SIZE = 50_000
+
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     """Each document's ``key``, its number of ``rows``, and its ``fingerprint``.
@@ -41,7 +43,9 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     return counted.select(F.struct(*key).alias("key"), majority.alias("fingerprint"), "rows")
 
 
-def find_groups(documents: DataFrame, distance: int = 2, shingle: int = 3, subtree_size: int = 50_000) -> DataFrame:
+def find_groups(
+    documents: DataFrame, distance: int = 2, shingle: int = 3, subtree_size: int = SUBTREE_SIZE
+) -> DataFrame:
     """``key``, ``fingerprint`` and ``first`` for each row: the least key that a chain of links leads to.
 
     Fingerprints are linked if they differ in at most ``distance`` bits. ``subtree_size`` bounds the
@@ -51,25 +55,30 @@ def find_groups(documents: DataFrame, distance: int = 2, shingle: int = 3, subtr
     Every row gets a result, also if it is repeated; one with a null id is first only in a group that
     has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
     prints = materialize_as_files(fingerprints(documents, shingle))
-    with staging(documents.sparkSession) as stage:
-        distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
-        links = _links(distinct.select("fingerprint"), distance, max(subtree_size, 1 << distance), stage)
-        linked = look_up(distinct, connected_components(links).toDF("fingerprint", "group"), "fingerprint")
-        grouped = stage(linked.withColumn("group", F.coalesce("group", "fingerprint")))
-        firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-        members = materialize_as_files(look_up(grouped.drop("first"), firsts, "group").drop("group"))
-    return repeat_rows(look_up(prints, members, "fingerprint"), "rows").select("key", "fingerprint", "first")
+    members = look_up(prints, _firsts(prints, distance, subtree_size), "fingerprint")
+    return repeat_rows(members, "rows").select("key", "fingerprint", "first")
 
 
 def one_of_each_group(documents: DataFrame, distance: int = 2, shingle: int = 3) -> DataFrame:
     """The first row of each group of :func:`find_groups`, once, with all its columns."""
-    firsts = find_groups(documents, distance, shingle).select(F.col("first").alias("key")).distinct()
+    firsts = _firsts(fingerprints(documents, shingle), distance, SUBTREE_SIZE)
     keyed = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
     copies = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     kept = keyed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
-    return kept.join(firsts, "key", "left_semi").select("row.*")
+    return kept.join(firsts.select(F.col("first").alias("key")).distinct(), "key", "left_semi").select("row.*")
+
+
+def _firsts(prints: DataFrame, distance: int, subtree_size: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``first`` key of its group."""
+    ship_package(prints.sparkSession)
+    with staging(prints.sparkSession) as stage:
+        distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
+        links = _links(distinct.select("fingerprint"), distance, max(subtree_size, 1 << distance), stage)
+        linked = look_up(distinct, connected_components(links).toDF("fingerprint", "group"), "fingerprint")
+        grouped = stage(linked.withColumn("group", F.coalesce("group", "fingerprint")))
+        firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
+        return materialize_as_files(look_up(grouped.drop("first"), firsts, "group").drop("group"))
 
 
 def _links(distinct: DataFrame, distance: int, subtree_size: int, stage: Stage) -> DataFrame:
