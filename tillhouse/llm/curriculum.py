@@ -64,7 +64,9 @@ def plan_mix(
         (draw_order() if draw is None else draw).alias("draw"),
     )
     leading_bits = F.shiftright("draw", 64 - shuffle_partitions(documents).bit_length() - 2)
-    sliced = sized.withColumn("slice", F.struct("source", leading_bits.alias("number"))).drop("source")
+    # With the very type that it has when read from a file, the join and the window on it share one shuffle.
+    slice_type = f"struct<source: {sized.schema['source'].dataType.simpleString()}, number: bigint>"
+    sliced = sized.withColumn("slice", F.struct("source", leading_bits).cast(slice_type)).drop("source")
     slices = materialize_as_files(sliced.groupBy("slice").agg(F.sum("size").alias("slice_size")))
     slices = slices.withColumn("source", F.col("slice.source"))
     earlier = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice.number")) - F.col("slice_size")
