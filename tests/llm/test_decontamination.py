@@ -59,9 +59,9 @@ def benchmark(spark):
     return documents(spark, ITEMS, "item_id long, text string")
 
 
-@pytest.mark.parametrize(("containment", "broadcast_limit", "rows"), [(1.0, 10**6, DOCUMENTS), (0.5, 0, DOCUMENTS[:-1])])
-def test_the_join_finds_what_comparing_every_window_finds(spark, benchmark, monkeypatch, containment, broadcast_limit, rows):
-    monkeypatch.setattr(decontamination, "BROADCAST_SHINGLES", broadcast_limit)
+@pytest.mark.parametrize(("containment", "bitmap", "rows"), [(1.0, 10**6, DOCUMENTS), (0.5, 1, DOCUMENTS[:-1])])
+def test_the_join_finds_what_comparing_every_window_finds(spark, benchmark, monkeypatch, containment, bitmap, rows):
+    monkeypatch.setattr(decontamination, "BITMAP_WORDS", bitmap)
     found = find_leaks(documents(spark, rows), benchmark, containment=containment)
     expected = [(doc_id, *brute_force(text, containment)) for doc_id, text in rows]
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids").collect(), expected)

@@ -16,8 +16,8 @@ from tillhouse.llm.corpus import BARE_WORD, document_key, lower_ascii, whole_tex
 from tillhouse.llm.spans import covered, merged_spans
 from tillhouse.storage.scratch import materialize_as_files
 
-# Up to this many 8-byte shingle hashes are broadcast. A larger benchmark is joined by a shuffle.
-BROADCAST_SHINGLES = 8_000_000
+# The scan tests shingles against a bitmap of at most so many 64-bit words, however large the benchmark is.
+BITMAP_WORDS = 1 << 23
 
 
 def find_leaks(
@@ -81,10 +81,13 @@ def _window_shingles(item_windows: DataFrame, shingle: int, containment: float)
 
 
 def _scan(documents: DataFrame, shingles: DataFrame, window: int, shingle: int) -> DataFrame:
-    """Every sighting of a benchmark shingle with its ``context``, and one row per document marked ``is_first``."""
-    count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
-    widths = sorted(widths) or [shingle]
-    wanted = shingles.select("shingle", F.lit(True).alias("is_wanted")).distinct()
+    """Every sighting of a benchmark shingle with its ``context``, and one row per document marked ``is_first``.
+
+    A few other shingles get through the bitmap too. They meet no prefix later.
+    """
+    widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [shingle]
+    slot, bit = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    bitmap = shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
 
     worded = documents.select(document_key().alias("key"), _words().alias("words"))
     places = worded.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
@@ -100,9 +103,9 @@ def _scan(documents: DataFrame, shingles: DataFrame, window: int, shingle: int)
             "context": context,
         }
     )
-    marked = hashed.join(F.broadcast(wanted) if count <= BROADCAST_SHINGLES else wanted, "shingle", "left")
-    kept = marked.where(F.col("is_wanted") | F.col("is_first"))
-    sighted = kept.withColumn("context", F.when(F.col("is_wanted"), F.col("context")))
+    is_wanted = F.col("bits").bitwiseAND(bit) != 0
+    tested = hashed.withColumn("slot", slot).join(F.broadcast(bitmap), "slot", "left")
+    sighted = tested.where(is_wanted | F.col("is_first")).withColumn("context", F.when(is_wanted, F.col("context")))
     return sighted.select("key", "n_words", "is_first", "shingle", "position", "context_start", "context")
 
 
