@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import Stage
 
-# A word runs up to ASCII white space; a bare word also ends at ASCII punctuation.
+# A word runs up to ASCII white space; a bare word, in lower-cased text, also ends at ASCII punctuation.
 WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BARE_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 _KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, digest: bigint>"
 
