@@ -43,16 +43,17 @@ class EliasFano:
         """The index of the first stored number that is not below each value, and whether it equals the value."""
         bucket = np.minimum(values >> self._low_bits, self._last_bucket + 1)
         wanted = values & ((1 << self._low_bits) - 1)
-        first, bucket_end = self._select(bucket, 0) - bucket, self._select(bucket + 1, 0) - bucket - 1
-        end = bucket_end.copy()
-        unsettled = np.flatnonzero(first < end)
-        while len(unsettled):
-            middle = (first[unsettled] + end[unsettled]) >> 1
-            is_below = self._lows(middle) < wanted[unsettled]
-            first[unsettled[is_below]] = middle[is_below] + 1
-            end[unsettled[~is_below]] = middle[~is_below]
-            unsettled = unsettled[first[unsettled] < end[unsettled]]
-        return first, (first < bucket_end) & (self._lows(first) == wanted)
+        first, end = self._select(bucket, 0) - bucket, self._select(bucket + 1, 0) - bucket - 1
+        # With the fullest buckets in front, each step of the binary search works on one slice.
+        steps = np.frexp(end - first)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        found, last, low = first[order], end[order] - 1, wanted[order]
+        for step in reversed(range(steps.max(initial=0))):
+            taking = slice(np.count_nonzero(steps > step))
+            probe = np.minimum(found[taking] + ((1 << step) - 1), last[taking])
+            found[taking] += (self._lows(probe) < low[taking]) * (1 << step)
+        first[order] = np.minimum(found, last + 1)
+        return first, (first < end) & (self._lows(first) == wanted)
 
     def _lows(self, indexes: np.ndarray) -> np.ndarray:
         bit = indexes * self._low_bits

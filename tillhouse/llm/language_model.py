@@ -13,6 +13,7 @@ therefore travels once per chunk. No step loops over parcels, so they may be as
 import json
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from tillhouse.llm.batches import (
     bounds_of,
     by_bytes,
     cut_bytes,
+    distinct,
     joined_bytes,
     one_list,
     ranges_of,
@@ -214,11 +216,20 @@ def _renumber(unknown_id: int, batches: Batches) -> Batches:
         id_of_code = np.full(codes.max() + 1, unknown_id)
         entries = row["entries"].flatten().to_numpy()
         id_of_code[entries & (1 << _CODE_BITS) - 1] = entries >> _CODE_BITS
-        ids, ranks = np.unique(id_of_code, return_inverse=True)
+        ids, _, ranks = distinct(id_of_code)
         kept = row.drop_columns(["codes", "entries"]).append_column("ids", varints.pack(np.diff(ids, prepend=0)))
         yield kept.append_column("tokens", varints.pack(ranks[codes]))
 
 
+class _Grams(NamedTuple):
+    """The shard and words of each token's n-gram; a token for each distinct one, by shard; and each token's kind."""
+
+    shards: np.ndarray
+    words: list[np.ndarray]
+    examples: np.ndarray
+    kinds: np.ndarray
+
+
 class _Chunk:
     """One row of chunks. Its ``tokens`` point into ``ids``, the model's ids that occur in it, in order."""
 
@@ -228,31 +239,30 @@ class _Chunk:
         self.ids = np.cumsum(varints.unpack(row["ids"])[0])
         self.tokens = varints.unpack(row["tokens"])[0].astype(np.int32)
 
-    def distinct_grams(self, only_learned: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams as columns, in order of their shards; those shards; and each token's n-gram.
-
-        A token's n-gram starts with the token before it, and is filled up with end marks after its text.
-        """
+    def distinct_grams(self, only_learned: bool = False) -> _Grams:
+        """A token's n-gram starts with the token before it, and is filled up with end marks after its text."""
         end = self.tokens[-1]
         words = [np.roll(self.tokens, 1), self.tokens]
         while len(words) < self.model.order:
             words.append(np.where(words[-1] == end, end, np.roll(self.tokens, 1 - len(words))))
+        hashes = pd.util.hash_array(self.ids).astype(np.uint32).take(self.tokens)
+        columns = [(np.roll(hashes, 1) * 3 + hashes).astype(np.int64) * self.model.shards >> 32, *words]
         if only_learned:
-            words = list(np.compress(np.repeat(self.learned, self.lengths), words, axis=1))
-        hashes = pd.util.hash_array(self.ids).astype(np.uint32)
-        shards = (hashes[words[0]] * 3 + hashes[words[1]] >> 4) % self.model.shards
-        distinct, of_token = np.unique(row_codes([shards, *words]), return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
-        examples[of_token] = np.arange(len(of_token))
-        return np.array([self.ids[column[examples]] for column in words]), shards[examples], of_token
-
-    def parcels(self, shards: np.ndarray, columns: np.ndarray) -> Batches:
-        """One row for the columns of each shard."""
+            is_learned = np.repeat(self.learned, self.lengths)
+            columns = [column[is_learned] for column in columns]
+        return _Grams(columns[0], columns[1:], *distinct(row_codes(columns))[1:])
+
+    def parcels(self, grams: _Grams, *numbers: np.ndarray) -> Batches:
+        """One row per shard with the ids of its distinct n-grams, each followed by any further numbers for it."""
+        shards = grams.shards.take(grams.examples)
         bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
         for part in filter(len, np.array_split(np.arange(len(bounds) - 1), 1 + len(shards) // _PACKED_GRAMS)):
             edges = bounds[part[0] : part[-1] + 2]
-            parcels = varints.pack(columns[:, edges[0] : edges[-1]].T.ravel(), len(columns) * (edges - edges[0]))
+            own = slice(edges[0], edges[-1])
+            ids = (self.ids.take(words.take(grams.examples[own])) for words in grams.words)
+            rows = np.column_stack([*ids, *(column[own] for column in numbers)])
             addresses = {"shard": shards[edges[:-1]].astype(np.int32), "chunk": np.full(len(part), self.number)}
+            parcels = varints.pack(rows.ravel(), rows.shape[1] * (edges - edges[0]))
             yield pa.record_batch(addresses | {"parcel": parcels})
 
 
@@ -263,8 +273,8 @@ def _each_row(batches: Batches) -> Batches:
 def _count_grams(model: Broadcast, batches: Batches) -> Batches:
     for row in _each_row(batches):
         chunk = _Chunk(row, model.value)
-        grams, shards, of_token = chunk.distinct_grams(only_learned=True)
-        yield from chunk.parcels(shards, np.vstack([grams, np.bincount(of_token)]))
+        grams = chunk.distinct_grams(only_learned=True)
+        yield from chunk.parcels(grams, np.bincount(grams.kinds))
 
 
 def _build_trie(shared: Broadcast, parcels: pa.Table) -> pa.Table:
@@ -278,8 +288,7 @@ def _build_trie(shared: Broadcast, parcels: pa.Table) -> pa.Table:
 def _ask(model: Broadcast, batches: Batches) -> Batches:
     for row in _each_row(batches):
         chunk = _Chunk(row, model.value)
-        grams, shards, _ = chunk.distinct_grams()
-        yield from chunk.parcels(shards, grams)
+        yield from chunk.parcels(chunk.distinct_grams())
 
 
 def _answer(shared: Broadcast, batches: Batches) -> Batches:
@@ -298,7 +307,7 @@ def _sum_up(shared: Broadcast, row: pa.Table, answers: pa.Table) -> pa.Table:
     model: _Model = shared.value
     chunk = _Chunk(row.to_batches()[0], model)
     found = joined_bytes(answers.sort_by("shard")["parcel"].combine_chunks()).reshape(-1, 2 * model.order - 3)
-    stored = iter(found.take(chunk.distinct_grams()[2], axis=0).T)
+    stored = iter(found.take(chunk.distinct_grams().kinds, axis=0).T)
     counts = model.word_counts(chunk.ids)
     base = ((counts + 1) / (model.tokens + model.size + 1))[chunk.tokens]
     probability = ngram_trie.QUANTA[next(stored)] + ngram_trie.backoff(counts)[np.roll(chunk.tokens, 1)] * base

@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyarrow import fs
 
 from tillhouse.llm import elias_fano
-from tillhouse.llm.batches import bounds_of
+from tillhouse.llm.batches import bounds_of, distinct
 from tillhouse.llm.elias_fano import EliasFano
 
 # What each byte stands for: 1 down to 1e-14, in steps that are finest near 1, and lastly 0.
 QUANTA = np.append(10 ** (-14 * np.linspace(0, 1, 255) ** 2), 0.0)
 _ONE, _ZERO = 0, 255
 
+# So many searches stay in the processor's cache together.
+_SEARCHES_AT_ONCE = 1 << 14
+
 
 def reserve(context_counts: np.ndarray) -> np.ndarray:
     """The pseudo-counts that a context leaves to shorter ones.
@@ -91,20 +94,21 @@ def _levels(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     nodes = np.zeros(grams.shape[1], np.int64)
     for words in grams:
         bits = int(words.max()).bit_length()
-        keys, nodes = np.unique(nodes << bits | words, return_inverse=True)
+        keys, _, nodes = distinct(nodes << bits | words)
         yield keys >> bits, keys & ((1 << bits) - 1), nodes
 
 
 def _children(level: dict[str, pa.Buffer], parents: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The node under each parent for each word, or -1. A parent of -1 has no children."""
     pointers, lifted = EliasFano(level["pointers"]), EliasFano(level["words"])
-    known = np.flatnonzero(parents >= 0)
-    is_new = np.diff(parents[known], prepend=-1) != 0
-    contexts, context = parents[known][is_new], np.cumsum(is_new) - 1
-    lifts, ends = lifted[pointers[contexts]], pointers[contexts + 1]
-    index, is_equal = lifted.successor(lifts[context] + words[known] + 1)
     children = np.full(len(parents), -1)
-    children[known] = np.where(is_equal & (index <= ends[context]), index - 1, -1)
+    for known in np.array_split(np.flatnonzero(parents >= 0), 1 + len(parents) // _SEARCHES_AT_ONCE):
+        above = parents[known]
+        runs = np.flatnonzero(np.diff(above, prepend=-1, append=-1))
+        contexts, searches = above[runs[:-1]], np.diff(runs)
+        lifts, ends = np.repeat(lifted[pointers[contexts]], searches), np.repeat(pointers[contexts + 1], searches)
+        index, is_equal = lifted.successor(lifts + words[known] + 1)
+        children[known] = (is_equal & (index <= ends)) * index - 1
     return children
 
 

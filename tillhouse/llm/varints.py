@@ -1,39 +1,43 @@
-"""Natural numbers below 2 ** 56 at seven bits a byte, low bits first (LEB128), coded a whole array at a time."""
+"""Natural numbers below 2 ** 56 at seven bits a byte, low bits first (LEB128), coded a whole array at a time.
+
+Each number is worked on inside one machine word, of four bytes where that is enough and else of eight.
+"""
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.batches import bounds_of, cut_bytes, joined_bytes, lengths_of
 
-# By a number's length in bytes: the bits that say that another byte follows, and all its bits.
-_CONTINUED = np.array([int.from_bytes(b"\x80" * (length - 1), "little") for length in range(9)])
-_WHOLE = np.array([(1 << 8 * length) - 1 >> 1 for length in range(9)])
-
 
 def pack(numbers: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
     """One binary value for the numbers between each two bounds, or for all of them."""
-    numbers = numbers.astype(np.int64, copy=False)
-    width = max((int(numbers.max(initial=0)).bit_length() + 6) // 7, 1)
-    spread, lengths = numbers & 127, np.ones(len(numbers), np.uint8)
+    width = (int(numbers.max(initial=0)).bit_length() + 6) // 7
+    spread = numbers.astype(_word_for(width))
+    used_bytes = np.ones_like(spread)
     for byte in range(1, width):
-        spread |= (numbers & 127 << 7 * byte) << byte
-        lengths += numbers >= 1 << 7 * byte
-    spread |= _CONTINUED[lengths]
-    starts = bounds_of(lengths)
-    data = np.empty(starts[-1] + width, np.uint8)
-    # The surplus bytes of a short number land on the next ones, which then write over them.
-    for byte in reversed(range(width)):
-        data[byte:][starts[:-1]] = spread >> 8 * byte
-    return cut_bytes(data, starts[[0, -1] if bounds is None else bounds])
+        beyond = spread >> 8 * byte - 1
+        spread += beyond << 8 * byte - 1
+        used_bytes |= np.minimum(beyond, 1) << 8 * byte
+    spread |= used_bytes >> 1
+    places = np.flatnonzero(used_bytes.view(bool))
+    bounds = np.array([0, len(numbers)]) if bounds is None else bounds
+    return cut_bytes(spread.view(np.uint8).take(places), np.searchsorted(places, bounds * spread.itemsize))
 
 
 def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in all the values, end to end, and the bounds between the values."""
-    data = np.append(joined_bytes(values), np.full(8, 128, np.uint8))
-    starts = np.append(0, np.flatnonzero(data < 128) + 1)
-    lengths = np.diff(starts)
-    spread = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))[starts[:-1]] & _WHOLE.take(lengths)
+    data = np.concatenate([np.zeros(1, np.uint8), joined_bytes(values), np.full(8, 128, np.uint8)])
+    starts = np.flatnonzero(data < 128)
+    width = np.diff(starts).max(initial=0)
+    word = _word_for(width)
+    spread = np.ndarray(len(data) - 8, word, data, offset=1, strides=(1,))[starts[:-1]]
+    last_bytes = ~spread & int.from_bytes(b"\x80" * word.itemsize)
+    spread &= last_bytes ^ last_bytes - 1
     numbers = spread & 127
-    for byte in range(1, lengths.max(initial=0)):
+    for byte in range(1, width):
         numbers |= spread >> byte & 127 << 7 * byte
-    return numbers, np.searchsorted(starts, bounds_of(lengths_of(values)))
+    return numbers.astype(np.int64), np.searchsorted(starts, bounds_of(lengths_of(values)))
+
+
+def _word_for(width: int) -> np.dtype:
+    return np.dtype("<u4" if width <= 4 else "<u8")
