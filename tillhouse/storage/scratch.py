@@ -95,6 +95,12 @@ def ensure_folder(spark: SparkSession, folder: str) -> bool:
     return existed
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """A folder with the scheme and host by which Spark finds it, for libraries that do not know Spark's defaults."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def first_entries(spark: SparkSession, folder: str, limit: int) -> list[str] | None:
     """Up to ``limit`` names in a folder, of those that Spark's readers do not hide; ``None`` if it is a file."""
     file_system, path = _locate(spark, folder)
