@@ -3,9 +3,10 @@
 Each window of an item is a set of shingles at fixed offsets. If ``needed`` of its ``n`` shingles
 are to be found, then so is one of any ``n - needed + 1`` of them. Only that many, the rarest in the
 corpus, are joined to the documents. A candidate must leave room for the window on both sides of
-the shingle, and is then compared word by word, so no result rests on a hash.
+the shingle, and is then compared word by word.
 
-The corpus is read once, and only the surroundings of benchmark shingles leave the scan.
+The corpus is read once, and only the surroundings of benchmark shingles leave the scan. They go
+by the SHA-256 of their text, so that all copies of it are joined and verified as one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.algorithms.joins import look_up
 from tillhouse.llm.corpus import BARE_WORD, document_key, lower_ascii, whole_text, words_of
 from tillhouse.llm.spans import covered, merged_spans
-from tillhouse.storage.scratch import materialize_as_files
+from tillhouse.storage.scratch import materialize_as_files, staging
 
 # The scan tests shingles against a bitmap of at most so many 64-bit words, however large the benchmark is.
 BITMAP_WORDS = 1 << 23
@@ -38,18 +39,20 @@ def find_leaks(
     """
     if not 0 < containment <= 1 or not 0 < shingle <= window:
         raise ValueError("need 0 < containment <= 1 and 0 < shingle <= window")
-    item_windows = materialize_as_files(_item_windows(benchmark, window))
-    shingles = materialize_as_files(_window_shingles(item_windows, shingle, containment))
-    scanned = materialize_as_files(_scan(documents, shingles, window, shingle))
-    sightings = scanned.where(F.col("context").isNotNull())
-    occurrences = materialize_as_files(_verified(sightings, _prefixes(shingles, sightings)))
-
-    spans = merged_spans(occurrences.select("key", "start", (F.col("start") + F.size("window")).alias("end")))
-    quoted = look_up(occurrences.select("key", "window").distinct(), item_windows, "window", "inner")
-    items = quoted.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = look_up(scanned.where("is_first"), spans.join(items, "key"), "key")
+    with staging(documents.sparkSession) as stage:
+        item_windows = stage(_item_windows(benchmark, window))
+        shingles = stage(_window_shingles(item_windows, shingle, containment))
+        scanned = materialize_as_files(_scan(documents, shingles, window, shingle))
+        sightings = stage(scanned.where(F.isnotnull("context")).drop("key", "is_first").distinct())
+        occurrences = stage(_verified(sightings, _prefixes(shingles, sightings)))
+
+        spans = merged_spans(occurrences.withColumn("end", F.col("start") + F.size("window")), "content")
+        quoted = look_up(occurrences.select("content", "window").distinct(), item_windows, "window", "inner")
+        items = quoted.groupBy("content").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        leaks = materialize_as_files(spans.join(items, "content"))
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
-    return found.select("key", "key.doc_id", "n_words", *lists).withColumn("n_hit", covered("spans"))
+    found = look_up(scanned.where("is_first"), leaks, "content").select("key", "key.doc_id", "n_words", *lists)
+    return found.withColumn("n_hit", covered("spans"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -89,8 +92,9 @@ def _scan(documents: DataFrame, shingles: DataFrame, window: int, shingle: int)
     slot, bit = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
     bitmap = shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
 
-    worded = documents.select(document_key().alias("key"), _words().alias("words"))
-    places = worded.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
+    content = F.unhex(F.sha2(whole_text(), 256)).alias("content")
+    worded = documents.select(document_key().alias("key"), content, _words().alias("words"))
+    places = worded.select("*", F.posexplode_outer("words").alias("position", "word"))
     context_start = F.greatest(F.col("position") - (window - shingle), F.lit(0))
     context = F.slice("words", context_start + 1, 2 * window - shingle)
     width = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0])
@@ -106,7 +110,7 @@ def _scan(documents: DataFrame, shingles: DataFrame, window: int, shingle: int)
     is_wanted = F.col("bits").bitwiseAND(bit) != 0
     tested = hashed.withColumn("slot", slot).join(F.broadcast(bitmap), "slot", "left")
     sighted = tested.where(is_wanted | F.col("is_first")).withColumn("context", F.when(is_wanted, F.col("context")))
-    return sighted.select("key", "n_words", "is_first", "shingle", "position", "context_start", "context")
+    return sighted.select("key", "content", "n_words", "is_first", "shingle", "position", "context_start", "context")
 
 
 def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -118,7 +122,7 @@ def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``key``, ``window`` and ``start`` of each occurrence."""
+    """``content``, ``window`` and ``start`` of each occurrence."""
     size, start = F.size("window"), F.col("position") - F.col("offset")
     candidates = look_up(sightings, prefixes, "shingle", "inner")
     fits = (size <= F.col("n_words")) & start.between(0, F.col("n_words") - size)
@@ -129,4 +133,4 @@ def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     misses = F.size(F.filter(F.sequence(F.lit(0), size - F.col("width")), differs))
     contained = candidates.where(F.when(fits, misses <= F.col("missing")))
-    return contained.select("key", "window", start.alias("start")).distinct()
+    return contained.select("content", "window", start.alias("start")).distinct()
