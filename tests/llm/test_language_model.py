@@ -81,9 +81,10 @@ def test_scores_are_those_of_a_plain_model(spark, tmp_path, order):
 
 
 def test_a_stored_model_scores_new_texts_and_knows_word_order(spark, tmp_path):
-    language_model.train(documents(spark, [(n, "a b c a b d" if n % 3 else "c b a") for n in range(60)]), str(tmp_path))
+    folder = str(tmp_path / "a modèl")
+    language_model.train(documents(spark, [(n, "a b c a b d" if n % 3 else "c b a") for n in range(60)]), folder)
     texts = ["a b c a b d", "b a d b c a", "never seen"]
-    scores = dict(rows_of(language_model.score(documents(spark, enumerate(texts)), str(tmp_path)), "doc_id", "score"))
+    scores = dict(rows_of(language_model.score(documents(spark, enumerate(texts)), folder), "doc_id", "score"))
     assert scores[0] > scores[1] + 1
     plain = PlainModel(["a b c a b d"] * 40 + ["c b a"] * 20, 3)
     assert list(scores.values()) == pytest.approx([plain.summary(text)[-1] for text in texts])

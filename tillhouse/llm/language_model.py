@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ from tillhouse.llm.batches import (
     split_words,
 )
 from tillhouse.llm.corpus import numbered, shuffle_partitions, whole_text
-from tillhouse.storage.scratch import Stage, ensure_folder, materialize_as_files, ship_package, staging, store
+from tillhouse.storage.scratch import Stage, ensure_folder, full_uri, materialize_as_files, ship_package, staging, store
 
 CHUNK_BYTES = 10 << 20
 TOKENS_PER_TRIE = 1_500_000
@@ -90,13 +89,13 @@ class _Model:
         return None if shard in self.empty_shards else f"{self.folder}/tries/{shard}.arrow"
 
     def save(self) -> None:
-        file_system, path = fs.FileSystem.from_uri(f"{self.folder}/model.json")
+        file_system, path = ngram_trie.locate(f"{self.folder}/model.json")
         with file_system.open_output_stream(path) as stream:
             stream.write(json.dumps(vars(self), default=sorted).encode())
 
     @staticmethod
     def load(folder: str) -> "_Model":
-        file_system, path = fs.FileSystem.from_uri(f"{folder}/model.json")
+        file_system, path = ngram_trie.locate(f"{folder}/model.json")
         with file_system.open_input_stream(path) as stream:
             saved = json.loads(stream.read())
         return _Model(**saved | {"folder": folder, "empty_shards": frozenset(saved["empty_shards"])})
@@ -120,7 +119,7 @@ def score(documents: DataFrame, folder: str) -> DataFrame:
     Other columns are ignored. An empty table gives no rows, and a model of no text scores all 0.
     """
     spark = documents.sparkSession
-    model = _Model.load(folder)
+    model = _Model.load(full_uri(spark, folder))
     with staging(spark) as stage:
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         chunks = stage(_with_ids(stage(_chunks(documents, F.lit(False))), vocabulary, model))
@@ -144,7 +143,7 @@ def _train(documents: DataFrame, folder: str, order: int, learn_from: Column, st
         worded = briefly(_chunks(documents, learn_from))
         vocabulary = store(_vocabulary(worded, briefly), f"{folder}/vocabulary")
         runs = vocabulary.groupBy("count").agg(F.max("id") + 1).orderBy(F.desc("count")).collect()
-        model = _Model(folder, order, 0, [count for count, _ in runs], [end for _, end in runs])
+        model = _Model(full_uri(spark, folder), order, 0, [count for count, _ in runs], [end for _, end in runs])
         chunks = stage(_with_ids(worded, vocabulary, model))
 
     model = replace(model, shards=max(model.tokens // TOKENS_PER_TRIE + 1, spark.sparkContext.defaultParallelism))

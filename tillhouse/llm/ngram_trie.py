@@ -9,6 +9,7 @@ The model is interpolated: ``P(w | h) = probability(h w) + backoff(h) * P(w | h
 A node stores both terms, in one byte each.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -42,6 +43,11 @@ def backoff(context_counts: np.ndarray) -> np.ndarray:
     return reserved / (context_counts + reserved)
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for one of Spark's URIs."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def write_trie(uri: str, grams: np.ndarray, counts: np.ndarray, word_counts: Callable) -> None:
     """Store the n-grams in the columns of ``grams``, which must include all that start with the same two words.
 
@@ -63,7 +69,7 @@ def write_trie(uri: str, grams: np.ndarray, counts: np.ndarray, word_counts: Cal
         )
         context_counts = node_counts
     table = pa.Table.from_pylist(levels)
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = locate(uri)
     draft = f"{path}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, table.schema) as writer:
         writer.write_table(table)
@@ -118,7 +124,7 @@ def _quantised(probabilities: np.ndarray) -> bytes:
 
 def _mapped_levels(uri: str) -> list[dict[str, pa.Buffer]]:
     """The file is mapped where its folder is mounted, and fetched from any other store."""
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = locate(uri)
     is_mounted = isinstance(file_system, fs.LocalFileSystem)
     with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
         table = pa.ipc.open_file(source).read_all()
