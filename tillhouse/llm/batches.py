@@ -78,21 +78,22 @@ def row_codes(columns: Iterable[np.ndarray]) -> np.ndarray:
     return codes
 
 
-def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct natural numbers in order, the index of one use of each, and which of them each code is."""
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one use of each distinct natural number, in their order, and which of them each code is."""
     index_bits = len(codes).bit_length()
     if int(codes.max(initial=0)).bit_length() + index_bits < 64:
         # Sorting numbers that carry their index is several times faster than sorting indexes by numbers.
-        carrying = np.sort(codes << index_bits | np.arange(len(codes)))
-        order, in_order = carrying & (1 << index_bits) - 1, carrying >> index_bits
+        order = np.sort(codes << index_bits | np.arange(len(codes)))
+        codes = order >> index_bits
+        order &= (1 << index_bits) - 1
     else:
         order = np.argsort(codes)
-        in_order = codes.take(order)
+        codes = codes.take(order)
     is_new = np.ones(len(codes), bool)
-    is_new[1:] = in_order[1:] != in_order[:-1]
-    firsts, kinds = np.flatnonzero(is_new), np.empty_like(order)
-    kinds[order] = np.cumsum(is_new.astype(np.int64)) - 1
-    return in_order.take(firsts), order.take(firsts), kinds
+    is_new[1:] = codes[1:] != codes[:-1]
+    kinds = np.empty(len(codes), np.int32)
+    kinds[order] = np.cumsum(is_new.astype(np.int32), dtype=np.int32) - 1
+    return order[is_new], kinds
 
 
 def by_bytes(batches: Batches, column: str, limit: int) -> Batches:

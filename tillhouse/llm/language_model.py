@@ -39,8 +39,8 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.corpus import numbered, shuffle_partitions, whole_text
 from tillhouse.storage.scratch import Stage, ensure_folder, full_uri, materialize_as_files, ship_package, staging, store
 
-CHUNK_BYTES = 10 << 20
-TOKENS_PER_TRIE = 1_500_000
+CHUNK_BYTES = 8 << 20
+TOKENS_PER_TRIE = 1_000_000
 
 # Ends every text and stands before its first word. No word can hold white space.
 _END = "\n"
@@ -215,7 +215,7 @@ def _renumber(unknown_id: int, batches: Batches) -> Batches:
         id_of_code = np.full(codes.max() + 1, unknown_id)
         entries = row["entries"].flatten().to_numpy()
         id_of_code[entries & (1 << _CODE_BITS) - 1] = entries >> _CODE_BITS
-        ids, _, ranks = distinct(id_of_code)
+        ids, ranks = np.unique(id_of_code, return_inverse=True)
         kept = row.drop_columns(["codes", "entries"]).append_column("ids", varints.pack(np.diff(ids, prepend=0)))
         yield kept.append_column("tokens", varints.pack(ranks[codes]))
 
@@ -245,11 +245,11 @@ class _Chunk:
         while len(words) < self.model.order:
             words.append(np.where(words[-1] == end, end, np.roll(self.tokens, 1 - len(words))))
         hashes = pd.util.hash_array(self.ids).astype(np.uint32).take(self.tokens)
-        columns = [(np.roll(hashes, 1) * 3 + hashes).astype(np.int64) * self.model.shards >> 32, *words]
+        columns = [(np.roll(hashes, 1) * 3 + hashes >> 1) // (2**31 // self.model.shards + 1), *words]
         if only_learned:
             is_learned = np.repeat(self.learned, self.lengths)
             columns = [column[is_learned] for column in columns]
-        return _Grams(columns[0], columns[1:], *distinct(row_codes(columns))[1:])
+        return _Grams(columns[0], columns[1:], *distinct(row_codes(columns)))
 
     def parcels(self, grams: _Grams, *numbers: np.ndarray) -> Batches:
         """One row per shard with the ids of its distinct n-grams, each followed by any further numbers for it."""

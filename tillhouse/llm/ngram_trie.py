@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from tillhouse.llm import elias_fano
-from tillhouse.llm.batches import bounds_of, distinct
+from tillhouse.llm.batches import bounds_of, distinct, row_codes
 from tillhouse.llm.elias_fano import EliasFano
 
 # What each byte stands for: 1 down to 1e-14, in steps that are finest near 1, and lastly 0.
@@ -97,11 +97,10 @@ def look_up_grams(uri: str | None, grams: np.ndarray) -> np.ndarray:
 
 def _levels(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each length, the distinct prefixes in order, as parent and last word, and each n-gram's prefix among them."""
-    nodes = np.zeros(grams.shape[1], np.int64)
+    nodes = np.zeros(grams.shape[1], np.int32)
     for words in grams:
-        bits = int(words.max()).bit_length()
-        keys, _, nodes = distinct(nodes << bits | words)
-        yield keys >> bits, keys & ((1 << bits) - 1), nodes
+        parents, (examples, nodes) = nodes, distinct(row_codes([nodes, words]))
+        yield parents.take(examples).astype(np.int64), words[examples], nodes
 
 
 def _children(level: dict[str, pa.Buffer], parents: np.ndarray, words: np.ndarray) -> np.ndarray:
