@@ -31,6 +31,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row may hold megabytes, so Parquet must look at the size of its buffers from the first row on.
 LARGE_ROW_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+_QUICK_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -145,7 +146,7 @@ def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     Nothing needs the shuffles behind them any more, so their files are released at once.
     """
     with holding(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        rows.write.options(**LARGE_ROW_OPTIONS).parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.options(**LARGE_ROW_OPTIONS, **_QUICK_ZSTD).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
