@@ -54,6 +54,7 @@ class NgramModel:
 def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_bytes: int = 16 << 20) -> NgramModel:
     """Learn from whole labelled texts: at most ``max_examples`` of them, of at most ``max_bytes`` together.
 
+    A text that would take over an eighth of those bytes is left out of the sample; it is still judged.
     With labels of one kind only, all texts score alike; with none, they score 0.5 and pass.
     """
     size = F.octet_length("text")

@@ -57,7 +57,9 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.01, ro
     parts = -(-shuffle_partitions(documents) // shards)
     with staging(documents.sparkSession) as stage:
         sizes = stage(keyed.select("key", "size"))
-        splitters = _within_their_shards(_find_splitters(sizes, _goals(sizes, shards, parts, tolerance)), parts)
+        total, largest = sizes.agg(F.sum("size"), F.max("size")).na.fill(0).first()
+        goals = _goals(total / shards, shards, parts, tolerance)
+        splitters = _within_their_shards(_find_splitters(sizes, goals, largest), parts)
 
     first_slots = [each.rows_below - splitters[part - part % parts].rows_below for part, each in enumerate(splitters)]
     placed = keyed.withColumn("part", _last_at_most([each.key for each in splitters], F.col("key")))
@@ -78,15 +80,14 @@ def _sort_key() -> Column:
     return F.shiftleft(of_text, _ID_BITS) + of_id
 
 
-def _goals(sizes: DataFrame, shards: int, parts: int, tolerance: float) -> list[_Goal]:
+def _goals(mean: float, shards: int, parts: int, tolerance: float) -> list[_Goal]:
     """Where each part but the first should start. Only the starts of shards need to be precise."""
-    total, largest = sizes.agg(F.sum("size"), F.max("size")).na.fill(0).first()
-    mean = total / shards
-    tight, loose = max(tolerance * mean, largest) / 2, max(mean / parts / 2, largest) / 2
+    tight, loose = tolerance * mean / 2, mean / parts / 4
     return [_Goal(mean * (part / parts), loose if part % parts else tight) for part in range(1, shards * parts)]
 
 
-def _find_splitters(sizes: DataFrame, goals: Sequence[_Goal]) -> list[_Probe]:
+def _find_splitters(sizes: DataFrame, goals: Sequence[_Goal], largest: int) -> list[_Probe]:
+    """The probe for each goal. Among equal texts it is only sought if the goal is missed by over half a document."""
     best: dict[int, _Probe] = {}
     ranges = dict.fromkeys(range(len(goals)), _Probe(0, 0, 0))
     for step_bits in reversed(range(0, _TEXT_BITS + _ID_BITS, _PROBE_BITS)):
@@ -98,7 +99,8 @@ def _find_splitters(sizes: DataFrame, goals: Sequence[_Goal]) -> list[_Probe]:
             goal, probes = goals[number], probed[start]
             above = bisect_left(probes, goal.bytes_below, lo=1, key=lambda probe: probe.bytes_below)
             best[number] = min(probes[above - 1 : above + 1], key=lambda near: abs(near.bytes_below - goal.bytes_below))
-            if abs(best[number].bytes_below - goal.bytes_below) > goal.slack:
+            miss = abs(best[number].bytes_below - goal.bytes_below)
+            if miss > goal.slack and (step_bits > _ID_BITS or miss > largest / 2):
                 narrowed[number] = probes[above - 1]._replace(key=probes[above].key - (1 << step_bits))
         ranges = narrowed
     return [best[number] for number in range(len(goals))]
