@@ -74,6 +74,13 @@ def test_a_later_process_finds_the_tables_of_a_lasting_catalog(odd_dir, tmp_path
     assert "10 rows in 2 days" in run("sql", f"SELECT {summary} FROM {namespace}.dim_province").stdout
 
 
+def test_a_query_stores_its_table_and_compacting_it_changes_no_row(spark, odd_dir, place, namespace):
+    main(["query", "dwd_cart_add", "--sources", odd_dir, *place, "--store"])
+    main(["compact", "dwd_cart_add", *place, "--date", "20250625"])
+    main(["repair", "dwd_cart_add", *place])
+    assert_matches_sql(spark.table(f"{namespace}.dwd_cart_add"), "dwd_cart_add", odd_dir)
+
+
 def test_query_takes_dates_and_writes_its_whole_result(spark, odd_dir, tmp_path):
     main(["query", "dwd_cart_add", "day=20250624", "--sources", odd_dir, "--output", str(tmp_path / "result")])
     assert {row.ds for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {"2025-06-24"}

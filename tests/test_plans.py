@@ -150,7 +150,7 @@ def test_paid_lines_are_shuffled_by_order_only_once(spark, run):
 
 def test_an_analysis_of_a_built_warehouse_parses_no_json(spark, run):
     with pytest.raises(MissingSnapshot):
-        BuiltSources(run.sources, run.warehouse)
+        new_returning_visitors(spark, BuiltSources(run.sources, run.warehouse))
     run.execute(dwd.PAGE_VIEW)
     result = new_returning_visitors(spark, BuiltSources(run.sources, run.warehouse))
     assert "from_json" not in plan_of(result)

@@ -86,6 +86,17 @@ def test_a_source_with_other_columns_is_refused(spark, tmp_path, columns, compla
     log_of(spark, [SOUND]).selectExpr(*columns).write.parquet(f"{tmp_path}/ods_log.parquet")
     with pytest.raises(SchemaMismatch, match=complaint):
         FileSources(spark, str(tmp_path)).check(schemas.LOG)
+    with pytest.raises(SchemaMismatch, match=complaint):
+        FileSources(spark, str(tmp_path)).stream(schemas.LOG)
+
+
+def test_a_folder_without_files_is_an_empty_source_and_files_that_disagree_are_refused(spark, tmp_path):
+    (tmp_path / "ods_log.parquet").mkdir()
+    assert FileSources(spark, str(tmp_path)).read(schemas.LOG).count() == 0
+    for column in ("log", "1 AS log"):
+        log_of(spark, [SOUND]).selectExpr(column, "ds").write.mode("append").parquet(f"{tmp_path}/ods_log.parquet")
+    with pytest.raises(SchemaMismatch, match="disagree"):
+        FileSources(spark, str(tmp_path)).read(schemas.LOG)
 
 
 def test_landing_keeps_every_value_and_redoes_one_day_alone(spark, odd_dir, warehouse):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.days import Days, parse_date
 from tillhouse.loads.nightly import night_summary, run_night
 from tillhouse.loads.takeover import repair
+from tillhouse.plans import dwd
 from tillhouse.plans.job import Run
 from tillhouse.plans.runner import ALL_JOBS, build, jobs_named
 from tillhouse.plans.runs import run_summary
@@ -35,7 +36,8 @@ STREAMING_JOBS: dict[str, StreamingJob] = {
     "province-orders": orders.track_province_orders,
 }
 
-REPAIRABLE = [job.name for job in ALL_JOBS if job.layer == "dwd" and job.table.key and "date_id" in job.table.types]
+# The fact tables that have a key and lie under their date_id.
+REPAIRABLE = [job.name for job in (dwd.ORDER_DETAIL, dwd.FAVOR_ADD, dwd.CART_ADD, dwd.COUPON_USED)]
 
 SHOWN_ROWS = 100
 
@@ -100,9 +102,15 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     sources, warehouse = _open(options)
+    function, arguments = all_queries()[options.name], dict(options.dates)
+    if options.store:
+        if not warehouse or not {"warehouse", "options"} & set(inspect.signature(function).parameters):
+            raise SystemExit("--store needs --warehouse and a query that works with tables")
+        arguments["warehouse"] = warehouse
+    elif warehouse:
+        sources = BuiltSources(sources, warehouse)
     try:
-        origin = BuiltSources(sources, warehouse) if warehouse else sources
-        result = all_queries()[options.name](sources.spark, origin, **dict(options.dates))
+        result = function(sources.spark, sources, **arguments)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -191,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
     querying.add_argument("dates", nargs="*", type=_assignment, metavar="ARGUMENT=DATE", help="as in day=20250625")
     _add_places(querying, any_sources=True, needs_warehouse=False)
+    querying.add_argument("--store", action="store_true", help="keep its tables in the warehouse, not in a scratch one")
     querying.add_argument("--output", help="new folder for the whole result as Parquet (default: print its start)")
 
     command("sql", _sql, "run a statement on the tables of a lasting catalog").add_argument("statement")

@@ -19,8 +19,6 @@ class BuiltSources(Sources):
     """
 
     def __init__(self, raw: Sources, warehouse: Warehouse) -> None:
-        if not warehouse.days(dwd.PAGE_VIEW.table) and not raw.read(LOG).isEmpty():
-            raise MissingSnapshot(f"{dwd.PAGE_VIEW.name} has not been built in {warehouse.location}")
         super().__init__(raw.spark)
         self._raw = raw
         self._warehouse = warehouse
@@ -29,6 +27,8 @@ class BuiltSources(Sources):
         self._raw.check(table)
 
     def page_views(self, loaded: Days = ALL_DAYS, *, mentioning: Sequence[str] = ()) -> DataFrame:
+        if not self._warehouse.days(dwd.PAGE_VIEW.table) and not self.read(LOG).isEmpty():
+            raise MissingSnapshot(f"{dwd.PAGE_VIEW.name} has not been built in {self._warehouse.location}")
         return self._warehouse.read(dwd.PAGE_VIEW.table, loaded & self._visible)
 
     def _scan(self, table: Table, loaded: Days) -> DataFrame:

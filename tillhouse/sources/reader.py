@@ -132,6 +132,7 @@ class FileSources(Sources):
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream of its file, or of the files that appear in its folder, however old they are."""
+        self.check(table)
         reader = self.spark.readStream.schema(table.columns)
         reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_ANY_FILE_AGE)
         path = self._path(table)
@@ -141,7 +142,7 @@ class FileSources(Sources):
         elif self.entries(table, 0) is None:
             # Spark streams a folder or a pattern, but not a plain file.
             path = _any_of(self._folder, [f"{table.name}.parquet"])
-        return reader.parquet(path).withColumn("ds", iso_day("ds"))
+        return reader.parquet(path).where(self._visible.holds(compact=True)).withColumn("ds", iso_day("ds"))
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
         """Add rows, as :meth:`read` gives them, to the table's folder in the form that a collector would."""
@@ -149,22 +150,25 @@ class FileSources(Sources):
 
     def _scan(self, table: Table, loaded: Days) -> DataFrame:
         if table not in self._listed:
-            self._listed[table] = self._checked(table)
+            self._check_files(table)
+            self._listed[table] = self.spark.read.schema(table.columns).parquet(self._path(table))
         return self._listed[table].where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
 
-    def _checked(self, table: Table) -> DataFrame:
-        """The table as declared. Every file's footer is looked at first, as a renamed column would read as null."""
+    def _check_files(self, table: Table) -> None:
+        """Look at the footer of every file, since a renamed column would otherwise read as null."""
+        first = self.entries(table, 1)
+        if first == []:
+            return
         try:
             found = self.spark.read.parquet(self._path(table), mergeSchema=True)
         except Py4JJavaError as error:
             if "CANNOT_MERGE" in str(error):
                 raise SchemaMismatch(f"the files of {table.name} disagree on the type of a column") from error
             raise
-        if ("ds", "int") in found.dtypes and "".join(self.entries(table, 1) or ()).startswith("ds="):
+        if first and first[0].startswith("ds="):
             # Folder names carry no type, and Spark takes yyyyMMdd for a number.
             found = found.withColumn("ds", F.col("ds").cast("string"))
         table.check(found.schema)
-        return self.spark.read.schema(table.columns).parquet(self._path(table))
 
     def _path(self, table: Table) -> str:
         return f"{self._folder}/{table.name}.parquet"

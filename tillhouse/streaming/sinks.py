@@ -9,7 +9,7 @@ from tillhouse.storage import compaction
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
-# Once in so many batches, the days of the batch are compacted if they have that many times the files they need.
+# Once in so many batches, the days they have touched are compacted if they have that many times the files they need.
 FILE_TOLERANCE = 16
 
 
@@ -26,6 +26,7 @@ class Ledger:
         self._warehouse = warehouse
         self._table = table
         self._is_under_way = False
+        self._touched: set[str | None] = set()
         self.name = warehouse.create(table)
         compaction.recover(warehouse, table)
 
@@ -40,6 +41,8 @@ class Ledger:
             compaction.rewrite(self._warehouse, self._table, self.read(begun).where(~is_this_batch), begun)
         self._is_under_way = True
         self._warehouse.append(self._table, rows.withColumn("batch_id", F.lit(batch_id)), known_by=is_this_batch)
+        self._touched |= days
         if (batch_id + 1) % FILE_TOLERANCE == 0:
-            compaction.compact(self._warehouse, self._table, is_one_of("ds", days), tolerance=FILE_TOLERANCE)
+            compaction.compact(self._warehouse, self._table, is_one_of("ds", self._touched), tolerance=FILE_TOLERANCE)
+            self._touched.clear()
         return bool(begun)
