@@ -114,9 +114,11 @@ def test_a_look_up_between_two_aggregates_splits_a_hot_key_where_a_plain_join_ca
     assert not is_split(rows.join(sizes, "key", "left"))
 
 
-def test_stray_ids_do_not_widen_the_scan_to_all_history(spark):
-    ids = IdSet(frame(spark, "id bigint", [(n,) for n in (3, -(2**63), 2**63 - 1, None, *range(9000, 9900))]))
-    assert ids.near(spark.range(10_000), "id").count() == 901
+@pytest.mark.parametrize("first", [0, 7 * 10**12])
+def test_stray_ids_do_not_widen_the_scan_to_all_history(spark, first):
+    wanted = first + 3, -(2**63), 2**63 - 1, None, *range(first + 9000, first + 9900)
+    ids = IdSet(frame(spark, "id bigint", [(n,) for n in wanted]))
+    assert ids.near(spark.range(first, first + 10_000), "id").count() == 901
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])

@@ -49,13 +49,12 @@ class IdSet:
 
     def __init__(self, ids: DataFrame) -> None:
         self._ids = ids.toDF("_id").dropna()
-        # Bins that widen with the id are few, whatever the ids are, and no stray id makes the others coarser.
-        bins = self._ids.groupBy(F.floor(F.signum("_id") * F.log1p(F.abs(F.col("_id").cast("double"))) * 2000))
-        found = sorted(row[1:] for row in bins.agg(F.min("_id"), F.max("_id"), F.count("*")).collect())
-        self._size = sum(count for _, _, count in found)
-        gaps = [(end, start) for (_, end, _), (start, _, _) in pairwise(found) if start - end > 1]
-        cuts = sorted(heapq.nlargest(ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-        self._ranges = list(batched([found[0][0], *chain(*cuts), found[-1][1]], 2)) if found else []
+        counts = F.count("*"), F.approx_count_distinct("_id", 0.2)
+        landmarks = F.min("_id"), F.percentile_approx("_id", 0.5, 100), F.max("_id")
+        self._size, different, least, middle, greatest = self._ids.agg(*counts, *landmarks).collect()[0]
+        self._ranges = [(least, greatest)] if self._size else []
+        if self._size and greatest - least > 2 * different:
+            self._ranges = list(batched([least, *chain(*self._widest_gaps(middle)), greatest], 2))
 
     def near(self, history: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` lies in one of a few ranges, which hold all the ids and leave out the widest gaps.
@@ -71,3 +70,11 @@ class IdSet:
         if self._size <= BROADCAST_IDS:
             return self.near(history, column).join(F.broadcast(ids), column, "left_semi").select(*history.columns)
         return look_up(self.near(history, column), ids.distinct(), column, "left_semi")
+
+    def _widest_gaps(self, middle: int) -> list[tuple[int, int]]:
+        # Bins that widen away from the middle are few, whatever the ids are, and no stray id makes the others coarser.
+        distance = F.col("_id").cast("double") - middle
+        bins = self._ids.groupBy(F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * 500))
+        found = sorted(row[1:] for row in bins.agg(F.min("_id"), F.max("_id")).collect())
+        gaps = [(end, start) for (_, end), (start, _) in pairwise(found) if start - end > 1]
+        return sorted(heapq.nlargest(ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
