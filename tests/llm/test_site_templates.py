@@ -25,6 +25,7 @@ LONE_PAGES = [
     ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>Read <a href=/b>this</a> today", "Read this today"),
     ("<table><tr><td class=menu>m<td>one<tr><td>two</table></div></b>", "one\n\ntwo"),
     ("<p>cut off<a href='x", "cut off"),
+    (f"&#{'0' * 5000}65;&#{'9' * 5000};&#x42;", "A\ufffdB"),
     ("<div>" * 20_000 + "deep", "deep"),
     (f"<p>{'long ' * 300_000}", " ".join(["long"] * 300_000)),
 ]

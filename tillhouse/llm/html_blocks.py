@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them as a number.
+_NUMERIC_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -76,6 +78,7 @@ class Page:
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
         self._open = [_Element("", 0, ELSEWHERE, False, 0)]
+        self._open_blocks = self._open.copy()
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked_chars = False, 0
@@ -96,7 +99,7 @@ class Page:
     def _text(self, text: str) -> None:
         inner = self._open[-1]
         if inner.tag in _BLOCKS or not inner.is_furniture:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_NUMERIC_ENTITY.sub(r"&#\1", text) if "&#" in text else text))
             self._linked_chars += len(text.strip()) if self._in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -121,6 +124,8 @@ class Page:
             path = xxh3_64_intdigest(tag.encode(), outer.path)
             self._open.append(_Element(tag, path, scope, is_furniture, len(self.blocks)))
             self._open_tags[tag] += 1
+            if tag in _BLOCKS:
+                self._open_blocks.append(self._open[-1])
 
     def _end(self, tag: str) -> None:
         if tag == "a" or tag in _BLOCKS:
@@ -134,6 +139,7 @@ class Page:
     def _close(self) -> str:
         if self._open[-1].tag in _BLOCKS:
             self._end_block()
+            self._open_blocks.pop()
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         if len(element.children) > 1:
@@ -146,7 +152,7 @@ class Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            holder = next(each for each in reversed(self._open) if each.tag in _BLOCKS or not each.tag)
+            holder = self._open_blocks[-1]
             self.blocks.append(Block(text, holder.scope, holder.is_furniture, self._linked_chars > 0.6 * len(text)))
             self._add_subtree(text, holder, len(self.blocks) - 1)
         self._pieces, self._linked_chars = [], 0
