@@ -1,12 +1,14 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, files_by_day, frame, rows_of
+from tests.support import assert_same_rows, files_by_day, frame, rows_of, write_file
 from tillhouse.days import Days
 from tillhouse.quality.log_validation import ACCEPTED, QUARANTINE, validate, with_status
 from tillhouse.sources import applog, schemas
+from tillhouse.sources.intake import overdue_loads, record_intake
 from tillhouse.sources.landing import LandedSources, land, landed
 from tillhouse.sources.reader import FileSources
 from tillhouse.storage.table import SchemaMismatch
@@ -110,3 +112,22 @@ def test_landing_keeps_every_value_and_redoes_one_day_alone(spark, odd_dir, ware
     assert all(name.endswith(".snappy.orc") for name in after["2025-06-25"])
     for table in schemas.ALL_SOURCES:
         assert_same_rows(LandedSources(warehouse).read(table).collect(), sources.read(table).collect())
+
+
+def test_a_late_file_in_a_day_folder_is_found_by_its_name(spark, tmp_path, warehouse):
+    def arrive(day, name):
+        path = tmp_path / "ods_log.parquet" / f"ds=202506{day}" / name
+        write_file(path, replace(schemas.LOG, columns="log string"), [{"log": SOUND}])
+
+    def take_in(day):
+        record_intake(FileSources(spark, str(tmp_path)).loaded_by(day), warehouse, day)
+        return {table: days for table, days in overdue_loads(warehouse, day).items() if days}
+
+    for table in schemas.ALL_SOURCES:
+        (tmp_path / f"{table.name}.parquet").mkdir()
+    for day in (20, 21, 25):
+        arrive(day, "first")
+    assert take_in(date(2025, 6, 24)) == {}
+    arrive(20, "second")
+    assert take_in(date(2025, 6, 25)) == {schemas.LOG: [date(2025, 6, 20)]}
+    assert FileSources(spark, str(tmp_path)).load_marks(schemas.LOG).inputFiles() == []

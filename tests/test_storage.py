@@ -144,6 +144,11 @@ def test_verification_tells_apart_tables_that_a_plain_hash_would_not(spark, ware
         warehouse.write(table, frame(spark, table.columns, [(*row, MONDAY) for row in written]))
 
 
+def test_files_are_sorted_as_their_table_declares(spark, warehouse, notes):
+    warehouse.write(replace(NOTES, sorted_by=("id",)), notes(*((MONDAY, n * 7 % 50, "a") for n in range(50))))
+    assert [row.id for row in warehouse.read(NOTES).collect()] == list(range(50))
+
+
 def test_verification_finds_a_null_in_a_required_column(warehouse, notes):
     with pytest.raises(VerificationError, match="id may not be null"):
         warehouse.write(replace(NOTES, required=("id",)), notes((MONDAY, 1, "a"), (MONDAY, None, "b")))

@@ -4,7 +4,7 @@ Each fact table takes in the day's arrivals and tells which of its days they con
 summaries redo exactly those days, and the snapshots and reports are computed for the new business date.
 The figures come out as a rebuild would give them, while untouched days are not written at all.
 
-A night also counts each source's rows per load day. Days that have grown since the night before
+A night also notes the state of each source's load days. Those that have grown since the night before
 were delivered too late for it, and are taken in along with the new one.
 """
 

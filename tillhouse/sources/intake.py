@@ -11,17 +11,13 @@ from tillhouse.sources.schemas import ALL_SOURCES
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
-INTAKE = Table("source_intake", "source string, load_day string, row_count bigint, ds string")
+INTAKE = Table("source_intake", "source string, load_day string, mark bigint, ds string")
 
 
 def record_intake(sources: Sources, warehouse: Warehouse, day: date) -> None:
-    """Store how many rows each source has per load day, before the run for ``day`` reads any.
-
-    Only ``ds`` is read, which for sources with a folder per day means only the files' footers.
-    """
-    loads = stack(*(sources.read(table).select(F.lit(table.name).alias("source"), "ds") for table in ALL_SOURCES))
-    counts = loads.groupBy("source", F.col("ds").alias("load_day")).agg(F.count("*").alias("row_count"))
-    warehouse.write_snapshot(INTAKE, day, counts.coalesce(1))
+    """Store the state of each source's load days, before the run for ``day`` reads any."""
+    marks = stack(*(sources.load_marks(table).withColumn("source", F.lit(table.name)) for table in ALL_SOURCES))
+    warehouse.write_snapshot(INTAKE, day, marks.withColumnRenamed("ds", "load_day").coalesce(1))
 
 
 def overdue_loads(warehouse: Warehouse, day: date) -> dict[Table, list[date]]:

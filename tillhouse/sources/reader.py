@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import copy
 import re
+import zlib
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Self
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.algorithms.joins import stack
 from tillhouse.days import ALL_DAYS, Days, days_in, parse_date
 from tillhouse.functions.times import iso_day
+from tillhouse.session import small_frame
 from tillhouse.sources import applog, schemas
 from tillhouse.storage.scratch import first_entries
 from tillhouse.storage.table import MissingSnapshot, SchemaMismatch, Table
@@ -26,6 +29,8 @@ MAX_BATCH_BYTES = 256 * 2**30
 # By default Spark silently skips files that are a week older than the newest. No file is too old here.
 _ANY_FILE_AGE = "100000000d"
 
+_DAY_FOLDER = re.compile("/ds=([0-9]{4})-?([0-9]{2})-?([0-9]{2})/")
+
 
 class Sources(ABC):
     """The raw tables, wherever they are kept.
@@ -103,6 +108,21 @@ class Sources(ABC):
         loads = stack(*(self.read(table, among).select("ds") for table in tables))
         return sorted(map(parse_date, days_in(loads)))
 
+    def load_marks(self, table: Table) -> DataFrame:
+        """For each load day ``ds``, a ``mark`` that changes when rows are added to it.
+
+        Where each day has a folder, it is a checksum of the files' names and no file is opened.
+        Otherwise the rows have to be counted.
+        """
+        rows = self.read(table)
+        folders = [_DAY_FOLDER.search(path) for path in rows.inputFiles()]
+        if not folders or not all(folders):
+            return rows.groupBy("ds").agg(F.count("*").alias("mark"))
+        marks: Counter[str] = Counter()
+        for folder in folders:
+            marks["-".join(folder.groups())] += zlib.crc32(folder.string[folder.end() :].encode())
+        return small_frame(self.spark, list(marks.items()), "ds string, mark bigint").where(self._visible.holds())
+
 
 class FileSources(Sources):
     """Raw tables in a folder, each a Parquet file or folder named ``<table>.parquet``, with ``ds`` as ``yyyyMMdd``.
