@@ -38,7 +38,7 @@ def odd_documents() -> list[Document]:
         (102, ""),
         (103, " \t\n\x0b\x0c\r "),
         (104, "One"),
-        (105, "ÄB c d K İ ΣΑΣ 😀 é ́x a\x00b \x1c <|endoftext|> it's 42"),
+        (105, "ÄB c d K İ ΣΑΣ 😀 é ́x a\x00b \x1c x\x01 <|endoftext|> it's 42"),
         (None, prose(901, 70)),
         (None, prose(902, 70)),
         (None, None),

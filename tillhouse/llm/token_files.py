@@ -9,7 +9,7 @@ and ``block``.
 
 import os
 from functools import lru_cache, partial
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -37,8 +37,9 @@ from tillhouse.storage.scratch import LARGE_ROW_OPTIONS, ship_package
 BLOCK_IDS = 1 << 21
 
 _BATCH_BYTES = 8 << 20
-_TOKENIZED_BYTES = 32 << 10
 _REMEMBERED_BYTES = 48 << 20
+_WORDS_AT_ONCE, _DIVIDER = 500, " \x01 "
+_ID_LISTS = pa.list_(pa.uint32())
 _BLOCKS = "part int, offset long, doc_ids array<long>, lengths array<long>, block binary"
 
 
@@ -89,13 +90,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.string()), self.whole(pa.array([], pa.string()))
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._divider_ids = self._tokenize(_DIVIDER)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
-        batches = by_bytes([pa.record_batch({"text": texts})], "text", _TOKENIZED_BYTES)
-        portions = (batch["text"].to_pylist() for batch in batches)
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return pa.array((each.ids for each in chain.from_iterable(map(encode, portions))), pa.list_(pa.uint32()))
+        return pa.array((self._tokenize(text.as_py()) for text in texts), _ID_LISTS)
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         vocabulary, codes, counts = split_words(texts)
@@ -107,11 +106,23 @@ class _Encoder:
         places[pc.index_in(self._words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._words))
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self.whole(words.take(new))])
+        portions = (words.take(new[start : start + _WORDS_AT_ONCE]) for start in range(0, len(new), _WORDS_AT_ONCE))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._in_one_call, portions)])
         if self._words.nbytes + word_ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), word_ids
         return word_ids.take(places[:-1])
 
+    def _in_one_call(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize words as one text with a divider after each, or one by one if that does not tell them apart."""
+        ids = np.array(self._tokenize(_DIVIDER.join([*words.to_numpy(zero_copy_only=False), ""])), np.uint32)
+        ends = np.flatnonzero(ids == self._divider_ids[0]) if len(self._divider_ids) == 1 else ()
+        if len(ends) != len(words):
+            return self.whole(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
