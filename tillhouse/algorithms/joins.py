@@ -49,11 +49,10 @@ class IdSet:
 
     def __init__(self, ids: DataFrame) -> None:
         self._ids = ids.toDF("_id").dropna()
-        counts = F.count("*"), F.approx_count_distinct("_id", 0.2)
         landmarks = F.min("_id"), F.percentile_approx("_id", 0.5, 100), F.max("_id")
-        self._size, different, least, middle, greatest = self._ids.agg(*counts, *landmarks).collect()[0]
+        self._size, least, middle, greatest = self._ids.agg(F.count("*"), *landmarks).collect()[0]
         self._ranges = [(least, greatest)] if self._size else []
-        if self._size and greatest - least > 2 * different:
+        if self._size and greatest - least > 2 * self._size:
             self._ranges = list(batched([least, *chain(*self._widest_gaps(middle)), greatest], 2))
 
     def near(self, history: DataFrame, column: str) -> DataFrame:

@@ -26,7 +26,7 @@ SETTINGS = {
     # A small result may still be written to many day partitions, which is work for many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Parsing costs far more than opening a file, so even a few megabytes are worth splitting over all cores.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Iterative jobs checkpoint every few steps; let Spark drop those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A warehouse run compiles far more distinct stages than the default cache of 100 holds.
