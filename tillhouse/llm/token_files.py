@@ -1,7 +1,7 @@
 """Writing a corpus as compressed token ids, in order of ``doc_id``, and reading it back.
 
 Documents are range-sorted once. Each task tokenizes its range and cuts it, between documents, into
-blocks of about a million ids (:mod:`tillhouse.llm.range_coder`). The blocks are rows of Parquet
+blocks of about two million ids (:mod:`tillhouse.llm.range_coder`). The blocks are rows of Parquet
 files, so that Spark commits them, on any store, whatever executors are lost. Each row has ``part``
 (the number of its range), ``offset`` (the ids before it in that range), ``doc_ids``, ``lengths``
 and ``block``.
@@ -34,9 +34,9 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.corpus import valid_text
 from tillhouse.storage.scratch import LARGE_ROW_OPTIONS, ship_package
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 6 << 20
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_AT_ONCE, _DIVIDER = 500, " \x01 "
 _ID_LISTS = pa.list_(pa.uint32())
