@@ -4,6 +4,7 @@ import html
 import re
 
 import pyarrow.parquet
+import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows_of, sample_dir
@@ -45,6 +46,36 @@ def test_a_lone_page_is_read_by_its_markup(spark):
     assert texts_of(spark, pages) == [text for _, text in LONE_PAGES]
 
 
+STORY, TOLD = "<h1>Title</h1><p>The whole long story.</p>", "Title\n\nThe whole long story."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=page><nav>Home</nav><article>{STORY}</article></form>",
+        f"<form><div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>More</div></div></form>",
+        f"<article class='post comments-open'>{STORY}</article><div class=comments>{'First! ' * 50}</div>",
+        f"<div class=cookieBanner>Accept</div><div class=hasSidebar>{STORY}</div><ol id=commentList><li>First!",
+        f"<div class=sideBar>More</div><div class=kAdPq>{STORY}<video>Cannot be played</video></div>",
+        "<h1>Site</h1><main><h1>Title</h1><p>Today<article><p>The whole long story.</article></main>",
+        f"<main><h1>Section</h1><article>{STORY}</article></main>",
+        f"<div>{STORY}</div><div class=related><article><h1>Next</h1><p>A teaser</article></div>",
+    ],
+)
+def test_the_story_is_found_in_any_layout(spark, page):
+    assert texts_of(spark, [(None, page)]) == [TOLD]
+
+
+def test_furniture_with_a_headline_is_no_story(spark):
+    pages = [
+        "<form><h1>Sign in</h1><p>Enter your name<button>Go</button></form>",
+        "<div class=navbar><h1>Site</h1><ul class=menu><li>Home</ul></div>",
+        f"<aside><div class=widget><article>{STORY}</article></div></aside>",
+        f"<div hidden><article>{STORY}</article></div>",
+    ]
+    assert texts_of(spark, [(None, page) for page in pages]) == [""] * len(pages)
+
+
 def test_what_a_host_repeats_goes_although_no_markup_names_it(spark):
     urls = ["https://a.example/1", "http://A.example:8080/2", "//user@a.example?3", "https://a.example#4"]
     pages = [(url, unmarked(f"Story {number}")) for number, url in enumerate([*urls, "https://b.example/", None])]

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -26,13 +27,17 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"},
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Elements, and words in a class, id or role, that declare something to be around the article, not part of it.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice"
     " pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# What declares a block to be furniture: nothing, or something beyond doubt. A form or a word in a name may
+# only describe the layout around the story, so each element with one gets a positive mark of its own.
+_UNMARKED, _BEYOND_DOUBT = 0, -1
+
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
@@ -45,13 +50,19 @@ _MARKUP = re.compile(
 # Eight digits are already beyond Unicode, and Python refuses to read thousands of them as a number.
 _NUMERIC_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CAMEL_HUMP = re.compile("(?<=[A-Za-z][a-z])(?=[A-Z][a-z])")
 
 
 class Block(NamedTuple):
     text: str
     scope: int
-    is_furniture: bool
+    mark: int
     is_links: bool
+    is_headline: bool
+
+    @property
+    def is_furniture(self) -> bool:
+        return self.mark != _UNMARKED
 
 
 class Subtree(NamedTuple):
@@ -66,7 +77,7 @@ class _Element:
     tag: str
     path: int
     scope: int
-    is_furniture: bool
+    mark: int
     first_block: int
     children: list[int] = field(default_factory=list)
 
@@ -77,11 +88,13 @@ class Page:
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("", 0, ELSEWHERE, False, 0)]
+        self._open = [_Element("", 0, ELSEWHERE, _UNMARKED, 0)]
         self._open_blocks = self._open.copy()
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked_chars = False, 0
+        self._new_marks = count(1)
+        self._around_furniture: set[int] = set()
 
         parts = iter(_MARKUP.split(html))
         self._text(next(parts))
@@ -95,10 +108,11 @@ class Page:
         while len(self._open) > 1:
             self._close()
         self._end_block()
+        self._unmark_story()
 
     def _text(self, text: str) -> None:
         inner = self._open[-1]
-        if inner.tag in _BLOCKS or not inner.is_furniture:
+        if inner.tag in _BLOCKS or inner.mark == _UNMARKED:
             self._pieces.append(unescape(_NUMERIC_ENTITY.sub(r"&#\1", text) if "&#" in text else text))
             self._linked_chars += len(text.strip()) if self._in_link else 0
 
@@ -118,11 +132,17 @@ class Page:
         declared = ARTICLE if tag == "article" else MAIN if tag == "main" or "role:main" in words else ELSEWHERE
         scope = max(outer.scope, declared)
         is_page_header = scope == ELSEWHERE and (tag == "header" or "header" in words)
-        is_furniture = tag in _FURNITURE_TAGS or is_page_header or "hidden" in words or bool(words & _FURNITURE_WORDS)
-        if tag in _BLOCKS or is_furniture or self._open_tags[tag]:
-            is_furniture = declared != MAIN and (is_furniture or outer.is_furniture)
+        is_furniture = tag in _FURNITURE_TAGS or is_page_header or "hidden" in words
+        seems_furniture = tag == "form" or bool(words & _FURNITURE_WORDS)
+        if tag in _BLOCKS or is_furniture or seems_furniture or self._open_tags[tag]:
+            if declared == MAIN:
+                mark = _UNMARKED
+            elif is_furniture or outer.mark == _BEYOND_DOUBT:
+                mark = _BEYOND_DOUBT
+            else:
+                mark = next(self._new_marks) if seems_furniture else outer.mark
             path = xxh3_64_intdigest(tag.encode(), outer.path)
-            self._open.append(_Element(tag, path, scope, is_furniture, len(self.blocks)))
+            self._open.append(_Element(tag, path, scope, mark, len(self.blocks)))
             self._open_tags[tag] += 1
             if tag in _BLOCKS:
                 self._open_blocks.append(self._open[-1])
@@ -142,6 +162,8 @@ class Page:
             self._open_blocks.pop()
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if element.children and element.mark != self._open[-1].mark:
+            self._around_furniture.add(self._open[-1].mark)
         if len(element.children) > 1:
             self._add_subtree(repr(element.children), element, element.first_block)
         else:
@@ -153,7 +175,8 @@ class Page:
             return
         if text := " ".join("".join(self._pieces).split()):
             holder = self._open_blocks[-1]
-            self.blocks.append(Block(text, holder.scope, holder.is_furniture, self._linked_chars > 0.6 * len(text)))
+            is_links = self._linked_chars > 0.6 * len(text)
+            self.blocks.append(Block(text, holder.scope, holder.mark, is_links, holder.tag == "h1"))
             self._add_subtree(text, holder, len(self.blocks) - 1)
         self._pieces, self._linked_chars = [], 0
 
@@ -162,16 +185,33 @@ class Page:
         self.subtrees.append(Subtree(digest, range(first_block, len(self.blocks))))
         self._open[-1].children.append(digest)
 
+    def _unmark_story(self) -> None:
+        """Take back a doubtful mark that would cost the page its story.
+
+        Under it is a headline, in an article or beside other furniture, and more prose than the page keeps.
+        """
+        headlines = (block for block in self.blocks if block.is_headline and block.mark > _UNMARKED)
+        marks = [each.mark for each in headlines if each.scope == ARTICLE or each.mark in self._around_furniture]
+        if not marks:
+            return
+        prose: Counter[int] = Counter()
+        for block in self.blocks:
+            prose[block.mark] += 0 if block.is_links or block.is_headline else len(block.text)
+        story = max([_UNMARKED, *marks], key=lambda mark: prose[mark])
+        self.blocks = [block._replace(mark=_UNMARKED) if block.mark == story else block for block in self.blocks]
+
 
 @lru_cache(maxsize=1024)
 def _naming_words(attributes: str) -> frozenset[str]:
     """The words in an element's class, id and role, and ``hidden`` if it is not displayed."""
     words = set()
-    for name, *quoted in _ATTRIBUTE.findall(attributes.lower()):
-        value = "".join(quoted)
+    for spelled, *quoted in _ATTRIBUTE.findall(attributes):
+        name, value = spelled.lower(), "".join(quoted).lower()
         if name in ("class", "id", "role"):
+            # "sideBar" is one word and "cookieBanner" two, so both readings count.
+            readings = f"{value} {_CAMEL_HUMP.sub('-', ''.join(quoted)).lower()}".split()
             # A class such as "has-sidebar" describes the layout, not the element.
-            own = (each for each in value.split() if not each.startswith(("has-", "no-", "with-", "tag-", "category-")))
+            own = (each for each in readings if not each.startswith(("has-", "no-", "with-", "tag-", "category-")))
             words.update(re.findall("[a-z]+", " ".join(own)), [f"{name}:{value}"])
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             words.add("hidden")

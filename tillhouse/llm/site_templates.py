@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.algorithms.joins import look_up
 from tillhouse.llm.batches import Batches
 from tillhouse.llm.corpus import computed_once, valid_text
-from tillhouse.llm.html_blocks import ARTICLE, Page
+from tillhouse.llm.html_blocks import ARTICLE, MAIN, Block, Page
 from tillhouse.storage.scratch import materialize_as_files, ship_package
 
 # Inside a declared article, a passage is only template if nearly all of at least this many pages have it.
@@ -92,7 +92,17 @@ def _extract(htmls: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def _main_text(page: Page, deleted: Collection[int] = ()) -> str:
-    """The blocks in the narrowest scope that the page declares. Outside an article, lists of links are menus."""
-    scope = max((block.scope for block in page.blocks if not block.is_furniture), default=None)
-    left = (block for number, block in enumerate(page.blocks) if number not in deleted and not block.is_furniture)
-    return "\n\n".join(each.text for each in left if each.scope == scope and (scope == ARTICLE or not each.is_links))
+    """The blocks in the narrowest scope that the page declares. Outside an article, lists of links are menus.
+
+    An article without a headline takes that of the main part around it.
+    """
+    content = {number: block for number, block in enumerate(page.blocks) if not block.is_furniture}
+    scope = max((block.scope for block in content.values()), default=None)
+    has_headline = any(block.is_headline and block.scope == scope for block in content.values())
+
+    def belongs(block: Block) -> bool:
+        if block.scope == scope:
+            return scope == ARTICLE or not block.is_links
+        return block.is_headline and block.scope == MAIN and not has_headline
+
+    return "\n\n".join(block.text for number, block in content.items() if number not in deleted and belongs(block))
