@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, graded_documents, odd_documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 from tillhouse.llm.token_files import read_tokens
 from tillhouse.storage.scratch import materialize_as_files
 
@@ -47,6 +47,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert read_tokens(spark, f"{folder}/tokens").count() == mixed.total()
 
 
+def test_the_token_files_keep_the_order_of_the_curriculum(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [row[:2] for row in GRADED])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        planned, stored = [row.doc_id for row in mixed.collect()], materialize_as_files(mixed)
+    assert len(stored.inputFiles()) > 1 and planned != sorted(planned)
+    written = corpus_pipeline.write_token_ids(spark, stored, folder)
+    assert [doc_id for _, doc_id in rows_of(written, "start", "doc_id")] == planned
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_invents_none(spark, tmp_path, stage):
     folder = write_tables(spark, tmp_path, odd_documents())

@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import assert_same_rows, rows_of, sample_dir
+from tests.support import assert_same_rows, frame, rows_of, sample_dir
 from tillhouse.llm import queries, range_coder
+from tillhouse.llm.corpus import stored_order
 from tillhouse.llm.token_files import read_tokens, write_tokens
 
 
@@ -69,6 +70,18 @@ def test_files_of_many_blocks_hold_every_row_in_order_of_its_id(spark, tmp_path,
     assert [row.start for row in read] == list(accumulate((len(row.ids) // 4 for row in read[:-1]), initial=0))
 
 
+def test_rows_can_be_written_in_the_order_of_their_files_or_partitions(spark, tmp_path):
+    def written(rows):
+        read = queries.tokens_as_read_back(rows, order=stored_order(rows))
+        return [doc_id for _, doc_id in rows_of(read, "start", "doc_id")]
+
+    for number, ids in {"00007": [9], "99999": [3, None, 3], "100000": [5, 1, 8, 2, 3]}.items():
+        table = pyarrow.table({"doc_id": ids, "text": [prose(1, 50 * len(ids))] * len(ids), "_metadata": ids})
+        pyarrow.parquet.write_table(table, tmp_path / f"part-{number}.parquet", row_group_size=2)
+    assert written(spark.read.parquet(str(tmp_path))) == [9, 3, None, 3, 5, 1, 8, 2, 3]
+    assert written(frame(spark, "doc_id long, text string", [(2, "b"), (None, None), (1, "a")])) == [2, None, 1]
+
+
 def test_an_empty_table_gives_no_rows_and_no_folder_is_written_twice(spark, tmp_path):
     assert queries.tokens_as_read_back(documents(spark, []), f"{tmp_path}/ids").collect() == []
     with pytest.raises(AnalysisException, match="already exists"):

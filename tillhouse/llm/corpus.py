@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,19 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text())).cast(_KEY_TYPE)
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """Sorts the rows of a Parquet table as they were written, although Spark reads its largest files first.
+
+    Rows that do not come from such a table keep the order of their partitions.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    # The number in a file's name grows by a digit after 99,999.
+    return F.struct(F.length(place["file_path"]), place["file_path"], place["row_index"])
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import (
@@ -43,12 +43,14 @@ def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "labels").where(~in_fold(*QUALITY_HELD_OUT))
 
 
-def tokens_as_read_back(documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def tokens_as_read_back(
+    documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None, order: Column | None = None
+) -> DataFrame:
     """Write token files, to a scratch folder unless one is given, and sum up each document as they hold it."""
     spark = documents.sparkSession
     folder = folder or f"{new_scratch_folder(spark)[1]}/tokens"
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    token_files.write_tokens(documents, folder, tokenizer_file, END_ID, by_word=True)
+    token_files.write_tokens(documents, folder, tokenizer_file, END_ID, by_word=True, order=order)
     return token_files.read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -1,4 +1,4 @@
-"""Writing a corpus as compressed token ids, in order of ``doc_id``, and reading it back.
+"""Writing a corpus as compressed token ids, by ``doc_id`` or in the order of training, and reading it back.
 
 Documents are range-sorted once. Each task tokenizes its range and cuts it, between documents, into
 blocks of about two million ids (:mod:`tillhouse.llm.range_coder`). The blocks are rows of Parquet
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +31,7 @@ from tillhouse.llm.batches import (
     one_list,
     split_words,
 )
-from tillhouse.llm.corpus import valid_text
+from tillhouse.llm.corpus import document_key, valid_text
 from tillhouse.storage.scratch import LARGE_ROW_OPTIONS, ship_package
 
 BLOCK_IDS = 1 << 21
@@ -50,21 +50,23 @@ def write_tokens(
     end_id: int,
     by_word: bool = False,
     block_ids: int = BLOCK_IDS,
+    order: Column | None = None,
 ) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, to a folder that must not exist yet.
 
     ``by_word`` declares that the tokenizer drops white space and joins nothing across it. Each
     distinct word is then tokenized once, which gives the same ids several times faster.
 
-    A null text is empty and has the end id alone. Every row is written, however often it is repeated;
-    rows with one id go by a hash of their text, and null ids last. Other columns are ignored. An
-    empty table gives a folder without blocks.
+    Rows go by ``order``. Without one they go by ``doc_id``, nulls last, and then by a hash of their text.
+
+    A null text is empty and has the end id alone. Every row is written, however often it is repeated.
+    Other columns are ignored. An empty table gives a folder without blocks.
     """
     ship_package(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    order = F.col("doc_id").asc_nulls_last(), F.col("digest")
-    ranges = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    place = (document_key() if order is None else order).alias("place")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"), place)
+    ranges = texts.repartitionByRange("place").sortWithinPartitions("place").drop("place")
     blocks = ranges.mapInArrow(partial(_encode, definition, end_id, by_word, block_ids), _BLOCKS)
     blocks.write.options(**LARGE_ROW_OPTIONS, compression="none").parquet(folder)
 
