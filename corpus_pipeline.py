@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import curriculum, decontamination, queries, rule_ensemble, simhash
+from tillhouse.llm.corpus import stored_order
 from tillhouse.session import build_session
 from tillhouse.storage.scratch import drop_scratch, materialize_as_files
 
@@ -40,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, repeats included, to token files, and tell where each one lies in them."""
-    return queries.tokens_as_read_back(docs, folder)
+    """Write every row, repeats included, to token files in the order of the mix, and tell where each one lies."""
+    return queries.tokens_as_read_back(docs, folder, order=stored_order(docs))
 
 
 STAGES = [
