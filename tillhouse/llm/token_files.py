@@ -76,6 +76,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     Blocks are decoded side by side. One that fails its checksum fails the job.
     """
+    ship_package(spark)
     blocks = spark.read.schema(_BLOCKS).parquet(folder)
     lengths = blocks.select("part", F.explode("lengths").alias("length"))
     sizes = dict(sorted(lengths.groupBy("part").sum("length").collect()))
