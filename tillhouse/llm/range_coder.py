@@ -161,7 +161,7 @@ class _Model:
     def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
         outcomes, fresh = hits * 4 + self._confidences, symbols << 2
         kept = (self._entries - fresh) * (self._confidences > 0)
-        self._table.put(self._contexts, kept + fresh + _CONFIDENCE_CHANGE.take(outcomes))
+        self._table[self._contexts.ravel()] = (kept + fresh + _CONFIDENCE_CHANGE.take(outcomes)).ravel()
         self._contexts[1] = (self._contexts[0] * 40503 + symbols & (1 << _PAIR_BITS) - 1) + len(self._counts)
         self._contexts[0] = symbols
         self._recent_symbols.append(symbols)
