@@ -60,6 +60,22 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the ``with`` block, the physical plans of the statements that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans: list[str] = []
+    first = latest() + 1
+    yield plans
+    executions = map(store.execution, range(first, latest() + 1))
+    plans.extend(each.get().physicalPlanDescription() for each in executions if each.isDefined())
+
+
 def write_sources(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
     """Write all raw tables to a folder. Tables that are not given are empty, and such columns null."""
     for table in ALL_SOURCES:

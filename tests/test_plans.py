@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, sample_dir, settings
+from tests.support import frame, rows_of, sample_dir, settings, write_sources
 from tillhouse.algorithms import joins
 from tillhouse.algorithms.joins import IdSet, look_up
 from tillhouse.analytics.products import browse_graph
@@ -157,3 +157,11 @@ def test_an_analysis_of_a_built_warehouse_parses_no_json(spark, run):
     result = new_returning_visitors(spark, BuiltSources(run.sources, run.warehouse))
     assert "from_json" not in plan_of(result)
     assert rows_of(result) == rows_of(new_returning_visitors(spark, sample_dir("sf0.001")))
+
+
+def test_loads_are_counted_before_their_days_are_rewritten(spark, tmp_path):
+    orders = [{"id": number, "ds": day} for number, day in enumerate(["20250624", "20250624", "20250625", "20250626"])]
+    sources = FileSources(spark, write_sources(tmp_path, {ORDER_INFO: orders}))
+    marks = sources.loaded_by(DEFAULT_BUSINESS_DATE).load_marks(ORDER_INFO)
+    assert "concat" not in plan_of(marks).partition("Exchange")[2]
+    assert rows_of(marks, "ds", "mark") == [("2025-06-24", 2), ("2025-06-25", 1)]

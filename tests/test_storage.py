@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import files_by_day, frame, rows_of
+from tests.support import executed_plans, files_by_day, frame, rows_of, settings
 from tillhouse.days import OPEN_END
 from tillhouse.plans.runner import ALL_JOBS
 from tillhouse.session import concurrently
@@ -185,6 +185,18 @@ def test_an_upsert_replaces_all_rows_that_share_a_key(warehouse, notes):
     assert rows_of(warehouse.read(table)) == [(MONDAY, 2, "b"), (TUESDAY, 1, "a"), (None, 3, "c"), (None, 3, "c")]
 
 
+@pytest.mark.parametrize(("most_ids", "is_shuffled"), [(2, False), (1, True)])
+def test_an_upsert_shuffles_stored_rows_by_key_only_for_very_many_ids(
+    spark, warehouse, notes, monkeypatch, most_ids, is_shuffled
+):
+    monkeypatch.setattr("tillhouse.storage.upsert.BROADCAST_IDS", most_ids, raising=False)
+    warehouse.write(NOTES, notes((MONDAY, 1, "a"), (MONDAY, 2, "b"), (MONDAY, None, "c")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        upsert(warehouse, NOTES, notes((MONDAY, 2, "B"), (MONDAY, 3, "d")))
+    assert any("SortMergeJoin" in plan for plan in plans) == is_shuffled
+    assert rows_of(warehouse.read(NOTES), "id", "text") == [(1, "a"), (2, "B"), (3, "d"), (None, "c")]
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, with only what ``shared_folder`` looks at."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

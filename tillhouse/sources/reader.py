@@ -117,12 +117,15 @@ class Sources(ABC):
         rows = self.read(table)
         folders = [_DAY_FOLDER.search(path) for path in rows.inputFiles()]
         if not folders or not all(folders):
-            return rows.groupBy("ds").agg(F.count("*").alias("mark"))
+            return self._rows_per_load(table).withColumnRenamed("count", "mark")
         marks: Counter[str] = Counter()
         for folder in folders:
             marks["-".join(folder.groups())] += zlib.crc32(folder.string[folder.end() :].encode())
         return small_frame(self.spark, list(marks.items()), "ds string, mark bigint").where(self._visible.holds())
 
+    def _rows_per_load(self, table: Table) -> DataFrame:
+        return self.read(table).groupBy("ds").count()
+
 
 class FileSources(Sources):
     """Raw tables in a folder, each a Parquet file or folder named ``<table>.parquet``, with ``ds`` as ``yyyyMMdd``.
@@ -169,10 +172,17 @@ class FileSources(Sources):
         rows.withColumn("ds", F.translate("ds", "-", "")).write.mode("append").parquet(self._path(table))
 
     def _scan(self, table: Table, loaded: Days) -> DataFrame:
+        return self._as_stored(table, loaded).withColumn("ds", iso_day("ds"))
+
+    def _rows_per_load(self, table: Table) -> DataFrame:
+        """Rewriting each row's day would cost more than counting the row, so only the totals' days are rewritten."""
+        return self._as_stored(table, self._visible).groupBy("ds").count().withColumn("ds", iso_day("ds"))
+
+    def _as_stored(self, table: Table, loaded: Days) -> DataFrame:
         if table not in self._listed:
             self._check_files(table)
             self._listed[table] = self.spark.read.schema(table.columns).parquet(self._path(table))
-        return self._listed[table].where(loaded.holds(compact=True)).withColumn("ds", iso_day("ds"))
+        return self._listed[table].where(loaded.holds(compact=True))
 
     def _check_files(self, table: Table) -> None:
         """Look at the footer of every file, since a renamed column would otherwise read as null."""

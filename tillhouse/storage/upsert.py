@@ -6,9 +6,9 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.algorithms.joins import look_up, stack
+from tillhouse.algorithms.joins import BROADCAST_IDS, look_up, stack
 from tillhouse.days import DaySet, days_in, is_one_of
-from tillhouse.storage.scratch import materialize_with_days
+from tillhouse.storage.scratch import materialize_measuring
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -37,17 +37,25 @@ def upsert(
     returns the days of its rows, so that a retried run goes on to refresh whatever depends on them.
     """
     key = list(by or table.key)
-    rows, days = materialize_with_days(table.conform(rows))
+    rows, seen = materialize_measuring(
+        table.conform(rows), days=F.collect_set(F.struct("ds")), size=F.count("*"), ids=F.count(key[0])
+    )
+    days = frozenset(day for (day,) in seen["days"])
     if not days:
         return frozenset()
     stored = warehouse.read(table).where(moves.origins(days))
     keys = rows.select(*key).distinct() if by else rows.select(*key)
+    are_few_ids = [table.types[name] for name in key] == ["bigint"] and seen["ids"] == seen["size"] <= BROADCAST_IDS
 
-    replaced = look_up(stored, keys, key, "left_semi")
+    def stored_rows(how: str) -> DataFrame:
+        # Spark does not know the size of a checkpoint, and would shuffle all stored rows to meet a few new ones.
+        return stored.join(F.broadcast(keys), key, how) if are_few_ids else look_up(stored, keys, key, how)
+
+    replaced = stored_rows("left_semi")
     signed = stack(rows.withColumn("_sign", F.lit(1)), replaced.withColumn("_sign", F.lit(-1)))
     changed_days = days_in(signed.groupBy(*table.types).agg(F.sum("_sign").alias("_net")).where(F.col("_net") != 0))
     if changed_days:
-        merged = stack(look_up(stored, keys, key, "left_anti"), rows)
+        merged = stack(stored_rows("left_anti"), rows)
         warehouse.write(table, merged.where(is_one_of("ds", changed_days)), covering=changed_days)
     return days | changed_days
 
