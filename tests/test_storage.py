@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -144,6 +145,21 @@ def test_verification_tells_apart_tables_that_a_plain_hash_would_not(spark, ware
         warehouse.write(table, frame(spark, table.columns, [(*row, MONDAY) for row in written]))
 
 
+def test_verification_shuffles_no_whole_keys_and_adds_no_decimals(spark, warehouse, notes):
+    with executed_plans(spark) as plans:
+        warehouse.write(replace(NOTES, key=("ds", "text")), notes((MONDAY, 1, "a"), (MONDAY, 2, "b")))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", re.sub(r"xxhash64\(.*?, 42\)", "hash", plans[-1]))
+    assert shuffled and not any("text" in columns for columns in shuffled)
+    assert not any("decimal" in plan for plan in plans)
+
+
+def test_different_keys_with_one_hash_are_no_repeat(warehouse, notes, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.warehouse._hash_of", lambda _columns: F.xxhash64("ds"))
+    assert warehouse.write(NOTES, notes((MONDAY, 1, "a"), (MONDAY, 2, "b"), (MONDAY, None, "c"))).row_count == 3
+    with pytest.raises(VerificationError, match="1 rows repeat a key"):
+        warehouse.write(NOTES, notes((MONDAY, 1, "a"), (MONDAY, None, "b"), (MONDAY, None, "c")))
+
+
 def test_files_are_sorted_as_their_table_declares(spark, warehouse, notes):
     warehouse.write(replace(NOTES, sorted_by=("id",)), notes(*((MONDAY, n * 7 % 50, "a") for n in range(50))))
     assert [row.id for row in warehouse.read(NOTES).collect()] == list(range(50))

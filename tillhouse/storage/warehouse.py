@@ -7,7 +7,7 @@ import logging
 import os
 import re
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
@@ -32,6 +32,9 @@ _OWN_PARTITIONS_ONLY = {
 }
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Hashes are added up in pieces of this many bits. A bigint holds such a sum over two trillion rows.
+_PIECE_BITS = 22
+
 
 class VerificationError(RuntimeError):
     """What was read back from a table is not what the write should have left there."""
@@ -176,8 +179,8 @@ class Warehouse:
         if regroup:
             rows = rows.hint("rebalance", *table.partitioned_by)
         observation = Observation()
-        partitions = (F.collect_set(F.struct(column)).alias(column) for column in table.partitioned_by)
-        rows = rows.observe(observation, *_fingerprint(table), *partitions)
+        partitions = (_values_of(column).alias(column) for column in table.partitioned_by)
+        rows = rows.withColumn("_row_hash", _hash_of(table.types)).observe(observation, *_fingerprint(), *partitions)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.partitioned_by, *table.sorted_by)
         columns = [*table.data_columns, *table.partitioned_by]
@@ -219,32 +222,47 @@ class Warehouse:
 
     def _verify(self, table: Table, written: dict, is_written: Column) -> Receipt:
         """Read the written rows back and compare them with what went in."""
-        values = {column: frozenset(row[0] for row in written[column]) for column in table.partitioned_by}
+        values = {column: frozenset(written[column]) for column in table.partitioned_by}
         stored = self.read(table).where(is_written)
         for column, wanted in values.items():
             stored = stored.where(is_one_of(column, wanted))
-        keys = F.count_distinct(F.struct(*table.key)) if table.key else F.count("*")
+        keys = F.count_distinct(_hash_of(table.key)) if table.key else F.count("*")
         filled = F.array(*map(F.count, table.required))
-        found = stored.agg(*_fingerprint(table), keys.alias("key_count"), filled.alias("filled")).collect()[0]
+        hashed = stored.withColumn("_row_hash", _hash_of(table.types))
+        found = hashed.agg(*_fingerprint(), keys.alias("key_count"), filled.alias("filled")).collect()[0]
         if (found.row_count, found.checksum) != (written["row_count"], written["checksum"]):
             raise VerificationError(
                 f"{table.name}: the {found.row_count} rows read back are not the {written['row_count']} rows written"
             )
+        # Different hashes prove different keys. Only if two hashes are equal must the keys themselves be shuffled.
         if found.key_count != found.row_count:
-            raise VerificationError(f"{table.name}: {found.row_count - found.key_count} rows repeat a key {table.key}")
+            if repeats := found.row_count - stored.select(*table.key).distinct().count():
+                raise VerificationError(f"{table.name}: {repeats} rows repeat a key {table.key}")
         if blank := [name for name, count in zip(table.required, found.filled) if count < found.row_count]:
             raise VerificationError(f"{table.name}: {', '.join(blank)} may not be null")
         logger.info("%s: %d rows in %d days", table.name, found.row_count, len(values["ds"]))
         return Receipt(found.row_count, values["ds"])
 
 
-def _fingerprint(table: Table) -> list[Column]:
+def _fingerprint() -> list[Column]:
     """Aggregates that change if a row is lost, added or altered, whatever the order of the rows.
 
-    The hash skips nulls, so it is also given where they are. Hashes are added, so equal rows do not cancel.
+    The values of ``_row_hash`` are added, so equal rows do not cancel. In pieces, they need no slow decimal sum.
     """
-    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in table.types)
-    return [F.count("*").alias("row_count"), F.expr(f"sum(CAST(xxhash64({parts}) AS decimal(20,0)))").alias("checksum")]
+    sums = (f"sum(shiftrightunsigned(_row_hash, {bit}) & {2**_PIECE_BITS - 1})" for bit in range(0, 64, _PIECE_BITS))
+    return [F.count("*").alias("row_count"), F.expr(f"array({', '.join(sums)})").alias("checksum")]
+
+
+def _hash_of(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. It skips nulls, so it is also given where they are."""
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"xxhash64({parts})")
+
+
+def _values_of(column: str) -> Column:
+    """Aggregate: the distinct values of a column, null included."""
+    values = f"collect_set(`{column}`)"
+    return F.expr(f"if(count(`{column}`) < count(1), array_append({values}, NULL), {values})")
 
 
 def _quoted(text: str) -> str:
