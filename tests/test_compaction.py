@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_by_day, frame, rows_of
+from tests.support import executed_plans, files_by_day, frame, rows_of
 from tillhouse.storage.compaction import compact, file_layout
 from tillhouse.storage.table import Table
 
@@ -34,6 +34,15 @@ def test_a_large_day_keeps_as_many_files_as_its_size_needs(warehouse, rows):
     assert rows_of(file_layout(warehouse, EVENTS, F.lit(True)), "files") == [(2,)] * 3
 
 
+def test_no_task_holds_a_days_rows_to_sort_them(spark, warehouse, rows):
+    with executed_plans(spark) as plans:
+        compact(warehouse, EVENTS, F.lit(True))
+    writes = [plan for plan in plans if "InsertIntoHadoopFsRelation" in plan and "CollectMetrics" in plan]
+    assert len(writes) == 2
+    assert not any(") Sort" in plan for plan in writes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_run_that_died_between_removing_old_files_and_moving_in_new_ones_loses_nothing(warehouse, rows, monkeypatch):
     write = warehouse.write
 

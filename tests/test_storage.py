@@ -36,6 +36,12 @@ def test_a_write_replaces_its_own_days_and_no_others(warehouse, notes):
     assert rows_of(warehouse.read(NOTES)) == [(MONDAY, 1, "a"), (TUESDAY, 4, "d"), (None, 3, "c")]
 
 
+def test_a_task_with_many_mixed_days_writes_one_file_for_each(warehouse, notes):
+    rows = notes(*((f"2025-06-{n % 30 + 1:02}", n, "a") for n in range(90)))
+    assert warehouse.write(NOTES, rows.coalesce(1), regroup=False).row_count == 90
+    assert [len(files) for files in files_by_day(warehouse, NOTES).values()] == [1] * 30
+
+
 def test_columns_are_matched_by_name(spark, warehouse, notes):
     warehouse.write(NOTES, frame(spark, "text string, other int, id int, ds string", [("a", 9, 1, MONDAY)]))
     assert rows_of(warehouse.read(NOTES)) == [(MONDAY, 1, "a")]

@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "orc")
 
+# A task streams its rows into up to this many partitions at once. Beyond that, it holds and sorts the rest first.
+STREAMED_PARTITIONS = 7
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Tables made here say themselves that a write replaces only its own partitions. For others, the session must.
 _OWN_PARTITIONS_ONLY = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -185,6 +189,7 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*table.partitioned_by, *table.sorted_by)
         columns = [*table.data_columns, *table.partitioned_by]
         with ExitStack() as held:
+            held.enter_context(holding(rows.sparkSession, _OPEN_FILES, str(STREAMED_PARTITIONS + 1)))
             if table.name in self._adopted:
                 columns = self.spark.table(name).columns
                 for setting in _OWN_PARTITIONS_ONLY.items():
