@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -76,6 +77,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(each.get().physicalPlanDescription() for each in executions if each.isDefined())
 
 
+def scans_of(table: Table, plans: Iterable[str]) -> int:
+    """How often the :func:`executed_plans` have scanned a stored table."""
+    final_trees = (plan.partition("== Initial Plan ==")[0] for plan in plans)
+    return sum(len(re.findall(rf"Scan \w+ \S+\.{table.name} \(", tree)) for tree in final_trees)
+
+
 def write_sources(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
     """Write all raw tables to a folder. Tables that are not given are empty, and such columns null."""
     for table in ALL_SOURCES:

@@ -4,7 +4,15 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, files_by_day, rows_of, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plans,
+    files_by_day,
+    rows_of,
+    scans_of,
+    sql_rows,
+)
 from tillhouse.analytics.merchandising import catalog_attribute_sales, remarketing_audience
 from tillhouse.days import DEFAULT_BUSINESS_DATE, Days, add_days
 from tillhouse.plans import ads, dim, dwd, dws
@@ -76,6 +84,24 @@ def test_one_job_by_name_brings_its_inputs_along_and_can_be_repeated(spark, odd_
     assert_matches_sql(warehouse.read(dws.USER_CART_ADD_1D.table), "dws_user_cart_add_1d", odd_dir)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sparse_dir", "empty_dir"])
+def test_sign_ups_need_no_scan_of_the_page_views_besides_their_read_back(spark, request, warehouse, tables):
+    folder = request.getfixturevalue(tables)
+    with executed_plans(spark) as plans:
+        warehouse_full_run(spark, folder, jobs=["dwd_user_register"], warehouse=warehouse)
+    assert scans_of(dwd.PAGE_VIEW.table, plans) <= 1
+    assert_matches_sql(warehouse.published(dwd.USER_REGISTER.table), "dwd_user_register", folder)
+
+
+def test_sign_ups_keep_the_stored_views_of_days_that_a_run_does_not_rewrite(spark, odd_dir, warehouse):
+    sources, jobs = FileSources(spark, odd_dir), [dwd.PAGE_VIEW, dwd.USER_REGISTER]
+    build(Run(sources, warehouse, TODAY), jobs)
+    recent = Run(sources, warehouse, TODAY, Days.since(YESTERDAY), excerpts={})
+    recent.execute(dwd.PAGE_VIEW)
+    replace(recent, days=Days()).execute(dwd.USER_REGISTER)
+    assert_matches_sql(warehouse.published(dwd.USER_REGISTER.table), "dwd_user_register", odd_dir)
+
+
 def test_mistaken_arguments_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="no such job: dim_nothing"):
         jobs_named(["dim_sku", "dim_nothing"])

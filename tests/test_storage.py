@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import executed_plans, files_by_day, frame, rows_of, settings
+from tests.support import executed_plans, files_by_day, frame, rows_of, scans_of, settings
 from tillhouse.days import OPEN_END
 from tillhouse.plans.runner import ALL_JOBS
 from tillhouse.session import concurrently
@@ -92,6 +92,28 @@ def test_verification_finds_a_lost_or_altered_row(warehouse, notes, monkeypatch,
         warehouse.write(NOTES, notes((MONDAY, 1, "a"), (MONDAY, 2, "b")))
 
 
+def test_an_excerpt_comes_from_a_read_back_that_still_covers_every_row(spark, warehouse, notes, monkeypatch):
+    table = replace(NOTES, key=())
+    rows = notes((MONDAY, 1, None), (MONDAY, 1, None), (None, 1, "a"), (MONDAY, 2, "b"), (MONDAY, None, "c"))
+
+    def first_id(stored):
+        return stored.where("id = 1")
+
+    with executed_plans(spark) as plans:
+        receipt = warehouse.write(table, rows, excerpt=first_id)
+        assert (receipt.row_count, rows_of(receipt.excerpt)) == (5, rows_of(first_id(rows)))
+    assert scans_of(table, plans) == 1
+    assert rows_of(warehouse.write(table, notes(), excerpt=first_id).excerpt) == []
+    with pytest.raises(ValueError, match="has a key"):
+        warehouse.write(NOTES, rows, excerpt=first_id)
+    with pytest.raises(VerificationError, match="id may not be null"):
+        warehouse.write(replace(table, required=("id",)), rows, excerpt=first_id)
+    read = warehouse.read
+    monkeypatch.setattr(warehouse, "read", lambda table: read(table).replace("b", "B"))
+    with pytest.raises(VerificationError, match="read back"):
+        warehouse.write(table, rows, excerpt=first_id)
+
+
 def test_files_are_found_again_by_a_catalog_that_does_not_know_them(spark, tmp_path, notes):
     location = str(tmp_path / "the shop's tables")
     Warehouse(spark, unique_name(), location).write(NOTES, notes((MONDAY, 1, "a"), (None, 2, "b")))

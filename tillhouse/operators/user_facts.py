@@ -35,6 +35,11 @@ def register_views(page_views: DataFrame) -> DataFrame:
     return page_views.where((F.col("page_id") == codes.REGISTER_PAGE) & F.isnotnull("user_id"))
 
 
+def register_clients(page_views: DataFrame) -> DataFrame:
+    """All that :func:`registrations` needs of the page views."""
+    return register_views(page_views).select("page_id", "user_id", *CLIENT)
+
+
 def registrations(user_info: DataFrame, page_views: DataFrame, signed_up: Days = ALL_DAYS) -> DataFrame:
     """One row per user and view of the sign-up page; a user without one gets a row without a client."""
     users = latest_users(user_info, "create_time").where(signed_up.holds_time("create_time"))

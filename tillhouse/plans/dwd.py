@@ -167,6 +167,7 @@ PAGE_VIEW = Job(
     Grain.DAILY,
     lambda run: run.sources.page_views(run.days),
     follows_load_days=True,
+    excerpt=user_facts.register_clients,
 )
 
 USER_LOGIN = Job(
@@ -188,7 +189,7 @@ USER_REGISTER = Job(
         version_code string, mid_id string, brand string, model string, operate_system string, ds string""",
     ),
     Grain.DAILY,
-    lambda run: user_facts.registrations(run.sources.read(schemas.USER_INFO), run.read(PAGE_VIEW, ALL_DAYS), run.days),
+    lambda run: user_facts.registrations(run.sources.read(schemas.USER_INFO), run.read_excerpt(PAGE_VIEW), run.days),
     reads=(PAGE_VIEW,),
     shortcut=lambda run: user_facts.registrations(
         run.sources.read(schemas.USER_INFO), run.sources.page_views(mentioning=[codes.REGISTER_PAGE]), run.days

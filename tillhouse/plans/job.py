@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import Enum, auto
 from typing import TypedDict
@@ -15,7 +15,7 @@ from tillhouse.days import ALL_DAYS, DEFAULT_BUSINESS_DATE, OPEN_END, DateLike,
 from tillhouse.sources.reader import Origin, Sources, open_sources
 from tillhouse.storage.table import Table
 from tillhouse.storage.upsert import drop_moved
-from tillhouse.storage.warehouse import Receipt, Warehouse
+from tillhouse.storage.warehouse import Excerpt, Receipt, Warehouse
 
 
 class Grain(Enum):
@@ -47,6 +47,7 @@ class Job:
             table; later jobs work on ids, so a renamed product or province never splits a group.
         shortcut: a cheaper way to the same rows when there are no stored tables to build on.
         follows_load_days: the rows arrive laid out by ``ds`` and need no shuffle to be written.
+        excerpt: the few rows for which a later job would have to scan all days of this daily table.
     """
 
     table: Table
@@ -56,6 +57,7 @@ class Job:
     labels: Labels | None = None
     shortcut: Callable[[Run], DataFrame] | None = None
     follows_load_days: bool = False
+    excerpt: Excerpt | None = None
 
     @property
     def name(self) -> str:
@@ -80,6 +82,7 @@ class Run:
         days: the days that daily jobs compute.
         from_sources: compute what a job reads straight from the sources, in the same Spark plan,
             instead of taking it from the tables that earlier jobs have written.
+        excerpts: where jobs leave their excerpts for later jobs of this run. Without it, none are taken.
     """
 
     sources: Sources
@@ -87,6 +90,7 @@ class Run:
     date: date
     days: Days = ALL_DAYS
     from_sources: bool = False
+    excerpts: dict[Job, DataFrame] | None = field(default=None, compare=False)
 
     @property
     def today(self) -> Days:
@@ -116,6 +120,12 @@ class Run:
             return self.warehouse.snapshot(job.table, self.date)
         return self.warehouse.read(job.table, days)
 
+    def read_excerpt(self, job: Job) -> DataFrame:
+        """Another job's excerpt over all days: as this run has kept it, or else from that job's rows."""
+        if self.excerpts and job in self.excerpts:
+            return self.excerpts[job]
+        return job.excerpt(self.read(job, ALL_DAYS))
+
     def days_of(self, job: Job) -> Days:
         """The partitions of a job's table that this run is about."""
         return {Grain.DAILY: self.days, Grain.SNAPSHOT: self.today, Grain.OPEN_ENDED: ALL_DAYS}[job.grain]
@@ -139,11 +149,19 @@ class Run:
         if days.is_single:
             return self.warehouse.write_snapshot(job.table, days.last, self.rows(job))
         if job.grain is Grain.DAILY:
-            return self.warehouse.write(job.table, self.rows(job), regroup=not job.follows_load_days)
+            return self._write_days(job)
         receipt = self.warehouse.write(job.table, self.rows(job), covering=[OPEN_END])
         drop_moved(self.warehouse, job.table, receipt.days | {OPEN_END})
         return receipt
 
+    def _write_days(self, job: Job) -> Receipt:
+        excerpt = None if self.excerpts is None else job.excerpt
+        receipt = self.warehouse.write(job.table, self.rows(job), regroup=not job.follows_load_days, excerpt=excerpt)
+        # Stored days that this run has not written are not read back, so the excerpt would lack them.
+        if excerpt and receipt.days == self.warehouse.days(job.table):
+            self.excerpts[job] = receipt.excerpt
+        return receipt
+
     def _build(self, job: Job) -> DataFrame:
         return job.shortcut(self) if self.from_sources and job.shortcut else job.build(self)
 

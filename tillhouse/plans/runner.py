@@ -4,6 +4,7 @@ import logging
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from dataclasses import replace
 from datetime import date
 from graphlib import TopologicalSorter
 
@@ -129,4 +130,4 @@ def build(run: Run, jobs: Sequence[Job] = ALL_JOBS, *, resume: bool = False) ->
     is_whole = set(jobs) == set(ALL_JOBS) and run.days == ALL_DAYS
     if is_whole and not (resume and run.warehouse.has_day(INTAKE, run.date)):
         record_intake(run.sources, run.warehouse, run.date)
-    return Progress(run.warehouse, run.date, resume=resume).run(jobs, run.execute)
+    return Progress(run.warehouse, run.date, resume=resume).run(jobs, replace(run, excerpts={}).execute)

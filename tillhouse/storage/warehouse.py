@@ -7,18 +7,18 @@ import logging
 import os
 import re
 import threading
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.days import ALL_DAYS, Days, DaySet, is_one_of
 from tillhouse.session import holding
-from tillhouse.storage.scratch import ensure_folder, new_scratch_folder
+from tillhouse.storage.scratch import ensure_folder, materialize, new_scratch_folder
 from tillhouse.storage.table import MissingSnapshot, SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
@@ -39,6 +39,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Hashes are added up in pieces of this many bits. A bigint holds such a sum over two trillion rows.
 _PIECE_BITS = 22
 
+# Picks a few of a table's rows and columns, without a shuffle.
+Excerpt = Callable[[DataFrame], DataFrame]
+
 
 class VerificationError(RuntimeError):
     """What was read back from a table is not what the write should have left there."""
@@ -46,10 +49,11 @@ class VerificationError(RuntimeError):
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a write left in a table: the number of rows read back, and their days."""
+    """What a write left in a table: the number of rows read back, their days, and any excerpt asked for."""
 
     row_count: int
     days: DaySet
+    excerpt: DataFrame | None = None
 
 
 class Warehouse:
@@ -142,7 +146,13 @@ class Warehouse:
         return self.write(table, rows.withColumn("ds", F.lit(stamp)), covering=[stamp], regroup=False)
 
     def write(
-        self, table: Table, rows: DataFrame, *, covering: Collection[str | None] = (), regroup: bool = True
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        covering: Collection[str | None] = (),
+        regroup: bool = True,
+        excerpt: Excerpt | None = None,
     ) -> Receipt:
         """Replace the partitions that ``rows`` fall in, leave all others alone, and verify the result.
 
@@ -154,8 +164,11 @@ class Warehouse:
                 nothing stale survives a rerun.
             regroup: shuffle the rows into evenly sized files per day, splitting big days. Turn it
                 off for rows of a single day and for rows that are already laid out by day.
+            excerpt: what to keep of the rows as they are read back, which spares a later reader its own scan.
         """
-        receipt = self._verify(table, self._insert(table, rows, regroup, overwrite=True), F.lit(True))
+        if excerpt and table.key:
+            raise ValueError(f"{table.name} has a key, which cannot be checked in the same scan as an excerpt is taken")
+        receipt = self._verify(table, self._insert(table, rows, regroup, overwrite=True), F.lit(True), excerpt)
         self.clear(table, set(covering) - receipt.days)
         return receipt
 
@@ -225,7 +238,7 @@ class Warehouse:
         elif urlparse(found["location"]).path != urlparse(self.path(table)).path:
             raise SchemaMismatch(f"{name} belongs to another warehouse, at {found['location']}")
 
-    def _verify(self, table: Table, written: dict, is_written: Column) -> Receipt:
+    def _verify(self, table: Table, written: dict, is_written: Column, excerpt: Excerpt | None = None) -> Receipt:
         """Read the written rows back and compare them with what went in."""
         values = {column: frozenset(written[column]) for column in table.partitioned_by}
         stored = self.read(table).where(is_written)
@@ -234,7 +247,7 @@ class Warehouse:
         keys = F.count_distinct(_hash_of(table.key)) if table.key else F.count("*")
         filled = F.array(*map(F.count, table.required))
         hashed = stored.withColumn("_row_hash", _hash_of(table.types))
-        found = hashed.agg(*_fingerprint(), keys.alias("key_count"), filled.alias("filled")).collect()[0]
+        found, kept = _measure(hashed, [*_fingerprint(), keys.alias("key_count"), filled.alias("filled")], excerpt)
         if (found.row_count, found.checksum) != (written["row_count"], written["checksum"]):
             raise VerificationError(
                 f"{table.name}: the {found.row_count} rows read back are not the {written['row_count']} rows written"
@@ -246,7 +259,16 @@ class Warehouse:
         if blank := [name for name, count in zip(table.required, found.filled) if count < found.row_count]:
             raise VerificationError(f"{table.name}: {', '.join(blank)} may not be null")
         logger.info("%s: %d rows in %d days", table.name, found.row_count, len(values["ds"]))
-        return Receipt(found.row_count, values["ds"])
+        return Receipt(found.row_count, values["ds"], kept)
+
+
+def _measure(rows: DataFrame, measures: list[Column], excerpt: Excerpt | None) -> tuple[Row, DataFrame | None]:
+    """Some aggregates over all the rows, and any excerpt of them from the same scan."""
+    if excerpt is None:
+        return rows.agg(*measures).collect()[0], None
+    observation = Observation()
+    kept = materialize(excerpt(rows.observe(observation, *measures).drop("_row_hash")))
+    return Row(**observation.get), kept
 
 
 def _fingerprint() -> list[Column]:
