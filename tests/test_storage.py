@@ -181,6 +181,17 @@ def test_verification_shuffles_no_whole_keys_and_adds_no_decimals(spark, warehou
     assert not any("decimal" in plan for plan in plans)
 
 
+@pytest.mark.parametrize(("count", "is_shuffled"), [(3, False), (20_000, True)])
+def test_only_a_small_snapshot_is_read_back_in_one_stage(spark, warehouse, count, is_shuffled):
+    day = date.fromisoformat(MONDAY)
+    rows = spark.range(count, numPartitions=3).selectExpr("nullif(id, 0) AS id", "NULL AS text")
+    with executed_plans(spark) as plans:
+        assert warehouse.write_snapshot(NOTES, day, rows).row_count == count
+    assert ("Exchange" in plans[-1]) == is_shuffled
+    with pytest.raises(VerificationError, match="1 rows repeat a key"):
+        warehouse.write_snapshot(NOTES, day, rows.union(rows.where("id IS NULL")))
+
+
 def test_different_keys_with_one_hash_are_no_repeat(warehouse, notes, monkeypatch):
     monkeypatch.setattr("tillhouse.storage.warehouse._hash_of", lambda _columns: F.xxhash64("ds"))
     assert warehouse.write(NOTES, notes((MONDAY, 1, "a"), (MONDAY, 2, "b"), (MONDAY, None, "c"))).row_count == 3

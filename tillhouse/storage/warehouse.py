@@ -39,6 +39,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Hashes are added up in pieces of this many bits. A bigint holds such a sum over two trillion rows.
 _PIECE_BITS = 22
 
+# A day's write of up to this many rows is read back by one task, as a shuffle's stages would cost more than the rows.
+_FEW_ROWS = 5_000
+
 # Picks a few of a table's rows and columns, without a shuffle.
 Excerpt = Callable[[DataFrame], DataFrame]
 
@@ -168,7 +171,9 @@ class Warehouse:
         """
         if excerpt and table.key:
             raise ValueError(f"{table.name} has a key, which cannot be checked in the same scan as an excerpt is taken")
-        receipt = self._verify(table, self._insert(table, rows, regroup, overwrite=True), F.lit(True), excerpt)
+        written = self._insert(table, rows, regroup, overwrite=True)
+        is_small_day = len(covering) == 1 and written["row_count"] <= _FEW_ROWS
+        receipt = self._verify(table, written, F.lit(True), excerpt, in_one_task=is_small_day)
         self.clear(table, set(covering) - receipt.days)
         return receipt
 
@@ -238,12 +243,16 @@ class Warehouse:
         elif urlparse(found["location"]).path != urlparse(self.path(table)).path:
             raise SchemaMismatch(f"{name} belongs to another warehouse, at {found['location']}")
 
-    def _verify(self, table: Table, written: dict, is_written: Column, excerpt: Excerpt | None = None) -> Receipt:
+    def _verify(
+        self, table: Table, written: dict, is_written: Column, excerpt: Excerpt | None = None, in_one_task: bool = False
+    ) -> Receipt:
         """Read the written rows back and compare them with what went in."""
         values = {column: frozenset(written[column]) for column in table.partitioned_by}
         stored = self.read(table).where(is_written)
         for column, wanted in values.items():
             stored = stored.where(is_one_of(column, wanted))
+        if in_one_task:
+            stored = stored.coalesce(1)
         keys = F.count_distinct(_hash_of(table.key)) if table.key else F.count("*")
         filled = F.array(*map(F.count, table.required))
         hashed = stored.withColumn("_row_hash", _hash_of(table.types))
