@@ -1,9 +1,14 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plans, files_by_day, frame, rows_of
-from tillhouse.storage.compaction import compact, file_layout
+from tests.support import executed_plans, files_by_day, frame, rows_of, scans_of, settings
+from tillhouse.session import holding
+from tillhouse.storage.compaction import compact, compact_up_to, file_layout
+from tillhouse.storage.scratch import unique_name
 from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import Warehouse
 
 EVENTS = Table("events", "load bigint, text string, ds string")
 MONDAY, TUESDAY = "2025-06-23", "2025-06-24"
@@ -43,6 +48,38 @@ def test_no_task_holds_a_days_rows_to_sort_them(spark, warehouse, rows):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_a_report_adds_only_one_scan_to_the_compaction(spark, warehouse, rows):
+    with executed_plans(spark) as plans:
+        compact_up_to(warehouse, EVENTS, date.fromisoformat(TUESDAY)).collect()
+    # To size up the files, to copy the rows, to verify the new files and to report.
+    assert scans_of(EVENTS, plans) == 4
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_report_counts_null_and_repeated_rows_but_no_empty_files(spark, tmp_path, file_format):
+    warehouse, last_day = Warehouse(spark, unique_name(), str(tmp_path), file_format), date.fromisoformat(MONDAY)
+    assert rows_of(compact_up_to(warehouse, EVENTS, last_day)) == []
+    warehouse.clear(EVENTS, ["2025-06-22", MONDAY, TUESDAY])
+    for load in range(2):
+        news = [(load, text, day) for text in ("a", "a", None) for day in (MONDAY, TUESDAY, None)]
+        warehouse.append(EVENTS, frame(spark, EVENTS.columns, news), known_by=F.col("load") == load)
+    sizes = dict(rows_of(file_layout(warehouse, EVENTS, F.lit(True)), "ds", "bytes"))
+
+    report = compact_up_to(warehouse, EVENTS, last_day)
+    assert report.columns == ["ds", "row_count", "files_before", "bytes_before", "files_after"]
+    assert rows_of(report) == [(day, 6, 2, sizes[day], files) for day, files in [(MONDAY, 1), (TUESDAY, 2), (None, 2)]]
+
+
+def test_a_file_that_several_tasks_read_counts_once(spark, warehouse):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id AS load", "string(id) AS text", f"'{MONDAY}' AS ds")
+    with holding(spark, "parquet.block.size", "16384"):
+        warehouse.write(EVENTS, rows, regroup=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert warehouse.read(EVENTS).select(F.spark_partition_id()).distinct().count() > 1
+        report = compact_up_to(warehouse, EVENTS, date.fromisoformat(MONDAY))
+        assert rows_of(report, "row_count", "files_before", "files_after") == [(20_000, 1, 1)]
+
+
 def test_a_run_that_died_between_removing_old_files_and_moving_in_new_ones_loses_nothing(warehouse, rows, monkeypatch):
     write = warehouse.write
 

@@ -28,14 +28,21 @@ def file_layout(warehouse: Warehouse, table: Table, days: Column) -> DataFrame:
 
 
 def compact(
-    warehouse: Warehouse, table: Table, days: Column, target_bytes: int = TARGET_FILE_BYTES, tolerance: int = 1
+    warehouse: Warehouse,
+    table: Table,
+    days: Column,
+    target_bytes: int = TARGET_FILE_BYTES,
+    tolerance: int = 1,
+    layout: DataFrame | None = None,
 ) -> DaySet:
     """Merge the files of the chosen days that have over ``tolerance`` times as many as they need; return those days.
 
-    No row changes, and a run that was interrupted is simply run again.
+    No row changes, and a run that was interrupted is simply run again. A caller that has taken the table's
+    :func:`file_layout` after :func:`recover` passes it as ``layout``, which saves a scan.
     """
     recover(warehouse, table)
-    layout = file_layout(warehouse, table, days).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+    layout = file_layout(warehouse, table, days) if layout is None else layout.where(days)
+    layout = layout.withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
     needed = dict(layout.where(F.col("files") > tolerance * F.col("needed")).select("ds", "needed").collect())
     if needed:
         shares = list(zip(needed, needed.values(), accumulate(needed.values(), initial=0)))
@@ -62,11 +69,13 @@ def compact_up_to(
     ``measures`` are aggregates over a day's rows as they are afterwards; without any, the rows are counted.
     """
     recover(warehouse, table)
-    before = materialize(file_layout(warehouse, table, F.lit(True)).toDF("ds", "files_before", "bytes_before"))
-    compact(warehouse, table, Days.up_to(last_day).holds(), target_bytes)
-    after = file_layout(warehouse, table, F.lit(True)).select("ds", F.col("files").alias("files_after"))
-    contents = warehouse.read(table).groupBy("ds").agg(*measures or [F.count("*").alias("row_count")])
-    return look_up(look_up(contents, before, "ds"), after, "ds")
+    before = materialize(file_layout(warehouse, table, F.lit(True)))
+    compact(warehouse, table, Days.up_to(last_day).holds(), target_bytes, layout=before)
+    stored = warehouse.spark.table(warehouse.create(table))
+    contents = measures or [F.count("*").alias("row_count")]
+    after = stored.groupBy("ds").agg(*contents, _file_count(stored).alias("_files"))
+    report = look_up(after, before.toDF("ds", "files_before", "bytes_before"), "ds")
+    return report.withColumn("files_after", F.col("_files")).drop("_files")
 
 
 def rewrite(
@@ -100,6 +109,13 @@ def recover(warehouse: Warehouse, table: Table) -> None:
         warehouse.retire(copy, [_PENDING])
 
 
+def _file_count(stored: DataFrame) -> Column:
+    """Aggregate: the files that hold rows. Where the format numbers a file's rows, its first row stands for it."""
+    if "row_index" in stored.select("_metadata.*").columns:
+        return F.count_if(F.col("_metadata.row_index") == 0)
+    return F.count_distinct("_metadata.file_name", "_metadata.file_size")
+
+
 def _copy_of(table: Table) -> Table:
     fields = ", ".join(f"{name}: {kind}" for name, kind in table.types.items())
     return Table(f"{table.name}_rewrite", f"row struct<{fields}>, ds string")
