@@ -1,6 +1,7 @@
 """Streaming results do not depend on the order of arrival or on batches that are delivered again."""
 
 import os
+import re
 import time
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,7 +11,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, epoch_millis, files_by_day, frame, log_row, write_file
+from tests.support import (
+    assert_matches_sql,
+    epoch_millis,
+    executed_plans,
+    files_by_day,
+    frame,
+    log_row,
+    rows_of,
+    settings,
+    write_file,
+)
 from tillhouse.days import DEFAULT_BUSINESS_DATE
 from tillhouse.sources.reader import FileSources
 from tillhouse.sources.schemas import BASE_INFO, LOG, ORDER_INFO, PAYMENT_INFO
@@ -122,6 +133,45 @@ def test_a_month_old_file_and_absurd_numbers_count_after_a_restart(spark, tmp_pa
     assert output_of(warehouse, output).selectExpr(measure).first()[0] == 6
 
 
+def deduplicate(warehouse, folder, name, lines):
+    arrive(folder, name, {LOG: lines})
+    process_available(page_views.load_distinct_page_views, FileSources(warehouse.spark, str(folder)), warehouse)
+    return warehouse.read(page_views.DISTINCT_PAGE_VIEWS)
+
+
+def test_distinct_views_are_shuffled_and_sorted_once_on_the_way_to_their_files(spark, tmp_path, warehouse):
+    instants = [epoch_millis(NOON + timedelta(minutes=n * 7 % 1000)) for n in range(1000)]
+    with executed_plans(spark) as plans:
+        stored = deduplicate(warehouse, tmp_path, "first", list(map(log_row, instants * 2)))
+    (write,) = (plan.partition("== Initial Plan ==")[0] for plan in plans if "InsertIntoHadoopFsRelation" in plan)
+    assert re.findall(r"(Sort|Exchange) \(", write) == ["Sort", "Exchange"]
+    days = files_by_day(warehouse, page_views.DISTINCT_PAGE_VIEWS)
+    assert [len(files) for files in days.values()] == [1, 1]
+    assert [row.ts for day in sorted(days) for row in stored.where(F.col("ds") == day).collect()] == sorted(instants)
+
+
+def test_odd_lines_are_stored_once_and_a_batch_may_hold_nothing_new(tmp_path, warehouse):
+    millis = epoch_millis(NOON)
+    views = [log_row(ts, page_id=None) for ts in (millis, 1000 * millis, -1000 * millis, 2**63 - 1)]
+    # These lines are made up for the test: none is a view with a time.
+    others = [{"log": text, "ds": "20250625"} for text in (None, "", "{", '{"page":{}}', '{"page":{},"ts":1.5}')]
+    padded = {"log": views[0]["log"] + " ", "ds": "20250626"}
+    batches = [others, views * 2 + others, views, [padded, *views, padded]]
+    counts = [deduplicate(warehouse, tmp_path, f"batch-{n}", lines).count() for n, lines in enumerate(batches)]
+    assert counts == [0, 4, 4, 5]
+
+
+def test_neither_a_flood_of_copies_nor_a_crowded_instant_lands_in_one_task(spark, tmp_path, warehouse, monkeypatch):
+    shuffled, unseen = [], page_views._unseen
+    monkeypatch.setattr(page_views, "_unseen", lambda rows, seen: shuffled.append(rows.count()) or unseen(rows, seen))
+    crowd = [log_row(epoch_millis(NOON), item=str(number)) for number in range(4000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = deduplicate(warehouse, tmp_path, "first", crowd + crowd[:1] * 5000)
+    sizes = [size for (size,) in rows_of(stored.groupBy(F.input_file_name()).count(), "count")]
+    assert shuffled == [sum(sizes)] == [4000]
+    assert max(sizes) < 1000
+
+
 def test_a_folder_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
     spark.read.parquet(f"{odd_dir}/ods_log.parquet").write.partitionBy("ds").parquet(f"{tmp_path}/ods_log.parquet")
     warehouse = replay(page_views.load_page_views, FileSources(spark, str(tmp_path)), [LOG])

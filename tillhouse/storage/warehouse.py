stream_log_dedup: shuffle each batch once, by ranges of time

Symptom: Removing repeated lines from a 0.06 GB log shuffled 715 MB.
Evidence: Whole rows were shuffled and sorted twice: 365 MB by line digest to find copies, then 350 MB by day to write them.
Fix: Copies share their time, so one shuffle by day, time and digest now meets the stored digests, drops copies and fills the files. Lines sent very often are still merged on the map side first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1795 -> 1553 s, shuffle 7.58 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.41 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 436 -> 252 MB; at 6 GB of input CPU 7669 -> 6408 s, shuffle 44.46 -> 18.07 GB, spill 12.81 -> 0.00 GB, read 14.24 -> 12.87 GB, longest task 45 -> 59 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 1901 -> 1486 s, shuffle 7.58 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.41 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 436 -> 252 MB.

@@ -177,9 +177,9 @@ class Warehouse:
         self.clear(table, set(covering) - receipt.days)
         return receipt
 
-    def append(self, table: Table, rows: DataFrame, *, known_by: Column) -> Receipt:
+    def append(self, table: Table, rows: DataFrame, *, known_by: Column, regroup: bool = True) -> Receipt:
         """Add ``rows`` in new files and verify them. They must be the table's only rows that meet ``known_by``."""
-        return self._verify(table, self._insert(table, rows, regroup=True, overwrite=False), known_by)
+        return self._verify(table, self._insert(table, rows, regroup, overwrite=False), known_by)
 
     def clear(self, table: Table, days: Collection[str | None]) -> None:
         """Make these days of the table empty."""

@@ -2,17 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.algorithms.joins import IdSet
+from tillhouse.algorithms.joins import IdSet, stack
 from tillhouse.plans import dwd
 from tillhouse.registry import query
+from tillhouse.session import holding
 from tillhouse.sources import applog
 from tillhouse.sources.reader import FileSources, Origin, open_sources
 from tillhouse.sources.schemas import LOG
-from tillhouse.storage.scratch import materialize_with_days
+from tillhouse.storage.scratch import materialize, materialize_with_days
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.replay import replay
@@ -28,6 +29,16 @@ DISTINCT_PAGE_VIEWS = Table(
     sorted_by=("ts",),
 )
 
+# What the copies of a line share, in the order of the table's files.
+_LINE = ("ds", "ts", "line_digest")
+
+# Of so many of a batch's commonest lines, those with more than so many copies count as floods.
+_FLOOD_LINES = 1_000
+_FLOOD_COPIES = 1_000
+
+# Unless this is off, Spark spreads even a small batch over all cores, each of which leaves a file.
+_PARALLELISM_FIRST = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+
 
 def load_page_views(sources: FileSources, warehouse: Warehouse) -> DataStreamWriter:
     """Append each page view of the log to a table by load day, exactly once."""
@@ -49,12 +60,40 @@ def load_distinct_page_views(sources: FileSources, warehouse: Warehouse) -> Data
         timed = applog.page_views(lines).where(F.isnotnull("ts")).withColumn("ds", F.col("date_id"))
         views, days = materialize_with_days(timed)
         seen = IdSet(views.select("ts")).among(ledger.read(days), "ts").where(F.col("batch_id") < batch_id)
-        unseen = views.dropDuplicates(["line_digest"]).join(seen.select("line_digest"), "line_digest", "left_anti")
-        ledger.add(unseen, days, batch_id)
+        unseen = _unseen(_without_floods(views), seen)
+        with holding(unseen.sparkSession, _PARALLELISM_FIRST, "false"):
+            ledger.add(unseen, days, batch_id, regroup=False)
 
     return writer_for(sources.stream(LOG), warehouse, DISTINCT_PAGE_VIEWS).foreachBatch(add_unseen)
 
 
+def _unseen(views: DataFrame, seen: DataFrame) -> DataFrame:
+    """One view for each line that is not among those ``seen``, laid out by day.
+
+    Copies share their time, so one shuffle by ranges of time serves both to find them and to fill the files.
+    """
+    # Spark finds the ranges in a pass of its own, which must not search the table a second time.
+    stored = materialize(seen.select(*_LINE, F.lit(True).alias("_is_stored")))
+    by_time = stack(views, stored).repartitionByRange(*_LINE)
+    stored_first = Window.partitionBy(*_LINE).orderBy(F.asc_nulls_last("_is_stored"))
+    firsts = by_time.withColumn("_copy_no", F.row_number().over(stored_first)).where(F.col("_copy_no") == 1)
+    return firsts.where(F.isnull("_is_stored")).select(*views.columns)
+
+
+def _without_floods(views: DataFrame) -> DataFrame:
+    """Drop the copies of lines that were sent very often on the map side, so that they never meet in one task.
+
+    The counts are estimates. They decide only how early a copy is dropped.
+    """
+    hashed = views.withColumn("_line_hash", F.xxhash64("line_digest"))
+    commonest = hashed.selectExpr(f"approx_top_k(_line_hash, {_FLOOD_LINES})").collect()[0][0]
+    floods = [line for line, copies in commonest if copies > _FLOOD_COPIES]
+    if not floods:
+        return views
+    is_flood = F.col("_line_hash").isin(floods)
+    return stack(hashed.where(~is_flood), hashed.where(is_flood).distinct()).drop("_line_hash")
+
+
 def views_by_day_and_page(views: DataFrame) -> DataFrame:
     """Views and dwell time per event day and page."""
     return views.groupBy("date_id", "page_id").agg(

@@ -33,14 +33,18 @@ class Ledger:
     def read(self, days: DaySet) -> DataFrame:
         return self._warehouse.read(self._table).where(is_one_of("ds", days))
 
-    def add(self, rows: DataFrame, days: DaySet, batch_id: int) -> bool:
-        """Append a batch's rows, which lie in ``days``; tell whether they replace those of an interrupted run."""
+    def add(self, rows: DataFrame, days: DaySet, batch_id: int, *, regroup: bool = True) -> bool:
+        """Append a batch's rows, which lie in ``days``; tell whether they replace those of an interrupted run.
+
+        Turn ``regroup`` off for rows that are already laid out by day.
+        """
         is_this_batch = F.col("batch_id") == batch_id
         begun = frozenset() if self._is_under_way else days_in(self.read(days).where(is_this_batch))
         if begun:
             compaction.rewrite(self._warehouse, self._table, self.read(begun).where(~is_this_batch), begun)
         self._is_under_way = True
-        self._warehouse.append(self._table, rows.withColumn("batch_id", F.lit(batch_id)), known_by=is_this_batch)
+        stamped = rows.withColumn("batch_id", F.lit(batch_id))
+        self._warehouse.append(self._table, stamped, known_by=is_this_batch, regroup=regroup)
         self._touched |= days
         if (batch_id + 1) % FILE_TOLERANCE == 0:
             compaction.compact(self._warehouse, self._table, is_one_of("ds", self._touched), tolerance=FILE_TOLERANCE)
